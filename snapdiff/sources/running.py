@@ -1,0 +1,73 @@
+"""Tables that take frequent small changes at a cost that follows the change, not the table.
+
+A change is appended and merged with the rest on reading. Once enough have piled up, the merged table replaces them.
+"""
+
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+from snapdiff.functions.columns import col, cols
+from snapdiff.operators.records import latest_rows
+from snapdiff.sources.workspace import Progress, Table
+
+MAX_PARTS = 16
+
+
+class _RunningTable(ABC):
+    def __init__(self, table: Table, keys: Sequence[str], max_parts: int = MAX_PARTS):
+        self.table = table
+        self.keys = list(keys)
+        self.max_parts = max_parts
+
+    @abstractmethod
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        """One row per key, out of the rows of several changes."""
+
+    def _merged(self) -> DataFrame:
+        rows, parts = self.table.read_with_parts()
+        return self._merge(rows) if len(parts) > 1 else rows
+
+    def _store(self, change: DataFrame, progress: Progress) -> None:
+        if len(self.table.parts) < self.max_parts:
+            self.table.append(change, progress)
+            return
+        # What the previous merge replaced goes only now, which has left its readers time to finish.
+        self.table.remove_own_unused()
+        self.table.replace(self._merge(self.table.read().unionByName(change)), progress)
+
+
+class SummedTable(_RunningTable):
+    """A table of counters per key. Each change, with one row per key, is added to the stored values."""
+
+    def add(self, increments: DataFrame, progress: Progress) -> None:
+        self._store(increments, progress)
+
+    def read(self) -> DataFrame:
+        return self._merged()
+
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        sums = [F.sum(col(name)).alias(name) for name in rows.columns if name not in self.keys]
+        return rows.groupBy(*cols(self.keys)).agg(*sums)
+
+
+class KeyedTable(_RunningTable):
+    """A table of one row per key. A change has one row per key too, and a column ``PRESENT``: false removes the key."""
+
+    PRESENT = "__present"
+
+    def create_if_absent(self, change_schema: StructType) -> None:
+        self.table.create_if_absent(StructType([*change_schema, StructField("__sequence", LongType())]))
+
+    def upsert(self, change: DataFrame, sequence: int, progress: Progress) -> None:
+        """Apply ``change``. ``sequence`` must rise from call to call."""
+        self._store(change.withColumn("__sequence", F.lit(sequence).cast("long")), progress)
+
+    def read(self) -> DataFrame:
+        return self._merged().where(F.col(self.PRESENT)).drop(self.PRESENT, "__sequence")
+
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        return latest_rows(rows, self.keys, ["__sequence"]).where(F.col(self.PRESENT)).select(*cols(rows.columns))
