@@ -42,6 +42,11 @@ def of_one_type(df: DataFrame, names: Sequence[str]) -> list[Column]:
     return [column.cast("string") for column in cols(names)]
 
 
+def single_bit(position: Column) -> Column:
+    """A 64-bit word with only the bit at ``position``, taken modulo 64, set."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), position.bitwiseAND(63).cast("int"))
+
+
 def record(**fields: Column) -> Column:
     """A struct of the given fields."""
     return F.struct(*(value.alias(name) for name, value in fields.items()))

@@ -17,10 +17,10 @@ from pyspark.sql.types import (
 
 from snapdiff.functions.missing import missing_as_null
 
-SAME, CLOSE, DIFFERENT = "same", "close", "different"
+SAME, BOTH_MISSING, CLOSE, DIFFERENT = "same", "both_missing", "close", "different"
 
 CLOSE_NUMBERS = 0.1
-_OUTER_SPACE = r"\A[\s\p{Z}]++|(?<![\s\p{Z}])[\s\p{Z}]++\z"
+_WHITE_SPACE = " \t\r\n\N{NO-BREAK SPACE}\N{IDEOGRAPHIC SPACE}"
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 
 
@@ -36,14 +36,14 @@ def canonical(field: StructField, default: Any = None) -> Column:
     """The column without what a change of system does to it: case, outer spaces, float precision, marks of missing."""
     value = missing_as_null(field, default)
     if isinstance(field.dataType, StringType):
-        return F.lower(F.regexp_replace(value, _OUTER_SPACE, ""))
+        return F.lower(F.btrim(value, F.lit(_WHITE_SPACE)))
     if isinstance(field.dataType, DoubleType):
         return value.cast("float")
     return value
 
 
 def likeness(before: Column, after: Column, data_type: DataType) -> Column:
-    """``SAME``, ``CLOSE`` or ``DIFFERENT`` for two canonical values; null if either is missing.
+    """``SAME``, ``BOTH_MISSING``, ``CLOSE`` or ``DIFFERENT`` for two canonical values; null if just one is missing.
 
     Close is what an edit leaves: text that keeps half its words, a number within a tenth, a time that moved forward.
     """
@@ -55,4 +55,8 @@ def likeness(before: Column, after: Column, data_type: DataType) -> Column:
         close = nearly_equal(before.cast("double"), after.cast("double"), CLOSE_NUMBERS)
     elif isinstance(data_type, (DateType, TimestampType, TimestampNTZType)):
         close = after > before
-    return F.when(before == after, SAME).when(before != after, F.when(close, CLOSE).otherwise(DIFFERENT))
+    return (
+        F.when(before == after, SAME)
+        .when(before.eqNullSafe(after), BOTH_MISSING)
+        .when(before != after, F.when(close, CLOSE).otherwise(DIFFERENT))
+    )

@@ -60,7 +60,7 @@ def _upper_bound(names: ColumnSet, failed: dict[ColumnSet, Distinct]) -> Distinc
 
 
 def _count_distinct(combos: DataFrame, sets: Sequence[ColumnSet]) -> dict[ColumnSet, Distinct]:
-    used = list(dict.fromkeys(name for names in sets for name in names))
+    used = [name for name in combos.columns if any(name in names for names in sets)]
     counts = (
         combos.groupingSets([cols(names) for names in sets], *cols(used))
         .agg(F.array(*(F.grouping(col(name)) for name in used)).alias("left_out"), F.max("oc"), F.max("nc"))

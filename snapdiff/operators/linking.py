@@ -1,8 +1,8 @@
 """Linking two sets of records one to one, best matches first, without ever listing pairs of candidates.
 
-Under a model that weighs only equal values, a pair's score depends on its *pattern*: the set of columns in which the
-two records agree. So each record announces, for every pattern that scores high enough, a hash of its values in those
-columns. Records with the same hash form a block, and all pairs across a block are at least that good.
+Under a model that weighs only agreement, a pair's score depends on its *pattern*: the set of columns in which the two
+records agree. So each record announces, for every pattern that is good enough, a hash of its values in those columns.
+Records with the same hash form a block, and all pairs across a block are at least that good.
 
 In each pass every record goes to its best block that the other side also reaches, and the two sides of a block are
 paired off in order of id. The outcome is that of sorting all possible pairs by score and taking each whose records are
@@ -10,86 +10,98 @@ still free, but the work is linear in the records, even if a third of them are i
 """
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from snapdiff.functions.columns import col
 from snapdiff.functions.similarity import SAME
 from snapdiff.operators.counting import both_sides, side_counts, union_all
-from snapdiff.operators.matching import MatchModel
+from snapdiff.operators.matching import AGREEING, MatchModel, RecordLayout
 from snapdiff.operators.rows import paired_copies
-from snapdiff.operators.skew import broadcast_if_few, measure_spread, salted_join
+from snapdiff.operators.skew import broadcast_if_few, lookup_join
 from snapdiff.sources.literals import literal_rows
 from snapdiff.sources.scratch import checkpointed, checkpointed_with_count
 
-MAX_COLUMNS = 12
+MAX_COLUMNS = 10
+BLOCK = ("rank", "block")
 
 
-def link_records(old: DataFrame, new: DataFrame, model: MatchModel, threshold: float = 0.5) -> DataFrame:
-    """``[original_id, replacement_id, score]`` for two tables of ``profiles``, with no id twice.
+def link_records(
+    old: DataFrame,
+    new: DataFrame,
+    layout: RecordLayout,
+    model: MatchModel,
+    min_score: float = 0.5,
+    max_chance_partners: float = 0.05,
+) -> DataFrame:
+    """``[old_id, new_id, score]``, with no id twice. ``model`` must come from ``fit_agreement_model``.
 
-    ``model`` must come from ``fit_match_model(..., agreement_only=True)``. No link scores below ``threshold``.
+    A pattern is good enough if it reaches ``min_score`` and a record can expect at most ``max_chance_partners``
+    unrelated records to share it. So the larger the tables are, the more a link has to agree on.
     """
-    ranked = _accepted_patterns(model, threshold)
-    records = checkpointed(_hashed_values(both_sides(old, new, ["id", "profile"]), model))
-    entries = _block_entries(records, model, [pattern for pattern, _ in ranked])
+    if len(layout.columns) > MAX_COLUMNS:
+        raise ValueError(f"link on at most {MAX_COLUMNS} columns; the number of patterns doubles with each")
+    if any(level not in AGREEING or weight < 0 for (_, level), weight in model.weights.items()):
+        raise ValueError("linking needs a model from fit_agreement_model")
 
-    found = [literal_rows(old.sparkSession, [], "old_id BIGINT, new_id BIGINT, rank INT")]
-    while True:
-        entries, n_entries = checkpointed_with_count(_in_shared_blocks(entries))
-        if not n_entries:
-            break
-        links, n_links = checkpointed_with_count(_pair_best_blocks(entries))
-        found.append(links)
-        taken = both_sides(links.select(F.col("old_id").alias("id")), links.select(F.col("new_id").alias("id")), ["id"])
-        entries = entries.join(broadcast_if_few(taken, 2 * n_links), ["id", "oc", "nc"], "left_anti")
+    records, n_records = checkpointed_with_count(both_sides(_hashed(old, layout), _hashed(new, layout), ["id", "hashes"]))
+    weights = [model.weights[name, SAME] for name in layout.columns]
+    n_candidates, chances = _chance_agreement(records, len(weights))
+    scores = {}
+    for pattern in range(1, 2 ** len(weights)):
+        agreeing = [bit for bit in range(len(weights)) if pattern >> bit & 1]
+        score = 1 / (1 + math.exp(-model.intercept - sum(weights[bit] for bit in agreeing)))
+        if score >= min_score and n_candidates * math.prod(chances[bit] for bit in agreeing) <= max_chance_partners:
+            scores[pattern] = score
+    patterns = sorted(scores, key=lambda pattern: (scores[pattern], pattern), reverse=True)
 
-    scores = F.lit([score for _, score in ranked]).cast("ARRAY<DOUBLE>")
-    return union_all(found).select(
-        F.col("old_id").alias("original_id"), F.col("new_id").alias("replacement_id"), F.get(scores, "rank").alias("score")
-    )
+    links = _link_best_first(_block_entries(records, patterns, len(weights)), n_records * len(patterns))
+    score_by_rank = F.lit([scores[pattern] for pattern in patterns]).cast("ARRAY<DOUBLE>")
+    return links.select("old_id", "new_id", F.get(score_by_rank, "rank").alias("score"))
 
 
-def _accepted_patterns(model: MatchModel, threshold: float) -> list[tuple[int, float]]:
-    """The patterns that reach ``threshold`` and their scores, best first. Bit i stands for ``model.columns[i]``."""
-    if len(model.columns) > MAX_COLUMNS:
-        raise ValueError(f"link on at most {MAX_COLUMNS} columns; the number of patterns doubles with each")
-    if any(level != SAME or weight < 0 for (_, level), weight in model.weights.items()):
-        raise ValueError("linking needs a model that was fitted with agreement_only=True")
-    weights = [model.weights[column, SAME] for column in model.columns]
-    scored = []
-    for pattern in range(1, 2 ** len(weights)):
-        log_odds = model.intercept + sum(weight for bit, weight in enumerate(weights) if pattern >> bit & 1)
-        scored.append((pattern, 1 / (1 + math.exp(-log_odds))))
-    return sorted((entry for entry in scored if entry[1] >= threshold), key=lambda entry: (-entry[1], -entry[0]))
+def _hashed(df: DataFrame, layout: RecordLayout) -> DataFrame:
+    hashes = F.array(*(F.xxhash64(layout.canonical(df, name)) for name in layout.columns))
+    return df.select(col(layout.identity).cast("long").alias("id"), hashes.alias("hashes"))
 
 
-def _hashed_values(records: DataFrame, model: MatchModel) -> DataFrame:
-    """Each record as the hashes of its values, and the pattern of the columns in which it has one."""
-    values = [F.col("profile")[column] for column in model.columns]
-    filled = sum(F.when(value.isNotNull(), 1 << bit).otherwise(0) for bit, value in enumerate(values))
-    return records.select("id", "oc", "nc", filled.alias("filled"), F.array(*map(F.xxhash64, values)).alias("hashes"))
+def _chance_agreement(records: DataFrame, n_columns: int) -> tuple[int, list[float]]:
+    """How many unrelated records a record faces at most, and per column the chance that one of them agrees with it.
 
+    Identical records count once, so that a mass of copies does not make every value look common.
+    """
+    values = records.drop("id").distinct().select("oc", "nc", F.posexplode("hashes").alias("bit", "hash"))
+    shared = F.sum(F.col("oc").cast("double") * F.col("nc"))
+    columns = values.groupBy("bit", "hash").agg(*side_counts()).groupBy("bit").agg(*side_counts(), shared)
+    n_candidates, chances = 0, [0.0] * n_columns
+    for bit, n_old, n_new, n_agreeing in columns.collect():
+        n_candidates, chances[bit] = max(n_old, n_new) - 1, n_agreeing / max(n_old * n_new, 1)
+    return n_candidates, chances
 
-def _block_entries(records: DataFrame, model: MatchModel, patterns: list[int]) -> DataFrame:
-    """``[id, oc, nc, rank, block]`` for every pattern whose columns the record has: missing values never agree."""
-    pattern = F.col("pattern")
-    chosen = [F.when(pattern.bitwiseAND(1 << bit) != 0, F.col("hashes")[bit]) for bit in range(len(model.columns))]
-    return (
-        records.select("*", F.posexplode(F.lit(patterns).cast("ARRAY<INT>")).alias("rank", "pattern"))
-        .where(pattern.bitwiseAND(F.col("filled")) == pattern)
-        .select("id", "oc", "nc", "rank", F.xxhash64(*chosen).alias("block"))
-    )
 
+def _block_entries(records: DataFrame, patterns: Sequence[int], n_columns: int) -> DataFrame:
+    """``[id, oc, nc, rank, block]``, where ``rank`` is the pattern's place in ``patterns``."""
+    chosen = [F.when(F.bit_get("pattern", F.lit(bit)) == 1, F.col("hashes")[bit]) for bit in range(n_columns)]
+    ranked = F.posexplode(F.lit(list(patterns)).cast("ARRAY<INT>")).alias("rank", "pattern")
+    return records.select("*", ranked).select("id", "oc", "nc", "rank", F.xxhash64(*chosen).alias("block"))
 
-def _in_shared_blocks(entries: DataFrame) -> DataFrame:
-    block = ["rank", "block"]
-    shared = entries.groupBy(*block).agg(*side_counts()).where("oc > 0 AND nc > 0").select(*block)
-    return salted_join(entries, shared, block, "left_semi", measure_spread(entries, block))
 
+def _link_best_first(entries: DataFrame, n_entries: int) -> DataFrame:
+    """``[old_id, new_id, rank]``. Each pass uses up at least the best pattern that is left; two or three do in practice."""
+    found = [literal_rows(entries.sparkSession, [], "old_id BIGINT, new_id BIGINT, rank INT")]
+    while True:
+        shared = entries.groupBy(*BLOCK).agg(*side_counts()).where("oc > 0 AND nc > 0").select(*BLOCK)
+        entries, n_entries = checkpointed_with_count(lookup_join(entries, shared, BLOCK, "left_semi", n_entries // 2))
+        if not n_entries:
+            return union_all(found)
 
-def _pair_best_blocks(entries: DataFrame) -> DataFrame:
-    best = checkpointed(
-        entries.groupBy("id", "oc", "nc").agg(F.min("rank").alias("rank"), F.min_by("block", "rank").alias("block"))
-    )
-    return paired_copies(best.where("oc > 0"), best.where("nc > 0"), ["rank", "block"]).select("old_id", "new_id", "rank")
+        choice = F.min("rank").alias("rank"), F.min_by("block", "rank").alias("block")
+        best = checkpointed(entries.groupBy("id", "oc", "nc").agg(*choice))
+        pairs = paired_copies(best.where("oc > 0"), best.where("nc > 0"), BLOCK)
+        links, n_links = checkpointed_with_count(pairs.select("old_id", "new_id", "rank"))
+        found.append(links)
+
+        taken = both_sides(*(links.withColumnRenamed(side, "id") for side in ("old_id", "new_id")), ["id"])
+        entries = entries.join(broadcast_if_few(taken, 2 * n_links), ["id", "oc", "nc"], "left_anti")

@@ -7,27 +7,41 @@ Pairs name their rows in ``original_id`` and ``replacement_id``; verdicts add ``
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.linalg import Matrices
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapdiff.functions.columns import col, cols
-from snapdiff.functions.similarity import CLOSE, DIFFERENT, SAME, canonical, likeness
+from snapdiff.functions.similarity import BOTH_MISSING, CLOSE, DIFFERENT, SAME, canonical, likeness
 from snapdiff.operators.counting import key_counts
 from snapdiff.operators.skew import measure_spread, salted_join
-from snapdiff.operators.validation import check_columns
+from snapdiff.operators.validation import check_keys
 from snapdiff.sources.literals import literal_rows
-from snapdiff.sources.scratch import checkpointed
+from snapdiff.sources.scratch import cached
+
+AGREEING = (SAME, BOTH_MISSING)
 
 # The penalty on large weights is that of this many verdicts, so it fades as verdicts accumulate.
 PRIOR_STRENGTH = 1.0
 
 
+@dataclass(frozen=True)
+class RecordLayout:
+    """Which columns describe a record, how its source marks missing values, and which column identifies a row."""
+
+    columns: Sequence[str]
+    defaults: Mapping[str, Any] = field(default_factory=dict)
+    identity: str = "id"
+
+    def canonical(self, df: DataFrame, name: str, prefix: str = "") -> Column:
+        """The canonical value of the column ``name``, which ``df`` holds under that name with ``prefix`` before it."""
+        return canonical(df.schema[prefix + name], self.defaults.get(name))
+
+
 @dataclass(frozen=True)
 class MatchModel:
     """The log odds that two rows are one record: ``intercept`` plus a weight for each (column, likeness) that holds."""
@@ -35,10 +49,6 @@ class MatchModel:
     intercept: float
     weights: Mapping[tuple[str, str], float]
 
-    @property
-    def columns(self) -> list[str]:
-        return sorted({column for column, _ in self.weights})
-
     def score(self) -> Column:
         """The probability for a row of ``compare_pairs``."""
         terms = (
@@ -58,49 +68,47 @@ class MatchModel:
         return cls(weights.pop((None, None)), weights)
 
 
-def profiles(df: DataFrame, columns: Sequence[str], defaults: Mapping[str, Any], identity: str = "id") -> DataFrame:
-    """``[id, profile]``: each row's canonical values of ``columns``. Models see nothing else of a row."""
-    check_columns(df, [identity, *columns])
-    values = [canonical(df.schema[name], defaults.get(name)).alias(name) for name in columns]
-    return df.select(col(identity).alias("id"), F.struct(*values).alias("profile"))
-
-
-def compare_pairs(pairs: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
-    """``pairs`` with a struct ``likeness``, given both sides' ``profiles``. A pair that names no row is left out."""
+def compare_pairs(pairs: DataFrame, old: DataFrame, new: DataFrame, layout: RecordLayout) -> DataFrame:
+    """``pairs`` with a struct ``likeness``, which is all that a model sees. A pair that names no row is left out."""
+    check_keys(old, new, [layout.identity, *layout.columns])
     joined = pairs
-    for name, side, rows in (("original_id", "__old", old), ("replacement_id", "__new", new)):
-        joined = salted_join(joined, rows.toDF(name, side), [name], "inner", measure_spread(pairs, [name]))
+    for pointer, prefix, rows in (("original_id", "__old_", old), ("replacement_id", "__new_", new)):
+        rows = rows.select(col(layout.identity).alias(pointer), *(col(name).alias(prefix + name) for name in layout.columns))
+        joined = salted_join(joined, rows, [pointer], "inner", measure_spread(pairs, [pointer]))
+        joined = joined.withColumns({prefix + name: layout.canonical(rows, name, prefix) for name in layout.columns})
     findings = [
-        likeness(F.col("__old")[field.name], F.col("__new")[field.name], field.dataType).alias(field.name)
-        for field in old.schema["profile"].dataType
+        likeness(col(f"__old_{name}"), col(f"__new_{name}"), old.schema[name].dataType).alias(name)
+        for name in layout.columns
     ]
     return joined.select(*cols(pairs.columns), F.struct(*findings).alias("likeness"))
 
 
-def fit_match_model(verdicts: DataFrame, agreement_only: bool = False) -> MatchModel:
-    """Fit a model to ``compare_pairs`` of verdicts. Conflicting verdicts all count.
-
-    With ``agreement_only`` it weighs nothing but equal values, and none of them against a match. Verdicts with the same
-    findings are counted first, so the fit iterates over a table that stops growing with them.
-    """
+def fit_match_model(verdicts: DataFrame) -> MatchModel:
+    """Fit a weight for every kind of likeness in every column to ``compare_pairs`` of verdicts."""
     columns = verdicts.schema["likeness"].dataType.names
-    levels = [SAME] if agreement_only else [SAME, CLOSE, DIFFERENT]
-    findings = [(column, level) for column in columns for level in levels]
+    return _fit(verdicts, [(column, (level,)) for column in columns for level in (*AGREEING, CLOSE, DIFFERENT)])
+
+
+def fit_agreement_model(verdicts: DataFrame) -> MatchModel:
+    """Fit one weight per column, for its two values agreeing. A weight below zero is noise, and is raised to zero."""
+    fitted = _fit(verdicts, [(column, AGREEING) for column in verdicts.schema["likeness"].dataType.names])
+    return MatchModel(fitted.intercept, {finding: max(weight, 0.0) for finding, weight in fitted.weights.items()})
 
+
+def _fit(verdicts: DataFrame, features: Sequence[tuple[str, Sequence[str]]]) -> MatchModel:
+    """Verdicts with equal findings are counted first, so the fit iterates over a table that stops growing with them."""
     judged = verdicts.select("likeness", "is_same").where(F.col("is_same").isNotNull())
+    columns = judged.schema["likeness"].dataType.names
     # Two self-evident verdicts keep the fit defined when the real ones are missing or all alike.
     evident = [(dict.fromkeys(columns, SAME), True), (dict.fromkeys(columns, DIFFERENT), False)]
     counted = key_counts(judged.union(literal_rows(verdicts.sparkSession, evident, judged.schema)), judged.columns)
-    features = F.array(*(F.col("likeness")[column].eqNullSafe(level).cast("double") for column, level in findings))
-    examples = checkpointed(
-        counted.sortWithinPartitions(*judged.columns).select(
-            array_to_vector(features).alias("features"), F.col("is_same").cast("double").alias("label"), "n"
-        )
-    )
-
-    n_verdicts = examples.agg(F.sum("n")).collect()[0][0]
-    regression = LogisticRegression(weightCol="n", regParam=PRIOR_STRENGTH / n_verdicts, standardization=False)
-    if agreement_only:
-        regression.setLowerBoundsOnCoefficients(Matrices.dense(1, len(findings), [0.0] * len(findings)))
-    fitted = regression.fit(examples)
-    return MatchModel(fitted.intercept, dict(zip(findings, fitted.coefficients.toArray().tolist())))
+
+    holds = [F.when(F.col("likeness")[column].isin(*levels), 1.0).otherwise(0.0) for column, levels in features]
+    # A fixed order of the sums makes the weights repeatable to the last digit.
+    examples = counted.repartition(1).sortWithinPartitions(*judged.columns)
+    examples = examples.select(array_to_vector(F.array(*holds)), F.col("is_same").cast("double"), "n")
+    with cached(examples.toDF("features", "label", "n")) as examples:
+        penalty = PRIOR_STRENGTH / examples.agg(F.sum("n")).collect()[0][0]
+        fitted = LogisticRegression(weightCol="n", regParam=penalty, standardization=False, tol=1e-4).fit(examples)
+    weights = zip(features, fitted.coefficients.toArray().tolist())
+    return MatchModel(fitted.intercept, {(column, level): w for (column, levels), w in weights for level in levels})

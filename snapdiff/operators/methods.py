@@ -142,10 +142,10 @@ def _with_not_in(
     if question == "keys":
         return rows.withColumn("__not_in", all_of(tests))
 
-    # Different counts add up to no more than the table's N rows, so there are fewer than sqrt(2 * N) of them.
-    old_counts = F.broadcast(tallied.select(F.col("oc").alias("__old_count")).distinct())
-    rows = rows.join(old_counts, F.col("nc") == F.col("__old_count"), "left")
-    return rows.withColumn("__not_in", any_of([*tests, F.col("__old_count").isNull()]))
+    # A table's different counts add up to no more than its N rows, so there are fewer than sqrt(2 * N) to broadcast.
+    sides = [record(nc=F.col(count), __unseen_count=F.lit(count == "nc")) for count in ("oc", "nc")]
+    counts = tallied.select(F.inline(F.array(*sides))).groupBy("nc").agg(F.every("__unseen_count").alias("__unseen"))
+    return rows.join(F.broadcast(counts), "nc").withColumn("__not_in", any_of([*tests, F.col("__unseen")]))
 
 
 def _numbers(rows: DataFrame, keys: Sequence[str], question: str, method: str) -> Column:

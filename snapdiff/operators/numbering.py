@@ -1,23 +1,21 @@
-"""Numbering rows without moving a whole table, or a whole key, to one task.
+"""Generating and auditing identity columns without moving a whole table to one task."""
 
-Rows are cut into slices along the ordering column and numbered within each slice; the sizes of the earlier slices are
-then added. The ordering column must be an integer that is never null and unique within what is numbered, so that a
-retried task gives the same numbers.
-"""
-
-from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from snapdiff.functions.columns import col, cols
-from snapdiff.operators.skew import SLICE, broadcast_if_few, long_array, measure_spread, null_safe_join
+from snapdiff.functions.columns import col, single_bit
+from snapdiff.operators.skew import SLICE, long_array, measure_spread
 from snapdiff.operators.validation import check_integer
 
 
 def with_sequence(df: DataFrame, order_by: str, name: str, seed: int = 1, step: int = 1) -> DataFrame:
-    """Add the identity column ``name``: ``seed``, ``seed + step``, ... in ascending ``order_by``, without gaps."""
+    """Add the identity column ``name``: ``seed``, ``seed + step``, ... in ascending ``order_by``, without gaps.
+
+    Rows are numbered within slices of ``order_by``, and the sizes of the earlier slices are added. That column must be
+    an integer that is unique and never null, so that a retried task gives the same numbers.
+    """
     check_integer(df, order_by)
     spread = measure_spread(df, order_by=order_by)
     sliced = spread.with_slice(df, order_by)
@@ -29,44 +27,48 @@ def with_sequence(df: DataFrame, order_by: str, name: str, seed: int = 1, step:
     return sliced.withColumn(name, seed + step * position).drop(SLICE)
 
 
-def with_copy_no(df: DataFrame, keys: Sequence[str], order_by: str) -> DataFrame:
-    """Add ``copy_no``, which numbers each key's rows from 1 in ascending ``order_by``. The rows are shuffled once."""
-    check_integer(df, order_by)
-    spread = measure_spread(df, keys, order_by)
-    if not spread.hot_hashes:
-        whole_key = Window.partitionBy(*cols(keys)).orderBy(col(order_by))
-        return df.withColumn("copy_no", F.row_number().over(whole_key).cast("long"))
-
-    hot = spread.is_hot(keys)
-    sliced = spread.with_slice(df, order_by).withColumn(SLICE, F.when(hot, F.col(SLICE)).otherwise(0))
-
-    earlier_slices = Window.partitionBy(*cols(keys)).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    sizes = sliced.where(hot).groupBy(*cols(keys), SLICE).agg(F.count("*").alias("__rows"))
-    offsets = sizes.select(*cols(keys), SLICE, F.sum("__rows").over(earlier_slices).alias("__before"))
-    offsets = broadcast_if_few(offsets, len(spread.hot_hashes) * (len(spread.cuts) + 1))
-
-    within = F.row_number().over(Window.partitionBy(*cols(keys), SLICE).orderBy(col(order_by)))
-    return (
-        null_safe_join(sliced.withColumn("copy_no", within), offsets, [*keys, SLICE], "left")
-        .withColumn("copy_no", F.col("copy_no") + F.coalesce("__before", F.lit(0)))
-        .drop(SLICE, "__before")
+def sequence_gaps(df: DataFrame, identity: str) -> DataFrame:
+    """``[gap_start, gap_end, n_absent]``: the runs of values that ``identity`` skips between its lowest and highest."""
+    blocks = id_blocks(df, identity).where(F.col("block").isNotNull())
+    sliced = measure_spread(df, order_by=identity).with_slice(blocks, "lowest")
+
+    def between(spans: DataFrame, window: WindowSpec) -> DataFrame:
+        return spans.select(F.col("highest").alias("id"), F.lead("lowest").over(window).alias("next_id"))
+
+    # One row per slice, so a single window over them is small whatever the table's size.
+    slices = sliced.groupBy(SLICE).agg(F.min("lowest").alias("lowest"), F.max("highest").alias("highest"))
+    neighbours = (
+        between(slices, Window.orderBy("lowest"))
+        .union(between(sliced, Window.partitionBy(SLICE).orderBy("lowest")))
+        .union(_neighbours_across_holes(blocks))
+    )
+    before, after = F.col("id"), F.col("next_id")
+    return neighbours.where(after - 1 > before).select(
+        (before + 1).alias("gap_start"), (after - 1).alias("gap_end"), (after - 1 - before).alias("n_absent")
     )
 
 
-def sequence_gaps(df: DataFrame, identity: str) -> DataFrame:
-    """``[gap_start, gap_end, n_absent]``: the runs of values that ``identity`` skips between its lowest and highest."""
+def id_blocks(df: DataFrame, identity: str) -> DataFrame:
+    """``[block, n_rows, lowest, highest, bits]``: the ids in blocks of 64 values, with a bit for each value present.
+
+    A dense identity column shrinks up to 64 times before it is shuffled.
+    """
     check_integer(df, identity)
-    ids = df.select(col(identity).cast("long").alias("id")).where(F.col("id").isNotNull())
-    sliced = measure_spread(ids, order_by="id").with_slice(ids, "id")
+    value = col(identity).cast("long")
+    return df.groupBy(F.shiftright(value, 6).alias("block")).agg(
+        F.count("*").alias("n_rows"),
+        F.min(value).alias("lowest"),
+        F.max(value).alias("highest"),
+        F.bit_or(single_bit(value)).alias("bits"),
+    )
 
-    inside_slices = sliced.select("id", F.lead("id").over(Window.partitionBy(SLICE).orderBy("id")).alias("next_id"))
-    # One row per slice, so this window is small whatever the table's size.
-    ends = sliced.groupBy(SLICE).agg(F.min("id").alias("lowest"), F.max("id").alias("id"))
-    between_slices = ends.select("id", F.lead("lowest").over(Window.orderBy(SLICE)).alias("next_id"))
 
-    before, after = F.col("id"), F.col("next_id")
+def _neighbours_across_holes(blocks: DataFrame) -> DataFrame:
+    """Each id whose successor is absent, and the next id of its block. ``x & ~(x - 1)`` is the lowest bit of ``x``."""
     return (
-        inside_slices.union(between_slices)
-        .where(after - 1 > before)
-        .select((before + 1).alias("gap_start"), (after - 1).alias("gap_end"), (after - 1 - before).alias("n_absent"))
+        blocks.where("bit_count(bits) <= highest - lowest")
+        .selectExpr("block * 64 AS base", "bits", "explode(sequence(0, 61)) AS at")
+        .withColumn("above", F.expr("shiftrightunsigned(bits, at + 1)"))
+        .where("bit_get(bits, at) = 1 AND bit_get(above, 0) = 0 AND above > 0")
+        .selectExpr("base + at", "base + at + 1 + bit_count((above & ~(above - 1)) - 1)")
     )

@@ -13,7 +13,7 @@ from snapdiff.functions.columns import col, cols, total
 from snapdiff.operators.counting import key_counts, tally
 from snapdiff.operators.graphs import chain_ends, components
 from snapdiff.operators.questions import differences
-from snapdiff.operators.skew import MAX_BROADCAST_ROWS, measure_spread, null_safe_join, salted_join
+from snapdiff.operators.skew import fits_broadcast, measure_spread, null_safe_join, salted_join
 from snapdiff.operators.validation import check_keys
 
 
@@ -38,7 +38,7 @@ def differences_after_remaps(
     check_keys(old, new, keys)
     moves = final_values(log).where("hops > 0").select("old_value", "final_value").toDF(renumbered, "__final")
     old, new = (df.select(*cols(keys), F.lit(1).alias("__copies")) for df in (old, new))
-    if moves.count() <= MAX_BROADCAST_ROWS:
+    if fits_broadcast(moves.count()):
         joined = null_safe_join(old, F.broadcast(moves), [renumbered], "left")
     else:
         counted = key_counts(old, keys, "__copies")

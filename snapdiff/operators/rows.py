@@ -1,15 +1,18 @@
-"""Comparisons that name individual rows instead of counting them."""
+"""Comparisons that name individual rows instead of counting them.
+
+Where a key repeats, its copies are numbered from 1 in ascending ``identity``, an integer that is unique and never null
+in each snapshot. The n-th copy in the original is then the counterpart of the n-th copy in the replacement.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapdiff.functions.columns import col, cols
 from snapdiff.operators.counting import NEW, OLD
-from snapdiff.operators.numbering import with_copy_no
-from snapdiff.operators.skew import measure_spread, salted_join
-from snapdiff.operators.validation import check_keys
+from snapdiff.operators.skew import SLICE, broadcast_if_few, measure_spread, null_safe_join, salted_join
+from snapdiff.operators.validation import check_integer, check_keys
 
 
 def rows_with_new_keys(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -18,41 +21,72 @@ def rows_with_new_keys(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> D
     return salted_join(new, old.select(*cols(keys)).distinct(), keys, "left_anti", measure_spread(new, keys))
 
 
-def align_copies(old: DataFrame, new: DataFrame, keys: Sequence[str], identity: str = "id") -> DataFrame:
-    """``[*keys, copy_no, old_id, new_id]``: the n-th copy of a key in one snapshot beside its n-th copy in the other.
+def paired_copies(old: DataFrame, new: DataFrame, keys: Sequence[str], identity: str = "id") -> DataFrame:
+    """``[old_id, new_id, *keys, copy_no]``: the one-to-one crosswalk between the snapshots' rows."""
+    numbered, hot = _number_copies(old, new, keys, identity)
+
+    def pair_up(rows: DataFrame, *within: str) -> DataFrame:
+        ids = [F.max(F.when(F.col("__new") == is_new, F.col("__id"))) for is_new in (False, True)]
+        pairs = rows.groupBy(*cols(keys), *within, "copy_no").agg(ids[0].alias("old_id"), ids[1].alias("new_id"))
+        return pairs.select("old_id", "new_id", *cols(keys), "copy_no")
+
+    # A key that was not cut has both sides in one partition already, so only the hot keys are shuffled again.
+    matched = numbered.where(F.col("copy_no") <= F.col("__other_side"))
+    return pair_up(matched.where(~hot), SLICE).union(pair_up(matched.where(hot)))
+
+
+def leftover_copies(old: DataFrame, new: DataFrame, keys: Sequence[str], identity: str = "id") -> DataFrame:
+    """``[side, identity, *keys, copy_no]``: the rows of either snapshot that have no counterpart."""
+    numbered, _ = _number_copies(old, new, keys, identity)
+    side = F.when(F.col("__new"), NEW).otherwise(OLD)
+    return numbered.where(F.col("copy_no") > F.col("__other_side")).select(
+        side.alias("side"), F.col("__id").alias(identity), *cols(keys), "copy_no"
+    )
+
+
+def _number_copies(old: DataFrame, new: DataFrame, keys: Sequence[str], identity: str) -> tuple[DataFrame, Column]:
+    """Both snapshots' rows with ``copy_no`` and the key's rows on the ``__other_side``, and the test for a hot key.
 
-    Copies are taken in ascending ``identity``. An id is null where that snapshot has fewer copies.
+    The rows are shuffled once. A hot key is cut into slices by id, and what its other slices hold is added afterwards.
     """
     check_keys(old, new, keys, reserved=("copy_no", "old_id", "new_id", "side"))
-    check_keys(old, new, [identity])
-    columns = [*cols(keys), col(identity).alias("__id")]
+    for snapshot in (old, new):
+        check_integer(snapshot, identity)
+    columns, is_new = [*cols(keys), col(identity).alias("__id")], F.col("__new")
     rows = old.select(*columns, F.lit(False).alias("__new")).union(new.select(*columns, F.lit(True)))
-    return (
-        with_copy_no(rows, [*keys, "__new"], "__id")
-        .groupBy(*cols(keys), "copy_no")
-        .agg(
-            F.max(F.when(~F.col("__new"), F.col("__id"))).alias("old_id"),
-            F.max(F.when(F.col("__new"), F.col("__id"))).alias("new_id"),
-        )
-    )
 
+    spread = measure_spread(rows, keys, "__id")
+    hot = spread.is_hot(keys)
+    sliced = spread.with_slice(rows, "__id").withColumn(SLICE, F.when(hot, F.col(SLICE)).otherwise(0))
 
-def paired_copies(old: DataFrame, new: DataFrame, keys: Sequence[str], identity: str = "id") -> DataFrame:
-    """``[old_id, new_id, *keys, copy_no]``: the one-to-one crosswalk between the snapshots' rows."""
-    aligned = align_copies(old, new, keys, identity)
-    return aligned.dropna(subset=["old_id", "new_id"]).select("old_id", "new_id", *cols(keys), "copy_no")
+    in_order = Window.partitionBy(*cols(keys), SLICE).orderBy(is_new, "__id")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    position, n_old, n_new = cols(["__position", "__n_old", "__n_new"])
+    numbered = sliced.withColumns(
+        {
+            "__position": F.row_number().over(in_order),
+            "__n_old": F.count_if(~is_new).over(whole),
+            "__n_new": F.count_if(is_new).over(whole),
+        }
+    )
+    copy_no = position - F.when(is_new, n_old).otherwise(0)
+    other_side = F.when(is_new, n_old).otherwise(n_new)
 
+    if spread.hot_hashes:
+        n_slices = len(spread.hot_hashes) * (len(spread.cuts) + 1)
+        outside = broadcast_if_few(_outside_each_slice(sliced.where(hot), keys), 2 * n_slices)
+        numbered = null_safe_join(numbered, outside, [*keys, SLICE, "__new"], "left")
+        copy_no, other_side = copy_no + F.coalesce("__before", F.lit(0)), F.coalesce("__opposite", other_side)
+    return numbered.withColumns({"copy_no": copy_no, "__other_side": other_side}), hot
 
-def leftover_copies(old: DataFrame, new: DataFrame, keys: Sequence[str], identity: str = "id") -> DataFrame:
-    """``[side, identity, *keys, copy_no]``: the rows that ``paired_copies`` leaves without a counterpart."""
-    old_id, new_id = F.col("old_id"), F.col("new_id")
+
+def _outside_each_slice(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key, slice and side: that side's rows in earlier slices, and the opposite side's rows in all slices."""
+    sizes = rows.groupBy(*cols(keys), SLICE, "__new").agg(F.count("*").alias("__rows"))
+    key, side, n_rows = Window.partitionBy(*cols(keys)), Window.partitionBy(*cols(keys), "__new"), F.sum("__rows")
     return (
-        align_copies(old, new, keys, identity)
-        .where(old_id.isNull() | new_id.isNull())
-        .select(
-            F.when(old_id.isNull(), NEW).otherwise(OLD).alias("side"),
-            F.coalesce(old_id, new_id).alias(identity),
-            *cols(keys),
-            "copy_no",
-        )
+        sizes.withColumn("__both", n_rows.over(key))
+        .withColumn("__opposite", F.col("__both") - n_rows.over(side))
+        .withColumn("__before", n_rows.over(side.orderBy(SLICE)) - F.col("__rows"))
+        .drop("__rows", "__both")
     )

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapdiff.functions.columns import col, cols, total
+from snapdiff.functions.columns import col, cols, single_bit
 from snapdiff.functions.keys import key_hash
 from snapdiff.operators.counting import both_sides, key_counts, tally
 from snapdiff.operators.history import DATE, snapshot_dates
@@ -169,6 +169,5 @@ def _filter_word(keys: Sequence[str], n_words: int) -> Column:
 
 def _filter_bits(keys: Sequence[str]) -> Column:
     source = key_hash(keys, "bits")
-    positions = [F.shiftright(source, 6 * n).bitwiseAND(63).cast("int") for n in range(FILTER_BITS_PER_KEY)]
-    bits = [F.call_function("shiftleft", F.lit(1).cast("long"), position) for position in positions]
+    bits = [single_bit(F.shiftright(source, 6 * number)) for number in range(FILTER_BITS_PER_KEY)]
     return reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)

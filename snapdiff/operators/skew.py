@@ -18,7 +18,7 @@ SLICE = "__slice"
 
 # A slice is the share of a table that one window or join group may hold.
 SLICES_PER_PARTITION = 8
-MIN_SLICE_ROWS = 1024
+MIN_SLICE_ROWS = 16_384
 MAX_SLICES = 65_536
 SAMPLES_PER_SLICE = 16
 
@@ -100,23 +100,28 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return null_safe_join(rows, lookup, [*keys, "__salt"], how).drop("__salt")
 
 
+def fits_broadcast(n_rows: int) -> bool:
+    """Whether a table of a few narrow columns, known to have at most ``n_rows`` rows, may be broadcast."""
+    return n_rows <= MAX_BROADCAST_ROWS
+
+
+def broadcast_if_few(df: DataFrame, n_rows: int) -> DataFrame:
+    return F.broadcast(df) if fits_broadcast(n_rows) else df
+
+
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, lookup_rows: int) -> DataFrame:
     """Join to a narrow ``lookup`` of at most ``lookup_rows`` rows: by broadcast if those are few, otherwise salted."""
-    if lookup_rows <= MAX_BROADCAST_ROWS:
+    if fits_broadcast(lookup_rows):
         return null_safe_join(rows, F.broadcast(lookup), keys, how)
     return salted_join(rows, lookup, keys, how, measure_spread(rows, keys))
 
 
-def broadcast_if_few(df: DataFrame, n_rows: int) -> DataFrame:
-    """Hint a narrow table of at most ``n_rows`` rows for broadcast if those are few; otherwise leave it to a shuffle."""
-    return F.broadcast(df) if n_rows <= MAX_BROADCAST_ROWS else df
-
-
 def only_keys_of(large: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``large`` cut down to the keys of the cached table ``wanted``, if that is small enough to do so without a shuffle.
+    """``large`` cut down to the keys of the cached table ``wanted``, if their hashes are few enough to broadcast.
 
-    Otherwise ``large`` is returned whole, so this only prepares a join and does not replace it.
+    Otherwise ``large`` is returned whole, so this only saves a following join part of its shuffle.
     """
-    if wanted.count() > MAX_BROADCAST_ROWS:
+    if not fits_broadcast(wanted.count()):
         return large
-    return null_safe_join(large, F.broadcast(wanted.select(*cols(keys))), keys, "left_semi")
+    hashes = F.broadcast(wanted.select(key_hash(keys).alias("__wanted")))
+    return large.join(hashes, key_hash(keys) == F.col("__wanted"), "left_semi")

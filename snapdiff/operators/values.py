@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapdiff.concurrency import side_by_side
-from snapdiff.functions.columns import all_of, any_of, col, cols, of_one_type, record
+from snapdiff.functions.columns import all_of, any_of, col, cols, of_one_type
 from snapdiff.operators.counting import tally
 from snapdiff.operators.skew import measure_spread, salted_join
 from snapdiff.operators.validation import check_keys
@@ -53,9 +53,9 @@ def new_values(old: DataFrame, new: DataFrame, columns: Sequence[str]) -> DataFr
     every value of a column whose original holds a null, unless the original is empty.
     """
     check_keys(old, new, columns)
-    values = zip(columns, of_one_type(old, columns))
-    cells = F.inline(F.array(*(record(column_name=F.lit(name), column_value=value) for name, value in values)))
-    tallied = tally(old.select(cells), new.select(cells), ["column_name", "column_value"])
+    cells = F.posexplode(F.array(*of_one_type(old, columns))).alias("position", "column_value")
+    tallied = tally(old.select(cells), new.select(cells), ["position", "column_value"])
+    tallied = tallied.withColumn("column_name", F.get(F.lit(list(columns)), "position"))
 
     clouded = columns_with_null(old, columns)
     certain = F.lit(True)

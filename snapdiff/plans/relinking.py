@@ -1,65 +1,53 @@
 """Jobs that learn from verdicts on record pairs: scoring proposed pairs, and finding records that changed key."""
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
-from typing import Any
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 
 from snapdiff.concurrency import side_by_side
-from snapdiff.functions.columns import col, cols
+from snapdiff.functions.columns import cols
 from snapdiff.operators.linking import link_records
-from snapdiff.operators.matching import MatchModel, compare_pairs, fit_match_model, profiles
+from snapdiff.operators.matching import MatchModel, RecordLayout, compare_pairs, fit_agreement_model, fit_match_model
 from snapdiff.operators.rows import rows_with_new_keys
 from snapdiff.sources.scratch import checkpointed
 from snapdiff.sources.workspace import Table
 
 
-@dataclass(frozen=True)
-class RecordLayout:
-    """Which columns describe a record, how its source marks missing values, and which column identifies a row."""
-
-    columns: Sequence[str]
-    defaults: Mapping[str, Any] = field(default_factory=dict)
-    identity: str = "id"
-
-    def profiles(self, df: DataFrame) -> DataFrame:
-        return profiles(df, self.columns, self.defaults, self.identity)
-
-    def compare(self, pairs: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
-        return compare_pairs(pairs, self.profiles(old), self.profiles(new))
-
-
-def train_model(
-    model: Table, old: DataFrame, new: DataFrame, verdicts: DataFrame, layout: RecordLayout, for_linking: bool = False
-) -> None:
-    """Fit a model to ``verdicts`` (``[original_id, replacement_id, is_same]``) and store it as the table ``model``."""
-    judged = verdicts.where(F.col("is_same").isNotNull())
-    fitted = fit_match_model(layout.compare(judged, old, new), agreement_only=for_linking)
+def train_and_score(
+    model: Table, old: DataFrame, new: DataFrame, verdicts: DataFrame, layout: RecordLayout, training: Column
+) -> DataFrame:
+    """Fit a model to the ``verdicts`` for which ``training`` holds, store it, and add its ``score`` to all of them."""
+    compared = checkpointed(compare_pairs(verdicts, old, new, layout))
+    fitted = fit_match_model(compared.where(training))
     model.replace(fitted.to_frame(model.spark))
+    return _scored(compared, fitted)
 
 
 def score_pairs(model: Table, old: DataFrame, new: DataFrame, pairs: DataFrame, layout: RecordLayout) -> DataFrame:
     """Those of ``pairs`` that name two existing rows, with the stored model's ``score`` from 0 to 1."""
-    score = MatchModel.from_frame(model.read()).score()
-    return layout.compare(pairs, old, new).withColumn("score", score).drop("likeness")
+    return _scored(compare_pairs(pairs, old, new, layout), MatchModel.from_frame(model.read()))
 
 
 def find_rekeyed(
-    model: Table, old: DataFrame, new: DataFrame, keys: Sequence[str], layout: RecordLayout, threshold: float = 0.5
+    model: Table, old: DataFrame, new: DataFrame, verdicts: DataFrame, keys: Sequence[str], layout: RecordLayout
 ) -> DataFrame:
     """Link rows whose key the replacement lacks to rows whose key the original lacks, one to one.
 
-    ``model`` must have been trained ``for_linking``. The result is ``[old_id, new_id, score]`` followed by the key
-    columns of both rows, prefixed with ``old_`` and ``new_``.
+    The model learns from the verdicts on just such rows, since others say little about the odds among them, and is
+    stored for inspection. The result is ``[old_id, new_id, score]`` and both rows' keys, prefixed ``old_`` and ``new_``.
     """
     lost, gained = side_by_side(
         model.spark, lambda pair: checkpointed(rows_with_new_keys(*pair, keys)), [(new, old), (old, new)]
     )
-    links = link_records(layout.profiles(lost), layout.profiles(gained), MatchModel.from_frame(model.read()), threshold)
-    links = links.toDF("old_id", "new_id", "score")
+    fitted = fit_agreement_model(compare_pairs(verdicts, lost, gained, layout))
+    model.replace(fitted.to_frame(model.spark))
+
+    links = link_records(lost, gained, layout, fitted)
     for side, rows in (("old", lost), ("new", gained)):
-        named = rows.select(col(layout.identity), *cols(keys)).toDF(*(f"{side}_{name}" for name in ["id", *keys]))
+        named = rows.select(*cols([layout.identity, *keys])).toDF(*(f"{side}_{name}" for name in ["id", *keys]))
         links = links.join(named, f"{side}_id").select(*cols(links.columns), *cols(named.columns[1:]))
     return links
+
+
+def _scored(compared: DataFrame, model: MatchModel) -> DataFrame:
+    return compared.withColumn("score", model.score()).drop("likeness")

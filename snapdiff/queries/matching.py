@@ -6,16 +6,16 @@ The verdicts on every fifth original record are held out of training, so that a
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapdiff.plans.relinking import RecordLayout, find_rekeyed, score_pairs, train_model
+from snapdiff.operators.matching import RecordLayout
+from snapdiff.plans.relinking import find_rekeyed, train_and_score
 from snapdiff.sources.dataset import DEFAULTS, RECORD_KEYS, read_pair, read_table
 from snapdiff.sources.workspace import Workspace
 
 SCORING_LAYOUT = RecordLayout(
     ("key1", "key2", "title", "category", "amount", "weight", "is_active", "valid_from", "updated_at", "note"), DEFAULTS
 )
-LINKING_LAYOUT = RecordLayout(
-    ("key1", "key2", "title", "category", "amount", "weight", "valid_from", "updated_at", "note"), DEFAULTS
-)
+# The columns that tell records apart once the record code has changed.
+LINKING_LAYOUT = RecordLayout(("key2", "title", "amount", "weight", "valid_from", "updated_at"), DEFAULTS)
 
 
 def _reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,15 +25,13 @@ def _reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_record_matches(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Train and store a model of whether two rows are one record despite edits, and score every proposed pair."""
     old, new = read_pair(spark, data_dir, "records")
-    reviews = _reviews(spark, data_dir)
     model = Workspace(spark, workspace).table("match_model")
-    train_model(model, old, new, reviews.where("NOT held_out"), SCORING_LAYOUT)
-    return score_pairs(model, old, new, reviews, SCORING_LAYOUT).select("review_id", "held_out", "score")
+    scored = train_and_score(model, old, new, _reviews(spark, data_dir), SCORING_LAYOUT, training=~F.col("held_out"))
+    return scored.select("review_id", "held_out", "score")
 
 
 def link_rekeyed_records(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Among all records that seem lost and all that seem new, link those that only changed key, one to one."""
     old, new = read_pair(spark, data_dir, "records")
     model = Workspace(spark, workspace).table("link_model")
-    train_model(model, old, new, _reviews(spark, data_dir).where("NOT held_out"), LINKING_LAYOUT, for_linking=True)
-    return find_rekeyed(model, old, new, RECORD_KEYS, LINKING_LAYOUT)
+    return find_rekeyed(model, old, new, _reviews(spark, data_dir).where("NOT held_out"), RECORD_KEYS, LINKING_LAYOUT)

@@ -28,11 +28,14 @@ def fresh_folder(spark: SparkSession) -> SharedPath:
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """Compute ``df`` now and cut its lineage with a reliable checkpoint."""
-    spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_root(spark))
-    return df.checkpoint()
+    """Compute ``df`` now and cut its lineage, by writing it as a Parquet table under the shared folder.
+
+    ``DataFrame.checkpoint`` would keep the plan's estimated size, which squares with each self-join of a loop until
+    planning takes minutes. A table has its true size, and later steps can skip its columns.
+    """
+    path = str(fresh_folder(df.sparkSession))
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def checkpointed_with_count(df: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
