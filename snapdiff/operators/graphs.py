@@ -1,43 +1,48 @@
 """Following links between values: the ends of chains, and connected components.
 
-Both take a number of passes that is logarithmic in the data. Every pass ends in a reliable checkpoint, and its joins
-are salted unless the other side is small enough to broadcast, since many values may link to one.
+Both take a number of passes that is logarithmic in the data. Every pass ends in a table on shared storage, and its
+joins are salted unless the other side is small enough to broadcast, since many values may link to one.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapdiff.operators.counting import union_all
-from snapdiff.operators.skew import lookup_join
+from snapdiff.operators.skew import fits_broadcast, lookup_join
 from snapdiff.sources.scratch import checkpointed, checkpointed_with_count
 
+# Broadcast joins cost less than the table that ends a pass, so a pass makes several.
+BROADCAST_JUMPS_PER_PASS = 3
+
 
 def chain_ends(pointers: DataFrame) -> DataFrame:
     """``[node, target, hops]``: where each of ``pointers`` (``[node, target]``, one per node) finally leads.
 
     A chain ends at a value that has no pointer or points to itself. If it never does, ``target`` and ``hops`` are null.
 
-    In each pass an open node takes over its target's pointer, which doubles its reach. If a pass finishes no node, no
-    chain is as long as that reach, so all that is still open runs in circles.
+    In each pass an open node takes over its target's pointer, which at least doubles its reach. If a pass finishes no
+    node, no chain is as long as that reach, so all that is still open runs in circles.
     """
-    at_rest = F.col("node") == F.col("target")
+    at_rest, done = F.col("node") == F.col("target"), F.col("done")
     latest, n_nodes = checkpointed_with_count(
         pointers.select("node", "target", (~at_rest).cast("long").alias("hops"), at_rest.alias("done"))
     )
     finished: list[DataFrame] = []
-    n_finished = n_nodes
-    while n_finished:
+    n_open, open_before = n_nodes, None
+    while n_open not in (0, open_before):
         ahead = union_all([*finished, latest]).toDF("target", "next_target", "next_hops", "next_done")
-        finished.append(latest.where("done"))
-        advanced = lookup_join(latest.where("NOT done"), ahead, ["target"], "left", n_nodes).select(
-            "node",
-            F.coalesce("next_target", "target").alias("target"),
-            (F.col("hops") + F.coalesce("next_hops", F.lit(0))).alias("hops"),
-            F.coalesce("next_done", F.lit(True)).alias("done"),
-        )
-        latest, n_finished = checkpointed_with_count(advanced, F.col("done"))
-
-    done = F.col("done")
+        finished.append(latest.where(done))
+        moving = latest.where(~done)
+        for _ in range(BROADCAST_JUMPS_PER_PASS if fits_broadcast(n_nodes) else 1):
+            moving = lookup_join(moving, ahead, ["target"], "left", n_nodes).selectExpr(
+                "node",
+                "coalesce(next_target, target) AS target",
+                "hops + coalesce(next_hops, 0) AS hops",
+                "coalesce(next_done, true) AS done",
+            )
+        open_before = n_open
+        latest, n_open = checkpointed_with_count(moving, where=~done)
+
     return union_all([*finished, latest]).select(
         "node", F.when(done, F.col("target")).alias("target"), F.when(done, F.col("hops")).alias("hops")
     )
@@ -49,16 +54,14 @@ def components(links: DataFrame) -> DataFrame:
     In each pass every node points to its lowest neighbour, and the trees that result shrink to their roots. Two passes
     at least halve the nodes that still have a link.
     """
-    one, other = (F.col(name) for name in links.columns)
-    labels = checkpointed(
-        links.select(F.explode(F.array(one, other)).alias("node")).distinct().withColumn("component", F.col("node"))
-    )
+    nodes = links.select(F.explode(F.array(*links.columns)).alias("node")).distinct()
+    labels = nodes.withColumn("component", F.col("node"))
     edges, n_edges = _distinct_edges(links)
     while n_edges:
         lowest = edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("target"))
         roots = chain_ends(lowest).select("node", "target")
         labels = checkpointed(_relabel(labels, "component", roots, n_edges))
-        edges, n_edges = _distinct_edges(_relabel(_relabel(edges, "low", roots, n_edges), "high", roots, n_edges))
+        edges, n_edges = _distinct_edges(_relabel(_relabel(edges, "low", roots, n_edges), "high", roots, n_edges, edges))
     return labels
 
 
@@ -67,6 +70,6 @@ def _distinct_edges(links: DataFrame) -> tuple[DataFrame, int]:
     return checkpointed_with_count(ordered.where("low < high").distinct())
 
 
-def _relabel(df: DataFrame, name: str, roots: DataFrame, n_roots: int) -> DataFrame:
-    joined = lookup_join(df, roots.toDF(name, "root"), [name], "left", n_roots)
+def _relabel(df: DataFrame, name: str, roots: DataFrame, n_roots: int, source: DataFrame | None = None) -> DataFrame:
+    joined = lookup_join(df, roots.toDF(name, "root"), [name], "left", n_roots, source)
     return joined.withColumn(name, F.coalesce("root", name)).drop("root")

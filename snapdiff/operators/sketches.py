@@ -142,7 +142,7 @@ def fingerprints(df: DataFrame, keys: Sequence[str], ranged: str, width: int) ->
     range_no = F.call_function("div", value - F.pmod(value, F.lit(width)), F.lit(width))
     pieces = [F.hex(F.sum(F.shiftright("hash", 21 * piece).bitwiseAND(2**21 - 1))) for piece in range(3)]
     return (
-        df.select(range_no.alias("range_no"), key_hash(keys).alias("hash"))
+        df.select(range_no.cast(df.schema[ranged].dataType).alias("range_no"), key_hash(keys).alias("hash"))
         .groupBy("range_no")
         .agg(F.count("*").alias("n_rows"), F.concat_ws("-", *pieces).alias("digest"))
     )

@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from snapdiff.functions.columns import all_of, col, cols
 from snapdiff.functions.keys import key_hash
+from snapdiff.session import shuffle_partitions
 
 SLICE = "__slice"
 
 # A slice is the share of a table that one window or join group may hold.
 SLICES_PER_PARTITION = 8
 MIN_SLICE_ROWS = 16_384
-MAX_SLICES = 65_536
+MAX_SLICES = 16_384
 SAMPLES_PER_SLICE = 16
 
 MAX_SALTS = 4096
@@ -60,11 +61,10 @@ def measure_spread(df: DataFrame, keys: Sequence[str] = (), order_by: str | None
     """Find the hot values of ``keys`` and even cuts of the integer column ``order_by``.
 
     It reads ``df`` twice, so pass a scan or a cached table. The sample has ``SAMPLES_PER_SLICE`` rows of two numbers
-    for each of at most ``MAX_SLICES`` slices: 16 MB, however large the table is.
+    for each of at most ``MAX_SLICES`` slices: 4 MB, however large the table is.
     """
     n_rows = df.count()
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slices = min(n_rows // MIN_SLICE_ROWS, partitions * SLICES_PER_PARTITION, MAX_SLICES)
+    slices = min(n_rows // MIN_SLICE_ROWS, shuffle_partitions(df.sparkSession) * SLICES_PER_PARTITION, MAX_SLICES)
     if slices < 2:
         return Spread()
 
@@ -109,11 +109,16 @@ def broadcast_if_few(df: DataFrame, n_rows: int) -> DataFrame:
     return F.broadcast(df) if fits_broadcast(n_rows) else df
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, lookup_rows: int) -> DataFrame:
-    """Join to a narrow ``lookup`` of at most ``lookup_rows`` rows: by broadcast if those are few, otherwise salted."""
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, lookup_rows: int, source: DataFrame | None = None
+) -> DataFrame:
+    """Join to a narrow ``lookup`` of at most ``lookup_rows`` rows: by broadcast if those are few, otherwise salted.
+
+    If ``rows`` is costly to compute, name the ``source`` that its keys come from, to be sampled in its place.
+    """
     if fits_broadcast(lookup_rows):
         return null_safe_join(rows, F.broadcast(lookup), keys, how)
-    return salted_join(rows, lookup, keys, how, measure_spread(rows, keys))
+    return salted_join(rows, lookup, keys, how, measure_spread(rows if source is None else source, keys))
 
 
 def only_keys_of(large: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:

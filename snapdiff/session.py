@@ -1,15 +1,49 @@
-"""A Spark session for the command line. The library itself works with any session and changes none of its settings."""
+"""Spark sessions and their settings. The library works with any session and leaves its settings as it found them."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from threading import RLock
 
 from pyspark.sql import SparkSession
 
+_SETTINGS_LOCK = RLock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, object] | None = None) -> SparkSession:
-    """Without ``master``, the choice is left to ``spark-submit`` or Spark's defaults."""
+    """A session for the command line. Without ``master``, the choice is left to ``spark-submit`` or Spark's defaults."""
     builder = SparkSession.builder.appName("snapdiff").config("spark.ui.enabled", "false")
-    # Recording a call site for every column expression roughly doubles the time that it takes to build a plan.
+    # Recording a call site costs several calls into the JVM for every column expression.
     builder = builder.config("spark.python.sql.dataFrameDebugging.enabled", "false")
     if master is not None:
         builder = builder.master(master)
     return builder.config(map=dict(settings or {})).getOrCreate()
+
+
+def runs_locally(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def left_open(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    """Those of ``settings`` on which the session has made no choice of its own."""
+    return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+
+
+@contextmanager
+def briefly(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings`` around one call that takes its own copy of them, such as starting a stream."""
+    with _SETTINGS_LOCK:
+        before = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)

@@ -28,6 +28,9 @@ class SharedPath:
         fs, path = self._resolve()
         return fs.isFile(path)
 
+    def is_local(self) -> bool:
+        return self._resolve()[0].getUri().getScheme() == "file"
+
     def names(self) -> list[str]:
         """The names directly inside this folder; none if it does not exist."""
         fs, path = self._resolve()

@@ -8,8 +8,12 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from snapdiff.session import briefly, left_open, runs_locally
 from snapdiff.sources.filesystem import SharedPath
 
+# By default a cache keeps every shuffle partition, however small, and each becomes a file when it is written out.
+_CACHE_SETTINGS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without the setting."""
@@ -17,7 +21,7 @@ def shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if not runs_locally(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="snapdiff-"))
     return context.getCheckpointDir()
@@ -48,10 +52,9 @@ def checkpointed_with_count(df: DataFrame, where: Column | None = None) -> tuple
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` while several actions read it. Its lineage stays, so blocks of a lost executor are recomputed."""
-    if df.is_cached:
-        yield df
-        return
+    with briefly(df.sparkSession, left_open(df.sparkSession, _CACHE_SETTINGS)):
+        df.persist()
     try:
-        yield df.persist()
+        yield df
     finally:
         df.unpersist()

@@ -4,25 +4,32 @@ Spark may hand over a batch again after a restart. Every table therefore records
 stores its rows, and a batch that a table has already taken is passed over.
 """
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from snapdiff.session import briefly, left_open, runs_locally, shuffle_partitions
+from snapdiff.sources.filesystem import SharedPath
 from snapdiff.sources.scratch import cached
 from snapdiff.sources.workspace import Progress, Table, Workspace
 
 # No row is ever too late, so state is kept for good. RocksDB holds it on disk, and uploads only what a batch changed.
-_STATE_SETTINGS = {
+_LARGE_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# A plain rename is atomic on a local disk, where the default manager starts shell commands for every file.
+_LOCAL_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
 _ALL_PARTITIONS = 2**31 - 1
 
 
@@ -48,6 +55,9 @@ def run_stream(
     Without ``every``, it returns once all present input is processed. With an interval such as ``"1 minute"`` it
     returns the running query. Either way, a later call with the same workspace carries on where this one ended.
     """
+    checkpoint = workspace.folder / "checkpoint"
+    if any("batch" in table.progress for table in writers) and "offsets" not in checkpoint.names():
+        raise ValueError(f"the tables hold batches that {checkpoint} does not know; use their workspace or new tables")
 
     def write(rows: DataFrame, number: int) -> None:
         pending = [writer for table, writer in writers.items() if table.progress.get("batch", -1) < number]
@@ -64,8 +74,8 @@ def run_stream(
 
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     sink = stream.writeStream.outputMode(output_mode).foreachBatch(write).trigger(**trigger)
-    with _defaults(workspace.spark, _STATE_SETTINGS if output_mode == "update" else {}):
-        query = sink.option("checkpointLocation", workspace.path("checkpoint")).start()
+    with briefly(workspace.spark, _query_settings(checkpoint, large_state=output_mode == "update")):
+        query = sink.option("checkpointLocation", str(checkpoint)).start()
     if every is None:
         query.awaitTermination()
     return query
@@ -81,14 +91,13 @@ def first_seen_now() -> Column:
     return F.min("__batch_time") == F.max("__batch_time")
 
 
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply those ``settings`` that the session leaves open. A query keeps the settings that it was started with."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+def _query_settings(checkpoint: SharedPath, large_state: bool) -> dict[str, str]:
+    spark = checkpoint.spark
+    settings = left_open(spark, _LARGE_STATE_SETTINGS) if large_state else {}
+    if checkpoint.is_local():
+        settings |= left_open(spark, _LOCAL_DISK_SETTINGS)
+    if runs_locally(spark):
+        # Every partition has its own state store with its own files; one machine gains nothing from more than cores.
+        partitions = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+        settings["spark.sql.shuffle.partitions"] = str(partitions)
+    return settings

@@ -17,6 +17,7 @@ from snapdiff.functions.columns import cols
 from snapdiff.operators.counting import both_sides, changed, side_counts
 from snapdiff.operators.skew import null_safe_join, only_keys_of
 from snapdiff.operators.validation import check_keys
+from snapdiff.session import shuffle_partitions
 from snapdiff.sources.parquet import stream_parquet
 from snapdiff.sources.running import KeyedTable
 from snapdiff.sources.scratch import cached
@@ -90,13 +91,12 @@ def _keep_changed(
 
 def _each_copy(ranges: DataFrame, keys: Sequence[str], first: Column, last: Column) -> DataFrame:
     """One row per number from ``first`` to ``last``. Long ranges are cut up first, so that many tasks share them."""
-    partitions = int(ranges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     start = F.col("__start")
     chunk = F.sequence(start, F.least(start + COPIES_PER_CHUNK - 1, "__end"))
     return (
         ranges.where(first <= last)
         .withColumn("__start", F.explode(F.sequence(first, last, F.lit(COPIES_PER_CHUNK))))
         .select(*cols(keys), start, last.alias("__end"))
-        .repartition(partitions, *cols(keys), start)
+        .repartition(shuffle_partitions(ranges.sparkSession), *cols(keys), start)
         .select(*cols(keys), F.explode(chunk).alias("copy_no"))
     )

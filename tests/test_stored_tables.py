@@ -11,7 +11,7 @@ from snapdiff.sources.dataset import KEY_SCHEMA, KEYS, SNAPSHOT_SCHEMA
 from snapdiff.sources.literals import literal_rows
 from snapdiff.sources.parquet import read_with_identity
 from snapdiff.sources.running import KeyedTable, SummedTable
-from snapdiff.sources.scratch import shared_root
+from snapdiff.sources.scratch import cached, shared_root
 from snapdiff.sources.workspace import Workspace
 from tests.awkward_data import write_rows
 from tests.support import Stopped, bag, keys_frame, settings, stopping_after
@@ -126,6 +126,14 @@ def test_a_generated_identity_runs_through_all_files(spark, tmp_path):
     assert bag(row[1:] for row in rows) == bag(keys)
 
 
+def test_a_small_cached_result_is_stored_as_few_files(spark, workspace):
+    table = workspace.table("counts")
+
+    with settings(spark, {"spark.sql.shuffle.partitions": "200"}), cached(spark.range(999).groupBy(-F.col("id")).count()) as counts:
+        table.replace(counts.toDF("id", "n"))
+    assert len(table.read().inputFiles()) == 1
+
+
 def test_an_unnamed_workspace_is_new_and_lies_in_the_shared_folder(spark):
     first, second = (str(Workspace(spark).folder) for _ in range(2))
 

@@ -83,6 +83,15 @@ def test_the_whole_original_is_known_from_the_first_batch_on(spark, tmp_path, wo
     assert bag(announced.read()) == bag([(None, None)])
 
 
+def test_tables_cannot_be_continued_from_another_checkpoint(spark, tmp_path, workspace):
+    path, announced = str(tmp_path / "keys.parquet"), workspace.table("announced")
+    write_rows(path, KEY_SCHEMA, [(1, 1)])
+    announced.append(spark.read.parquet(path), {"batch": 4})
+
+    with pytest.raises(ValueError, match="does not know"):
+        comparisons.announce_new_keys(workspace, announced, path, stream_parquet(spark, path, KEY_SCHEMA), KEYS)
+
+
 def test_a_running_query_removes_a_key_once_it_is_level(spark, tmp_path, workspace):
     write_rows(tmp_path / "old.parquet", KEY_SCHEMA, [(1, None)] * 2 + [(9, 9)])
     write_rows(tmp_path / "new" / "0.parquet", KEY_SCHEMA, [(1, None)])
