@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapdiff.functions.columns import cols
+from snapdiff.functions.columns import col, cols
 from snapdiff.operators.validation import check_columns, check_keys
 
 OLD, NEW = "old", "new"
@@ -29,11 +29,12 @@ def stack(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
 
 def both_sides(old: DataFrame, new: DataFrame, columns: Sequence[str], weight: str | None = None) -> DataFrame:
     """``columns`` of both snapshots' rows, with ``oc`` and ``nc`` saying what each row counts for on each side."""
-    copies = (F.lit(1) if weight is None else F.col(weight)).cast("long")
+    copies = (F.lit(1) if weight is None else col(weight)).cast("long")
     none = F.lit(0).cast("long")
-    return old.select(*cols(columns), copies.alias("oc"), none.alias("nc")).union(
-        new.select(*cols(columns), none.alias("oc"), copies.alias("nc"))
-    )
+    # Under fresh aliases, Spark sees that two tables are bucketed alike and keeps their buckets through the union.
+    values = [col(name).alias(name) for name in columns]
+    old_rows = old.select(*values, copies.alias("oc"), none.alias("nc"))
+    return old_rows.union(new.select(*values, none.alias("oc"), copies.alias("nc")))
 
 
 def side_counts() -> list[Column]:
@@ -60,7 +61,11 @@ def outcome() -> Column:
     """What happened to a tallied key: one of ``OUTCOMES``."""
     oc, nc = F.col("oc"), F.col("nc")
     return (
-        F.when(oc == 0, "added").when(nc == 0, "removed").when(nc > oc, "grown").when(nc < oc, "shrunk").otherwise("same")
+        F.when(oc == 0, "added")
+        .when(nc == 0, "removed")
+        .when(nc > oc, "grown")
+        .when(nc < oc, "shrunk")
+        .otherwise("same")
     )
 
 

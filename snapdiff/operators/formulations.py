@@ -61,7 +61,9 @@ class CountedPair:
         return wholly_null(self.old_keys)
 
 
-def by_outer_join(old: DataFrame, new: DataFrame, keys: Sequence[str], question: str, nulls: str = "strict") -> DataFrame:
+def by_outer_join(
+    old: DataFrame, new: DataFrame, keys: Sequence[str], question: str, nulls: str = "strict"
+) -> DataFrame:
     """A left join, then a test for nulls on the old side."""
     check_option("question", question, QUESTIONS)
     pair = CountedPair(old, new, keys)
@@ -77,7 +79,9 @@ def by_lateral_join(
     return _read_outer_join(pair, pair.lateral_join(nulls, question == "counts"), question, nulls)
 
 
-def by_not_exists(old: DataFrame, new: DataFrame, keys: Sequence[str], question: str, nulls: str = "strict") -> DataFrame:
+def by_not_exists(
+    old: DataFrame, new: DataFrame, keys: Sequence[str], question: str, nulls: str = "strict"
+) -> DataFrame:
     """``NOT EXISTS``, which is an anti join."""
     check_option("question", question, SET_QUESTIONS)
     unmatched = CountedPair(old, new, keys).join("left_anti", nulls, question == "counts")

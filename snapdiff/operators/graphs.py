@@ -61,7 +61,8 @@ def components(links: DataFrame) -> DataFrame:
         lowest = edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("target"))
         roots = chain_ends(lowest).select("node", "target")
         labels = checkpointed(_relabel(labels, "component", roots, n_edges))
-        edges, n_edges = _distinct_edges(_relabel(_relabel(edges, "low", roots, n_edges), "high", roots, n_edges, edges))
+        half_moved = _relabel(edges, "low", roots, n_edges)
+        edges, n_edges = _distinct_edges(_relabel(half_moved, "high", roots, n_edges, source=edges))
     return labels
 
 

@@ -7,7 +7,7 @@ broadcast, and a window over one key's dates stays small once its rows have been
 from collections.abc import Collection, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snapdiff.functions.columns import cols, total
@@ -51,7 +51,7 @@ def count_intervals(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     counts = key_counts(history, [DATE, *keys]).join(_calendar(history.sparkSession, snapshot_dates(history)), DATE)
     timeline = Window.partitionBy(*cols(keys)).orderBy("__position")
 
-    def continues(offset: int):
+    def continues(offset: int) -> Column:
         adjacent = F.lead("__position", offset).over(timeline).eqNullSafe(F.col("__position") + offset)
         return adjacent & F.lead("n", offset).over(timeline).eqNullSafe(F.col("n"))
 
@@ -65,6 +65,13 @@ def count_intervals(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def counts_on(intervals: DataFrame, day: date | None) -> DataFrame:
+    """``[*keys, n]``: the counts of the snapshot that was the latest on ``day``, restored from ``count_intervals``."""
+    day = F.lit(day).cast("date")
+    valid = (F.col("valid_from") <= day) & (F.col("valid_to").isNull() | (F.col("valid_to") > day))
+    return intervals.where(valid).drop("valid_from", "valid_to")
+
+
 def returning_keys(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``[*keys, returned_on, last_seen, n_missed]``: each time that a key came back after missing some snapshots."""
     calendar = _calendar(history.sparkSession, snapshot_dates(history))
@@ -84,7 +91,7 @@ def returning_keys(history: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def late_rows(history: DataFrame, keys: Sequence[str], loaded_at: str) -> DataFrame:
-    """Per snapshot, the rows loaded after its date, and the keys that a comparison on that date would have got wrong."""
+    """Per snapshot, the rows loaded after its date, and the keys that a comparison on that date gets wrong."""
     late = F.col(loaded_at).cast("date") > F.col(DATE)
     per_key = history.groupBy(DATE, *cols(keys)).agg(F.count("*").alias("__all"), F.count_if(late).alias("__late"))
     n_all, n_late = F.col("__all"), F.col("__late")

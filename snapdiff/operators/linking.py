@@ -46,18 +46,23 @@ def link_records(
     if any(level not in AGREEING or weight < 0 for (_, level), weight in model.weights.items()):
         raise ValueError("linking needs a model from fit_agreement_model")
 
-    records, n_records = checkpointed_with_count(both_sides(_hashed(old, layout), _hashed(new, layout), ["id", "hashes"]))
+    hashed = both_sides(_hashed(old, layout), _hashed(new, layout), ["id", "hashes"])
+    records, n_records = checkpointed_with_count(hashed)
+    n_columns = len(layout.columns)
+    n_candidates, chances = _chance_agreement(records, n_columns)
     weights = [model.weights[name, SAME] for name in layout.columns]
-    n_candidates, chances = _chance_agreement(records, len(weights))
+
+    # A pattern is an integer whose bit i stands for the layout's column i.
     scores = {}
-    for pattern in range(1, 2 ** len(weights)):
-        agreeing = [bit for bit in range(len(weights)) if pattern >> bit & 1]
+    for pattern in range(1, 2**n_columns):
+        agreeing = [bit for bit in range(n_columns) if pattern >> bit & 1]
         score = 1 / (1 + math.exp(-model.intercept - sum(weights[bit] for bit in agreeing)))
-        if score >= min_score and n_candidates * math.prod(chances[bit] for bit in agreeing) <= max_chance_partners:
+        chance_partners = n_candidates * math.prod(chances[bit] for bit in agreeing)
+        if score >= min_score and chance_partners <= max_chance_partners:
             scores[pattern] = score
     patterns = sorted(scores, key=lambda pattern: (scores[pattern], pattern), reverse=True)
 
-    links = _link_best_first(_block_entries(records, patterns, len(weights)), n_records * len(patterns))
+    links = _link_best_first(_block_entries(records, patterns, n_columns), n_records * len(patterns))
     score_by_rank = F.lit([scores[pattern] for pattern in patterns]).cast("ARRAY<DOUBLE>")
     return links.select("old_id", "new_id", F.get(score_by_rank, "rank").alias("score"))
 
@@ -89,7 +94,7 @@ def _block_entries(records: DataFrame, patterns: Sequence[int], n_columns: int)
 
 
 def _link_best_first(entries: DataFrame, n_entries: int) -> DataFrame:
-    """``[old_id, new_id, rank]``. Each pass uses up at least the best pattern that is left; two or three do in practice."""
+    """``[old_id, new_id, rank]``. Each pass uses up at least the best pattern left; one or two usually do."""
     found = [literal_rows(entries.sparkSession, [], "old_id BIGINT, new_id BIGINT, rank INT")]
     while True:
         shared = entries.groupBy(*BLOCK).agg(*side_counts()).where("oc > 0 AND nc > 0").select(*BLOCK)

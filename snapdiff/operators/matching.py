@@ -72,9 +72,11 @@ def compare_pairs(pairs: DataFrame, old: DataFrame, new: DataFrame, layout: Reco
     """``pairs`` with a struct ``likeness``, which is all that a model sees. A pair that names no row is left out."""
     check_keys(old, new, [layout.identity, *layout.columns])
     joined = pairs
-    for pointer, prefix, rows in (("original_id", "__old_", old), ("replacement_id", "__new_", new)):
-        rows = rows.select(col(layout.identity).alias(pointer), *(col(name).alias(prefix + name) for name in layout.columns))
+    for pointer, prefix, snapshot in (("original_id", "__old_", old), ("replacement_id", "__new_", new)):
+        values = [col(name).alias(prefix + name) for name in layout.columns]
+        rows = snapshot.select(col(layout.identity).alias(pointer), *values)
         joined = salted_join(joined, rows, [pointer], "inner", measure_spread(pairs, [pointer]))
+        # After the join, so that only the rows that some pair names are worked on.
         joined = joined.withColumns({prefix + name: layout.canonical(rows, name, prefix) for name in layout.columns})
     findings = [
         likeness(col(f"__old_{name}"), col(f"__new_{name}"), old.schema[name].dataType).alias(name)

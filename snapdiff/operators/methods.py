@@ -41,7 +41,12 @@ _BY_PARTNERS = {"blank", "guarded", "split"}
 
 
 def method_answers(
-    old: DataFrame, new: DataFrame, keys: Sequence[str], question: str, methods: Sequence[str], weight: str | None = None
+    old: DataFrame,
+    new: DataFrame,
+    keys: Sequence[str],
+    question: str,
+    methods: Sequence[str],
+    weight: str | None = None,
 ) -> DataFrame:
     """``[method, *keys]``, and ``nc`` unless the question is ``keys``: the rows that each of ``methods`` returns."""
     rows = _with_numbers(old, new, keys, question, methods, weight)

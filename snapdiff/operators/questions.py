@@ -126,7 +126,12 @@ def _rewrite(df: DataFrame, columns: Sequence[str], rule: Callable[[StructField]
 
 
 def _tally_under(
-    nulls: str, old: DataFrame, new: DataFrame, keys: Sequence[str], blanks: Mapping[str, Any] | None, weight: str | None
+    nulls: str,
+    old: DataFrame,
+    new: DataFrame,
+    keys: Sequence[str],
+    blanks: Mapping[str, Any] | None,
+    weight: str | None,
 ) -> DataFrame:
     check_option("null rule", nulls, NULL_RULES)
     check_keys(old, new, keys)

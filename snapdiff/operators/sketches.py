@@ -6,12 +6,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapdiff.functions.columns import col, cols, single_bit
+from snapdiff.functions.columns import cols, single_bit
 from snapdiff.functions.keys import key_hash
 from snapdiff.operators.counting import both_sides, key_counts, tally
 from snapdiff.operators.history import DATE, snapshot_dates
 from snapdiff.operators.skew import null_safe_join
-from snapdiff.operators.validation import check_columns, check_integer, check_keys
+from snapdiff.operators.validation import check_columns, check_keys
 
 # A theta sketch keeps about 2 ** precision hashes of 8 bytes; its relative standard error is 2 ** (-precision / 2).
 OVERLAP_PRECISION = 16
@@ -43,7 +43,9 @@ def key_sketches(df: DataFrame, keys: Sequence[str], by: Sequence[str], precisio
     )
 
 
-def estimate_overlap(old: DataFrame, new: DataFrame, keys: Sequence[str], precision: int = OVERLAP_PRECISION) -> DataFrame:
+def estimate_overlap(
+    old: DataFrame, new: DataFrame, keys: Sequence[str], precision: int = OVERLAP_PRECISION
+) -> DataFrame:
     """One row of estimates, ``[old_keys, new_keys, all_keys, added_keys, removed_keys]``. No key is shuffled."""
     check_keys(old, new, keys, reserved=("oc", "nc"))
     sides = key_sketches(both_sides(old, new, keys), keys, ["oc"], precision).agg(
@@ -98,7 +100,9 @@ def heavy_keys(df: DataFrame, keys: Sequence[str], share: float) -> DataFrame:
     return counted.where(F.col("n") / max(n_rows, 1) >= share).withColumn("side_rows", F.lit(n_rows).cast("long"))
 
 
-def sampled_tally(old: DataFrame, new: DataFrame, keys: Sequence[str], fraction: float, seed: str = "audit") -> DataFrame:
+def sampled_tally(
+    old: DataFrame, new: DataFrame, keys: Sequence[str], fraction: float, seed: str = "audit"
+) -> DataFrame:
     """The exact tally of a ``fraction`` of the keys. A key's hash decides, so both sides and every run choose alike."""
     if not 0 <= fraction <= 1:
         raise ValueError("fraction must lie between 0 and 1")
@@ -131,38 +135,6 @@ def keys_outside_filter(df: DataFrame, keys: Sequence[str], bloom: DataFrame, n_
     return screen(key_counts(df, keys, "nc"), words)
 
 
-def fingerprints(df: DataFrame, keys: Sequence[str], ranged: str, width: int) -> DataFrame:
-    """``[range_no, n_rows, digest]`` for each range of ``width`` values of the integer column ``ranged``.
-
-    The digest adds up the rows' key hashes, so it ignores order, and unlike an exclusive or it shows two added copies.
-    The hash is summed in three pieces of 21 bits, which cannot overflow below 2 ** 42 rows in a range.
-    """
-    check_integer(df, ranged)
-    value = col(ranged).cast("long")
-    range_no = F.call_function("div", value - F.pmod(value, F.lit(width)), F.lit(width))
-    pieces = [F.hex(F.sum(F.shiftright("hash", 21 * piece).bitwiseAND(2**21 - 1))) for piece in range(3)]
-    return (
-        df.select(range_no.cast(df.schema[ranged].dataType).alias("range_no"), key_hash(keys).alias("hash"))
-        .groupBy("range_no")
-        .agg(F.count("*").alias("n_rows"), F.concat_ws("-", *pieces).alias("digest"))
-    )
-
-
-def compare_fingerprints(old: DataFrame, new: DataFrame) -> DataFrame:
-    """``[range_no, old_rows, new_rows, old_digest, new_digest, same]`` from two tables of ``fingerprints``."""
-    ranges = (
-        both_sides(old, new, ["range_no", "digest"], weight="n_rows")
-        .groupBy("range_no")
-        .agg(
-            F.sum("oc").alias("old_rows"),
-            F.sum("nc").alias("new_rows"),
-            F.max(F.when(F.col("oc") > 0, F.col("digest"))).alias("old_digest"),
-            F.max(F.when(F.col("nc") > 0, F.col("digest"))).alias("new_digest"),
-        )
-    )
-    return ranges.withColumn("same", F.col("old_digest").eqNullSafe(F.col("new_digest")))
-
-
 def _filter_word(keys: Sequence[str], n_words: int) -> Column:
     return F.pmod(key_hash(keys, "word"), F.lit(n_words))
 

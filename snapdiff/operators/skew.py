@@ -19,7 +19,7 @@ SLICE = "__slice"
 
 # A slice is the share of a table that one window or join group may hold.
 SLICES_PER_PARTITION = 8
-MIN_SLICE_ROWS = 16_384
+MIN_SLICE_ROWS = 4096
 MAX_SLICES = 16_384
 SAMPLES_PER_SLICE = 16
 

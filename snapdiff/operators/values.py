@@ -1,4 +1,4 @@
-"""Comparisons that look at each key column alone."""
+"""Comparisons that look at each column alone."""
 
 from collections.abc import Sequence
 
@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from snapdiff.concurrency import side_by_side
 from snapdiff.functions.columns import all_of, any_of, col, cols, of_one_type
-from snapdiff.operators.counting import tally
+from snapdiff.operators.checks import growth
+from snapdiff.operators.counting import both_sides, side_counts, tally
 from snapdiff.operators.skew import measure_spread, salted_join
 from snapdiff.operators.validation import check_keys
 
@@ -69,8 +70,8 @@ def new_values(old: DataFrame, new: DataFrame, columns: Sequence[str]) -> DataFr
 def new_key_reasons(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``[*keys, nc, reason]``: why each new key is new.
 
-    The reason is ``new_combination`` if the original knows each of the key's values, and ``both_new`` if it knows none
-    (``all_new`` unless there are two key columns). Otherwise it names the columns with unknown values, as in ``id1_new``.
+    The reason is ``new_combination`` if the original knows each of the key's values. If it knows none, it is
+    ``both_new`` for two key columns and otherwise ``all_new``. In between it names the unknown ones, as in ``id1_new``.
     """
     new_keys, unknown = flag_unknown_values(tally(old, new, keys).where(F.col("oc") == 0), old, new, keys)
     named = F.concat_ws("_", *(F.when(test, name) for name, test in zip(keys, unknown)), F.lit("new"))
@@ -80,3 +81,27 @@ def new_key_reasons(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> Data
         .otherwise("new_combination")
     )
     return new_keys.select(*cols(keys), "nc", reason.alias("reason"))
+
+
+def distribution_shift(old: DataFrame, new: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``[column_name, old_values, new_values, shared_values, distance]``: how each column changed, with no key needed.
+
+    ``distance`` is the total variation distance: the share of rows that would need another value to turn one
+    distribution into the other. It is null if a snapshot is empty. Null counts as a value.
+    """
+    check_keys(old, new, columns, reserved=("oc", "nc"))
+    old_rows, new_rows, _ = growth(old, new).collect()[0]
+    name = F.coalesce(*(F.when(F.grouping(col(column)) == 0, column) for column in columns))
+    oc, nc = F.col("oc"), F.col("nc")
+    return (
+        both_sides(old, new, columns)
+        .groupingSets([[column] for column in cols(columns)], *cols(columns))
+        .agg(name.alias("__column"), *side_counts())
+        .groupBy(F.col("__column").alias("column_name"))
+        .agg(
+            F.count_if(oc > 0).alias("old_values"),
+            F.count_if(nc > 0).alias("new_values"),
+            F.count_if((oc > 0) & (nc > 0)).alias("shared_values"),
+            (F.sum(F.abs(F.try_divide(oc, F.lit(old_rows)) - F.try_divide(nc, F.lit(new_rows)))) / 2).alias("distance"),
+        )
+    )

@@ -33,5 +33,7 @@ def backfill_changes(
     for start in range(0, len(pending), dates_per_commit):
         days = pending[start : start + dates_per_commit]
         found = changes_between_snapshots(history, keys, dates, days)
-        changes.replace_partitions(found.hint("rebalance", DATE), DATE, days, {str(day): str(previous[day]) for day in days})
+        compared_with = {str(day): str(previous[day]) for day in days}
+        # Rebalancing gives each date few files, yet splits a date that is too large for one task.
+        changes.replace_partitions(found.hint("rebalance", DATE), DATE, days, compared_with)
     return pending

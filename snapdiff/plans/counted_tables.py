@@ -34,8 +34,22 @@ def read_side_counts(workspace: Workspace, side: str) -> DataFrame:
 def store_counts(workspace: Workspace, old: DataFrame, new: DataFrame, keys: Sequence[str]) -> dict[str, DataFrame]:
     """Store both snapshots' counts and return them by side."""
     snapshots = {OLD: old, NEW: new}
-    stored = side_by_side(workspace.spark, lambda side: store_side_counts(workspace, side, snapshots[side], keys), snapshots)
-    return dict(zip(snapshots, stored))
+
+    def store(side: str) -> DataFrame:
+        return store_side_counts(workspace, side, snapshots[side], keys)
+
+    return dict(zip(snapshots, side_by_side(workspace.spark, store, snapshots)))
+
+
+def store_bucketed_counts(name: str, path: str, snapshot: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
+    """Store ``[*keys, n]`` as the new catalog table ``name`` in the new folder ``path``, bucketed by key.
+
+    Two such tables with equally many buckets are compared without any shuffle. A snapshot that takes part in several
+    comparisons, as a daily one does, is then shuffled only when it is stored.
+    """
+    counts = key_counts(snapshot, keys).repartition(buckets, *cols(keys))
+    counts.write.bucketBy(buckets, *keys).saveAsTable(name, format="parquet", path=path)
+    return snapshot.sparkSession.table(name)
 
 
 def merge_snapshot(counts: Table, log: Table, snapshot: DataFrame, keys: Sequence[str], name: str) -> None:
@@ -88,4 +102,5 @@ def count_deliveries(
 def _with_actions(tallied: DataFrame, keys: Sequence[str]) -> DataFrame:
     oc, nc = F.col("oc"), F.col("nc")
     action = F.when(oc == 0, "inserted").when(nc == 0, "deleted").when(oc == nc, "kept").otherwise("updated")
-    return tallied.select(*cols(keys), nc.alias("n"), F.when(oc > 0, oc).alias("previous_n"), action.alias("last_action"))
+    previous = F.when(oc > 0, oc)
+    return tallied.select(*cols(keys), nc.alias("n"), previous.alias("previous_n"), action.alias("last_action"))

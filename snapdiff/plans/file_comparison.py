@@ -18,7 +18,7 @@ class Export(NamedTuple):
 def store_export_surplus(surplus: Table, original: Export, replacement: Export, schema: StructType | str) -> DataFrame:
     """Replace ``surplus`` with ``[*columns, nc]``, the replacement's extra copies of whole records, and return it.
 
-    The exports may differ in format. A record that does not fit ``schema`` fails the job and leaves the table as it was.
+    The exports may differ in format. A record that does not fit ``schema`` fails the job and changes nothing.
     """
     old, new = (read_export(surplus.spark, *export, schema) for export in (original, replacement))
     surplus.replace(diff(old, new, old.columns, "surplus"))

@@ -34,11 +34,14 @@ def find_rekeyed(
     """Link rows whose key the replacement lacks to rows whose key the original lacks, one to one.
 
     The model learns from the verdicts on just such rows, since others say little about the odds among them, and is
-    stored for inspection. The result is ``[old_id, new_id, score]`` and both rows' keys, prefixed ``old_`` and ``new_``.
+    stored for inspection. The result is ``[old_id, new_id, score]``, then the keys as ``old_*`` and ``new_*``.
     """
-    lost, gained = side_by_side(
-        model.spark, lambda pair: checkpointed(rows_with_new_keys(*pair, keys)), [(new, old), (old, new)]
-    )
+
+    def unmatched(pair: tuple[DataFrame, DataFrame]) -> DataFrame:
+        rows = rows_with_new_keys(*pair, keys)
+        return checkpointed(rows.select(*cols(dict.fromkeys([layout.identity, *keys, *layout.columns]))))
+
+    lost, gained = side_by_side(model.spark, unmatched, [(new, old), (old, new)])
     fitted = fit_agreement_model(compare_pairs(verdicts, lost, gained, layout))
     model.replace(fitted.to_frame(model.spark))
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from snapdiff.operators.breakdowns import count_matrix, roll_up, top_surplus
 from snapdiff.operators.counting import tally
+from snapdiff.operators.ranges import Ranges, load_incidents
 from snapdiff.operators.rows import leftover_copies, paired_copies, rows_with_new_keys
 from snapdiff.operators.values import new_key_reasons, new_values
 from snapdiff.queries.shared import per_pair, per_pair_sql, same_key_sql, sides_sql, tally_sql, union_sql
@@ -80,6 +81,19 @@ def copy_count_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_matrix(tally(*read_pair(spark, data_dir), KEYS))
 
 
+RANGE_INCIDENTS_SQL = f"""
+    SELECT id1 >> 6 AS range_no, CASE nc WHEN 0 THEN 'lost' WHEN 2 * oc THEN 'loaded_twice' END AS incident,
+           (sum(count(*)) OVER (PARTITION BY id1 >> 6))::BIGINT AS old_keys, count(*) AS keys_affected
+    FROM {tally_sql()} WHERE oc > 0 GROUP BY 1, 2
+    QUALIFY incident IS NOT NULL AND keys_affected >= 5 AND 5 * keys_affected >= 4 * old_keys
+"""
+
+
+def range_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranges of 64 id1 values that were loaded twice or not at all, and so need loading again."""
+    return load_incidents(*read_pair(spark, data_dir), KEYS, Ranges("id1", width=64))
+
+
 NEW_KEY_ROWS_SQL = f"SELECT r.* FROM replacement_data r ANTI JOIN original_data o ON {same_key_sql('r', 'o')}"
 
 

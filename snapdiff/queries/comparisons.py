@@ -5,14 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from snapdiff.operators.counting import outcome, tally
-from snapdiff.operators.questions import (
-    diff,
-    diff_all,
-    differences,
-    with_blanks_as_null,
-    with_missing_as_null,
-    with_text_folded,
-)
+from snapdiff.operators.questions import diff, diff_all, differences, with_missing_as_null, with_text_folded
 from snapdiff.queries.shared import tally_sql
 from snapdiff.sources.dataset import DEFAULTS, KEYS, PAIRS, RECORD_KEYS, read_pair
 
@@ -44,7 +37,7 @@ def diff_surplus(spark: SparkSession, data_dir: str) -> DataFrame:
     return diff(*read_pair(spark, data_dir), KEYS, "surplus")
 
 
-def _all_questions_sql(counts: str) -> str:
+def all_questions_sql(counts: str) -> str:
     return f"""
         WITH counts AS (FROM {counts})
         SELECT 'keys' AS question, id1, id2, NULL::BIGINT AS n FROM counts WHERE oc = 0 AND nc > 0
@@ -53,7 +46,7 @@ def _all_questions_sql(counts: str) -> str:
     """
 
 
-DIFF_STRICT_NULLS_SQL = _all_questions_sql(
+DIFF_STRICT_NULLS_SQL = all_questions_sql(
     f"(SELECT id1, id2, if(id1 IS NULL OR id2 IS NULL, 0, oc) AS oc, nc FROM {tally_sql()})"
 )
 
@@ -63,7 +56,7 @@ def diff_strict_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     return diff_all(*read_pair(spark, data_dir), KEYS, nulls="strict")
 
 
-DIFF_BLANK_NULLS_SQL = _all_questions_sql(tally_sql(keys="nullif(id1, 0) AS id1, nullif(id2, 0) AS id2"))
+DIFF_BLANK_NULLS_SQL = all_questions_sql(tally_sql(keys="nullif(id1, 0) AS id1, nullif(id2, 0) AS id2"))
 
 
 def diff_blank_nulls(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,8 @@ def parsed_lines_sql(lines: str) -> str:
     """A subquery that adds ``outcome``, ``id1`` and ``id2`` to a table of lines."""
 
     def valid(field: str) -> str:
-        return f"({field} IN ('', 'NULL') OR (regexp_full_match({field}, '-?[0-9]+') AND try_cast({field} AS INT) NOTNULL))"
+        number = f"regexp_full_match({field}, '-?[0-9]+') AND try_cast({field} AS INT) IS NOT NULL"
+        return f"({field} IN ('', 'NULL') OR ({number}))"
 
     def value(field: str) -> str:
         return f"CASE WHEN outcome = 'loaded' THEN if({field} = '', 0, try_cast({field} AS INT)) END"
@@ -36,8 +37,8 @@ LOAD_TEXT_LINES_SQL = f"SELECT line_id, batch_id, outcome, id1, id2 FROM {parsed
 
 def load_text_lines(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Load the delivered lines into a typed table, dropping redeliveries and quarantining bad lines."""
-    folder = Workspace(spark, workspace)
-    return load_lines(folder.table("loaded"), folder.table("quarantine"), read_table(spark, data_dir, "load_lines"), KEYS)
+    folder, lines = Workspace(spark, workspace), read_table(spark, data_dir, "load_lines")
+    return load_lines(folder.table("loaded"), folder.table("quarantine"), lines, KEYS)
 
 
 INCREMENTAL_COUNTS_SQL = f"""

@@ -6,11 +6,14 @@ from snapdiff.concurrency import side_by_side
 from snapdiff.operators import sketches
 from snapdiff.operators.breakdowns import surplus_quantiles
 from snapdiff.operators.counting import NEW, OLD, stack, tally
+from snapdiff.operators.ranges import Ranges, compare_fingerprints, differences_by_fingerprint, fingerprints
 from snapdiff.plans.screening import certainly_new_keys, store_key_filter
 from snapdiff.queries.shared import per_side_sql, tally_sql
 from snapdiff.sources.dataset import KEYS, read_pair, read_table
 from snapdiff.sources.workspace import Workspace
 
+FINGERPRINT_RANGES = Ranges("id1", width=256)
+
 
 def approx_key_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the numbers of keys on each side, in either, added and removed, from one scan."""
@@ -76,7 +79,16 @@ def range_fingerprints(spark: SparkSession, data_dir: str, workspace: str | None
 
     def store(side: str) -> DataFrame:
         table = folder.table(f"{side}_fingerprints")
-        table.replace(sketches.fingerprints(snapshots[side], KEYS, ranged="id1", width=256))
+        table.replace(fingerprints(snapshots[side], KEYS, FINGERPRINT_RANGES))
         return table.read()
 
-    return sketches.compare_fingerprints(*side_by_side(spark, store, snapshots))
+    return compare_fingerprints(*side_by_side(spark, store, snapshots))
+
+
+DIFF_CHANGED_RANGES_SQL = f"SELECT * FROM {tally_sql()} WHERE oc <> nc"
+
+
+def diff_changed_ranges(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
+    """The exact two-way differences, counting keys only in the ranges whose fingerprints differ."""
+    compared = range_fingerprints(spark, data_dir, workspace)
+    return differences_by_fingerprint(*read_pair(spark, data_dir), KEYS, FINGERPRINT_RANGES, compared)

@@ -1,8 +1,10 @@
 """Jobs over the archive of daily snapshots."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from snapdiff.operators.history import count_intervals, late_rows, returning_keys, volume_forecast
+from snapdiff.operators.history import count_intervals, counts_on, late_rows, returning_keys, volume_forecast
+from snapdiff.operators.questions import differences
 from snapdiff.plans.backfill import backfill_changes
 from snapdiff.queries.shared import same_key_sql
 from snapdiff.sources.dataset import KEYS, read_table
@@ -15,7 +17,8 @@ _CALENDAR_SQL = """
         FROM (SELECT DISTINCT snapshot_date FROM snapshot_history) WINDOW days AS (ORDER BY snapshot_date)
     ),
     counts AS (
-        SELECT calendar.*, id1, id2, count(*) AS n FROM snapshot_history JOIN calendar USING (snapshot_date) GROUP BY ALL
+        SELECT calendar.*, id1, id2, count(*) AS n
+        FROM snapshot_history JOIN calendar USING (snapshot_date) GROUP BY ALL
     )
 """
 
@@ -25,7 +28,8 @@ BACKFILL_HISTORY_DIFFS_SQL = f"""
            coalesce(a.snapshot_date, b.previous_date) AS previous_date,
            coalesce(a.id1, b.id1) AS id1, coalesce(a.id2, b.id2) AS id2, coalesce(a.n, 0) AS oc, coalesce(b.n, 0) AS nc
     FROM (FROM counts WHERE next_date IS NOT NULL) a
-    FULL JOIN (FROM counts WHERE previous_date IS NOT NULL) b ON a.next_date = b.snapshot_date AND {same_key_sql("a", "b")}
+    FULL JOIN (FROM counts WHERE previous_date IS NOT NULL) b
+        ON a.next_date = b.snapshot_date AND {same_key_sql("a", "b")}
     WHERE a.n IS DISTINCT FROM b.n
 """
 
@@ -52,6 +56,20 @@ def history_key_intervals(spark: SparkSession, data_dir: str, workspace: str | N
     return intervals.read()
 
 
+HISTORY_NET_CHANGES_SQL = """
+    SELECT id1, id2, count(*) FILTER (snapshot_date = (SELECT min(snapshot_date) FROM snapshot_history)) AS oc,
+           count(*) FILTER (snapshot_date = (SELECT max(snapshot_date) FROM snapshot_history)) AS nc
+    FROM snapshot_history GROUP BY id1, id2 HAVING oc <> nc
+"""
+
+
+def history_net_changes(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
+    """How the latest archived snapshot differs from the first, with both restored from the stored intervals alone."""
+    intervals = history_key_intervals(spark, data_dir, workspace)
+    first, last_change = intervals.agg(F.min("valid_from"), F.max(F.coalesce("valid_to", "valid_from"))).collect()[0]
+    return differences(counts_on(intervals, first), counts_on(intervals, last_change), KEYS, weight="n")
+
+
 HISTORY_RETURNING_KEYS_SQL = f"""
     WITH {_CALENDAR_SQL}
     SELECT b.id1, b.id2, b.snapshot_date AS returned_on, max(a.snapshot_date) AS last_seen,

@@ -1,17 +1,22 @@
 """Jobs that load, publish and maintain stored tables."""
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapdiff.concurrency import side_by_side
 from snapdiff.functions.columns import total
 from snapdiff.operators.counting import NEW, OLD, key_counts, stack
-from snapdiff.plans.counted_tables import merge_snapshot, store_counts
+from snapdiff.operators.questions import diff_all
+from snapdiff.plans.counted_tables import merge_snapshot, store_bucketed_counts, store_counts
 from snapdiff.plans.loading import append_with_identity, register_keys
 from snapdiff.plans.publishing import publish_if_complete, start_table, synchronize, upsert
 from snapdiff.plans.reconciliation import reconcile
 from snapdiff.queries.breakdowns import UNMATCHED_ROWS_SQL
+from snapdiff.queries.comparisons import all_questions_sql
 from snapdiff.queries.shared import per_pair_sql, sides_sql, tally_sql
+from snapdiff.session import shuffle_partitions
 from snapdiff.sources.dataset import INTEGER_PAIRS, KEYS, PAIRS, RECORD_KEYS, read_pair, read_pair_as_stored
 from snapdiff.sources.workspace import Workspace
 
@@ -42,6 +47,23 @@ def materialize_counts(spark: SparkSession, data_dir: str, workspace: str | None
     return stack(store_counts(Workspace(spark, workspace), *read_pair(spark, data_dir), KEYS), "side")
 
 
+DIFF_BUCKETED_COUNTS_SQL = all_questions_sql(tally_sql())
+
+
+def diff_bucketed_counts(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
+    """Store both snapshots' counts as bucketed catalog tables, and answer all three questions without a shuffle."""
+    folder = Workspace(spark, workspace)
+
+    def store(snapshot: DataFrame) -> DataFrame:
+        name = f"snapdiff_counts_{uuid4().hex}"
+        counts = store_bucketed_counts(name, folder.path(name), snapshot, KEYS, shuffle_partitions(spark))
+        # This frees the one-off name only: the files stay, and the DataFrame already knows their buckets.
+        spark.sql(f"DROP TABLE {name}")
+        return counts
+
+    return diff_all(*side_by_side(spark, store, read_pair(spark, data_dir)), KEYS, weight="n")
+
+
 REPLACE_SNAPSHOT_SQL = per_pair_sql(
     lambda old, new: f"""
         SELECT coalesce(sum(oc - nc) FILTER (oc > nc), 0)::BIGINT AS lost_rows,

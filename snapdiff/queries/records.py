@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from snapdiff.operators import records
 from snapdiff.operators.key_discovery import minimal_keys
-from snapdiff.queries.shared import same_key_sql, sides_sql, union_sql
-from snapdiff.sources.dataset import PAIRS, RECORD_KEYS, read_pair
+from snapdiff.operators.respelling import lost_key_causes
+from snapdiff.operators.values import distribution_shift
+from snapdiff.queries.shared import same_key_sql, sides_sql, tally_sql, union_sql
+from snapdiff.sources.dataset import DEFAULTS, PAIRS, RECORD_KEYS, read_pair
 from snapdiff.sources.workspace import Workspace
 
 CONTENT = ("title", "category", "amount", "weight", "is_active", "valid_from", "note")
@@ -102,6 +104,48 @@ def loss_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.segment_losses(*read_pair(spark, data_dir, "records"), RECORD_KEYS, segments)
 
 
+EXPLAIN_LOST_KEYS_SQL = f"""
+    WITH spelled AS (
+        SELECT *, trim(key1, ' ') AS t1, trim(key2, ' ') AS t2, lower(t1) AS l1, lower(t2) AS l2,
+               if(key1 <> 'N/A', l1, '') AS m1, if(key2 <> 'N/A', l2, '') AS m2
+        FROM {tally_sql(*PAIRS["records"], "key1, key2")}
+    ),
+    gained AS (FROM spelled WHERE oc = 0)
+    SELECT key1, key2, oc,
+           CASE WHEN EXISTS (FROM gained b WHERE {same_key_sql("a", "b", ["t1", "t2"])}) THEN 'outer_spaces'
+                WHEN EXISTS (FROM gained b WHERE {same_key_sql("a", "b", ["l1", "l2"])}) THEN 'case'
+                WHEN EXISTS (FROM gained b WHERE a.m1 = b.m1 AND a.m2 = b.m2) THEN 'missing_mark'
+                WHEN EXISTS (FROM gained b WHERE a.m1 = b.m2 AND a.m2 = b.m1) THEN 'swapped_columns'
+                ELSE 'gone' END AS cause
+    FROM spelled a WHERE nc = 0
+"""
+
+
+def explain_lost_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each lost text key is gone, or only changed its spaces, case, mark for missing, or column."""
+    return lost_key_causes(*read_pair(spark, data_dir, "records"), RECORD_KEYS, DEFAULTS)
+
+
+COLUMN_DRIFT_SQL = union_sql(
+    f"""
+        SELECT '{column}' AS column_name,
+               count(*) FILTER (oc > 0) AS old_values, count(*) FILTER (nc > 0) AS new_values,
+               count(*) FILTER (oc * nc > 0) AS shared_values, sum(abs(p - q)) / 2 AS distance
+        FROM (
+            SELECT *, oc / nullif(sum(oc) OVER (), 0) AS p, nc / nullif(sum(nc) OVER (), 0) AS q
+            FROM {tally_sql(*PAIRS["records"], column)}
+        )
+        HAVING count(*) > 0
+    """
+    for column in (*RECORD_KEYS, *CONTENT)
+)
+
+
+def column_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each column's distribution of values moved, which needs no key and so survives a change of keys."""
+    return distribution_shift(*read_pair(spark, data_dir, "records"), [*RECORD_KEYS, *CONTENT])
+
+
 UNION_DISTINCT_RECORDS_SQL = f"""
     SELECT side, id AS source_id, key1, key2,
            count(*) FILTER (side = 'old') OVER copies AS oc, count(*) FILTER (side = 'new') OVER copies AS nc
@@ -131,7 +175,8 @@ DISCOVER_KEYS_SQL = f"""
     WITH records AS {_RECORDS_SQL}, counts AS ({_DISTINCT_COUNTS_SQL}),
     qualifying AS (
         FROM counts
-        QUALIFY 10 * old_distinct >= 9 * max(old_distinct) OVER () AND 10 * new_distinct >= 9 * max(new_distinct) OVER ()
+        QUALIFY 10 * old_distinct >= 9 * max(old_distinct) OVER ()
+            AND 10 * new_distinct >= 9 * max(new_distinct) OVER ()
     )
     SELECT array_to_string(names, ',') AS column_set, len(names)::INT AS n_columns, old_distinct, new_distinct
     FROM qualifying q

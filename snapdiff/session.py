@@ -10,7 +10,7 @@ _SETTINGS_LOCK = RLock()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, object] | None = None) -> SparkSession:
-    """A session for the command line. Without ``master``, the choice is left to ``spark-submit`` or Spark's defaults."""
+    """A session for the command line. Without ``master``, ``spark-submit`` or Spark's defaults choose one."""
     builder = SparkSession.builder.appName("snapdiff").config("spark.ui.enabled", "false")
     # Recording a call site costs several calls into the JVM for every column expression.
     builder = builder.config("spark.python.sql.dataFrameDebugging.enabled", "false")

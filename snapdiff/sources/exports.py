@@ -25,7 +25,6 @@ _WRITE_TIMES = {
 _CSV_DIALECT = {
     "header": True,
     "escape": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -34,8 +33,10 @@ _CSV_DIALECT = {
 def write_export(df: DataFrame, path: str, file_format: str) -> None:
     """Write ``df`` to the new folder ``path``."""
     check_option("file format", file_format, FORMATS)
+    if file_format == "csv" and len(df.columns) == 1:
+        raise ValueError("in a CSV file of one column a null is an empty line, which readers skip; use JSON lines")
     dialect = _CSV_DIALECT if file_format == "csv" else {}
-    df.write.format(file_format).options(**dialect, **_WRITE_TIMES).save(path)
+    df.write.format(file_format).options(**dialect, **_WRITE_TIMES, lineSep="\n").save(path)
 
 
 def read_export(spark: SparkSession, path: str, file_format: str, schema: StructType | str) -> DataFrame:

@@ -46,4 +46,5 @@ def read_with_identity(spark: SparkSession, path: str, schema: StructType | str,
     starts = literal_rows(spark, first_numbers, "__file BIGINT, __first BIGINT")
     if len(first_numbers) <= MAX_BROADCAST_FILES:
         starts = F.broadcast(starts)
-    return placed.join(starts, "__file").select((F.col("__first") + F.col("__row")).alias(identity), *cols(scan.columns))
+    number = F.col("__first") + F.col("__row")
+    return placed.join(starts, "__file").select(number.alias(identity), *cols(scan.columns))

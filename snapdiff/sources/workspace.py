@@ -3,7 +3,7 @@
 Overwriting a Parquet folder deletes it first, so a job that stops midway leaves neither the old rows nor the new. Here
 every write goes to a new folder, and a small numbered file then names the folders that make up the table::
 
-    TABLE/write=3f2a.../part-*.parquet
+    TABLE/snapdiff_write=3f2a.../part-*.parquet
     TABLE/_versions/00000002.json
 
 The same file records a job's progress, so that "the rows are stored" and "the step is done" cannot disagree after a
@@ -29,6 +29,9 @@ from snapdiff.sources.scratch import fresh_folder
 
 Progress = Mapping[str, Any]
 
+# Named like a partition, so that Spark reads the partitioned folders of several writes as one table.
+_WRITE_PREFIX = "snapdiff_write="
+
 
 @dataclass(frozen=True)
 class _Version:
@@ -104,8 +107,10 @@ class Table:
         written = self._write(df)
         self._commit(schema, {**self._current().parts, written: written}, {**self.progress, **(progress or {})})
 
-    def replace_partitions(self, df: DataFrame, column: str, values: Iterable, progress: Progress | None = None) -> None:
-        """Replace the partitions ``values`` (dates or integers) of ``column``; those without rows in ``df`` go empty."""
+    def replace_partitions(
+        self, df: DataFrame, column: str, values: Iterable, progress: Progress | None = None
+    ) -> None:
+        """Replace the partitions ``values`` (dates or integers) of ``column``; any that ``df`` lacks go empty."""
         schema = self._schema_for(df)
         written = self._write(df, column)
         filled = set((self.folder / written).names())
@@ -116,7 +121,7 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and of unfinished writes, for a retention job to clear while nothing runs."""
-        writes = {name for name in self.folder.names() if name.startswith("write=")}
+        writes = {name for name in self.folder.names() if name.startswith(_WRITE_PREFIX)}
         return [str(self.folder / name) for name in sorted(writes - self._used_writes())]
 
     def remove_own_unused(self) -> None:
@@ -139,7 +144,7 @@ class Table:
         return schema
 
     def _write(self, df: DataFrame, *partition_by: str) -> str:
-        name = f"write={uuid4().hex}"
+        name = f"{_WRITE_PREFIX}{uuid4()}"
         df.write.partitionBy(*partition_by).parquet(str(self.folder / name))
         self._own_writes.append(name)
         return name

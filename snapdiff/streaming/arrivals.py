@@ -4,7 +4,7 @@ None uses a watermark: a row counts however late it is. Each job returns its str
 ``run_stream``.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
@@ -46,7 +46,7 @@ def load_line_stream(
     )
     parsed = parse_lines(firsts, fields)
 
-    def writer(table: KeyedTable, belongs: Column, columns: Sequence[str]):
+    def writer(table: KeyedTable, belongs: Column, columns: Sequence[str]) -> Callable[[Batch], None]:
         def updates(rows: DataFrame) -> DataFrame:
             relevant = rows.where(belongs | ~F.col("first_seen"))
             return relevant.select("line_id", "batch_id", *cols(columns), belongs.alias(table.PRESENT))

@@ -35,12 +35,21 @@ def running_tally(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFr
 
 
 def announce_new_keys(
-    workspace: Workspace, announced: Table, original_path: str, new: DataFrame, keys: Sequence[str], every: str | None = None
+    workspace: Workspace,
+    announced: Table,
+    original_path: str,
+    new: DataFrame,
+    keys: Sequence[str],
+    every: str | None = None,
 ) -> StreamingQuery:
     """Append each key that the Parquet table at ``original_path`` lacks to ``announced``, when it first arrives."""
     fresh = _against_original(original_path, new, keys).where("oc = 0 AND first_seen").select(*cols(keys))
     announced.create_if_absent(fresh.schema)
-    return run_stream(fresh, "update", workspace, {announced: lambda batch: announced.append(batch.rows, batch.progress)}, every)
+
+    def announce(batch: Batch) -> None:
+        announced.append(batch.rows, batch.progress)
+
+    return run_stream(fresh, "update", workspace, {announced: announce}, every)
 
 
 def track_changed_counts(
@@ -60,7 +69,12 @@ def track_balance(
 
 
 def emit_surplus(
-    workspace: Workspace, copies: Table, original_path: str, new: DataFrame, keys: Sequence[str], every: str | None = None
+    workspace: Workspace,
+    copies: Table,
+    original_path: str,
+    new: DataFrame,
+    keys: Sequence[str],
+    every: str | None = None,
 ) -> StreamingQuery:
     """Append ``[*keys, copy_no]`` to ``copies`` for every arrival of a key beyond its rows in the original."""
     ahead = _against_original(original_path, new, keys).where("nc > oc").drop("first_seen")
@@ -68,8 +82,9 @@ def emit_surplus(
 
     def append_copies(batch: Batch) -> None:
         with cached(batch.rows) as grown:
-            emitted = only_keys_of(copies.read(), grown, keys).groupBy(*cols(keys)).agg(F.max("copy_no").alias("__last"))
-            owed = null_safe_join(grown, emitted, keys, "left")
+            emitted = only_keys_of(copies.read(), grown, keys)
+            last_emitted = emitted.groupBy(*cols(keys)).agg(F.max("copy_no").alias("__last"))
+            owed = null_safe_join(grown, last_emitted, keys, "left")
             copies.append(_each_copy(owed, keys, F.greatest("oc", "__last") + 1, F.col("nc")), batch.progress)
 
     return run_stream(ahead, "update", workspace, {copies: append_copies}, every)
@@ -84,9 +99,14 @@ def _keep_changed(
     workspace: Workspace, live: KeyedTable, tallied: DataFrame, figures: Sequence[Column], every: str | None
 ) -> StreamingQuery:
     # A key that is level when first seen was never stored, so there is nothing to remove.
-    updates = tallied.where(changed() | ~F.col("first_seen")).select(*cols(live.keys), *figures, changed().alias(live.PRESENT))
+    relevant = tallied.where(changed() | ~F.col("first_seen"))
+    updates = relevant.select(*cols(live.keys), *figures, changed().alias(live.PRESENT))
     live.create_if_absent(updates.schema)
-    return run_stream(updates, "update", workspace, {live.table: lambda batch: live.upsert(*batch, batch.progress)}, every)
+
+    def update(batch: Batch) -> None:
+        live.upsert(batch.rows, batch.number, batch.progress)
+
+    return run_stream(updates, "update", workspace, {live.table: update}, every)
 
 
 def _each_copy(ranges: DataFrame, keys: Sequence[str], first: Column, last: Column) -> DataFrame:

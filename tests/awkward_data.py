@@ -66,7 +66,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
 
 
 def delivered_lines(rng: random.Random) -> list[tuple]:
-    """Each of ``RAW_LINES`` as a first delivery, with exact repeats and with redeliveries of the same or another text."""
+    """Each of ``RAW_LINES`` as a first delivery, with repeats and with redeliveries of any text."""
     # Clocks in New York skipped the hour after two on this night.
     start = datetime(2024, 3, 10, 2, 30)
     rows = []

@@ -9,10 +9,10 @@ from tests.support import assert_matches_sql, bag, keys_frame
 def test_diff_compares_files_of_two_formats(spark, tmp_path):
     (tmp_path / "old.csv").write_text("id1,id2\n1,0\n")
     write_rows(tmp_path / "new.parquet", KEY_SCHEMA, [(1, None)] * 3)
-    inputs = [str(tmp_path / "old.csv"), str(tmp_path / "new.parquet"), "--original-format", "csv", "--schema", KEY_SCHEMA]
-    options = ["--keys", "id1", "id2", "--question", "surplus", "--nulls", "blank", "--expect-empty"]
+    inputs = [str(tmp_path / "old.csv"), str(tmp_path / "new.parquet"), "--original-format", "csv"]
+    options = ["--schema", KEY_SCHEMA, "--keys", "id1", "id2", "--question", "surplus", "--nulls", "blank"]
 
-    assert main(["diff", *inputs, *options, "--output", str(tmp_path / "out")]) == ROWS_FOUND
+    assert main(["diff", *inputs, *options, "--expect-empty", "--output", str(tmp_path / "out")]) == ROWS_FOUND
     assert bag(spark.read.parquet(str(tmp_path / "out"))) == bag([(1, None, 2)])
 
 
@@ -38,5 +38,6 @@ def test_a_listed_job_runs_in_the_named_workspace(spark, data_root, workspace, c
     assert main(["jobs"]) == 0
     assert "merge_counts" in capsys.readouterr().out
 
-    assert main(["run", "merge_counts", "--data", str(data_root / "sf0.001"), "--workspace", str(workspace.folder)]) == 0
+    folders = ["--data", str(data_root / "sf0.001"), "--workspace", str(workspace.folder)]
+    assert main(["run", "merge_counts", *folders]) == 0
     assert_matches_sql(workspace.table("counts").read(), data_root / "sf0.001", MERGE_COUNTS_SQL)

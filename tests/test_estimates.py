@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from snapdiff import diff, tally
 from snapdiff.operators import sketches
 from snapdiff.operators.counting import union_all
+from snapdiff.operators.ranges import Ranges, fingerprints
 from snapdiff.plans.screening import certainly_new_keys, store_key_filter
 from snapdiff.queries import estimates
 from snapdiff.queries.shared import tally_sql
@@ -116,7 +117,7 @@ def test_fingerprints_differ_exactly_where_a_range_does(spark, data_dir, counts)
 
 def test_a_digest_ignores_order_and_notices_subtle_changes(spark):
     def digest(keys):
-        return sketches.fingerprints(keys_frame(spark, keys), KEYS, "id1", 256).first().digest
+        return fingerprints(keys_frame(spark, keys), KEYS, Ranges("id1", 256)).first().digest
 
     keys = [(1, 2), (2, 1), (3, None)]
     assert digest(keys) == digest(reversed(keys))

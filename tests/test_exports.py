@@ -39,6 +39,18 @@ def test_values_come_back_as_they_were_written(spark, tmp_path, file_format, sch
     assert bag(read_export(spark, path, file_format, schema)) == bag(rows)
 
 
+def test_a_csv_file_may_end_its_lines_with_a_carriage_return(spark, tmp_path):
+    (tmp_path / "export").write_bytes(b'a,b\r\n"",\r\nx,y\r\n')
+
+    rows = read_export(spark, str(tmp_path / "export"), "csv", "a STRING, b STRING")
+    assert bag(rows) == bag([("", None), ("x", "y")])
+
+
+def test_a_single_column_is_refused_as_csv(spark, tmp_path):
+    with pytest.raises(ValueError, match="one column"):
+        write_export(literal_rows(spark, [(None,)], "a STRING"), str(tmp_path / "export"), "csv")
+
+
 # Files that are corrupted on purpose.
 @pytest.mark.parametrize(
     ("file_format", "content"),

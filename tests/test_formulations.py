@@ -165,7 +165,8 @@ def test_a_repeated_right_row_counts_as_extra(spark):
 
 @pytest.mark.parametrize("listed", [[], [1], [1, N], [N]])
 def test_not_in_by_join_equals_the_built_in_form(spark, listed):
-    rows, other = keys_frame(spark, [(1, 1), (2, 1), (2, 1), (N, 1)]), keys_frame(spark, [(value, 0) for value in listed])
+    rows = keys_frame(spark, [(1, 1), (2, 1), (2, 1), (N, 1)])
+    other = keys_frame(spark, [(value, 0) for value in listed])
 
     built_in = spark.sql("SELECT * FROM {rows} WHERE id1 NOT IN (SELECT id1 FROM {other})", rows=rows, other=other)
     assert bag(rows_not_in(rows, other, "id1")) == bag(built_in)

@@ -57,7 +57,9 @@ def test_chains_end_where_a_walk_ends(spark, join_strategy):
     assert bag(ends) == bag(walk(pointers, node) for node in pointers)
 
 
-@pytest.mark.parametrize("pointers", [{}, {1: 1}, {1: 2, 2: 1}, *({n: n + 1 for n in range(hops)} for hops in (1, 2, 4, 5))])
+@pytest.mark.parametrize(
+    "pointers", [{}, {1: 1}, {1: 2, 2: 1}, *({n: n + 1 for n in range(hops)} for hops in (1, 2, 4, 5, 16))]
+)
 def test_short_and_degenerate_chains(spark, pointers):
     ends = chain_ends(literal_rows(spark, list(pointers.items()), "node INT, target INT"))
 

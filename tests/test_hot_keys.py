@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from itertools import zip_longest
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from snapdiff.operators import skew
@@ -118,6 +119,26 @@ def test_every_copy_of_a_new_key_is_extracted(spark, known):
     assert bag(extracted) == bag(row for row in rows if row[1:] not in known)
 
 
+def test_retried_tasks_that_see_their_rows_in_another_order_give_the_same_numbers(spark, workspace):
+    rows = skewed_rows(9000)
+
+    def reorder(batches):
+        for batch in batches:
+            yield batch.take(random.SystemRandom().sample(range(batch.num_rows), batch.num_rows))
+
+    def fail_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("a failure that is made up for the test")
+
+    df = literal_rows(spark, rows, SNAPSHOT_SCHEMA).coalesce(3).mapInArrow(reorder, SNAPSHOT_SCHEMA)
+    numbered = with_sequence(df.mapInArrow(fail_first_attempt, SNAPSHOT_SCHEMA), "id", "number")
+    table = workspace.table("numbered")
+    table.replace(numbered.mapInArrow(fail_first_attempt, numbered.schema))
+
+    assert bag(table.read()) == bag((*row, n) for n, row in enumerate(sorted(rows, key=lambda row: row[0]), 1))
+
+
 def test_only_integers_can_order_a_numbering(spark):
     with pytest.raises(ValueError, match="must be an integer"):
         with_sequence(literal_rows(spark, [], "name STRING"), "name", "id")

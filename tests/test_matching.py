@@ -32,7 +32,8 @@ def test_held_out_matches_outscore_held_out_mismatches(spark, data_root):
     rows = score_record_matches(spark, data_dir).collect()
     assert bag(row[:2] for row in rows) == bag((review, old_id % 5 == 0) for review, old_id, _, _ in reviews)
     scores = {row.review_id: row.score for row in rows}
-    same, different = ([scores[r[0]] for r in reviews if r[1] % 5 == 0 and r[3] is verdict] for verdict in (True, False))
+    held_out = [(scores[review], verdict) for review, old_id, _, verdict in reviews if old_id % 5 == 0]
+    same, different = ([score for score, verdict in held_out if verdict is kind] for kind in (True, False))
     wins = sum((one > other) + (one == other) / 2 for one, other in product(same, different))
     assert wins / (len(same) * len(different)) > 0.95
 
@@ -43,12 +44,16 @@ def test_scores_follow_from_contents_and_training_verdicts_alone(spark, tmp_path
     scores = score_record_matches(spark, data_dir, folder).collect()
     assert all(0 <= row.score <= 1 for row in scores)
 
-    flipped = [(*row[:3], not row[3] if (row[1] or 1) % 5 == 0 or row[1] == 0 else row[3]) for row in tables["match_reviews"]]
+    flipped = [
+        (review, old_id, new_id, not verdict if old_id is not None and old_id % 5 == 0 else verdict)
+        for review, old_id, new_id, verdict in tables["match_reviews"]
+    ]
     other_verdicts = write_dataset(tmp_path / "flipped", {**tables, "match_reviews": flipped[::-1]})
     assert sorted(score_record_matches(spark, other_verdicts).collect()) == sorted(scores)
 
     old, new = (df.withColumn("id", F.col("id") + 1) for df in read_pair(spark, data_dir, "records"))
-    renumbered = [(review, old_id + 1, new_id + 1) for review, old_id, new_id, _ in sql_result(data_dir, REVIEWS_SQL)[1]]
+    reviews = sql_result(data_dir, REVIEWS_SQL)[1]
+    renumbered = [(review, old_id + 1, new_id + 1) for review, old_id, new_id, _ in reviews]
     pairs = literal_rows(spark, renumbered, "review_id BIGINT, original_id BIGINT, replacement_id BIGINT")
     rescored = score_pairs(Workspace(spark, folder).table("match_model"), old, new, pairs, SCORING_LAYOUT)
     assert bag(rescored.select("review_id", "score")) == bag((row.review_id, row.score) for row in scores)
@@ -66,10 +71,13 @@ def test_scoring_works_without_two_kinds_of_verdict(spark, tmp_path, verdict):
 
 def test_links_agree_with_held_out_verdicts(spark, data_root):
     data_dir = str(data_root / "sf0.1")
-    lost, gained = (
-        {row[0] for row in sql_result(data_dir, f"FROM {one} a ANTI JOIN {other} b ON {same_key_sql('a', 'b', RECORD_KEYS)}")[1]}
-        for one, other in [("original_records", "replacement_records"), ("replacement_records", "original_records")]
-    )
+
+    def ids_without_key_in(table, other):
+        sql = f"SELECT id FROM {table} a ANTI JOIN {other} b ON {same_key_sql('a', 'b', RECORD_KEYS)}"
+        return {number for (number,) in sql_result(data_dir, sql)[1]}
+
+    lost = ids_without_key_in("original_records", "replacement_records")
+    gained = ids_without_key_in("replacement_records", "original_records")
 
     links = [(row.old_id, row.new_id) for row in link_rekeyed_records(spark, data_dir).collect()]
     old_ids, new_ids = map(set, zip(*links))

@@ -16,7 +16,8 @@ def plan_of(spark, data_root):
 
 @pytest.mark.parametrize(
     "name",
-    ["diff_keys", "diff_counts", "diff_surplus", "diff_strict_nulls", "diff_blank_nulls", "key_tally", "changed_records"],
+    [f"diff_{kind}" for kind in ("keys", "counts", "surplus", "strict_nulls", "blank_nulls")]
+    + ["key_tally", "changed_records"],
 )
 def test_a_comparison_is_one_shuffle_of_partial_results_and_no_join(plan_of, name):
     plan = plan_of(name)
@@ -26,6 +27,10 @@ def test_a_comparison_is_one_shuffle_of_partial_results_and_no_join(plan_of, nam
     assert "Join" not in plan
 
 
+def test_bucketed_counts_are_compared_without_a_shuffle(plan_of):
+    assert "Exchange" not in plan_of("diff_bucketed_counts")
+
+
 def test_only_the_needed_columns_are_read(plan_of):
     assert set(re.findall(r"ReadSchema: (\S+)", plan_of("diff_surplus"))) == {"struct<id1:int,id2:int>"}
     assert set(re.findall(r"ReadSchema: (\S+)", plan_of("check_growth"))) == {"struct<>"}
@@ -46,7 +51,9 @@ def test_a_ranking_is_cut_before_the_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of("top_surplus_keys"))
 
 
-@pytest.mark.parametrize("name", ["keys_not_in", "join_not_in", "keys_blank_lateral", "new_key_rows", "explain_new_keys"])
+@pytest.mark.parametrize(
+    "name", ["keys_not_in", "join_not_in", "keys_blank_lateral", "new_key_rows", "explain_new_keys"]
+)
 def test_nothing_that_grows_with_the_data_is_broadcast(plan_of, name):
     assert "Broadcast" not in plan_of(name)
 

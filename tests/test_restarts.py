@@ -57,7 +57,7 @@ def test_a_job_that_keeps_being_stopped_ends_like_one_that_ran_through(spark, da
 
 
 @pytest.mark.parametrize(("name", "commits"), RESETTING_JOBS.items())
-def test_a_job_that_resets_its_tables_keeps_nothing_of_earlier_runs(spark, data_root, data_dir, tmp_path, name, commits):
+def test_a_resetting_job_keeps_nothing_of_earlier_runs(spark, data_root, data_dir, tmp_path, name, commits):
     expected = run(spark, name, data_dir, tmp_path / "undisturbed")
 
     all_jobs()[name](spark, str(data_root / "sf0.001"), str(tmp_path / "reused"))

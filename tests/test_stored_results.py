@@ -27,7 +27,8 @@ def march(day):
 
 
 def lines_frame(spark, lines):
-    return literal_rows(spark, [(line_id, day, datetime(2024, 3, day), text) for line_id, day, text in lines], LINE_SCHEMA)
+    rows = [(line_id, day, datetime(2024, 3, day), text) for line_id, day, text in lines]
+    return literal_rows(spark, rows, LINE_SCHEMA)
 
 
 @pytest.fixture
@@ -106,7 +107,8 @@ def test_a_stale_version_never_overwrites_a_newer_one(spark, workspace):
     upsert(target, literal_rows(spark, [(1, N, 5), (2, "", 5), (3, "a", 5)], schema), ["code"], "version", "old")
     upsert(target, literal_rows(spark, [(7, N, 4), (8, "", N), (0, "a", 5)], schema), ["code"], "version", "new")
 
-    assert bag(target.read().select("code", "side", "source_id")) == bag([(N, "old", 1), ("", "old", 2), ("a", "new", 0)])
+    winners = target.read().select("code", "side", "source_id")
+    assert bag(winners) == bag([(N, "old", 1), ("", "old", 2), ("a", "new", 0)])
 
 
 def test_a_later_load_neither_repairs_nor_repeats_a_line(spark, workspace):
@@ -123,7 +125,8 @@ def test_an_open_day_can_be_held_back_and_the_original_is_counted_once(spark, wo
     table = workspace.table("counts")
     lines = lines_frame(spark, [(1, 1, "1,1"), (1, 2, "1,1"), (2, 2, "1,1"), (3, 2, "4,4")])
 
-    assert bag(count_deliveries(table, keys_frame(spark, [(1, 1)]), lines, KEYS, through=march(1))) == bag([(1, 1, 1, 2)])
+    first_day = count_deliveries(table, keys_frame(spark, [(1, 1)]), lines, KEYS, through=march(1))
+    assert bag(first_day) == bag([(1, 1, 1, 2)])
     assert table.progress["done_through"] == "2024-03-01"
     assert bag(count_deliveries(table, keys_frame(spark, []), lines, KEYS)) == bag([(1, 1, 2, 3), (4, 4, 1, 1)])
 

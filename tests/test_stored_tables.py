@@ -93,7 +93,8 @@ def test_only_folders_written_by_the_same_object_are_removed(spark, workspace):
 def test_replacing_partitions_leaves_the_others_and_can_empty_one(spark, workspace):
     first, second, third = (date(2024, 3, day) for day in (1, 2, 3))
     table, schema = workspace.table("daily"), "day DATE, n INT"
-    table.replace_partitions(literal_rows(spark, [(first, 1), (second, 2), (third, 3)], schema), "day", [first, second, third])
+    all_days = literal_rows(spark, [(first, 1), (second, 2), (third, 3)], schema)
+    table.replace_partitions(all_days, "day", [first, second, third])
     table.replace_partitions(literal_rows(spark, [(second, 20)], schema), "day", [second, third])
 
     assert bag(table.read()) == bag([(first, 1), (second, 20)])
@@ -127,9 +128,9 @@ def test_a_generated_identity_runs_through_all_files(spark, tmp_path):
 
 
 def test_a_small_cached_result_is_stored_as_few_files(spark, workspace):
-    table = workspace.table("counts")
+    table, counts = workspace.table("counts"), spark.range(999).groupBy(-F.col("id")).count()
 
-    with settings(spark, {"spark.sql.shuffle.partitions": "200"}), cached(spark.range(999).groupBy(-F.col("id")).count()) as counts:
+    with settings(spark, {"spark.sql.shuffle.partitions": "200"}), cached(counts):
         table.replace(counts.toDF("id", "n"))
     assert len(table.read().inputFiles()) == 1
 
