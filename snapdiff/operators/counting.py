@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapdiff.functions.columns import col, cols
-from snapdiff.operators.validation import check_columns, check_keys
+from snapdiff.validation import check_columns, check_keys
 
 OLD, NEW = "old", "new"
 OUTCOMES = ("added", "removed", "grown", "shrunk", "same")

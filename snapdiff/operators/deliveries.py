@@ -6,13 +6,13 @@ A redelivered line keeps its ``line_id``, and only its first delivery counts. Ro
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapdiff.functions.columns import cols, total
+from snapdiff.functions.columns import cols
 from snapdiff.functions.lines import LOADED, field_text, field_value, line_outcome, split_line
-from snapdiff.operators.counting import key_counts
-from snapdiff.operators.skew import measure_spread, salted_join
+from snapdiff.operators.counting import union_all
+from snapdiff.operators.skew import measure_spread
 
 
 def earliest_delivery() -> Column:
@@ -42,19 +42,27 @@ def parse_lines(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 
 def audit_batches(lines: DataFrame) -> DataFrame:
-    """``[batch_id, n_rows, n_first, n_repeats, n_conflicts]``. A conflict is a repeat whose text is not the first's."""
-    deliveries = key_counts(lines, ["line_id", "received_at", "batch_id", "raw_line"], "copies")
-    firsts = first_deliveries(lines).select(
-        "line_id", F.col("received_at").alias("first_at"), F.col("raw_line").alias("first_text")
-    )
-    n_rows, n_first = F.sum("copies"), F.count_if(F.col("received_at") == F.col("first_at"))
+    """``[batch_id, n_rows, n_first, n_repeats, n_conflicts]``. A conflict is a repeat whose text is not the first's.
+
+    A line's deliveries meet in a window. The lines that came too often for one task stay where they are instead, and
+    their first deliveries, of which ``measure_spread`` bounds the number, are broadcast to them.
+    """
+
+    def figures(rows: DataFrame, is_row: bool, is_first: Column | bool, first_text: Column) -> DataFrame:
+        flags = {"n_rows": is_row, "n_first": is_first, "n_conflicts": ~F.col("raw_line").eqNullSafe(first_text)}
+        return rows.select("batch_id", *(F.lit(flag).alias(name) for name, flag in flags.items()))
+
+    hot = measure_spread(lines, ["line_id"]).is_hot(["line_id"])
+    in_order = Window.partitionBy("line_id").orderBy("received_at").rowsBetween(Window.unboundedPreceding, 0)
+    usual = figures(lines.where(~hot), True, F.row_number().over(in_order) == 1, F.first("raw_line").over(in_order))
+
+    hot_firsts = first_deliveries(lines.where(hot))
+    first_texts = F.broadcast(hot_firsts.select("line_id", F.col("raw_line").alias("first_text")))
+    frequent = figures(lines.where(hot).join(first_texts, "line_id"), True, False, F.col("first_text"))
+
     return (
-        salted_join(deliveries, firsts, ["line_id"], "inner", measure_spread(lines, ["line_id"]))
+        union_all([usual, frequent, figures(hot_firsts, False, True, F.col("raw_line"))])
         .groupBy("batch_id")
-        .agg(
-            n_rows.alias("n_rows"),
-            n_first.alias("n_first"),
-            (n_rows - n_first).alias("n_repeats"),
-            total("copies", where=~F.col("raw_line").eqNullSafe(F.col("first_text"))).alias("n_conflicts"),
-        )
+        .agg(*(F.count_if(name).alias(name) for name in ("n_rows", "n_first", "n_conflicts")))
+        .selectExpr("batch_id", "n_rows", "n_first", "n_rows - n_first AS n_repeats", "n_conflicts")
     )

@@ -19,7 +19,7 @@ from snapdiff.functions.missing import blank_as_null, blank_value
 from snapdiff.operators.counting import key_counts
 from snapdiff.operators.methods import method_answers
 from snapdiff.operators.questions import QUESTIONS, answer_columns
-from snapdiff.operators.validation import check_keys, check_option
+from snapdiff.validation import check_keys, check_option
 
 JOIN_RULES = ("strict", "blank")
 SET_QUESTIONS = ("keys", "counts")

@@ -19,9 +19,9 @@ from snapdiff.functions.columns import col, cols
 from snapdiff.functions.similarity import BOTH_MISSING, CLOSE, DIFFERENT, SAME, canonical, likeness
 from snapdiff.operators.counting import key_counts
 from snapdiff.operators.skew import measure_spread, salted_join
-from snapdiff.operators.validation import check_keys
 from snapdiff.sources.literals import literal_rows
 from snapdiff.sources.scratch import cached
+from snapdiff.validation import check_keys
 
 AGREEING = (SAME, BOTH_MISSING)
 

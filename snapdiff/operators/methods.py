@@ -29,8 +29,8 @@ from snapdiff.functions.keys import holds_null, wholly_null
 from snapdiff.functions.missing import blank_as_null
 from snapdiff.operators.counting import changed, tally
 from snapdiff.operators.questions import QUESTIONS, answer, answer_columns
-from snapdiff.operators.validation import check_keys, check_option
 from snapdiff.operators.values import columns_with_null, flag_unknown_values
+from snapdiff.validation import check_keys, check_option
 
 METHODS = {
     "keys": ("safe", "strict", "per_column", "blank", "guarded"),

@@ -1,13 +1,14 @@
 """Generating and auditing identity columns without moving a whole table to one task."""
 
+from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from snapdiff.functions.columns import col, single_bit
+from snapdiff.functions.columns import col, cols, single_bit
 from snapdiff.operators.skew import SLICE, long_array, measure_spread
-from snapdiff.operators.validation import check_integer
+from snapdiff.validation import check_integer
 
 
 def with_sequence(df: DataFrame, order_by: str, name: str, seed: int = 1, step: int = 1) -> DataFrame:
@@ -48,14 +49,18 @@ def sequence_gaps(df: DataFrame, identity: str) -> DataFrame:
     )
 
 
-def id_blocks(df: DataFrame, identity: str) -> DataFrame:
-    """``[block, n_rows, lowest, highest, bits]``: the ids in blocks of 64 values, with a bit for each value present.
+def block_of(identity: str) -> Column:
+    return F.shiftright(col(identity).cast("long"), 6)
+
+
+def id_blocks(df: DataFrame, identity: str, within: Sequence[str] = ()) -> DataFrame:
+    """``[*within, block, n_rows, lowest, highest, bits]``: the ids in blocks of 64, with a bit for each one present.
 
     A dense identity column shrinks up to 64 times before it is shuffled.
     """
     check_integer(df, identity)
     value = col(identity).cast("long")
-    return df.groupBy(F.shiftright(value, 6).alias("block")).agg(
+    return df.groupBy(*cols(within), block_of(identity).alias("block")).agg(
         F.count("*").alias("n_rows"),
         F.min(value).alias("lowest"),
         F.max(value).alias("highest"),

@@ -28,7 +28,7 @@ from snapdiff.functions.columns import col, cols, record
 from snapdiff.functions.keys import fold_text, holds_null
 from snapdiff.functions.missing import blank_as_null, missing_as_null
 from snapdiff.operators.counting import changed, tally
-from snapdiff.operators.validation import check_columns, check_keys, check_option
+from snapdiff.validation import check_columns, check_keys, check_option
 
 QUESTIONS = ("keys", "counts", "surplus")
 NULL_RULES = ("safe", "strict", "blank")

@@ -11,7 +11,7 @@ from snapdiff.functions.keys import key_hash
 from snapdiff.operators.counting import both_sides, tally
 from snapdiff.operators.questions import differences
 from snapdiff.operators.skew import fits_broadcast
-from snapdiff.operators.validation import check_integer
+from snapdiff.validation import check_integer
 
 
 @dataclass(frozen=True)

@@ -10,8 +10,8 @@ from snapdiff.functions.columns import col, cols, record, total
 from snapdiff.functions.similarity import nearly_equal
 from snapdiff.operators.counting import NEW, OLD, both_sides, side_counts
 from snapdiff.operators.skew import measure_spread, salted_join
-from snapdiff.operators.validation import check_keys, check_same_schema
 from snapdiff.sources.scratch import checkpointed
+from snapdiff.validation import check_keys, check_same_schema
 
 # Digits added to a decimal for its totals: room for 10 ** 14 rows.
 TOTAL_DIGITS = 14

@@ -14,7 +14,7 @@ from snapdiff.operators.counting import key_counts, tally
 from snapdiff.operators.graphs import chain_ends, components
 from snapdiff.operators.questions import differences
 from snapdiff.operators.skew import fits_broadcast, measure_spread, null_safe_join, salted_join
-from snapdiff.operators.validation import check_keys
+from snapdiff.validation import check_keys
 
 
 def final_values(log: DataFrame) -> DataFrame:

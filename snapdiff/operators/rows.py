@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from snapdiff.functions.columns import col, cols
 from snapdiff.operators.counting import NEW, OLD
 from snapdiff.operators.skew import SLICE, broadcast_if_few, measure_spread, null_safe_join, salted_join
-from snapdiff.operators.validation import check_integer, check_keys
+from snapdiff.validation import check_integer, check_keys
 
 
 def rows_with_new_keys(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:

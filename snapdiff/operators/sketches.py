@@ -11,7 +11,7 @@ from snapdiff.functions.keys import key_hash
 from snapdiff.operators.counting import both_sides, key_counts, tally
 from snapdiff.operators.history import DATE, snapshot_dates
 from snapdiff.operators.skew import null_safe_join
-from snapdiff.operators.validation import check_columns, check_keys
+from snapdiff.validation import check_columns, check_keys
 
 # A theta sketch keeps about 2 ** precision hashes of 8 bytes; its relative standard error is 2 ** (-precision / 2).
 OVERLAP_PRECISION = 16

@@ -122,9 +122,9 @@ def lookup_join(
 
 
 def only_keys_of(large: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``large`` cut down to the keys of the cached table ``wanted``, if their hashes are few enough to broadcast.
+    """``large`` cut down to the keys of ``wanted``, a cached or stored table, if it is small enough to broadcast.
 
-    Otherwise ``large`` is returned whole, so this only saves a following join part of its shuffle.
+    Otherwise ``large`` is returned whole, so this only spares a following step part of its shuffle.
     """
     if not fits_broadcast(wanted.count()):
         return large

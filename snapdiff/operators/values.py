@@ -10,7 +10,7 @@ from snapdiff.functions.columns import all_of, any_of, col, cols, of_one_type
 from snapdiff.operators.checks import growth
 from snapdiff.operators.counting import both_sides, side_counts, tally
 from snapdiff.operators.skew import measure_spread, salted_join
-from snapdiff.operators.validation import check_keys
+from snapdiff.validation import check_keys
 
 
 def columns_with_null(df: DataFrame, columns: Sequence[str]) -> list[str] | None:

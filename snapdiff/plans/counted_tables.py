@@ -10,7 +10,7 @@ from snapdiff.concurrency import side_by_side
 from snapdiff.functions.columns import cols
 from snapdiff.operators.counting import NEW, OLD, key_counts, tally
 from snapdiff.operators.deliveries import first_deliveries, is_loaded, parse_lines
-from snapdiff.sources.running import SummedTable
+from snapdiff.plans.running_tables import SummedTable
 from snapdiff.sources.scratch import cached
 from snapdiff.sources.workspace import Table, Workspace
 

@@ -12,10 +12,10 @@ from snapdiff.operators.numbering import with_sequence
 from snapdiff.operators.questions import differences
 from snapdiff.operators.records import latest_rows
 from snapdiff.operators.rows import leftover_copies
-from snapdiff.operators.validation import check_same_schema
 from snapdiff.plans.loading import next_identity
 from snapdiff.sources.scratch import cached
 from snapdiff.sources.workspace import Table
+from snapdiff.validation import check_same_schema
 
 DELETE, INSERT = "delete", "insert"
 

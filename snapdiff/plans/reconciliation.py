@@ -9,10 +9,10 @@ from snapdiff.functions.columns import cols
 from snapdiff.operators.checks import count_bad_ids, summarize
 from snapdiff.operators.counting import lost_rows, tally
 from snapdiff.operators.questions import answer, answer_columns
-from snapdiff.operators.validation import check_same_schema
 from snapdiff.sources.literals import literal_rows
 from snapdiff.sources.scratch import cached
 from snapdiff.sources.workspace import Workspace
+from snapdiff.validation import check_same_schema
 
 ANSWER_TABLES = {"keys": "new_keys", "counts": "changed_counts", "surplus": "surplus"}
 LOST_TABLE = "lost_records"

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from snapdiff.operators.sketches import filter_size, key_filter, keys_outside_filter
-from snapdiff.operators.validation import check_columns
 from snapdiff.sources.workspace import Table
+from snapdiff.validation import check_columns
 
 
 def store_key_filter(summary: Table, original: DataFrame, keys: Sequence[str]) -> None:

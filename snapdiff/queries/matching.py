@@ -1,7 +1,4 @@
-"""Jobs that learn from the verdicts in ``match_reviews``.
-
-The verdicts on every fifth original record are held out of training, so that a model can be judged on them.
-"""
+"""Jobs that learn from the verdicts in ``match_reviews``."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,15 +15,15 @@ SCORING_LAYOUT = RecordLayout(
 LINKING_LAYOUT = RecordLayout(("key2", "title", "amount", "weight", "valid_from", "updated_at"), DEFAULTS)
 
 
-def _reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "match_reviews").withColumn("held_out", F.col("original_id") % 5 == 0)
-
-
 def score_record_matches(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
-    """Train and store a model of whether two rows are one record despite edits, and score every proposed pair."""
+    """Train and store a model of whether two rows are one record despite edits, and score every proposed pair.
+
+    The verdicts on every fifth original record are ``held_out`` of training, so that the model can be measured on them.
+    """
     old, new = read_pair(spark, data_dir, "records")
+    reviews = read_table(spark, data_dir, "match_reviews").withColumn("held_out", F.col("original_id") % 5 == 0)
     model = Workspace(spark, workspace).table("match_model")
-    scored = train_and_score(model, old, new, _reviews(spark, data_dir), SCORING_LAYOUT, training=~F.col("held_out"))
+    scored = train_and_score(model, old, new, reviews, SCORING_LAYOUT, training=~F.col("held_out"))
     return scored.select("review_id", "held_out", "score")
 
 
@@ -34,4 +31,4 @@ def link_rekeyed_records(spark: SparkSession, data_dir: str, workspace: str | No
     """Among all records that seem lost and all that seem new, link those that only changed key, one to one."""
     old, new = read_pair(spark, data_dir, "records")
     model = Workspace(spark, workspace).table("link_model")
-    return find_rekeyed(model, old, new, _reviews(spark, data_dir).where("NOT held_out"), RECORD_KEYS, LINKING_LAYOUT)
+    return find_rekeyed(model, old, new, read_table(spark, data_dir, "match_reviews"), RECORD_KEYS, LINKING_LAYOUT)

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from snapdiff.plans.running_tables import KeyedTable, SummedTable
 from snapdiff.queries.comparisons import DIFF_COUNTS_SQL, DIFF_KEYS_SQL
 from snapdiff.queries.deliveries import LOAD_TEXT_LINES_SQL, parsed_lines_sql
 from snapdiff.queries.shared import same_key_sql, tally_sql
 from snapdiff.sources.dataset import DEFAULTS, KEYS, PAIRS, read_table, stream_table, table_path
-from snapdiff.sources.running import KeyedTable, SummedTable
 from snapdiff.sources.workspace import Workspace
 from snapdiff.streaming.arrivals import load_line_stream, monitor_unknown_keys, profile_snapshots
 from snapdiff.streaming.comparisons import announce_new_keys, emit_surplus, track_balance, track_changed_counts

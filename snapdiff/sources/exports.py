@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from snapdiff.operators.validation import check_option
 from snapdiff.sources.literals import as_schema
+from snapdiff.validation import check_option
 
 FORMATS = ("csv", "json")
 

@@ -22,10 +22,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from snapdiff.functions.columns import cols
-from snapdiff.operators.validation import check_same_schema
 from snapdiff.sources.filesystem import SharedPath
 from snapdiff.sources.literals import as_schema, literal_rows
 from snapdiff.sources.scratch import fresh_folder
+from snapdiff.validation import check_same_schema
 
 Progress = Mapping[str, Any]
 

@@ -17,7 +17,7 @@ from snapdiff.functions.missing import is_default, looks_blank
 from snapdiff.operators.deliveries import earliest_delivery, is_loaded, parse_lines
 from snapdiff.operators.history import DATE
 from snapdiff.operators.skew import null_safe_join, only_keys_of
-from snapdiff.sources.running import KeyedTable, SummedTable
+from snapdiff.plans.running_tables import KeyedTable, SummedTable
 from snapdiff.sources.scratch import cached
 from snapdiff.sources.workspace import Table, Workspace
 from snapdiff.streaming.batches import Batch, first_seen_now, run_stream, with_batch_time

@@ -16,13 +16,13 @@ from pyspark.sql.streaming import StreamingQuery
 from snapdiff.functions.columns import cols
 from snapdiff.operators.counting import both_sides, changed, side_counts
 from snapdiff.operators.skew import null_safe_join, only_keys_of
-from snapdiff.operators.validation import check_keys
+from snapdiff.plans.running_tables import KeyedTable
 from snapdiff.session import shuffle_partitions
 from snapdiff.sources.parquet import stream_parquet
-from snapdiff.sources.running import KeyedTable
 from snapdiff.sources.scratch import cached
 from snapdiff.sources.workspace import Table, Workspace
 from snapdiff.streaming.batches import Batch, first_seen_now, run_stream, with_batch_time
+from snapdiff.validation import check_keys
 
 COPIES_PER_CHUNK = 65_536
 

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from datetime import datetime, timedelta
 from itertools import zip_longest
 
 import pytest
@@ -9,6 +10,8 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from snapdiff.operators import skew
+from snapdiff.operators.checks import primary_key_violations
+from snapdiff.operators.deliveries import audit_batches
 from snapdiff.operators.numbering import sequence_gaps, with_sequence
 from snapdiff.operators.rows import leftover_copies, paired_copies, rows_with_new_keys
 from snapdiff.operators.skew import SLICE, measure_spread, null_safe_join, salted_join
@@ -119,6 +122,27 @@ def test_every_copy_of_a_new_key_is_extracted(spark, known):
     assert bag(extracted) == bag(row for row in rows if row[1:] not in known)
 
 
+def test_a_line_that_is_redelivered_without_end_is_audited_like_any_other(spark):
+    start = datetime(2024, 3, 18)
+    once = [(line_id, 1, start, "1,1") for line_id in range(1, 6001)]
+    endless = [(0, 2 + n % 2, start + timedelta(seconds=n), None if n % 2 else "2,2") for n in range(1500)] * 2
+    schema = "line_id BIGINT, batch_id BIGINT, received_at TIMESTAMP_NTZ, raw_line STRING"
+    lines = literal_rows(spark, once + endless, schema)
+
+    assert measure_spread(lines, ["line_id"]).hot_hashes
+    assert bag(audit_batches(lines)) == bag([(1, 6000, 6000, 0, 0), (2, 1500, 1, 1499, 0), (3, 1500, 0, 1500, 1500)])
+
+
+@pytest.mark.parametrize(("id_type", "may_broadcast"), [("long", True), ("long", False), ("double", True)])
+def test_a_third_of_the_ids_may_be_null(spark, monkeypatch, id_type, may_broadcast):
+    if not may_broadcast:
+        monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
+    rows = [(n if n % 3 else None, n % 2, None) for n in range(-300, 300)] + [(-64, 0, None), (64, 9, 9)]
+    df = literal_rows(spark, rows, SNAPSHOT_SCHEMA).withColumn("id", F.col("id").cast(id_type))
+
+    assert bag(primary_key_violations(df, ["id"], KEYS)) == bag([(None, 200, 2), (-64, 2, 1), (64, 2, 2)])
+
+
 def test_retried_tasks_that_see_their_rows_in_another_order_give_the_same_numbers(spark, workspace):
     rows = skewed_rows(9000)
 

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from snapdiff.functions.similarity import CLOSE, SAME
 from snapdiff.operators.linking import link_records
 from snapdiff.operators.matching import MatchModel, RecordLayout
-from snapdiff.plans.relinking import score_pairs
-from snapdiff.queries.matching import SCORING_LAYOUT, link_rekeyed_records, score_record_matches
+from snapdiff.plans.relinking import find_rekeyed, score_pairs
+from snapdiff.queries.matching import LINKING_LAYOUT, SCORING_LAYOUT, score_record_matches
 from snapdiff.queries.shared import same_key_sql
-from snapdiff.sources.dataset import RECORD_KEYS, read_pair
+from snapdiff.sources.dataset import RECORD_KEYS, read_pair, read_table
 from snapdiff.sources.literals import literal_rows
 from snapdiff.sources.workspace import Workspace
 from tests.awkward_data import awkward_tables, write_dataset
@@ -69,7 +69,7 @@ def test_scoring_works_without_two_kinds_of_verdict(spark, tmp_path, verdict):
     assert all(0 < score < 1 for score in scores)
 
 
-def test_links_agree_with_held_out_verdicts(spark, data_root):
+def test_links_agree_with_held_out_verdicts(spark, data_root, workspace):
     data_dir = str(data_root / "sf0.1")
 
     def ids_without_key_in(table, other):
@@ -79,7 +79,10 @@ def test_links_agree_with_held_out_verdicts(spark, data_root):
     lost = ids_without_key_in("original_records", "replacement_records")
     gained = ids_without_key_in("replacement_records", "original_records")
 
-    links = [(row.old_id, row.new_id) for row in link_rekeyed_records(spark, data_dir).collect()]
+    old, new = read_pair(spark, data_dir, "records")
+    training = read_table(spark, data_dir, "match_reviews").where("original_id % 5 != 0")
+    rekeyed = find_rekeyed(workspace.table("model"), old, new, training, RECORD_KEYS, LINKING_LAYOUT)
+    links = [(row.old_id, row.new_id) for row in rekeyed.collect()]
     old_ids, new_ids = map(set, zip(*links))
     assert len(links) == len(old_ids) == len(new_ids)
     assert old_ids <= lost and new_ids <= gained

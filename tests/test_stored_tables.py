@@ -7,10 +7,10 @@ from unittest.mock import MagicMock
 import pytest
 from pyspark.sql import functions as F
 
+from snapdiff.plans.running_tables import KeyedTable, SummedTable
 from snapdiff.sources.dataset import KEY_SCHEMA, KEYS, SNAPSHOT_SCHEMA
 from snapdiff.sources.literals import literal_rows
 from snapdiff.sources.parquet import read_with_identity
-from snapdiff.sources.running import KeyedTable, SummedTable
 from snapdiff.sources.scratch import cached, shared_root
 from snapdiff.sources.workspace import Workspace
 from tests.awkward_data import write_rows

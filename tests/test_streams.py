@@ -8,10 +8,10 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from snapdiff.operators import skew
+from snapdiff.plans.running_tables import KeyedTable
 from snapdiff.queries import streams
 from snapdiff.sources.dataset import KEY_SCHEMA, KEYS, SCHEMAS
 from snapdiff.sources.parquet import stream_parquet
-from snapdiff.sources.running import KeyedTable
 from snapdiff.sources.workspace import Table
 from snapdiff.streaming import comparisons
 from snapdiff.streaming.arrivals import load_line_stream
