@@ -5,6 +5,7 @@ import inspect
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from snapdiff.operators.questions import NULL_RULES, QUESTIONS, diff
@@ -15,7 +16,8 @@ from snapdiff.sources.dataset import INTEGER_PAIRS, KEY_SCHEMA, pair_paths
 from snapdiff.sources.exports import FORMATS, read_export
 from snapdiff.sources.workspace import Workspace
 
-ROWS_FOUND, REFUSED = 1, 2
+# Exit codes. A crash exits with 1.
+REFUSED, ROWS_FOUND = 2, 3
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -28,7 +30,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = build_session(args.master)
     try:
         result = args.compute(spark, args)
-    except ValueError as refusal:
+    except (ValueError, AnalysisException) as refusal:
         print(f"snapdiff: {refusal}", file=sys.stderr)
         return REFUSED
     if args.output is None:

@@ -106,8 +106,8 @@ def _fit(verdicts: DataFrame, features: Sequence[tuple[str, Sequence[str]]]) ->
     counted = key_counts(judged.union(literal_rows(verdicts.sparkSession, evident, judged.schema)), judged.columns)
 
     holds = [F.when(F.col("likeness")[column].isin(*levels), 1.0).otherwise(0.0) for column, levels in features]
-    # A fixed order of the sums makes the weights repeatable to the last digit.
-    examples = counted.repartition(1).sortWithinPartitions(*judged.columns)
+    # Sorted, so that the order in which the verdicts came has no effect on the sums.
+    examples = counted.sortWithinPartitions(*judged.columns)
     examples = examples.select(array_to_vector(F.array(*holds)), F.col("is_same").cast("double"), "n")
     with cached(examples.toDF("features", "label", "n")) as examples:
         penalty = PRIOR_STRENGTH / examples.agg(F.sum("n")).collect()[0][0]

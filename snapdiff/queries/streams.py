@@ -6,7 +6,7 @@ from snapdiff.plans.running_tables import KeyedTable, SummedTable
 from snapdiff.queries.comparisons import DIFF_COUNTS_SQL, DIFF_KEYS_SQL
 from snapdiff.queries.deliveries import LOAD_TEXT_LINES_SQL, parsed_lines_sql
 from snapdiff.queries.shared import same_key_sql, tally_sql
-from snapdiff.sources.dataset import DEFAULTS, KEYS, PAIRS, read_table, stream_table, table_path
+from snapdiff.sources.dataset import DEFAULTS, KEYS, PAIRS, stream_table, table_path
 from snapdiff.sources.workspace import Workspace
 from snapdiff.streaming.arrivals import load_line_stream, monitor_unknown_keys, profile_snapshots
 from snapdiff.streaming.comparisons import announce_new_keys, emit_surplus, track_balance, track_changed_counts
@@ -87,7 +87,7 @@ def stream_hourly_unknown_keys(spark: SparkSession, data_dir: str, workspace: st
     """Count, per hour of sending, the delivered rows that are invalid or carry a key that the original lacks."""
     folder = Workspace(spark, workspace)
     hourly = SummedTable(folder.table("hourly"), ["hour_start"])
-    original, lines = read_table(spark, data_dir, "original_data"), stream_table(spark, data_dir, "load_lines")
+    original, lines = table_path(data_dir, "original_data"), stream_table(spark, data_dir, "load_lines")
     monitor_unknown_keys(folder, hourly, original, lines, KEYS)
     return hourly.read()
 

@@ -14,13 +14,13 @@ from pyspark.sql.streaming import StreamingQuery
 from snapdiff.functions.columns import any_of, cols, total
 from snapdiff.functions.keys import holds_null
 from snapdiff.functions.missing import is_default, looks_blank
+from snapdiff.operators.counting import key_counts
 from snapdiff.operators.deliveries import earliest_delivery, is_loaded, parse_lines
 from snapdiff.operators.history import DATE
-from snapdiff.operators.skew import null_safe_join, only_keys_of
 from snapdiff.plans.running_tables import KeyedTable, SummedTable
-from snapdiff.sources.scratch import cached
 from snapdiff.sources.workspace import Table, Workspace
 from snapdiff.streaming.batches import Batch, first_seen_now, run_stream, with_batch_time
+from snapdiff.streaming.comparisons import against_original
 
 HOURLY_SCHEMA = "hour_start TIMESTAMP_NTZ, n_rows BIGINT, n_invalid BIGINT, n_unknown BIGINT"
 
@@ -64,37 +64,39 @@ def load_line_stream(
 def monitor_unknown_keys(
     workspace: Workspace,
     hourly: SummedTable,
-    original: DataFrame,
+    original_path: str,
     lines: DataFrame,
     keys: Sequence[str],
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep ``[hour_start, n_rows, n_invalid, n_unknown]`` in ``hourly``, by hour of sending or else of receipt.
 
-    A batch is counted by hour and key before it meets the original's keys, which are stored once at the first start.
+    A running tally marks the batch's keys that the original lacks. The batch is counted by hour and key before it meets
+    those marks, so a hot key brings one row per hour.
     """
-    known = workspace.table("known_keys")
-    if not known.exists:
-        known.replace(original.select(*cols(keys)).distinct())
+    hour = _hour_start(F.coalesce("sent_at", "received_at"))
+    rows = parse_lines(lines, keys).select(hour.alias("hour_start"), is_loaded().alias("__valid"), *cols(keys))
+    marks = against_original(original_path, rows.where("__valid"), keys).where("oc = 0").select(*cols(keys))
     hourly.table.create_if_absent(HOURLY_SCHEMA)
 
     def add_batch(batch: Batch) -> None:
-        with cached(batch.rows.groupBy(*cols(batch.rows.columns)).agg(F.count("*").alias("__rows"))) as counts:
-            matches = only_keys_of(known.read(), counts, keys).withColumn("__known", F.lit(True))
-            increments = (
-                null_safe_join(counts, matches, keys, "left")
-                .groupBy("hour_start")
-                .agg(
-                    total("__rows").alias("n_rows"),
-                    total("__rows", where=~F.col("__valid")).alias("n_invalid"),
-                    total("__rows", where=F.col("__valid") & F.col("__known").isNull()).alias("n_unknown"),
-                )
+        valid = F.col("__valid")
+        is_mark = valid.isNull()
+        increments = (
+            key_counts(batch.rows, rows.columns, "__rows")
+            .withColumn("__unknown", F.max(is_mark).over(Window.partitionBy(*cols(keys))))
+            .where(~is_mark)
+            .groupBy("hour_start")
+            .agg(
+                total("__rows").alias("n_rows"),
+                total("__rows", where=~valid).alias("n_invalid"),
+                total("__rows", where=valid & F.col("__unknown")).alias("n_unknown"),
             )
-            hourly.add(increments, batch.progress)
+        )
+        hourly.add(increments, batch.progress)
 
-    hour = _hour_start(F.coalesce("sent_at", "received_at"))
-    rows = parse_lines(lines, keys).select(hour.alias("hour_start"), is_loaded().alias("__valid"), *cols(keys))
-    return run_stream(rows, "append", workspace, {hourly.table: add_batch}, every)
+    marked = rows.unionByName(marks, allowMissingColumns=True)
+    return run_stream(marked, "update", workspace, {hourly.table: add_batch}, every)
 
 
 def profile_snapshots(

@@ -15,11 +15,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from snapdiff.functions.columns import cols
 from snapdiff.operators.counting import both_sides, changed, side_counts
-from snapdiff.operators.skew import null_safe_join, only_keys_of
 from snapdiff.plans.running_tables import KeyedTable
 from snapdiff.session import shuffle_partitions
 from snapdiff.sources.parquet import stream_parquet
-from snapdiff.sources.scratch import cached
 from snapdiff.sources.workspace import Table, Workspace
 from snapdiff.streaming.batches import Batch, first_seen_now, run_stream, with_batch_time
 from snapdiff.validation import check_keys
@@ -34,6 +32,12 @@ def running_tally(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFr
     return rows.groupBy(*cols(keys)).agg(*side_counts(), first_seen_now().alias("first_seen"))
 
 
+def against_original(original_path: str, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``running_tally`` of a stream against a complete Parquet table, all of which the first batch takes in."""
+    schema = new.select(*cols(keys)).schema
+    return running_tally(stream_parquet(new.sparkSession, original_path, schema, bytes_per_batch=None), new, keys)
+
+
 def announce_new_keys(
     workspace: Workspace,
     announced: Table,
@@ -43,7 +47,7 @@ def announce_new_keys(
     every: str | None = None,
 ) -> StreamingQuery:
     """Append each key that the Parquet table at ``original_path`` lacks to ``announced``, when it first arrives."""
-    fresh = _against_original(original_path, new, keys).where("oc = 0 AND first_seen").select(*cols(keys))
+    fresh = against_original(original_path, new, keys).where("oc = 0 AND first_seen").select(*cols(keys))
     announced.create_if_absent(fresh.schema)
 
     def announce(batch: Batch) -> None:
@@ -56,7 +60,7 @@ def track_changed_counts(
     workspace: Workspace, live: KeyedTable, original_path: str, new: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``[*keys, nc]`` in ``live`` for the arrived keys whose count so far differs from the original's."""
-    arrived = _against_original(original_path, new, live.keys).where("nc > 0")
+    arrived = against_original(original_path, new, live.keys).where("nc > 0")
     return _keep_changed(workspace, live, arrived, [F.col("nc")], every)
 
 
@@ -76,23 +80,21 @@ def emit_surplus(
     keys: Sequence[str],
     every: str | None = None,
 ) -> StreamingQuery:
-    """Append ``[*keys, copy_no]`` to ``copies`` for every arrival of a key beyond its rows in the original."""
-    ahead = _against_original(original_path, new, keys).where("nc > oc").drop("first_seen")
+    """Append ``[*keys, copy_no]`` to ``copies`` for every arrival of a key beyond its rows in the original.
+
+    The batch's own rows travel beside the tally's updates. They tell how many of a key's copies have just arrived.
+    """
+    ahead = against_original(original_path, new, keys).where("nc > oc").drop("first_seen")
+    with_arrivals = ahead.unionByName(new.select(*cols(keys)), allowMissingColumns=True)
     copies.create_if_absent(ahead.select(*cols(keys), F.col("nc").alias("copy_no")).schema)
 
     def append_copies(batch: Batch) -> None:
-        with cached(batch.rows) as grown:
-            emitted = only_keys_of(copies.read(), grown, keys)
-            last_emitted = emitted.groupBy(*cols(keys)).agg(F.max("copy_no").alias("__last"))
-            owed = null_safe_join(grown, last_emitted, keys, "left")
-            copies.append(_each_copy(owed, keys, F.greatest("oc", "__last") + 1, F.col("nc")), batch.progress)
+        before = F.max("nc") - F.count_if(F.col("nc").isNull())
+        first, last = F.greatest(F.max("oc"), before) + 1, F.max("nc")
+        owed = batch.rows.groupBy(*cols(keys)).agg(first.alias("__first"), last.alias("__last"))
+        copies.append(_each_copy(owed.where("__first <= __last"), keys), batch.progress)
 
-    return run_stream(ahead, "update", workspace, {copies: append_copies}, every)
-
-
-def _against_original(original_path: str, new: DataFrame, keys: Sequence[str]) -> DataFrame:
-    schema = new.select(*cols(keys)).schema
-    return running_tally(stream_parquet(new.sparkSession, original_path, schema, bytes_per_batch=None), new, keys)
+    return run_stream(with_arrivals, "update", workspace, {copies: append_copies}, every)
 
 
 def _keep_changed(
@@ -109,14 +111,12 @@ def _keep_changed(
     return run_stream(updates, "update", workspace, {live.table: update}, every)
 
 
-def _each_copy(ranges: DataFrame, keys: Sequence[str], first: Column, last: Column) -> DataFrame:
-    """One row per number from ``first`` to ``last``. Long ranges are cut up first, so that many tasks share them."""
+def _each_copy(owed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per number from ``__first`` to ``__last``. Long runs are cut up first, so that many tasks share them."""
     start = F.col("__start")
-    chunk = F.sequence(start, F.least(start + COPIES_PER_CHUNK - 1, "__end"))
+    chunk = F.sequence(start, F.least(start + COPIES_PER_CHUNK - 1, "__last"))
     return (
-        ranges.where(first <= last)
-        .withColumn("__start", F.explode(F.sequence(first, last, F.lit(COPIES_PER_CHUNK))))
-        .select(*cols(keys), start, last.alias("__end"))
-        .repartition(shuffle_partitions(ranges.sparkSession), *cols(keys), start)
+        owed.withColumn("__start", F.explode(F.sequence("__first", "__last", F.lit(COPIES_PER_CHUNK))))
+        .repartition(shuffle_partitions(owed.sparkSession), *cols(keys), start)
         .select(*cols(keys), F.explode(chunk).alias("copy_no"))
     )

@@ -34,6 +34,10 @@ def test_a_refusal_is_a_message_and_an_exit_code(spark, data_root, capsys):
     assert "there is no scenario 10" in capsys.readouterr().err
 
 
+def test_a_missing_table_is_not_mistaken_for_a_difference(spark, tmp_path):
+    assert main(["diff", str(tmp_path / "a"), str(tmp_path / "b"), "--keys", "id1", "--expect-empty"]) == REFUSED
+
+
 def test_a_listed_job_runs_in_the_named_workspace(spark, data_root, workspace, capsys):
     assert main(["jobs"]) == 0
     assert "merge_counts" in capsys.readouterr().out

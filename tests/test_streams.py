@@ -7,7 +7,6 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from snapdiff.operators import skew
 from snapdiff.plans.running_tables import KeyedTable
 from snapdiff.queries import streams
 from snapdiff.sources.dataset import KEY_SCHEMA, KEYS, SCHEMAS
@@ -63,8 +62,6 @@ def test_three_deliveries_with_a_stop_before_one_commit_and_after_another(spark,
         raise Stopped("stopped before Spark learned that the batch was stored")
 
     deliver(2)
-    # The last batch also takes the way of batches that are too large to broadcast.
-    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="Stopped"):
         patched.setattr(Table, "_commit", commit_and_stop)
         job(spark, str(inbox), folder)
