@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from snapdiff.operators.questions import NULL_RULES, QUESTIONS, diff
 from snapdiff.plans import scenarios
+from snapdiff.plans.reconciliation import reconcile
 from snapdiff.queries.catalog import all_jobs
 from snapdiff.session import build_session
 from snapdiff.sources.dataset import INTEGER_PAIRS, KEY_SCHEMA, pair_paths
@@ -41,7 +42,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     return ROWS_FOUND if args.expect_empty and not result.isEmpty() else 0
 
 
-def _diff(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _read_pair(
+    spark: SparkSession, args: argparse.Namespace, original: str, replacement: str
+) -> tuple[DataFrame, DataFrame]:
     def read(source: str, kind: str) -> DataFrame:
         if kind == "table":
             return spark.table(source)
@@ -51,8 +54,18 @@ def _diff(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
             raise ValueError(f"{kind} files need --schema")
         return read_export(spark, source, kind, args.schema)
 
-    old, new = read(args.original, args.original_format), read(args.replacement, args.replacement_format)
-    return diff(old, new, args.keys, args.question, args.nulls)
+    return read(original, args.original_format), read(replacement, args.replacement_format)
+
+
+def _diff(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return diff(*_read_pair(spark, args, args.original, args.replacement), args.keys, args.question, args.nulls)
+
+
+def _reconcile(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    pairs = {name: _read_pair(spark, args, original, replacement) for name, original, replacement in args.pair}
+    if len(pairs) < len(args.pair):
+        raise ValueError("two pairs have the same name")
+    return reconcile(Workspace(spark, args.workspace), pairs, args.keys, args.identity)
 
 
 def _scenario(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -82,19 +95,28 @@ def _parser() -> argparse.ArgumentParser:
     dataset.add_argument("--data", required=True, help="folder that holds the dataset's tables")
     dataset.add_argument("--workspace", help="folder for the job's own tables; name it again to resume")
 
+    tables = argparse.ArgumentParser(add_help=False)
+    tables.add_argument("--keys", nargs="+", required=True, metavar="COLUMN")
+    for side in ("original", "replacement"):
+        tables.add_argument(f"--{side}-format", choices=["parquet", "orc", *FORMATS, "table"], default="parquet")
+    tables.add_argument("--schema", help="declared schema of CSV or JSON files, such as 'id1 INT, id2 INT'")
+
     parser = argparse.ArgumentParser(prog="snapdiff", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 
-    compare = commands.add_parser("diff", parents=[result], help="compare any two tables")
+    compare = commands.add_parser("diff", parents=[tables, result], help="ask one question about any two tables")
     for side in ("original", "replacement"):
         compare.add_argument(side, help="path, or name of a catalog table")
-        compare.add_argument(f"--{side}-format", choices=["parquet", "orc", *FORMATS, "table"], default="parquet")
-    compare.add_argument("--schema", help="declared schema of CSV or JSON files, such as 'id1 INT, id2 INT'")
-    compare.add_argument("--keys", nargs="+", required=True, metavar="COLUMN")
     compare.add_argument("--question", choices=QUESTIONS, default="keys")
     compare.add_argument("--nulls", choices=NULL_RULES, default="safe")
     compare.set_defaults(compute=_diff)
 
+    report = commands.add_parser("reconcile", parents=[tables, result], help="store all answers for pairs of tables")
+    report.add_argument("--pair", action="append", nargs=3, required=True, metavar=("NAME", "ORIGINAL", "REPLACEMENT"))
+    report.add_argument("--identity", default="id", metavar="COLUMN", help="integer column that identifies a row")
+    report.add_argument("--workspace", required=True, help="folder for the answers; name it again to resume")
+    report.set_defaults(compute=_reconcile)
+
     scenario = commands.add_parser("scenario", parents=[dataset, result], help="run one of the nine scenarios")
     scenario.add_argument("selector", type=int, nargs="?", default=scenarios.DEFAULT_SCENARIO)
     scenario.add_argument("--by-method", action="store_true", help="give each method's answer instead of the right one")

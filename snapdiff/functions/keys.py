@@ -26,6 +26,11 @@ def key_hash(keys: Sequence[str], seed: str = "") -> Column:
     return F.xxhash64(F.lit(seed), *flagged)
 
 
+def lower_case(text: Column) -> Column:
+    """Lower case by Unicode's language-neutral rules. Plain ``lower`` follows the locale of each executor's JVM."""
+    return F.lower(F.collate(text, "UNICODE")).cast("string")
+
+
 def fold_text(text: Column) -> Column:
     """Text as a case-insensitive database compares it: lower case, without trailing spaces."""
-    return F.lower(F.rtrim(text))
+    return lower_case(F.rtrim(text))

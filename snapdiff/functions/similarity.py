@@ -15,6 +15,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from snapdiff.functions.keys import lower_case
 from snapdiff.functions.missing import missing_as_null
 
 SAME, BOTH_MISSING, CLOSE, DIFFERENT = "same", "both_missing", "close", "different"
@@ -36,7 +37,7 @@ def canonical(field: StructField, default: Any = None) -> Column:
     """The column without what a change of system does to it: case, outer spaces, float precision, marks of missing."""
     value = missing_as_null(field, default)
     if isinstance(field.dataType, StringType):
-        return F.lower(F.btrim(value, F.lit(_WHITE_SPACE)))
+        return lower_case(F.btrim(value, F.lit(_WHITE_SPACE)))
     if isinstance(field.dataType, DoubleType):
         return value.cast("float")
     return value

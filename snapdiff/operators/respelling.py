@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from snapdiff.functions.columns import cols
+from snapdiff.functions.keys import lower_case
 from snapdiff.functions.missing import missing_as_null
 from snapdiff.operators.counting import tally
 
@@ -25,10 +26,10 @@ def lost_key_causes(old: DataFrame, new: DataFrame, keys: Sequence[str], default
     if not all(isinstance(tallied.schema[key].dataType, StringType) for key in keys):
         raise ValueError("only text keys can be respelled")
     present = [missing_as_null(tallied.schema[key], defaults.get(key)) for key in keys]
-    filled = [F.coalesce(F.lower(F.trim(value)), F.lit("")) for value in present]
+    filled = [F.coalesce(lower_case(F.trim(value)), F.lit("")) for value in present]
     spellings = F.array(
         F.array(*(F.trim(value) for value in cols(keys))),
-        F.array(*(F.lower(F.trim(value)) for value in cols(keys))),
+        F.array(*(lower_case(F.trim(value)) for value in cols(keys))),
         F.array(*filled),
         F.sort_array(F.array(*filled)),
     )

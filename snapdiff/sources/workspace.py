@@ -15,6 +15,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field
+from logging import getLogger
 from typing import Any
 from uuid import uuid4
 
@@ -29,6 +30,8 @@ from snapdiff.validation import check_same_schema
 
 Progress = Mapping[str, Any]
 
+_log = getLogger(__name__)
+
 # Named like a partition, so that Spark reads the partitioned folders of several writes as one table.
 _WRITE_PREFIX = "snapdiff_write="
 
@@ -168,6 +171,7 @@ class Table:
         version = _Version(self._current().number + 1, schema, parts, dict(progress))
         self._version_file(version.number).publish_text(json.dumps(asdict(version)))
         self._latest = version
+        _log.info("committed version %d of %s, with %d parts", version.number, self.folder, len(parts))
 
 
 class Workspace:

@@ -77,7 +77,10 @@ def run_stream(
     with briefly(workspace.spark, _query_settings(checkpoint, large_state=output_mode == "update")):
         query = sink.option("checkpointLocation", str(checkpoint)).start()
     if every is None:
-        query.awaitTermination()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
     return query
 
 

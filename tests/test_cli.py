@@ -24,6 +24,17 @@ def test_diff_reads_catalog_tables(spark, tmp_path):
     assert main(["diff", *inputs, "--keys", "id1", "id2", "--expect-empty"]) == 0
 
 
+def test_reconcile_sums_up_each_named_pair(spark, tmp_path, workspace):
+    old, new = str(tmp_path / "old.parquet"), str(tmp_path / "new.parquet")
+    write_rows(old, "row_no INT, code STRING", [(1, "a")])
+    write_rows(new, "row_no INT, code STRING", [(1, "a"), (2, "a"), (3, None)])
+    pairs = ["--pair", "forward", old, new, "--pair", "back", new, old]
+
+    assert main(["reconcile", *pairs, "--keys", "code", "--identity", "row_no", "--workspace", workspace.path("")]) == 0
+    summary = workspace.table("summary").read().select("pair", "surplus_rows", "lost_rows")
+    assert bag(summary) == bag([("forward", 2, 0), ("back", 0, 2)])
+
+
 def test_scenario_defaults_to_new_keys_under_drift(spark, data_root, workspace):
     assert main(["scenario", "--data", str(data_root / "sf0.001"), "--workspace", str(workspace.folder)]) == 0
     assert_matches_sql(workspace.table("answer").read(), data_root / "sf0.001", DIFF_KEYS_SQL)
