@@ -6,9 +6,8 @@ import pytest
 
 from snapdiff.operators import skew
 from snapdiff.operators.graphs import chain_ends, components
-from snapdiff.queries import remaps
 from snapdiff.sources.literals import literal_rows
-from tests.support import NO_BROADCAST, assert_matches_sql, bag, settings
+from tests.support import NO_BROADCAST, bag, settings
 
 
 def tangled_pointers():
@@ -71,11 +70,3 @@ def test_components_equal_those_of_merging_sets(spark):
     links = [*tangled_pointers().items(), *((rng.randrange(5000, 5300), rng.randrange(5000, 5300)) for _ in range(200))]
 
     assert bag(components(literal_rows(spark, links + links[:50], "a INT, b INT"))) == bag(lowest_connected(links))
-
-
-@pytest.mark.parametrize("name", ["diff_after_remaps", "remap_families"])
-def test_a_log_too_large_to_broadcast_gives_the_same_result(spark, data_root, monkeypatch, name):
-    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
-    data_dir = str(data_root / "sf0.001")
-
-    assert_matches_sql(getattr(remaps, name)(spark, data_dir), data_dir, getattr(remaps, f"{name.upper()}_SQL"))

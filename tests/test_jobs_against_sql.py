@@ -4,9 +4,11 @@ import inspect
 
 import pytest
 
+from snapdiff.operators import skew
 from snapdiff.queries.catalog import all_jobs
+from snapdiff.sources.dataset import read_table, table_path
 from tests.awkward_data import awkward_tables, write_dataset
-from tests.support import assert_matches_sql, physical_plan
+from tests.support import NO_BROADCAST, assert_matches_sql, physical_plan, settings
 
 JOBS = all_jobs()
 SQL = {name: getattr(inspect.getmodule(job), f"{name.upper()}_SQL", None) for name, job in JOBS.items()}
@@ -44,3 +46,21 @@ def test_job(spark, data_dir, name):
         result.collect()
     else:
         assert_matches_sql(result, data_dir, SQL[name])
+
+
+@pytest.mark.parametrize("name", ["diff_after_remaps", "remap_families", "diff_changed_ranges", "primary_key_check"])
+def test_job_when_nothing_is_small_enough_to_broadcast(spark, data_root, monkeypatch, name):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
+    small = str(data_root / "sf0.001")
+
+    with settings(spark, NO_BROADCAST):
+        assert_matches_sql(JOBS[name](spark, small), small, SQL[name])
+
+
+def test_jobs_over_an_archive_that_is_partitioned_by_date(spark, data_root, tmp_path):
+    small = str(data_root / "sf0.001")
+    history = read_table(spark, small, "snapshot_history")
+    history.write.partitionBy("snapshot_date").parquet(table_path(tmp_path, "snapshot_history"))
+
+    for name in ("backfill_history_diffs", "history_key_intervals", "primary_key_check", "stream_snapshot_profile"):
+        assert_matches_sql(JOBS[name](spark, str(tmp_path)), small, SQL[name])

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from snapdiff.functions.similarity import CLOSE, SAME
+from snapdiff.operators import skew
 from snapdiff.operators.linking import link_records
 from snapdiff.operators.matching import MatchModel, RecordLayout
 from snapdiff.plans.relinking import find_rekeyed, score_pairs
@@ -119,7 +120,10 @@ def test_no_two_records_would_both_rather_be_linked_to_each_other(spark):
         assert score(old_id, new_id) < max(old_scores.get(old_id, 0.5), new_scores.get(new_id, 0.5)) + 1e-9
 
 
-def test_thousands_of_identical_records_are_paired_off_in_order(spark):
+@pytest.mark.parametrize("may_broadcast", [True, False])
+def test_thousands_of_identical_records_are_paired_off_in_order(spark, monkeypatch, may_broadcast):
+    if not may_broadcast:
+        monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
     links = link(spark, [(1, 1, 1, None)] * 6000, [(1, 1, 1, None)] * 5000)
 
     assert sorted(row[:2] for row in links) == [(number, number) for number in range(5000)]

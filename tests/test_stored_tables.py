@@ -4,17 +4,20 @@ from datetime import date
 from pathlib import Path
 from unittest.mock import MagicMock
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from snapdiff.plans.running_tables import KeyedTable, SummedTable
+from snapdiff.sources import parquet
 from snapdiff.sources.dataset import KEY_SCHEMA, KEYS, SNAPSHOT_SCHEMA
 from snapdiff.sources.literals import literal_rows
 from snapdiff.sources.parquet import read_with_identity
 from snapdiff.sources.scratch import cached, shared_root
 from snapdiff.sources.workspace import Workspace
 from tests.awkward_data import write_rows
-from tests.support import Stopped, bag, keys_frame, settings, stopping_after
+from tests.support import NO_BROADCAST, Stopped, bag, keys_frame, settings, stopping_after
 
 
 def test_create_append_replace_and_drop(spark, workspace):
@@ -127,6 +130,15 @@ def test_a_generated_identity_runs_through_all_files(spark, tmp_path):
     assert bag(row[1:] for row in rows) == bag(keys)
 
 
+def test_a_generated_identity_runs_through_a_file_that_several_tasks_read(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(parquet, "MAX_BROADCAST_FILES", 0)
+    pq.write_table(pa.table({"position": range(1, 5001)}), tmp_path / "rows.parquet", row_group_size=300)
+
+    with settings(spark, {**NO_BROADCAST, "spark.sql.files.maxPartitionBytes": "4096"}):
+        rows = read_with_identity(spark, str(tmp_path / "rows.parquet"), "position BIGINT")
+        assert bag(rows) == bag((number, number) for number in range(1, 5001))
+
+
 def test_a_small_cached_result_is_stored_as_few_files(spark, workspace):
     table, counts = workspace.table("counts"), spark.range(999).groupBy(-F.col("id")).count()
 
