@@ -1,5 +1,6 @@
 """A resumable run over several pairs of snapshots that validates each, stores every answer and sums it up."""
 
+import hashlib
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -23,7 +24,8 @@ def reconcile(
 ) -> DataFrame:
     """Write each pair's answers under ``pairs/NAME``, then write and return the table ``summary``, one row per pair.
 
-    A pair that fails its checks raises ``ValueError`` once the others are done. A restart skips the finished pairs.
+    A pair that fails its checks raises ``ValueError`` once the others are done. A restart skips the finished pairs,
+    unless they now name other files or keys.
     """
     if not pairs:
         raise ValueError("give at least one pair of snapshots")
@@ -44,17 +46,23 @@ def _reconcile_pair(
 ) -> Mapping[str, int]:
     # This table is written last, and its commit carries the pair's figures: with them, the pair is finished.
     lost = workspace.table(LOST_TABLE)
-    if "figures" not in lost.progress:
+    inputs = _signature(old, new, [identity, *keys])
+    if lost.progress.get("inputs") != inputs:
+        lost.drop()
         _validate(name, old, new, identity)
         with cached(tally(old, new, keys)) as tallied:
             figures = summarize(tallied).collect()[0].asDict()
             for question, table in ANSWER_TABLES.items():
                 reported, number = answer(question, *cols(["oc", "nc"]))
                 workspace.table(table).replace(tallied.where(reported).select(*answer_columns(keys, question, number)))
-            lost.replace(tallied.where(lost_rows() > 0), {"figures": figures})
+            lost.replace(tallied.where(lost_rows() > 0), {"inputs": inputs, "figures": figures})
     return lost.progress["figures"]
 
 
+def _signature(old: DataFrame, new: DataFrame, columns: list[str]) -> str:
+    return hashlib.sha256(repr([sorted(old.inputFiles()), sorted(new.inputFiles()), columns]).encode()).hexdigest()
+
+
 def _validate(name: str, old: DataFrame, new: DataFrame, identity: str) -> None:
     check_same_schema(old.schema, new.schema)
     for role, snapshot in (("original", old), ("replacement", new)):

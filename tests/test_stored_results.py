@@ -172,6 +172,18 @@ def test_a_reconciliation_stores_all_answers_and_resumes_after_a_bad_pair(spark,
         assert bag(workspace.table(f"pairs/first/{name}").read()) == bag(rows)
 
 
+def test_a_finished_pair_is_done_again_for_other_files_or_keys(spark, workspace, sources):
+    old, new = map(spark.read.parquet, sources["drift"])
+
+    def surplus_and_added(pair, keys):
+        return reconcile(workspace, {"pair": pair}, keys).select("surplus_rows", "keys_added").first()
+
+    assert surplus_and_added((old, new), KEYS) == (3, 1)
+    assert surplus_and_added((new, old), KEYS) == (2, 1)
+    surplus_and_added((new, old), ["id2"])
+    assert workspace.table("pairs/pair/new_keys").read().columns == ["id2"]
+
+
 def test_unequal_schemas_are_refused(spark, workspace):
     old = snapshot_frame(spark, OLD)
     for new in (old.drop("id2"), old.withColumn("id2", old.id2.cast("long"))):
