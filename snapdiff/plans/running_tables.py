@@ -15,6 +15,8 @@ from snapdiff.operators.records import latest_rows
 from snapdiff.sources.workspace import Progress, Table
 
 MAX_PARTS = 16
+# Plain appends need no merging when they are read, so more of them may pile up.
+MAX_APPENDED_PARTS = 256
 
 
 class _RunningTable(ABC):
@@ -25,7 +27,7 @@ class _RunningTable(ABC):
 
     @abstractmethod
     def _merge(self, rows: DataFrame) -> DataFrame:
-        """One row per key, out of the rows of several changes."""
+        """The table's rows, out of the rows of several changes."""
 
     def _merged(self) -> DataFrame:
         rows, parts = self.table.read_with_parts()
@@ -40,6 +42,19 @@ class _RunningTable(ABC):
         self.table.replace(self._merge(self.table.read().unionByName(change)), progress)
 
 
+class AppendedTable(_RunningTable):
+    """A table that only gains rows, and does not become a mass of small files by it."""
+
+    def __init__(self, table: Table, max_parts: int = MAX_APPENDED_PARTS):
+        super().__init__(table, [], max_parts)
+
+    def append(self, rows: DataFrame, progress: Progress) -> None:
+        self._store(rows, progress)
+
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+
 class SummedTable(_RunningTable):
     """A table of counters per key. Each change, with one row per key, is added to the stored values."""
 

@@ -7,7 +7,8 @@ every write goes to a new folder, and a small numbered file then names the folde
     TABLE/_versions/00000002.json
 
 The same file records a job's progress, so that "the rows are stored" and "the step is done" cannot disagree after a
-stop. A table has one writer at a time, and a DataFrame read from it keeps showing the version that it was read from.
+stop. A DataFrame keeps showing the version that it was read from. A table is meant for one writer at a time: a write
+fails if another one was committed while it ran.
 """
 
 from __future__ import annotations
@@ -44,6 +45,15 @@ class _Version:
     parts: dict[str, str | None] = field(default_factory=dict)
     progress: dict[str, Any] = field(default_factory=dict)
 
+    def schema_for(self, df: DataFrame) -> dict:
+        """The schema under which ``df`` can be added: the table's own, which it must match, or else that of ``df``."""
+        schema = self.schema or df.schema.jsonValue()
+        check_same_schema(StructType.fromJson(schema), df.schema)
+        return schema
+
+    def progress_with(self, more: Progress | None) -> dict[str, Any]:
+        return {**self.progress, **(more or {})}
+
 
 class Table:
     """A stored table. Each method that writes can record ``progress`` in the same commit."""
@@ -88,7 +98,7 @@ class Table:
 
     def create(self, schema: StructType | str) -> None:
         """Make the table empty, with a declared schema that appends must match. An earlier table is dropped."""
-        self._commit(as_schema(schema).jsonValue(), {}, {})
+        self._commit(self._current(), as_schema(schema).jsonValue(), {}, {})
 
     def create_if_absent(self, schema: StructType | str) -> None:
         if not self.exists:
@@ -97,30 +107,33 @@ class Table:
     def drop(self) -> None:
         """Drop the table if it exists."""
         if self.exists:
-            self._commit(None, {}, {})
+            self._commit(self._current(), None, {}, {})
 
     def replace(self, df: DataFrame, progress: Progress | None = None) -> None:
         """Make ``df`` the table's only content. ``df`` may read the table itself."""
+        base = self._current()
         written = self._write(df)
-        self._commit(df.schema.jsonValue(), {written: written}, {**self.progress, **(progress or {})})
+        self._commit(base, df.schema.jsonValue(), {written: written}, base.progress_with(progress))
 
     def append(self, df: DataFrame, progress: Progress | None = None) -> None:
         """Add the rows of ``df`` without touching stored ones. A table that does not exist is created."""
-        schema = self._schema_for(df)
+        base = self._current()
+        schema = base.schema_for(df)
         written = self._write(df)
-        self._commit(schema, {**self._current().parts, written: written}, {**self.progress, **(progress or {})})
+        self._commit(base, schema, base.parts | {written: written}, base.progress_with(progress))
 
     def replace_partitions(
         self, df: DataFrame, column: str, values: Iterable, progress: Progress | None = None
     ) -> None:
         """Replace the partitions ``values`` (dates or integers) of ``column``; any that ``df`` lacks go empty."""
-        schema = self._schema_for(df)
+        base = self._current()
+        schema = base.schema_for(df)
         written = self._write(df, column)
         filled = set((self.folder / written).names())
         parts = {
             str(value): f"{written}/{column}={value}" if f"{column}={value}" in filled else None for value in values
         }
-        self._commit(schema, {**self._current().parts, **parts}, {**self.progress, **(progress or {})})
+        self._commit(base, schema, base.parts | parts, base.progress_with(progress))
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and of unfinished writes, for a retention job to clear while nothing runs."""
@@ -141,11 +154,6 @@ class Table:
     def _used_writes(self) -> set[str]:
         return {part.split("/")[0] for part in self._current().parts.values() if part}
 
-    def _schema_for(self, df: DataFrame) -> dict:
-        schema = self._current().schema or df.schema.jsonValue()
-        check_same_schema(StructType.fromJson(schema), df.schema)
-        return schema
-
     def _write(self, df: DataFrame, *partition_by: str) -> str:
         name = f"{_WRITE_PREFIX}{uuid4()}"
         df.write.partitionBy(*partition_by).parquet(str(self.folder / name))
@@ -167,8 +175,8 @@ class Table:
             self._latest = _Version(**json.loads(self._version_file(number).read_text())) if number else _Version()
         return self._latest
 
-    def _commit(self, schema: dict | None, parts: dict[str, str | None], progress: Progress) -> None:
-        version = _Version(self._current().number + 1, schema, parts, dict(progress))
+    def _commit(self, base: _Version, schema: dict | None, parts: dict[str, str | None], progress: dict) -> None:
+        version = _Version(base.number + 1, schema, parts, progress)
         self._version_file(version.number).publish_text(json.dumps(asdict(version)))
         self._latest = version
         _log.info("committed version %d of %s, with %d parts", version.number, self.folder, len(parts))

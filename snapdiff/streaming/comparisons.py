@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from snapdiff.functions.columns import cols
 from snapdiff.operators.counting import both_sides, changed, side_counts
-from snapdiff.plans.running_tables import KeyedTable
+from snapdiff.plans.running_tables import AppendedTable, KeyedTable
 from snapdiff.session import shuffle_partitions
 from snapdiff.sources.parquet import stream_parquet
 from snapdiff.sources.workspace import Table, Workspace
@@ -51,7 +51,7 @@ def announce_new_keys(
     announced.create_if_absent(fresh.schema)
 
     def announce(batch: Batch) -> None:
-        announced.append(batch.rows, batch.progress)
+        AppendedTable(announced).append(batch.rows, batch.progress)
 
     return run_stream(fresh, "update", workspace, {announced: announce}, every)
 
@@ -92,7 +92,7 @@ def emit_surplus(
         before = F.max("nc") - F.count_if(F.col("nc").isNull())
         first, last = F.greatest(F.max("oc"), before) + 1, F.max("nc")
         owed = batch.rows.groupBy(*cols(keys)).agg(first.alias("__first"), last.alias("__last"))
-        copies.append(_each_copy(owed.where("__first <= __last"), keys), batch.progress)
+        AppendedTable(copies).append(_each_copy(owed.where("__first <= __last"), keys), batch.progress)
 
     return run_stream(with_arrivals, "update", workspace, {copies: append_copies}, every)
 

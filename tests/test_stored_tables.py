@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from snapdiff.plans.running_tables import KeyedTable, SummedTable
+from snapdiff.plans.running_tables import AppendedTable, KeyedTable, SummedTable
 from snapdiff.sources import parquet
 from snapdiff.sources.dataset import KEY_SCHEMA, KEYS, SNAPSHOT_SCHEMA
 from snapdiff.sources.literals import literal_rows
@@ -79,6 +79,20 @@ def test_a_version_is_never_overwritten(workspace):
     assert (workspace.folder / "version").read_text() == "first"
 
 
+def test_a_write_fails_if_another_was_committed_while_it_ran(spark, workspace, monkeypatch):
+    slow, fast = workspace.table("keys"), workspace.table("keys")
+    write = slow._write
+
+    def write_and_be_overtaken(df):
+        fast.replace(keys_frame(spark, [(2, 2)]))
+        return write(df)
+
+    monkeypatch.setattr(slow, "_write", write_and_be_overtaken)
+    with pytest.raises(FileExistsError):
+        slow.replace(keys_frame(spark, [(1, 1)]))
+    assert bag(slow.read()) == bag([(2, 2)])
+
+
 def test_only_folders_written_by_the_same_object_are_removed(spark, workspace):
     workspace.table("keys").replace(keys_frame(spark, [(1, 1)]))
     table = workspace.table("keys")
@@ -120,6 +134,15 @@ def test_running_tables_read_the_same_before_and_after_merging_their_parts(spark
         assert max(len(sums.table.parts), len(latest.table.parts)) <= 2
 
 
+def test_appends_keep_every_row_while_their_number_stays_bounded(spark, workspace):
+    table = workspace.table("log")
+    for number in range(6):
+        AppendedTable(table, max_parts=2).append(keys_frame(spark, [(None, number % 2)]), {"batch": number})
+
+    assert bag(table.read()) == bag([(None, 0), (None, 1)] * 3)
+    assert (len(table.parts), len(table.unused_folders()), table.progress) == (2, 2, {"batch": 5})
+
+
 def test_a_generated_identity_runs_through_all_files(spark, tmp_path):
     keys = [(value % 7 or None, value % 3) for value in range(500)]
     for number, part in enumerate([keys[:120], [], keys[120:121], keys[121:]]):
