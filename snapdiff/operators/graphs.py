@@ -1,7 +1,8 @@
 """Following links between values: the ends of chains, and connected components.
 
 Both take a number of passes that is logarithmic in the data. Every pass ends in a table on shared storage, and its
-joins are salted unless the other side is small enough to broadcast, since many values may link to one.
+joins are salted unless the other side is small enough to broadcast, since many values may link to one. Only the
+result's table is left behind.
 """
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from snapdiff.operators.counting import union_all
 from snapdiff.operators.skew import fits_broadcast, lookup_join
-from snapdiff.sources.scratch import checkpointed, checkpointed_with_count
+from snapdiff.sources.scratch import Scratch, checkpointed
 
 # Broadcast joins cost less than the table that ends a pass, so a pass makes several.
 BROADCAST_JUMPS_PER_PASS = 3
@@ -23,8 +24,13 @@ def chain_ends(pointers: DataFrame) -> DataFrame:
     In each pass an open node takes over its target's pointer, which at least doubles its reach. If a pass finishes no
     node, no chain is as long as that reach, so all that is still open runs in circles.
     """
+    with Scratch() as scratch:
+        return checkpointed(_chain_ends(pointers, scratch))
+
+
+def _chain_ends(pointers: DataFrame, scratch: Scratch) -> DataFrame:
     at_rest, done = F.col("node") == F.col("target"), F.col("done")
-    latest, n_nodes = checkpointed_with_count(
+    latest, n_nodes = scratch.store_with_count(
         pointers.select("node", "target", (~at_rest).cast("long").alias("hops"), at_rest.alias("done"))
     )
     finished: list[DataFrame] = []
@@ -41,7 +47,7 @@ def chain_ends(pointers: DataFrame) -> DataFrame:
                 "coalesce(next_done, true) AS done",
             )
         open_before = n_open
-        latest, n_open = checkpointed_with_count(moving, where=~done)
+        latest, n_open = scratch.store_with_count(moving, where=~done)
 
     return union_all([*finished, latest]).select(
         "node", F.when(done, F.col("target")).alias("target"), F.when(done, F.col("hops")).alias("hops")
@@ -55,20 +61,24 @@ def components(links: DataFrame) -> DataFrame:
     at least halve the nodes that still have a link.
     """
     nodes = links.select(F.explode(F.array(*links.columns)).alias("node")).distinct()
-    labels = nodes.withColumn("component", F.col("node"))
-    edges, n_edges = _distinct_edges(links)
-    while n_edges:
-        lowest = edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("target"))
-        roots = chain_ends(lowest).select("node", "target")
-        labels = checkpointed(_relabel(labels, "component", roots, n_edges))
-        half_moved = _relabel(edges, "low", roots, n_edges)
-        edges, n_edges = _distinct_edges(_relabel(half_moved, "high", roots, n_edges, source=edges))
-    return labels
-
-
-def _distinct_edges(links: DataFrame) -> tuple[DataFrame, int]:
+    labels = alone = nodes.withColumn("component", F.col("node"))
+    with Scratch() as scratch:
+        edges, n_edges = scratch.store_with_count(_distinct_edges(links))
+        while n_edges:
+            spent = [edges] if labels is alone else [edges, labels]
+            with Scratch() as jumps:
+                lowest = edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("target"))
+                roots = _chain_ends(lowest, jumps).select("node", "target")
+                labels = scratch.store(_relabel(labels, "component", roots, n_edges))
+                moved = _relabel(_relabel(edges, "low", roots, n_edges), "high", roots, n_edges, source=edges)
+                edges, n_edges = scratch.store_with_count(_distinct_edges(moved))
+            scratch.release(*spent)
+        return checkpointed(labels) if labels is alone else scratch.keep(labels)
+
+
+def _distinct_edges(links: DataFrame) -> DataFrame:
     ordered = links.select(F.least(*links.columns).alias("low"), F.greatest(*links.columns).alias("high"))
-    return checkpointed_with_count(ordered.where("low < high").distinct())
+    return ordered.where("low < high").distinct()
 
 
 def _relabel(df: DataFrame, name: str, roots: DataFrame, n_roots: int, source: DataFrame | None = None) -> DataFrame:

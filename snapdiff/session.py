@@ -20,7 +20,8 @@ def build_session(master: str | None = None, settings: Mapping[str, object] | No
 
 
 def runs_locally(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    """Whether all tasks run in this process's own JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -6,6 +6,8 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_CHUNK_BYTES = 2**20
+
 
 class SharedPath:
     """A file or folder reached through Hadoop's file system API, as Spark's own readers and writers reach it."""
@@ -44,16 +46,22 @@ class SharedPath:
         finally:
             stream.close()
 
-    def publish_text(self, text: str) -> None:
-        """Create this file so that readers see all of it or nothing. It must not exist yet."""
+    def write_bytes(self, content: bytes) -> None:
+        """Create this file. It must not exist yet."""
         fs, path = self._resolve()
-        draft = path.suffix(f".{uuid4().hex}.draft")
-        stream = fs.create(draft, False)
+        stream = fs.create(path, False)
         try:
-            stream.write(bytearray(text.encode()))
+            for start in range(0, len(content), _CHUNK_BYTES):
+                stream.write(bytearray(content[start : start + _CHUNK_BYTES]))
         finally:
             stream.close()
-        if fs.exists(path) or not fs.rename(draft, path):
+
+    def publish_text(self, text: str) -> None:
+        """Create this file so that readers see all of it or nothing. It must not exist yet."""
+        draft = SharedPath(self.spark, f"{self}.{uuid4().hex}.draft")
+        draft.write_bytes(text.encode())
+        fs, path = self._resolve()
+        if fs.exists(path) or not fs.rename(draft._resolve()[1], path):
             raise FileExistsError(f"{self} was written by another process")
 
     def remove(self) -> None:

@@ -1,8 +1,14 @@
 """Room for intermediate results, on storage that outlives any executor."""
 
+from __future__ import annotations
+
+import atexit
+import shutil
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
+from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -17,36 +23,81 @@ _CACHE_SETTINGS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning":
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without the setting."""
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
     if not runs_locally(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="snapdiff-"))
-    return context.getCheckpointDir()
+    return _local_root()
+
+
+@cache
+def _local_root() -> str:
+    """A new temporary folder for a session that has only this machine. It goes when the process ends."""
+    folder = tempfile.mkdtemp(prefix="snapdiff-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return f"file://{folder}"
 
 
 def fresh_folder(spark: SparkSession) -> SharedPath:
     return SharedPath(spark, shared_root(spark)) / f"snapdiff-{uuid4().hex}"
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Compute ``df`` now and cut its lineage, by writing it as a Parquet table under the shared folder.
+class Scratch:
+    """The intermediate tables of one computation. Those not kept are removed when its ``with`` block ends.
 
+    Each is a Parquet table in a new folder under the shared one, and only such folders are ever removed.
     ``DataFrame.checkpoint`` would keep the plan's estimated size, which squares with each self-join of a loop until
     planning takes minutes. A table has its true size, and later steps can skip its columns.
     """
-    path = str(fresh_folder(df.sparkSession))
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+    def __init__(self) -> None:
+        self._folders: dict[DataFrame, SharedPath] = {}
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *error) -> None:
+        self.release(*self._folders)
+
+    def store(self, df: DataFrame) -> DataFrame:
+        """Compute ``df`` now and cut its lineage."""
+        folder = fresh_folder(df.sparkSession)
+        df.write.parquet(str(folder))
+        table = df.sparkSession.read.schema(df.schema).parquet(str(folder))
+        self._folders[table] = folder
+        return table
+
+    def store_with_count(self, df: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
+        """``store``, and the number of rows that meet ``where``."""
+        table, figures = self.store_with_figures(df, n=F.count("*") if where is None else F.count_if(where))
+        return table, figures["n"]
+
+    def store_with_figures(self, df: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """``store``, and ``aggregates`` over all rows, taken by the tasks that write them."""
+        observation = Observation()
+        table = self.store(df.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
+        return table, observation.get
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove stored tables that nothing will read again."""
+        for table in tables:
+            self._folders.pop(table).remove()
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Let a stored table outlive the block, because a result reads it."""
+        del self._folders[table]
+        return table
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df``, computed now and kept as a table on shared storage."""
+    return Scratch().store(df)
 
 
 def checkpointed_with_count(df: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
-    """``checkpointed``, and the number of rows that meet ``where``, counted by the tasks that write them."""
-    observation = Observation()
-    counter = F.count("*") if where is None else F.count_if(where)
-    return checkpointed(df.observe(observation, counter.alias("n"))), observation.get["n"]
+    """``checkpointed``, and the number of rows that meet ``where``."""
+    return Scratch().store_with_count(df, where)
 
 
 @contextmanager
