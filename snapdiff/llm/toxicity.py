@@ -28,10 +28,10 @@ SENTENCE_ENDS = b".!?\n"
 STEM_BYTES = (4, 5, 6, 7)
 
 # A term is a candidate if this share of the documents that have it would be toxic, were both classes equally large.
-_MIN_PURITY = 0.9
+_MIN_PURITY = 0.8
 _INCIDENCE = np.dtype([("key", np.uint64), ("toxic", np.int32), ("clean", np.int32)])
 _BUCKET_BYTES = 16 * 2**20
-_STEPS, _RATE, _PENALTY, _LOWEST_BIAS = 300, 0.2, 0.3, -12.0
+_STEPS, _RATE, _PENALTY, _DROPOUT, _LOWEST_BIAS = 250, 0.2, 0.5, 0.4, -12.0
 
 
 class Sentences:
@@ -142,10 +142,11 @@ def train_toxicity_model(
 
 
 def fit_noisy_or(bags: pa.Table, evidence: np.ndarray) -> tuple[np.ndarray, float]:
-    """The weights and the bias that make the labels likeliest, with a penalty that drops terms which others explain.
+    """The weights and the bias that make the labels likeliest, with a penalty on terms that have little ``evidence``.
 
-    A bag has ``toxic``, ``n_sentences``, its mentions' ``terms``, and whether each ``opens`` another sentence. The
-    likelihood has many maxima, so each weight starts from the ``evidence`` for its term.
+    A bag has ``toxic``, ``n_sentences``, its mentions' ``terms``, and whether each ``opens`` another sentence. Each step
+    hides some terms at random, or an insult that mostly comes with others would get no weight. That makes toxic bags look
+    unexplained, so the bias is fitted once more with nothing hidden.
     """
     toxic, terms, opens = (
         column.to_numpy() for column in (bags["toxic"], pc.list_flatten(bags["terms"]), pc.list_flatten(bags["opens"]))
@@ -154,19 +155,26 @@ def fit_noisy_or(bags: pa.Table, evidence: np.ndarray) -> tuple[np.ndarray, floa
     bag_of = owners_of(pc.list_value_length(bags["terms"]).to_numpy())[opens.astype(bool)]
     n_plain = bags["n_sentences"].to_numpy() - np.bincount(bag_of, minlength=len(bags))
 
-    def gradient(parameters: np.ndarray) -> np.ndarray:
-        weights, bias = parameters[:-1], parameters[-1]
+    penalty, draw = _PENALTY / np.maximum(evidence, 1.0), np.random.default_rng(0)
+
+    def slopes(weights: np.ndarray, bias: float) -> tuple[np.ndarray, float]:
         logits = bias + np.bincount(sentence_of, weights[terms])
         # A bag is clean with the probability ``exp(-hazard)``.
         hazard = np.bincount(bag_of, np.logaddexp(0.0, logits), len(bags)) + n_plain * np.logaddexp(0.0, bias)
         by_hazard = np.where(toxic, -1 / np.expm1(np.clip(hazard, 1e-9, 50)), 1.0)
         by_logit = by_hazard[bag_of] * sigmoid(logits)
-        by_weight = np.bincount(terms, by_logit[sentence_of], len(weights)) + _PENALTY
-        return np.append(by_weight, by_logit.sum() + by_hazard @ n_plain * sigmoid(bias))
+        by_bias = by_logit.sum() + by_hazard @ n_plain * sigmoid(bias)
+        return np.bincount(terms, by_logit[sentence_of], len(weights)), by_bias
+
+    def with_dropout(parameters: np.ndarray) -> np.ndarray:
+        shown = draw.random(len(evidence)) >= _DROPOUT
+        by_weight, by_bias = slopes(parameters[:-1] * shown, parameters[-1])
+        return np.append(by_weight * shown + penalty, by_bias)
 
     start = np.append(np.minimum(2 * np.log1p(evidence), 8.0), -7.0)
-    fitted = descend(gradient, start, _STEPS, _RATE, lowest=np.append(np.zeros(len(evidence)), _LOWEST_BIAS))
-    return fitted[:-1], float(fitted[-1] if toxic.any() else _LOWEST_BIAS)
+    fitted = descend(with_dropout, start, _STEPS, _RATE, np.append(np.zeros(len(evidence)), _LOWEST_BIAS))
+    bias = descend(lambda bias: slopes(fitted[:-1], bias)[1], fitted[-1], _STEPS // 4, _RATE, _LOWEST_BIAS)
+    return fitted[:-1], float(bias if toxic.any() else _LOWEST_BIAS)
 
 
 def _candidate_terms(examples: DataFrame, max_terms: int) -> pd.Series:

@@ -6,9 +6,11 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from snapdiff.sources.literals import literal_rows
 
+DOCUMENT_SCHEMA = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT"
 SYLLABLES = ("ka", "lo", "mi", "ne", "ru", "sa", "ti", "vo", "be", "du")
 
 ODD_TEXTS = [
@@ -52,6 +54,22 @@ def documents(spark: SparkSession, texts: Iterable, ids: Iterable | None = None)
     return literal_rows(spark, list(rows), "doc_id BIGINT, text STRING")
 
 
+def odd_documents(spark: SparkSession) -> DataFrame:
+    """``ODD_TEXTS`` and some prose, with nulls in every column and with every row twice."""
+    texts = [*ODD_TEXTS, prose(60, 1), f"{prose(60, 1)} a@b.c"]
+    rows = [(n, text, [None, "xx", "yy"][n % 3], [None, "web"][n % 2], None) for n, text in enumerate(texts)]
+    return literal_rows(spark, [*rows, (None, prose(60, 2), "xx", "web", 0), (None,) * 5] * 2, DOCUMENT_SCHEMA)
+
+
+def with_clashing_columns(docs: DataFrame) -> DataFrame:
+    """``docs`` with further columns that are named like the operators' results and working columns."""
+    names = (
+        "Score n_words n_hit passages item_ids contaminated spans kept size source_size target rate weight n_copies copy "
+        "pos col digest node component_id lang_pred label toxic host path rule blocks verdict __row __result __source a.b"
+    )
+    return docs.withColumns(dict.fromkeys(names.split(), F.lit("mine")))
+
+
 def in_order(df: DataFrame, *names: str) -> list:
     """The named columns by ascending first column of ``df``: values if there is one name, otherwise tuples."""
     rows = sorted(df.collect(), key=lambda row: (row[0] is None, row[0]))
