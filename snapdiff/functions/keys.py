@@ -26,6 +26,12 @@ def key_hash(keys: Sequence[str], seed: str = "") -> Column:
     return F.xxhash64(F.lit(seed), *flagged)
 
 
+def checksum(columns: Sequence[str]) -> Column:
+    """An aggregate of 64 bits that depends on the rows' values and numbers of copies, but not on their order."""
+    pieces = [F.sum(F.shiftright(key_hash(columns), 21 * piece).bitwiseAND(2**21 - 1)) for piece in range(3)]
+    return F.xxhash64(F.count("*"), *pieces)
+
+
 def lower_case(text: Column) -> Column:
     """Lower case by Unicode's language-neutral rules. Plain ``lower`` follows the locale of each executor's JVM."""
     return F.lower(F.collate(text, "UNICODE")).cast("string")

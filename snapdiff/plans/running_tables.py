@@ -1,6 +1,8 @@
 """Tables that take frequent small changes at a cost that follows the change, not the table.
 
-A change is appended and merged with the rest on reading. Once enough have piled up, the merged table replaces them.
+A change is appended and merged with the rest on reading. Once enough have piled up, the newest are merged into one part.
+An older part joins in only when the newer ones have grown to half its size, so a row is rewritten a logarithmic number of
+times, and small changes leave a large table alone.
 """
 
 from abc import ABC, abstractmethod
@@ -27,19 +29,28 @@ class _RunningTable(ABC):
 
     @abstractmethod
     def _merge(self, rows: DataFrame) -> DataFrame:
-        """The table's rows, out of the rows of several changes."""
+        """One change that stands for the rows of several consecutive ones."""
+
+    def _as_first_change(self, rows: DataFrame) -> DataFrame:
+        """``rows``, less what matters only to earlier changes."""
+        return rows
 
     def _merged(self) -> DataFrame:
         rows, parts = self.table.read_with_parts()
         return self._merge(rows) if len(parts) > 1 else rows
 
     def _store(self, change: DataFrame, progress: Progress) -> None:
-        if len(self.table.parts) < self.max_parts:
-            self.table.append(change, progress)
+        older = self.table.parts
+        if len(older) < self.max_parts:
+            self.table.append(change if older else self._as_first_change(change), progress)
             return
-        # What the previous merge replaced goes only now, which has left its readers time to finish.
-        self.table.remove_own_unused()
-        self.table.replace(self._merge(self.table.read().unionByName(change)), progress)
+        newest = [older.pop()]
+        size = self.table.part_bytes(newest[0])
+        while older and (next_size := self.table.part_bytes(older[-1])) <= 2 * size:
+            newest.append(older.pop())
+            size += next_size
+        merged = self._merge(self.table.read_with_parts(newest)[0].unionByName(change))
+        self.table.replace_parts(merged if older else self._as_first_change(merged), newest, progress)
 
 
 class AppendedTable(_RunningTable):
@@ -85,4 +96,7 @@ class KeyedTable(_RunningTable):
         return self._merged().where(F.col(self.PRESENT)).drop(self.PRESENT, "__sequence")
 
     def _merge(self, rows: DataFrame) -> DataFrame:
-        return latest_rows(rows, self.keys, ["__sequence"]).where(F.col(self.PRESENT)).select(*cols(rows.columns))
+        return latest_rows(rows, self.keys, ["__sequence"]).select(*cols(rows.columns))
+
+    def _as_first_change(self, rows: DataFrame) -> DataFrame:
+        return rows.where(F.col(self.PRESENT))

@@ -99,9 +99,8 @@ NEW_KEY_ROWS_SQL = f"SELECT r.* FROM replacement_data r ANTI JOIN original_data
 
 def new_key_rows(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Extract the replacement's rows whose key the original lacks, replacing an earlier extract."""
-    extract = Workspace(spark, workspace).table("new_key_rows")
-    extract.replace(rows_with_new_keys(*read_pair(spark, data_dir), KEYS))
-    return extract.read()
+    extract = Workspace(spark, workspace).extract("new_key_rows")
+    return extract.replace(rows_with_new_keys(*read_pair(spark, data_dir), KEYS))
 
 
 _COPIES_SQL = f"""(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -26,6 +27,19 @@ class SharedPath:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self._path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def _local_path(self) -> Path:
+        fs, path = self._resolve()
+        return Path(fs.makeQualified(path).toUri().getPath())
+
+    def exists(self) -> bool:
+        fs, path = self._resolve()
+        return fs.exists(path)
+
+    def size(self) -> int:
+        """The bytes of this file, or of all files in this folder."""
+        fs, path = self._resolve()
+        return fs.getContentSummary(path).getLength()
+
     def is_file(self) -> bool:
         fs, path = self._resolve()
         return fs.isFile(path)
@@ -57,12 +71,29 @@ class SharedPath:
             stream.close()
 
     def publish_text(self, text: str) -> None:
-        """Create this file so that readers see all of it or nothing. It must not exist yet."""
+        """Create this file so that readers see all of it or nothing. It must not exist yet.
+
+        Of two simultaneous calls one fails on HDFS and on a local disk. An object store has no such guarantee.
+        """
         draft = SharedPath(self.spark, f"{self}.{uuid4().hex}.draft")
-        draft.write_bytes(text.encode())
+        if not self.is_local():
+            draft.write_bytes(text.encode())
+            draft.move_to(self)
+            return
+        # A local rename would overwrite, whereas a link refuses to.
+        source = draft._local_path()
+        source.parent.mkdir(parents=True, exist_ok=True)
+        source.write_bytes(text.encode())
+        try:
+            self._local_path().hardlink_to(source)
+        finally:
+            source.unlink()
+
+    def move_to(self, target: SharedPath) -> None:
+        """Rename this file or folder. ``target`` must not exist yet."""
         fs, path = self._resolve()
-        if fs.exists(path) or not fs.rename(draft._resolve()[1], path):
-            raise FileExistsError(f"{self} was written by another process")
+        if target.exists() or not fs.rename(path, target._resolve()[1]):
+            raise FileExistsError(f"{target} was written by another process")
 
     def remove(self) -> None:
         fs, path = self._resolve()

@@ -7,15 +7,19 @@ every write goes to a new folder, and a small numbered file then names the folde
     TABLE/_versions/00000002.json
 
 The same file records a job's progress, so that "the rows are stored" and "the step is done" cannot disagree after a
-stop. A DataFrame keeps showing the version that it was read from. A table is meant for one writer at a time: a write
-fails if another one was committed while it ran.
+stop. A table is meant for one writer at a time: a write fails if another one was committed while it ran.
+
+Dropping a table frees its storage at once. What a write replaces stays until the next such write, so that readers of
+that version can finish. Either way a process removes only folders that it made itself: those of earlier processes are
+merely no longer read, and ``Workspace.leftovers`` lists them.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping
-from dataclasses import asdict, dataclass, field
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Mapping
+from dataclasses import asdict, dataclass, field, replace
 from logging import getLogger
 from typing import Any
 from uuid import uuid4
@@ -31,10 +35,17 @@ from snapdiff.validation import check_same_schema
 
 Progress = Mapping[str, Any]
 
+STREAM_CHECKPOINT = "checkpoint"
+
 _log = getLogger(__name__)
 
 # Named like a partition, so that Spark reads the partitioned folders of several writes as one table.
 _WRITE_PREFIX = "snapdiff_write="
+_VERSIONS = "_versions"
+_EXTRACT_PREFIX = "_snapdiff_extract-"
+
+# The folders that this process has made and not yet removed, by the folder that holds them.
+_made_here: defaultdict[str, set[str]] = defaultdict(set)
 
 
 @dataclass(frozen=True)
@@ -62,12 +73,16 @@ class Table:
         self.folder = folder
         self.spark = folder.spark
         self._latest: _Version | None = None
-        self._own_writes: list[str] = []
 
     @property
     def exists(self) -> bool:
         return self._current().schema is not None
 
+    @property
+    def version(self) -> int:
+        """The number of commits so far."""
+        return self._current().number
+
     @property
     def progress(self) -> Progress:
         """Everything that writes have recorded since the table was created."""
@@ -85,20 +100,27 @@ class Table:
     def read(self) -> DataFrame:
         return self.read_with_parts()[0]
 
-    def read_with_parts(self) -> tuple[DataFrame, list[str]]:
+    def read_with_parts(self, only: Collection[str] | None = None) -> tuple[DataFrame, list[str]]:
         """The rows and the part names of one and the same version, whatever the writer does meanwhile."""
         version = self._current()
         if version.schema is None:
             raise FileNotFoundError(f"there is no table at {self.folder}")
+        if only is not None:
+            version = replace(version, parts={name: version.parts[name] for name in only})
         schema, folders = StructType.fromJson(version.schema), self._folders(version)
         if not folders:
             return literal_rows(self.spark, [], schema), list(version.parts)
         reader = self.spark.read.schema(schema).option("basePath", str(self.folder))
         return reader.parquet(*folders).select(*cols(schema.names)), list(version.parts)
 
+    def part_bytes(self, name: str) -> int:
+        part = self._current().parts[name]
+        return (self.folder / part).size() if part else 0
+
     def create(self, schema: StructType | str) -> None:
         """Make the table empty, with a declared schema that appends must match. An earlier table is dropped."""
         self._commit(self._current(), as_schema(schema).jsonValue(), {}, {})
+        self.free_unused()
 
     def create_if_absent(self, schema: StructType | str) -> None:
         if not self.exists:
@@ -108,9 +130,11 @@ class Table:
         """Drop the table if it exists."""
         if self.exists:
             self._commit(self._current(), None, {}, {})
+        self.free_unused()
 
     def replace(self, df: DataFrame, progress: Progress | None = None) -> None:
         """Make ``df`` the table's only content. ``df`` may read the table itself."""
+        self.free_unused()
         base = self._current()
         written = self._write(df)
         self._commit(base, df.schema.jsonValue(), {written: written}, base.progress_with(progress))
@@ -122,10 +146,20 @@ class Table:
         written = self._write(df)
         self._commit(base, schema, base.parts | {written: written}, base.progress_with(progress))
 
+    def replace_parts(self, df: DataFrame, names: Collection[str], progress: Progress | None = None) -> None:
+        """Put ``df``, which may read them, in the place of the appends ``names``. The others are not touched."""
+        self.free_unused()
+        base = self._current()
+        schema = base.schema_for(df)
+        written = self._write(df)
+        others = {name: part for name, part in base.parts.items() if name not in names}
+        self._commit(base, schema, others | {written: written}, base.progress_with(progress))
+
     def replace_partitions(
         self, df: DataFrame, column: str, values: Iterable, progress: Progress | None = None
     ) -> None:
         """Replace the partitions ``values`` (dates or integers) of ``column``; any that ``df`` lacks go empty."""
+        self.free_unused()
         base = self._current()
         schema = base.schema_for(df)
         written = self._write(df, column)
@@ -135,37 +169,53 @@ class Table:
         }
         self._commit(base, schema, base.parts | parts, base.progress_with(progress))
 
+    def drop_partitions(self, values: Iterable, progress: Progress | None = None) -> None:
+        """Take the partitions ``values`` out of the table, and free their storage."""
+        base, dropped = self._current(), set(map(str, values))
+        if dropped & base.parts.keys():
+            others = {name: part for name, part in base.parts.items() if name not in dropped}
+            self._commit(base, base.schema, others, base.progress_with(progress))
+        self.free_unused()
+
     def unused_folders(self) -> list[str]:
-        """Folders of earlier versions and of unfinished writes, for a retention job to clear while nothing runs."""
-        writes = {name for name in self.folder.names() if name.startswith(_WRITE_PREFIX)}
-        return [str(self.folder / name) for name in sorted(writes - self._used_writes())]
-
-    def remove_own_unused(self) -> None:
-        """Remove the folders that this very object wrote and has since replaced."""
-        used = self._used_writes()
-        for name in self._own_writes:
-            if name not in used:
-                (self.folder / name).remove()
-        self._own_writes = [name for name in self._own_writes if name in used]
+        """Folders of earlier versions and of unfinished writes."""
+        writes = [name for name in self.folder.names() if name.startswith(_WRITE_PREFIX)]
+        return [str(self.folder / name) for name in self._unused(writes)]
+
+    def free_unused(self) -> None:
+        """Remove those of the ``unused_folders`` that this process wrote."""
+        own = _made_here[str(self.folder)]
+        for name in self._unused(own):
+            (self.folder / name).remove()
+            own.discard(name)
+
+    def _unused(self, writes: Collection[str]) -> list[str]:
+        """The writes, or their single partitions, that the current version does not name."""
+        used = {part for part in self._current().parts.values() if part} if writes else set()
+        partly_used = {part.split("/")[0] for part in used}
+        unused = []
+        for write in sorted(set(writes) - used):
+            if write in partly_used:
+                unused += [f"{write}/{name}" for name in (self.folder / write).names() if "=" in name]
+            else:
+                unused.append(write)
+        return [name for name in unused if name not in used]
 
     def _folders(self, version: _Version) -> list[str]:
         return [str(self.folder / part) for part in version.parts.values() if part]
 
-    def _used_writes(self) -> set[str]:
-        return {part.split("/")[0] for part in self._current().parts.values() if part}
-
     def _write(self, df: DataFrame, *partition_by: str) -> str:
         name = f"{_WRITE_PREFIX}{uuid4()}"
+        _made_here[str(self.folder)].add(name)
         df.write.partitionBy(*partition_by).parquet(str(self.folder / name))
-        self._own_writes.append(name)
         return name
 
     def _version_file(self, number: int) -> SharedPath:
-        return self.folder / "_versions" / f"{number:08d}.json"
+        return self.folder / _VERSIONS / f"{number:08d}.json"
 
     def _current(self) -> _Version:
         if self._latest is None:
-            names = (self.folder / "_versions").names()
+            names = (self.folder / _VERSIONS).names()
             number = max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
         else:
             number = self._latest.number
@@ -182,6 +232,38 @@ class Table:
         _log.info("committed version %d of %s, with %d parts", version.number, self.folder, len(parts))
 
 
+class Extract:
+    """A result for other tools: one plain Parquet folder that holds the latest rows and nothing else.
+
+    New rows are written beside it, and then the two folders change names. A failed write thus changes nothing.
+    """
+
+    def __init__(self, parent: SharedPath, name: str):
+        self.folder = parent / name
+        self.spark = parent.spark
+        self._parent = parent
+
+    def replace(self, df: DataFrame) -> DataFrame:
+        """Deliver ``df`` and return it as stored. An extract of an earlier process is set aside, not removed."""
+        # An extract holds an empty file with the name that it was written under.
+        earlier = next((name for name in self.folder.names() if name.startswith(_EXTRACT_PREFIX)), None)
+        if earlier is None and self.folder.exists():
+            raise FileExistsError(f"{self.folder} is not an extract, so it is not replaced")
+        own, name = _made_here[str(self.folder)], f"{_EXTRACT_PREFIX}{uuid4()}"
+        own.add(name)
+        draft = self._parent / name
+        df.write.parquet(str(draft))
+        (draft / name).publish_text("")
+
+        if earlier is not None:
+            self.folder.move_to(self._parent / earlier)
+        draft.move_to(self.folder)
+        for spent in own - {name}:
+            (self._parent / spent).remove()
+            own.discard(spent)
+        return self.spark.read.schema(df.schema).parquet(str(self.folder))
+
+
 class Workspace:
     """The folder that holds a job's tables. Start a job again with the same ``path`` to resume it.
 
@@ -195,6 +277,21 @@ class Workspace:
     def table(self, name: str) -> Table:
         return Table(self.folder / name)
 
+    def extract(self, name: str) -> Extract:
+        return Extract(self.folder, name)
+
+    def leftovers(self) -> list[str]:
+        """The folders in here that no table or extract uses any more. They may be deleted while no job runs."""
+        found = []
+        for name in sorted(self.folder.names()):
+            if name.startswith(_EXTRACT_PREFIX):
+                found += [] if (self.folder / name).is_file() else [self.path(name)]
+            elif (self.folder / name / _VERSIONS).exists():
+                found += self.table(name).unused_folders()
+            elif name != STREAM_CHECKPOINT and not (self.folder / name).is_file():
+                found += self.child(name).leftovers()
+        return found
+
     def path(self, name: str) -> str:
         return str(self.folder / name)
 

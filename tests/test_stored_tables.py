@@ -1,5 +1,6 @@
 """Stored tables change wholly or not at all, and remove nothing that is not theirs."""
 
+from collections import defaultdict
 from datetime import date
 from pathlib import Path
 from unittest.mock import MagicMock
@@ -11,10 +12,12 @@ from pyspark.sql import functions as F
 
 from snapdiff.plans.running_tables import AppendedTable, KeyedTable, SummedTable
 from snapdiff.sources import parquet
+from snapdiff.sources import workspace as storage
 from snapdiff.sources.dataset import KEY_SCHEMA, KEYS, SNAPSHOT_SCHEMA
 from snapdiff.sources.literals import literal_rows
 from snapdiff.sources.parquet import read_with_identity
-from snapdiff.sources.scratch import cached, shared_root
+from snapdiff.sources.scratch import Scratch, cached, shared_root
+from snapdiff.sources.signatures import input_signature
 from snapdiff.sources.workspace import Workspace
 from tests.awkward_data import write_rows
 from tests.support import NO_BROADCAST, Stopped, bag, keys_frame, settings, stopping_after
@@ -93,8 +96,58 @@ def test_a_write_fails_if_another_was_committed_while_it_ran(spark, workspace, m
     assert bag(slow.read()) == bag([(2, 2)])
 
 
-def test_only_folders_written_by_the_same_object_are_removed(spark, workspace):
+@pytest.fixture
+def start_new_process(monkeypatch):
+    return lambda: monkeypatch.setattr(storage, "_made_here", defaultdict(set))
+
+
+def test_an_extract_is_a_plain_folder_of_its_latest_rows(spark, workspace, start_new_process):
+    for rows in ([(1, 1)], [(2, 2)]):
+        workspace.extract("out").replace(keys_frame(spark, rows))
+    assert workspace.folder.names() == ["out"]
+
+    start_new_process()
+    workspace.extract("out").replace(keys_frame(spark, [(3, None)]))
+    assert bag(spark.read.parquet(workspace.path("out"))) == bag([(3, None)])
+    (set_aside,) = workspace.leftovers()
+    assert pq.read_table(list(Path(set_aside).glob("*.parquet"))).to_pylist() == [{"id1": 2, "id2": 2}]
+
+
+def test_an_extract_does_not_replace_a_foreign_folder(spark, workspace):
+    keys_frame(spark, [(1, 1)]).write.parquet(workspace.path("out"))
+
+    with pytest.raises(FileExistsError, match="not an extract"):
+        workspace.extract("out").replace(keys_frame(spark, []))
+
+
+def test_scratch_tables_go_when_they_are_released_or_their_block_ends(spark):
+    with Scratch() as scratch:
+        tables = released, forgotten, kept = [scratch.store(spark.range(1, numPartitions=1)) for _ in range(3)]
+        files = [Path(table.inputFiles()[0].removeprefix("file://")) for table in tables]
+        scratch.release(released)
+        scratch.keep(kept)
+        assert [file.exists() for file in files] == [False, True, True]
+    assert [file.exists() for file in files] == [False, False, True]
+
+
+def test_a_signature_follows_files_and_filters(spark, tmp_path):
+    path = tmp_path / "keys" / "100% [odd] name.parquet"
+
+    def signatures():
+        table = spark.read.parquet(str(path.parent))
+        return [input_signature(df) for df in (table, table.where("id1 = 1"), table.where("id1 = 2"))]
+
+    write_rows(path, KEY_SCHEMA, [(1, 1), (2, 2)])
+    before = signatures()
+    assert len(set(before)) == 3
+    assert signatures() == before
+    write_rows(path, KEY_SCHEMA, [(1, 1), (2, 3)])
+    assert [now == then for now, then in zip(signatures(), before)] == [False, True, False]
+
+
+def test_only_folders_written_by_the_same_process_are_removed(spark, workspace, start_new_process):
     workspace.table("keys").replace(keys_frame(spark, [(1, 1)]))
+    start_new_process()
     table = workspace.table("keys")
     (inherited,) = table.folders()
     table.replace(keys_frame(spark, [(2, 2)]))
@@ -102,9 +155,11 @@ def test_only_folders_written_by_the_same_object_are_removed(spark, workspace):
     table.replace(keys_frame(spark, [(3, 3)]))
     assert sorted(table.unused_folders()) == sorted([inherited, own])
 
-    table.remove_own_unused()
+    table.free_unused()
     assert table.unused_folders() == [inherited]
     assert bag(table.read()) == bag([(3, 3)])
+    table.drop()
+    assert workspace.leftovers() == [inherited]
 
 
 def test_replacing_partitions_leaves_the_others_and_can_empty_one(spark, workspace):
@@ -143,6 +198,21 @@ def test_appends_keep_every_row_while_their_number_stays_bounded(spark, workspac
     assert (len(table.parts), len(table.unused_folders()), table.progress) == (2, 2, {"batch": 5})
 
 
+def test_small_changes_never_rewrite_a_large_base(spark, workspace):
+    def change(ids, present):
+        return ids.select("id", F.xxhash64("id").alias("value"), F.lit(present).alias(KeyedTable.PRESENT))
+
+    live = KeyedTable(workspace.table("live"), ["id"])
+    live.upsert(change(spark.range(50_000), True), 0, {})
+    (base,) = live.table.folders()
+    for number in range(1, 101):
+        live.upsert(change(spark.range(number, number + 1, numPartitions=1), False), number, {})
+
+    assert live.table.folders()[0] == base
+    assert len(live.table.parts) <= live.max_parts
+    assert live.read().agg(F.count("*"), F.count_if(F.col("id") <= 100)).first() == (49_900, 1)
+
+
 def test_a_generated_identity_runs_through_all_files(spark, tmp_path):
     keys = [(value % 7 or None, value % 3) for value in range(500)]
     for number, part in enumerate([keys[:120], [], keys[120:121], keys[121:]]):
