@@ -15,14 +15,10 @@ from snapdiff.operators.counting import union_all
 from snapdiff.operators.skew import measure_spread
 
 
-def earliest_delivery() -> Column:
-    """The aggregate that picks a line's first delivery, as a struct."""
-    return F.min(F.struct("received_at", "batch_id", "raw_line"))
-
-
-def first_deliveries(lines: DataFrame) -> DataFrame:
-    """One row per ``line_id``: its first delivery."""
-    return lines.groupBy("line_id").agg(earliest_delivery().alias("first")).select("line_id", "first.*")
+def first_deliveries(lines: DataFrame, *within: str) -> DataFrame:
+    """One row per ``line_id``, and per value of any columns ``within``: its first delivery."""
+    earliest = F.min(F.struct("received_at", "batch_id", "raw_line"))
+    return lines.groupBy("line_id", *within).agg(earliest.alias("first")).select("line_id", *within, "first.*")
 
 
 def is_loaded() -> Column:

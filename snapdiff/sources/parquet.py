@@ -10,6 +10,8 @@ from snapdiff.sources.literals import literal_rows
 
 BYTES_PER_BATCH = 64 * 2**30
 MAX_BROADCAST_FILES = 2_000_000
+# By default Spark passes over a file that is a week older than the newest one it has seen.
+MAX_FILE_AGE = "36500d"
 
 
 def stream_parquet(
@@ -18,12 +20,13 @@ def stream_parquet(
     """A Parquet folder, or a single file, as a stream with a declared schema.
 
     A batch takes at least one file, and further ones up to ``bytes_per_batch``; with ``None`` it takes all there are.
+    Every file is read once, however old its timestamp is when it arrives.
     """
     if SharedPath(spark, path).is_file():
         # The file source accepts a single file only as a pattern.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE)
     if bytes_per_batch is not None:
         reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     return reader.parquet(path)

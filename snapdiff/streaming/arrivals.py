@@ -11,15 +11,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from snapdiff.functions.columns import any_of, cols, total
+from snapdiff.functions.columns import any_of, col, cols, total
 from snapdiff.functions.keys import holds_null
 from snapdiff.functions.missing import is_default, looks_blank
 from snapdiff.operators.counting import key_counts
-from snapdiff.operators.deliveries import earliest_delivery, is_loaded, parse_lines
+from snapdiff.operators.deliveries import first_deliveries, is_loaded, parse_lines
 from snapdiff.operators.history import DATE
 from snapdiff.plans.running_tables import KeyedTable, SummedTable
 from snapdiff.sources.workspace import Table, Workspace
-from snapdiff.streaming.batches import Batch, first_seen_now, run_stream, with_batch_time
+from snapdiff.streaming.batches import Batch, run_stream
 from snapdiff.streaming.comparisons import against_original
 
 HOURLY_SCHEMA = "hour_start TIMESTAMP_NTZ, n_rows BIGINT, n_invalid BIGINT, n_unknown BIGINT"
@@ -38,18 +38,12 @@ def load_line_stream(
     First means earliest ``received_at``, not first to be read. If an earlier delivery turns up later, it takes the
     stored one's place, and the line moves between the tables if need be.
     """
-    firsts = (
-        with_batch_time(lines)
-        .groupBy("line_id")
-        .agg(earliest_delivery().alias("first"), first_seen_now().alias("first_seen"))
-        .select("line_id", "first.*", "first_seen")
-    )
-    parsed = parse_lines(firsts, fields)
+    parsed = parse_lines(first_deliveries(lines), fields)
 
     def writer(table: KeyedTable, belongs: Column, columns: Sequence[str]) -> Callable[[Batch], None]:
         def updates(rows: DataFrame) -> DataFrame:
-            relevant = rows.where(belongs | ~F.col("first_seen"))
-            return relevant.select("line_id", "batch_id", *cols(columns), belongs.alias(table.PRESENT))
+            values = [F.when(belongs, col(name)).alias(name) for name in ["batch_id", *columns]]
+            return rows.select("line_id", *values, belongs.alias(table.PRESENT))
 
         table.create_if_absent(updates(parsed).schema)
         return lambda batch: table.upsert(updates(batch.rows), batch.number, batch.progress)

@@ -7,14 +7,13 @@ stores its rows, and a batch that a table has already taken is passed over.
 from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from snapdiff.session import briefly, left_open, runs_locally, shuffle_partitions
 from snapdiff.sources.filesystem import SharedPath
 from snapdiff.sources.scratch import cached
-from snapdiff.sources.workspace import Progress, Table, Workspace
+from snapdiff.sources.workspace import STREAM_CHECKPOINT, Progress, Table, Workspace
 
 # No row is ever too late, so state is kept for good. RocksDB holds it on disk, and uploads only what a batch changed.
 _LARGE_STATE_SETTINGS = {
@@ -55,7 +54,7 @@ def run_stream(
     Without ``every``, it returns once all present input is processed. With an interval such as ``"1 minute"`` it
     returns the running query. Either way, a later call with the same workspace carries on where this one ended.
     """
-    checkpoint = workspace.folder / "checkpoint"
+    checkpoint = workspace.folder / STREAM_CHECKPOINT
     if any("batch" in table.progress for table in writers) and "offsets" not in checkpoint.names():
         raise ValueError(f"the tables hold batches that {checkpoint} does not know; use their workspace or new tables")
 
@@ -84,16 +83,6 @@ def run_stream(
     return query
 
 
-def with_batch_time(stream: DataFrame) -> DataFrame:
-    """Prepare ``stream`` for ``first_seen_now``."""
-    return stream.withColumn("__batch_time", F.current_timestamp())
-
-
-def first_seen_now() -> Column:
-    """An aggregate that tells, for a group that this batch updates, that no earlier batch had rows of it."""
-    return F.min("__batch_time") == F.max("__batch_time")
-
-
 def _query_settings(checkpoint: SharedPath, large_state: bool) -> dict[str, str]:
     spark = checkpoint.spark
     settings = left_open(spark, _LARGE_STATE_SETTINGS) if large_state else {}

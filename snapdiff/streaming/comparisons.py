@@ -14,28 +14,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from snapdiff.functions.columns import cols
-from snapdiff.operators.counting import both_sides, changed, side_counts
+from snapdiff.operators.counting import changed, tally
 from snapdiff.plans.running_tables import AppendedTable, KeyedTable
 from snapdiff.session import shuffle_partitions
 from snapdiff.sources.parquet import stream_parquet
 from snapdiff.sources.workspace import Table, Workspace
-from snapdiff.streaming.batches import Batch, first_seen_now, run_stream, with_batch_time
-from snapdiff.validation import check_keys
+from snapdiff.streaming.batches import Batch, run_stream
 
 COPIES_PER_CHUNK = 65_536
 
 
-def running_tally(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``[*keys, oc, nc, first_seen]`` over two streams. In update mode, a batch holds the keys that it touched."""
-    check_keys(old, new, keys, reserved=("oc", "nc", "first_seen"))
-    rows = with_batch_time(both_sides(old, new, keys))
-    return rows.groupBy(*cols(keys)).agg(*side_counts(), first_seen_now().alias("first_seen"))
-
-
 def against_original(original_path: str, new: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``running_tally`` of a stream against a complete Parquet table, all of which the first batch takes in."""
+    """The tally of a stream against a complete Parquet table, all of which the first batch takes in.
+
+    In update mode, a batch holds the keys that it touched.
+    """
     schema = new.select(*cols(keys)).schema
-    return running_tally(stream_parquet(new.sparkSession, original_path, schema, bytes_per_batch=None), new, keys)
+    return tally(stream_parquet(new.sparkSession, original_path, schema, bytes_per_batch=None), new, keys)
 
 
 def announce_new_keys(
@@ -47,13 +42,14 @@ def announce_new_keys(
     every: str | None = None,
 ) -> StreamingQuery:
     """Append each key that the Parquet table at ``original_path`` lacks to ``announced``, when it first arrives."""
-    fresh = against_original(original_path, new, keys).where("oc = 0 AND first_seen").select(*cols(keys))
-    announced.create_if_absent(fresh.schema)
+    unknown = against_original(original_path, new, keys).where("oc = 0")
+    announced.create_if_absent(unknown.select(*cols(keys)).schema)
 
     def announce(batch: Batch) -> None:
-        AppendedTable(announced).append(batch.rows, batch.progress)
+        fresh = _with_earlier_copies(batch.rows, keys).where("__earlier = 0")
+        AppendedTable(announced).append(fresh.select(*cols(keys)), batch.progress)
 
-    return run_stream(fresh, "update", workspace, {announced: announce}, every)
+    return run_stream(_beside_arrivals(unknown, new, keys), "update", workspace, {announced: announce}, every)
 
 
 def track_changed_counts(
@@ -69,7 +65,7 @@ def track_balance(
 ) -> StreamingQuery:
     """Keep ``[*keys, oc, nc, balance]`` in ``live`` for the keys on which two streams disagree so far."""
     figures = [F.col("oc"), F.col("nc"), (F.col("nc") - F.col("oc")).alias("balance")]
-    return _keep_changed(workspace, live, running_tally(old, new, live.keys), figures, every)
+    return _keep_changed(workspace, live, tally(old, new, live.keys), figures, every)
 
 
 def emit_surplus(
@@ -80,29 +76,33 @@ def emit_surplus(
     keys: Sequence[str],
     every: str | None = None,
 ) -> StreamingQuery:
-    """Append ``[*keys, copy_no]`` to ``copies`` for every arrival of a key beyond its rows in the original.
-
-    The batch's own rows travel beside the tally's updates. They tell how many of a key's copies have just arrived.
-    """
-    ahead = against_original(original_path, new, keys).where("nc > oc").drop("first_seen")
-    with_arrivals = ahead.unionByName(new.select(*cols(keys)), allowMissingColumns=True)
+    """Append ``[*keys, copy_no]`` to ``copies`` for every arrival of a key beyond its rows in the original."""
+    ahead = against_original(original_path, new, keys).where("nc > oc")
     copies.create_if_absent(ahead.select(*cols(keys), F.col("nc").alias("copy_no")).schema)
 
     def append_copies(batch: Batch) -> None:
-        before = F.max("nc") - F.count_if(F.col("nc").isNull())
-        first, last = F.greatest(F.max("oc"), before) + 1, F.max("nc")
-        owed = batch.rows.groupBy(*cols(keys)).agg(first.alias("__first"), last.alias("__last"))
+        numbers = {"__first": F.greatest("oc", "__earlier") + 1, "__last": F.col("nc")}
+        owed = _with_earlier_copies(batch.rows, keys).withColumns(numbers)
         AppendedTable(copies).append(_each_copy(owed.where("__first <= __last"), keys), batch.progress)
 
-    return run_stream(with_arrivals, "update", workspace, {copies: append_copies}, every)
+    return run_stream(_beside_arrivals(ahead, new, keys), "update", workspace, {copies: append_copies}, every)
+
+
+def _beside_arrivals(tallied: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The tally's updates and the batch's own rows, which tell how many of a key's copies have just arrived."""
+    return tallied.unionByName(new.select(*cols(keys)), allowMissingColumns=True)
+
+
+def _with_earlier_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The updates in a batch of ``_beside_arrivals``, with each key's copies in ``__earlier`` batches."""
+    earlier = F.max("nc") - F.count_if(F.col("nc").isNull())
+    return rows.groupBy(*cols(keys)).agg(F.max("oc").alias("oc"), F.max("nc").alias("nc"), earlier.alias("__earlier"))
 
 
 def _keep_changed(
     workspace: Workspace, live: KeyedTable, tallied: DataFrame, figures: Sequence[Column], every: str | None
 ) -> StreamingQuery:
-    # A key that is level when first seen was never stored, so there is nothing to remove.
-    relevant = tallied.where(changed() | ~F.col("first_seen"))
-    updates = relevant.select(*cols(live.keys), *figures, changed().alias(live.PRESENT))
+    updates = tallied.select(*cols(live.keys), *figures, changed().alias(live.PRESENT))
     live.create_if_absent(updates.schema)
 
     def update(batch: Batch) -> None:

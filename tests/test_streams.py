@@ -1,6 +1,8 @@
 """Streams give the batch answer after every batch, whatever the order of arrival and wherever they are stopped."""
 
+import os
 import random
+import time
 from datetime import datetime
 
 import pytest
@@ -29,7 +31,7 @@ STREAMED_TABLES = {
 
 
 @pytest.mark.parametrize("name", STREAMED_TABLES)
-def test_three_deliveries_with_a_stop_before_one_commit_and_after_another(spark, tmp_path, monkeypatch, name):
+def test_three_backdated_deliveries_with_a_stop_before_one_commit_and_after_another(spark, tmp_path, monkeypatch, name):
     job, sql = getattr(streams, name), getattr(streams, f"{name.upper()}_SQL")
     tables, streamed = awkward_tables(), STREAMED_TABLES[name]
     inbox, folder = tmp_path / "inbox", str(tmp_path / "workspace")
@@ -41,7 +43,10 @@ def test_three_deliveries_with_a_stop_before_one_commit_and_after_another(spark,
 
     def deliver(part):
         for table in streamed:
-            write_rows(inbox / f"{table}.parquet" / f"{part}.parquet", SCHEMAS[table], tables[table][part::3])
+            file = inbox / f"{table}.parquet" / f"{part}.parquet"
+            write_rows(file, SCHEMAS[table], tables[table][part::3])
+            # Each delivery is a backlog that is dated 30 days before the one that came ahead of it.
+            os.utime(file, (time.time(), time.time() - part * 30 * 86_400))
             arrived[table] += tables[table][part::3]
 
     def run_and_check(part):
