@@ -1,7 +1,6 @@
 """Stored key counts, so that later comparisons need not read the snapshots again."""
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,8 +8,6 @@ from pyspark.sql import functions as F
 from snapdiff.concurrency import side_by_side
 from snapdiff.functions.columns import cols
 from snapdiff.operators.counting import NEW, OLD, key_counts, tally
-from snapdiff.operators.deliveries import first_deliveries, is_loaded, parse_lines
-from snapdiff.plans.running_tables import SummedTable
 from snapdiff.sources.scratch import cached
 from snapdiff.sources.workspace import Table, Workspace
 
@@ -21,7 +18,8 @@ def store_side_counts(workspace: Workspace, side: str, snapshot: DataFrame, keys
     The stored columns start with the side's initial, as in ``oid1, oid2, oc``, so the two tables join without aliases.
     """
     counts = key_counts(snapshot, keys, "__copies")
-    workspace.table(side).replace(counts.toDF(*(side[0] + name for name in [*keys, "c"])))
+    count_name = "c_" if "c" in map(str.lower, keys) else "c"
+    workspace.table(side).replace(counts.toDF(*(side[0] + name for name in [*keys, count_name])))
     return read_side_counts(workspace, side)
 
 
@@ -72,33 +70,6 @@ def merge_snapshot(counts: Table, log: Table, snapshot: DataFrame, keys: Sequenc
         counts.replace(_with_actions(tallied.where("nc > 0"), keys), {name: True})
 
 
-def count_deliveries(
-    table: Table, original: DataFrame, lines: DataFrame, keys: Sequence[str], through: date | None = None
-) -> DataFrame:
-    """Keep ``[*keys, added, n]`` current: the original's counts plus one copy for each valid line, day by day.
-
-    ``lines`` is the whole delivery log, because only that shows which lines are redeliveries. Each day is committed
-    together with the note that it is done, and is never looked at again: pass ``through`` to hold back an open day.
-    """
-    counts = SummedTable(table, keys)
-    if not table.exists:
-        counts.add(key_counts(original, keys).select(*cols(keys), F.lit(0).cast("long").alias("added"), "n"), {})
-
-    day = F.col("received_at").cast("date")
-    pending = first_deliveries(lines)
-    if "done_through" in table.progress:
-        pending = pending.where(day > date.fromisoformat(table.progress["done_through"]))
-    if through is not None:
-        pending = pending.where(day <= through)
-
-    daily = parse_lines(pending, keys).groupBy(day.alias("__day"), *cols(keys)).agg(F.count_if(is_loaded()).alias("n"))
-    with cached(daily.sortWithinPartitions("__day")) as daily:
-        for current in sorted(row["__day"] for row in daily.select("__day").distinct().collect()):
-            arrived = daily.where((F.col("__day") == current) & (F.col("n") > 0))
-            counts.add(arrived.select(*cols(keys), F.col("n").alias("added"), "n"), {"done_through": str(current)})
-    return counts.read()
-
-
 def _with_actions(tallied: DataFrame, keys: Sequence[str]) -> DataFrame:
     oc, nc = F.col("oc"), F.col("nc")
     action = F.when(oc == 0, "inserted").when(nc == 0, "deleted").when(oc == nc, "kept").otherwise("updated")

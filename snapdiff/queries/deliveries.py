@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from snapdiff.operators.deliveries import audit_batches
-from snapdiff.plans.counted_tables import count_deliveries
+from snapdiff.plans.daily_counts import count_deliveries
 from snapdiff.plans.loading import load_lines
 from snapdiff.sources.dataset import KEYS, read_table
 from snapdiff.sources.workspace import Workspace
@@ -54,7 +54,8 @@ INCREMENTAL_COUNTS_SQL = f"""
 def incremental_counts(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Add each day's delivered lines to the original's stored counts, without counting the original again."""
     original, lines = (read_table(spark, data_dir, name) for name in ("original_data", "load_lines"))
-    return count_deliveries(Workspace(spark, workspace).table("running_counts"), original, lines, KEYS)
+    folder = Workspace(spark, workspace)
+    return count_deliveries(folder.table("running_counts"), folder.table("parsed_lines"), original, lines, KEYS)
 
 
 DELIVERY_AUDIT_SQL = f"""
