@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from snapdiff.operators.questions import diff
 from snapdiff.sources.exports import read_export
-from snapdiff.sources.workspace import Table
+from snapdiff.sources.workspace import Extract
 
 
 class Export(NamedTuple):
@@ -15,11 +15,12 @@ class Export(NamedTuple):
     file_format: str
 
 
-def store_export_surplus(surplus: Table, original: Export, replacement: Export, schema: StructType | str) -> DataFrame:
+def store_export_surplus(
+    surplus: Extract, original: Export, replacement: Export, schema: StructType | str
+) -> DataFrame:
     """Replace ``surplus`` with ``[*columns, nc]``, the replacement's extra copies of whole records, and return it.
 
     The exports may differ in format. A record that does not fit ``schema`` fails the job and changes nothing.
     """
     old, new = (read_export(surplus.spark, *export, schema) for export in (original, replacement))
-    surplus.replace(diff(old, new, old.columns, "surplus"))
-    return surplus.read()
+    return surplus.replace(diff(old, new, old.columns, "surplus"))

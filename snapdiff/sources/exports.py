@@ -1,15 +1,18 @@
 """Snapshots as CSV or JSON lines files, written and read so that no value changes on the way.
 
 Both readers take a declared schema and fail on a record that does not fit it: in a comparison, a value that quietly
-became null would show up as a difference that does not exist.
+changed would show up as a difference that does not exist. Spark's own readers round, drop separators and ignore what
+follows a date, so they only cut the files into fields here, and ``functions.conversion`` gives those their types.
 """
 
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
+from snapdiff.functions.columns import col
+from snapdiff.functions.conversion import from_json_value, from_text, json_members
 from snapdiff.sources.literals import as_schema
 from snapdiff.validation import check_option
 
@@ -49,15 +52,17 @@ def _read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Values may span lines, so each file is read by one task: a large export should come as many files."""
     # Spark reads every value equal to nullValue as null, quoted or not. A word that no file holds keeps "" as text.
     unused_word = uuid4().hex
-    reader = spark.read.schema(schema).options(**_CSV_DIALECT, nullValue=unused_word)
-    return reader.options(multiLine=True, enforceSchema=False, mode="FAILFAST").csv(path)
+    as_text = StructType([StructField(name, StringType()) for name in schema.names])
+    reader = spark.read.schema(as_text).options(**_CSV_DIALECT, nullValue=unused_word)
+    fields = reader.options(multiLine=True, enforceSchema=False, mode="FAILFAST").csv(path)
+    return fields.select(*(from_text(col(field.name), field).alias(field.name) for field in schema))
 
 
 def _read_json_lines(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Spark's JSON reader skips fields that it does not know, so the field names are checked here."""
     line = F.col("value")
-    strangers = F.array_except(F.json_object_keys(line), F.lit(schema.names))
-    refusal = F.raise_error(F.concat(F.lit("fields outside the declared schema: "), F.array_join(strangers, ", ")))
-    checked = F.when(F.size(strangers) > 0, refusal).otherwise(line)
-    parsed = F.from_json(checked, schema, {"mode": "FAILFAST"})
-    return spark.read.text(path).where(F.trim(line) != "").select(F.inline(F.array(parsed)))
+    # Parsed as a list, because the parser would stop silently after a line's first value.
+    values = F.parse_json(F.concat(F.lit("["), line, F.lit(",null]"))).cast("ARRAY<VARIANT>")
+    lines = spark.read.text(path).where(F.trim(line) != "").select(values.alias("values"))
+    sole = F.when(F.size("values") == 2, F.col("values")[0]).otherwise(F.raise_error("a line does not fit one record"))
+    records = lines.select(json_members(sole, schema, "a line", nullable=False).alias("members"))
+    return records.select(*(from_json_value(F.col("members")[field.name], field).alias(field.name) for field in schema))

@@ -63,19 +63,45 @@ def test_a_single_column_is_refused_as_csv(spark, tmp_path):
         ("json", '{"code": "a", "price": 1}\n'),
         ("json", '{"code": "a", "amount": 123456.78}\n'),
         ("json", '{"code": "a"\n'),
+        ("csv", 'code,amount,day\na,"1,50",2024-01-01\n'),
+        ("csv", "code,amount,day\na,1.005,2024-01-01\n"),
+        ("csv", "code,amount,day\na,1.00,2024\n"),
+        ("csv", "code,amount,day\na,1.00,2024-02-30\n"),
+        ("json", '{"amount": "1,2"}\n'),
+        ("json", '{"amount": 1.005}\n'),
+        ("json", '{"amount": 1e-3}\n'),
+        ("json", '{"day": "2024-03-01 junk"}\n'),
+        ("json", '{"code": {"a": 1}}\n'),
+        ("json", '{"code": 7}\n'),
+        ("json", '{"code": "a", "code": "b"}\n'),
+        ("json", '{"code": "a"} {"code": "b"}\n'),
+        ("json", '{"code": "a"}, {"code": "b"}\n'),
+        ("json", "null\n"),
     ],
 )
 def test_a_record_that_does_not_fit_fails_the_job_and_keeps_the_earlier_result(
     spark, tmp_path, workspace, file_format, content
 ):
     (tmp_path / "bad").write_text(content)
-    table, earlier = workspace.table("surplus"), [("kept",)]
-    table.replace(literal_rows(spark, earlier, "code STRING"))
+    extract, earlier = workspace.extract("surplus"), [("kept",)]
+    extract.replace(literal_rows(spark, earlier, "code STRING"))
     bad = Export(str(tmp_path / "bad"), file_format)
 
-    with pytest.raises(Exception, match="MALFORMED|FAILED_READ_FILE|outside the declared schema"):
-        store_export_surplus(table, bad, bad, SCHEMA)
-    assert bag(table.read()) == bag(earlier)
+    with pytest.raises(Exception, match="MALFORMED|FAILED_READ_FILE|outside the declared schema|does not fit"):
+        store_export_surplus(extract, bad, bad, SCHEMA)
+    assert bag(spark.read.parquet(str(extract.folder))) == bag(earlier)
+
+
+def test_json_lines_keep_nested_values_and_check_them_too(spark, tmp_path):
+    schema = "box STRUCT<sizes: ARRAY<INT>, tiny: DECIMAL(12, 10)>"
+    rows = [(None,), ({"sizes": [1, None], "tiny": Decimal("1e-10")},), ({"sizes": None, "tiny": None},)]
+    write_export(literal_rows(spark, rows, schema).coalesce(1), str(tmp_path / "good"), "json")
+    (tmp_path / "bad").write_text('{"box": {"sizes": [1.5]}}')
+
+    good = read_export(spark, str(tmp_path / "good"), "json", schema).collect()
+    assert [(row.asDict(recursive=True)["box"],) for row in good] == rows
+    with pytest.raises(Exception, match="does not fit sizes: 1.5"):
+        read_export(spark, str(tmp_path / "bad"), "json", schema).collect()
 
 
 def test_the_surplus_of_two_formats_replaces_an_earlier_one(spark, tmp_path, workspace):
@@ -83,7 +109,8 @@ def test_the_surplus_of_two_formats_replaces_an_earlier_one(spark, tmp_path, wor
     original, replacement = Export(str(tmp_path / "old"), "csv"), Export(str(tmp_path / "new"), "json")
     write_export(literal_rows(spark, [shared, blank], SCHEMA), *original)
     write_export(literal_rows(spark, [shared, shared, shared, null], SCHEMA), *replacement)
-    table = workspace.table("surplus")
+    extract = workspace.extract("surplus")
 
-    assert bag(store_export_surplus(table, replacement, original, SCHEMA)) == bag([(*blank, 1)])
-    assert bag(store_export_surplus(table, original, replacement, SCHEMA)) == bag([(*shared, 2), (*null, 1)])
+    assert bag(store_export_surplus(extract, replacement, original, SCHEMA)) == bag([(*blank, 1)])
+    assert bag(store_export_surplus(extract, original, replacement, SCHEMA)) == bag([(*shared, 2), (*null, 1)])
+    assert bag(spark.read.parquet(workspace.path("surplus"))) == bag([(*shared, 2), (*null, 1)])
