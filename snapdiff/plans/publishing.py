@@ -25,10 +25,15 @@ class Decision(NamedTuple):
     replaced: bool
 
 
-def start_table(table: Table, original: DataFrame) -> None:
-    """Store ``original`` as the table's first content, unless an earlier run has."""
+def start_table(table: Table, original: DataFrame, inputs: str | None = None) -> None:
+    """Store ``original`` as the table's first content, unless an earlier run has.
+
+    Given the ``input_signature`` of a job's ``inputs``, a table that was started for other inputs starts again.
+    """
+    if inputs is not None and table.progress.get("inputs") != inputs:
+        table.drop()
     if not table.exists:
-        table.replace(original)
+        table.replace(original, {"inputs": inputs})
 
 
 def publish_if_complete(

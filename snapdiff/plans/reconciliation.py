@@ -1,6 +1,5 @@
 """A resumable run over several pairs of snapshots that validates each, stores every answer and sums it up."""
 
-import hashlib
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -12,6 +11,7 @@ from snapdiff.operators.counting import lost_rows, tally
 from snapdiff.operators.questions import answer, answer_columns
 from snapdiff.sources.literals import literal_rows
 from snapdiff.sources.scratch import cached
+from snapdiff.sources.signatures import input_signature
 from snapdiff.sources.workspace import Workspace
 from snapdiff.validation import check_same_schema
 
@@ -25,7 +25,7 @@ def reconcile(
     """Write each pair's answers under ``pairs/NAME``, then write and return the table ``summary``, one row per pair.
 
     A pair that fails its checks raises ``ValueError`` once the others are done. A restart skips the finished pairs,
-    unless they now name other files or keys.
+    unless their snapshots or keys have changed.
     """
     if not pairs:
         raise ValueError("give at least one pair of snapshots")
@@ -46,7 +46,7 @@ def _reconcile_pair(
 ) -> Mapping[str, int]:
     # This table is written last, and its commit carries the pair's figures: with them, the pair is finished.
     lost = workspace.table(LOST_TABLE)
-    inputs = _signature(old, new, [identity, *keys])
+    inputs = [input_signature(old, new), identity, *keys]
     if lost.progress.get("inputs") != inputs:
         lost.drop()
         _validate(name, old, new, identity)
@@ -59,10 +59,6 @@ def _reconcile_pair(
     return lost.progress["figures"]
 
 
-def _signature(old: DataFrame, new: DataFrame, columns: list[str]) -> str:
-    return hashlib.sha256(repr([sorted(old.inputFiles()), sorted(new.inputFiles()), columns]).encode()).hexdigest()
-
-
 def _validate(name: str, old: DataFrame, new: DataFrame, identity: str) -> None:
     check_same_schema(old.schema, new.schema)
     for role, snapshot in (("original", old), ("replacement", new)):

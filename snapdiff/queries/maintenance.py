@@ -1,4 +1,7 @@
-"""Jobs that load, publish and maintain stored tables."""
+"""Jobs that load, publish and maintain stored tables.
+
+Those that skip finished steps know their snapshots by ``input_signature``, and start again if a snapshot has changed.
+"""
 
 from uuid import uuid4
 
@@ -18,6 +21,7 @@ from snapdiff.queries.comparisons import all_questions_sql
 from snapdiff.queries.shared import per_pair_sql, sides_sql, tally_sql
 from snapdiff.session import shuffle_partitions
 from snapdiff.sources.dataset import INTEGER_PAIRS, KEYS, PAIRS, RECORD_KEYS, read_pair, read_pair_as_stored
+from snapdiff.sources.signatures import input_signature
 from snapdiff.sources.workspace import Workspace
 
 _SNAPSHOTS_SQL = sides_sql(*PAIRS["drift"])
@@ -82,8 +86,9 @@ def replace_snapshot(spark: SparkSession, data_dir: str, workspace: str | None =
     def publish(pair: str) -> DataFrame:
         old, new = read_pair(spark, data_dir, pair)
         live, lost_keys = folder.table(f"{pair}/live"), folder.table(f"{pair}/lost_keys")
-        start_table(live, old)
-        decision = publish_if_complete(live, lost_keys, new, KEYS, name=PAIRS[pair][1])
+        inputs = input_signature(old, new)
+        start_table(live, old, inputs)
+        decision = publish_if_complete(live, lost_keys, new, KEYS, name=inputs)
         return key_counts(live.read(), KEYS).agg(
             F.lit(decision.lost_rows).cast("long").alias("lost_rows"),
             F.lit(decision.replaced).alias("replaced"),
@@ -121,9 +126,9 @@ def sync_snapshot(spark: SparkSession, data_dir: str, workspace: str | None = No
     """Turn the stored original into the replacement by the fewest deletes and inserts; rows that stay keep their id."""
     old, new = read_pair(spark, data_dir)
     folder = Workspace(spark, workspace)
-    target = folder.table("target")
-    start_table(target, old)
-    synchronize(target, folder.table("change_set"), new, name="replacement")
+    target, inputs = folder.table("target"), input_signature(old, new)
+    start_table(target, old, inputs)
+    synchronize(target, folder.table("change_set"), new, name=inputs)
     return target.read()
 
 
@@ -136,10 +141,14 @@ MERGE_COUNTS_SQL = f"""
 
 def merge_counts(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Bring the original's stored counts up to date with the replacement, logging every insert, update and delete."""
-    folder = Workspace(spark, workspace)
-    counts = folder.table("counts")
-    for name, snapshot in zip(("original", "replacement"), read_pair(spark, data_dir)):
-        merge_snapshot(counts, folder.table("merge_log"), snapshot, KEYS, name)
+    folder, snapshots = Workspace(spark, workspace), read_pair(spark, data_dir)
+    counts, log, inputs = folder.table("counts"), folder.table("merge_log"), input_signature(*snapshots)
+    names = [f"{role} {inputs}" for role in ("original", "replacement")]
+    if names[0] not in counts.progress:
+        log.drop()
+        counts.drop()
+    for name, snapshot in zip(names, snapshots):
+        merge_snapshot(counts, log, snapshot, KEYS, name)
     return counts.read()
 
 
