@@ -57,6 +57,20 @@ def tally(old: DataFrame, new: DataFrame, keys: Sequence[str], weight: str | Non
     return both_sides(old, new, keys, weight).groupBy(*cols(keys)).agg(*side_counts())
 
 
+class PrivateKeys:
+    """Lets keys that are themselves called ``oc`` or ``nc`` pass through a tally, under other names."""
+
+    def __init__(self, keys: Sequence[str]):
+        self._aliases = {key: f"__key_{key}" for key in keys if key.lower() in ("oc", "nc")}
+        self.names = [self._aliases.get(key, key) for key in keys]
+
+    def hide(self, df: DataFrame) -> DataFrame:
+        return df.withColumnsRenamed(self._aliases) if self._aliases else df
+
+    def reveal(self, df: DataFrame) -> DataFrame:
+        return df.withColumnsRenamed({alias: key for key, alias in self._aliases.items()}) if self._aliases else df
+
+
 def outcome() -> Column:
     """What happened to a tallied key: one of ``OUTCOMES``."""
     oc, nc = F.col("oc"), F.col("nc")

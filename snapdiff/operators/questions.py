@@ -27,7 +27,7 @@ from pyspark.sql.types import StringType, StructField
 from snapdiff.functions.columns import col, cols, record
 from snapdiff.functions.keys import fold_text, holds_null
 from snapdiff.functions.missing import blank_as_null, missing_as_null
-from snapdiff.operators.counting import changed, tally
+from snapdiff.operators.counting import PrivateKeys, changed, tally
 from snapdiff.validation import check_columns, check_keys, check_option
 
 QUESTIONS = ("keys", "counts", "surplus")
@@ -50,9 +50,10 @@ def diff(
     count column of tables that are already counted.
     """
     check_option("question", question, QUESTIONS)
-    tallied = _tally_under(nulls, old, new, keys, blanks, weight)
+    check_keys(old, new, keys, reserved=() if question == "keys" else ("nc",))
+    tallied, private = _tally_under(nulls, old, new, keys, blanks, weight)
     reported, number = answer(question, F.col("oc"), F.col("nc"))
-    return tallied.where(reported).select(*answer_columns(keys, question, number))
+    return private.reveal(tallied.where(reported).select(*answer_columns(private.names, question, number)))
 
 
 def diff_all(
@@ -66,7 +67,8 @@ def diff_all(
 ) -> DataFrame:
     """Answer all three questions in one pass: ``[question, *keys, n]``, where ``n`` is null for ``keys``."""
     check_keys(old, new, keys, reserved=("question", "n"))
-    return answer_all(_tally_under(nulls, old, new, keys, blanks, weight), keys)
+    tallied, private = _tally_under(nulls, old, new, keys, blanks, weight)
+    return private.reveal(answer_all(tallied, private.names))
 
 
 def differences(old: DataFrame, new: DataFrame, keys: Sequence[str], weight: str | None = None) -> DataFrame:
@@ -132,13 +134,13 @@ def _tally_under(
     keys: Sequence[str],
     blanks: Mapping[str, Any] | None,
     weight: str | None,
-) -> DataFrame:
+) -> tuple[DataFrame, PrivateKeys]:
     check_option("null rule", nulls, NULL_RULES)
-    check_keys(old, new, keys)
     if nulls == "blank":
         # Merging before the count means that one key can never match several.
         old, new = with_blanks_as_null(old, keys, blanks), with_blanks_as_null(new, keys, blanks)
-    tallied = tally(old, new, keys, weight)
+    private = PrivateKeys(keys)
+    tallied = tally(private.hide(old), private.hide(new), private.names, weight)
     if nulls == "strict":
-        return tallied.withColumn("oc", F.when(holds_null(keys), 0).otherwise(F.col("oc")))
-    return tallied
+        tallied = tallied.withColumn("oc", F.when(holds_null(private.names), 0).otherwise(F.col("oc")))
+    return tallied, private

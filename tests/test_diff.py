@@ -96,7 +96,7 @@ def test_a_type_without_a_natural_blank_needs_one_from_the_caller(spark):
         (["nowhere"], "keys", "blank", "the original lacks"),
         (["b"], "keys", "safe", "int in the original but bigint"),
         (["m"], "keys", "safe", "cannot be compared"),
-        (["nc"], "keys", "safe", "result column"),
+        (["nc"], "counts", "safe", "result column"),
     ],
 )
 def test_bad_arguments_are_refused(spark, keys, question, nulls, message):
@@ -111,3 +111,11 @@ def test_columns_are_matched_by_name_not_position(spark):
     old = keys_frame(spark, [(1, 2)])
 
     assert bag(tally(old, old.select("id2", "id1"), KEYS)) == bag([(1, 2, 1, 1)])
+
+
+def test_keys_may_be_called_like_the_counts_unless_the_answer_needs_the_name(spark):
+    old, new = (literal_rows(spark, rows, "oc INT, NC INT") for rows in ([(1, None)], [(1, 0), (1, 0), (2, 5)]))
+
+    assert diff(old, new, ["oc", "NC"], "keys").columns == ["oc", "NC"]
+    assert bag(diff(old, new, ["oc", "NC"], "keys", "blank")) == bag([(2, 5)])
+    assert bag(diff(old, new, ["oc"], "surplus", "strict")) == bag([(1, 1), (2, 1)])
