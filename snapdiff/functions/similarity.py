@@ -21,7 +21,8 @@ from snapdiff.functions.missing import missing_as_null
 SAME, BOTH_MISSING, CLOSE, DIFFERENT = "same", "both_missing", "close", "different"
 
 CLOSE_NUMBERS = 0.1
-_WHITE_SPACE = " \t\r\n\N{NO-BREAK SPACE}\N{IDEOGRAPHIC SPACE}"
+# All that Unicode counts as white space.
+WHITE_SPACE = "".join(filter(str.isspace, map(chr, [*range(0x1C), *range(0x20, 0x3001)])))
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 
 
@@ -33,11 +34,15 @@ def nearly_equal(one: Column, other: Column, tolerance: float) -> Column:
     return one.eqNullSafe(other) | F.coalesce(within, F.lit(False))
 
 
+def trimmed(text: Column) -> Column:
+    return F.btrim(text, F.lit(WHITE_SPACE))
+
+
 def canonical(field: StructField, default: Any = None) -> Column:
     """The column without what a change of system does to it: case, outer spaces, float precision, marks of missing."""
     value = missing_as_null(field, default)
     if isinstance(field.dataType, StringType):
-        return lower_case(F.btrim(value, F.lit(_WHITE_SPACE)))
+        return F.nullif(lower_case(trimmed(value)), F.lit(""))
     if isinstance(field.dataType, DoubleType):
         return value.cast("float")
     return value

@@ -3,17 +3,18 @@
 from collections.abc import Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from snapdiff.functions.columns import cols
+from snapdiff.functions.columns import cols, record
 from snapdiff.functions.keys import lower_case
 from snapdiff.functions.missing import missing_as_null
+from snapdiff.functions.similarity import trimmed
 from snapdiff.operators.counting import tally
 
 # From the slightest to the greatest; each also allows the ones before it.
-CAUSES = ("outer_spaces", "case", "missing_mark", "swapped_columns")
+CAUSES = ("outer_spaces", "case", "unicode_form", "missing_mark", "swapped_columns")
 GONE = "gone"
 
 
@@ -21,17 +22,20 @@ def lost_key_causes(old: DataFrame, new: DataFrame, keys: Sequence[str], default
     """``[*keys, oc, cause]`` for each key that the replacement lacks.
 
     The cause is the first of ``CAUSES`` that makes the key equal to one that the original lacks, or else ``GONE``.
+    Unicode forms are told by the root collation, for which composed and decomposed letters are equal and invisible
+    characters do not count.
     """
     tallied = tally(old, new, keys)
     if not all(isinstance(tallied.schema[key].dataType, StringType) for key in keys):
         raise ValueError("only text keys can be respelled")
     present = [missing_as_null(tallied.schema[key], defaults.get(key)) for key in keys]
-    filled = [F.coalesce(lower_case(F.trim(value)), F.lit("")) for value in present]
+    filled = _collated([F.coalesce(lower_case(trimmed(value)), F.lit("")) for value in present])
+    bare = [trimmed(value) for value in cols(keys)]
+    lowered = [lower_case(value) for value in bare]
     spellings = F.array(
-        F.array(*(F.trim(value) for value in cols(keys))),
-        F.array(*(lower_case(F.trim(value)) for value in cols(keys))),
-        F.array(*filled),
-        F.sort_array(F.array(*filled)),
+        record(exact=F.array(*bare), collated=_collated([F.lit("")])),
+        record(exact=F.array(*lowered), collated=_collated([F.lit("")])),
+        *(record(exact=F.array(F.lit("")), collated=key) for key in (_collated(lowered), filled, F.sort_array(filled))),
     )
     each_spelling = F.posexplode(spellings).alias("__cause", "__spelling")
 
@@ -39,3 +43,7 @@ def lost_key_causes(old: DataFrame, new: DataFrame, keys: Sequence[str], default
     gained = tallied.where("oc = 0 AND nc > 0").select(each_spelling).distinct().withColumn("__found", F.col("__cause"))
     cause = F.coalesce(F.get(F.lit(list(CAUSES)), F.min("__found")), F.lit(GONE))
     return lost.join(gained, ["__cause", "__spelling"], "left").groupBy(*cols(keys), "oc").agg(cause.alias("cause"))
+
+
+def _collated(values: Sequence[Column]) -> Column:
+    return F.array(*(F.collate(value, "UNICODE") for value in values))

@@ -5,6 +5,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapdiff.functions.similarity import WHITE_SPACE
 from snapdiff.operators import records
 from snapdiff.operators.key_discovery import minimal_keys
 from snapdiff.operators.respelling import lost_key_causes
@@ -106,14 +107,16 @@ def loss_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 EXPLAIN_LOST_KEYS_SQL = f"""
     WITH spelled AS (
-        SELECT *, trim(key1, ' ') AS t1, trim(key2, ' ') AS t2, lower(t1) AS l1, lower(t2) AS l2,
-               if(key1 <> 'N/A', l1, '') AS m1, if(key2 <> 'N/A', l2, '') AS m2
+        SELECT *, trim(key1, '{WHITE_SPACE}') AS t1, trim(key2, '{WHITE_SPACE}') AS t2,
+               lower(t1) AS l1, lower(t2) AS l2, nfc_normalize(l1) AS u1, nfc_normalize(l2) AS u2,
+               if(key1 <> 'N/A', u1, '') AS m1, if(key2 <> 'N/A', u2, '') AS m2
         FROM {tally_sql(*PAIRS["records"], "key1, key2")}
     ),
     gained AS (FROM spelled WHERE oc = 0)
     SELECT key1, key2, oc,
            CASE WHEN EXISTS (FROM gained b WHERE {same_key_sql("a", "b", ["t1", "t2"])}) THEN 'outer_spaces'
                 WHEN EXISTS (FROM gained b WHERE {same_key_sql("a", "b", ["l1", "l2"])}) THEN 'case'
+                WHEN EXISTS (FROM gained b WHERE {same_key_sql("a", "b", ["u1", "u2"])}) THEN 'unicode_form'
                 WHEN EXISTS (FROM gained b WHERE a.m1 = b.m1 AND a.m2 = b.m2) THEN 'missing_mark'
                 WHEN EXISTS (FROM gained b WHERE a.m1 = b.m2 AND a.m2 = b.m1) THEN 'swapped_columns'
                 ELSE 'gone' END AS cause
@@ -122,7 +125,7 @@ EXPLAIN_LOST_KEYS_SQL = f"""
 
 
 def explain_lost_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each lost text key is gone, or only changed its spaces, case, mark for missing, or column."""
+    """Whether a lost text key is gone or only changed its spaces, case, Unicode form, mark for missing, or column."""
     return lost_key_causes(*read_pair(spark, data_dir, "records"), RECORD_KEYS, DEFAULTS)
 
 

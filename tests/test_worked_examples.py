@@ -107,6 +107,14 @@ def test_the_slightest_respelling_explains_a_lost_key(frames):
     }
 
 
+def test_any_white_space_and_either_unicode_form_is_a_respelling(frames):
+    old = [("a",), ("b",), ("\N{LATIN SMALL LETTER E WITH ACUTE}",), ("\N{LATIN SMALL LETTER O WITH ACUTE}",)]
+    new = [("a\N{NO-BREAK SPACE}",), ("\tb\N{EM SPACE}",), ("E\N{COMBINING ACUTE ACCENT} ",), ("o",)]
+
+    causes = dict(lost_key_causes(*frames(old, new, schema="code STRING"), ["code"], {}).drop("oc").collect())
+    assert [causes[code] for (code,) in old] == ["outer_spaces", "outer_spaces", "unicode_form", "gone"]
+
+
 def test_a_distribution_does_not_move_when_the_table_doubles(frames):
     shift = distribution_shift(*frames([("a", 1), (N, 2)], [("a", 1), ("a", 1), (N, 1), (N, 3)]), KEYS)
 
