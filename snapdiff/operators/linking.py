@@ -1,112 +1,147 @@
 """Linking two sets of records one to one, best matches first, without ever listing pairs of candidates.
 
 Under a model that weighs only agreement, a pair's score depends on its *pattern*: the set of columns in which the two
-records agree. So each record announces, for every pattern that is good enough, a hash of its values in those columns.
-Records with the same hash form a block, and all pairs across a block are at least that good.
+records agree, here an integer with a bit for each. Records with the same values in a pattern's columns form a block.
 
-In each pass every record goes to its best block that the other side also reaches, and the two sides of a block are
-paired off in order of id. The outcome is that of sorting all possible pairs by score and taking each whose records are
-still free, but the work is linear in the records, even if a third of them are identical.
+Blocks of the smallest patterns that are good enough tell which records have any candidate. Those blocks are then split
+by the columns in which some of their pairs agree and others do not, so that every pair shares a block of its very own
+pattern. In each pass a record goes to its best block that the other side also reaches, and the two sides of a block are
+paired off in order of id. The outcome is that of sorting all pairs by score and taking each whose records are still free,
+but the work is linear in the records, even if a third of them are identical.
 """
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapdiff.functions.columns import col
-from snapdiff.functions.similarity import SAME
+from snapdiff.functions.similarity import BOTH_MISSING, SAME
 from snapdiff.operators.counting import both_sides, side_counts, union_all
 from snapdiff.operators.matching import AGREEING, MatchModel, RecordLayout
 from snapdiff.operators.rows import paired_copies
-from snapdiff.operators.skew import broadcast_if_few, lookup_join
+from snapdiff.operators.skew import broadcast_if_few, long_array, lookup_join
 from snapdiff.sources.literals import literal_rows
-from snapdiff.sources.scratch import checkpointed, checkpointed_with_count
+from snapdiff.sources.scratch import Scratch
 
 MAX_COLUMNS = 10
-BLOCK = ("rank", "block")
+
+_RECORD = ["id", "oc", "nc"]
+_BLOCK = ["log_odds", "pattern", "block"]
 
 
 def link_records(
-    old: DataFrame,
-    new: DataFrame,
-    layout: RecordLayout,
-    model: MatchModel,
-    min_score: float = 0.5,
-    max_chance_partners: float = 0.05,
+    old: DataFrame, new: DataFrame, layout: RecordLayout, model: MatchModel, min_score: float = 0.5
 ) -> DataFrame:
-    """``[old_id, new_id, score]``, with no id twice. ``model`` must come from ``fit_agreement_model``.
+    """``[old_id, new_id, score, ambiguous]``, with no id twice. ``model`` must come from ``fit_agreement_model``.
 
-    A pattern is good enough if it reaches ``min_score`` and a record can expect at most ``max_chance_partners``
-    unrelated records to share it. So the larger the tables are, the more a link has to agree on.
+    Two records can be linked if the values that they share reach ``min_score`` on their own, which depends on nothing
+    but the two and the model. Values that both lack only add to the ``score`` of such a pair. A link is ``ambiguous`` if
+    a third record agrees in all that its two records agree in.
     """
     if len(layout.columns) > MAX_COLUMNS:
         raise ValueError(f"link on at most {MAX_COLUMNS} columns; the number of patterns doubles with each")
     if any(level not in AGREEING or weight < 0 for (_, level), weight in model.weights.items()):
         raise ValueError("linking needs a model from fit_agreement_model")
+    if not 0 < min_score < 1:
+        raise ValueError("min_score must lie between 0 and 1")
 
-    hashed = both_sides(_hashed(old, layout), _hashed(new, layout), ["id", "hashes"])
-    records, n_records = checkpointed_with_count(hashed)
-    n_columns = len(layout.columns)
-    n_candidates, chances = _chance_agreement(records, n_columns)
-    weights = [model.weights[name, SAME] for name in layout.columns]
+    with Scratch() as scratch:
+        records = scratch.store(both_sides(_hashed(old, layout), _hashed(new, layout), ["id", "present", "hashes"]))
+        patterns = _possible_patterns(records, minimal_patterns(layout, model, min_score), len(layout.columns), scratch)
+        entries = patterns.select(*_RECORD, _log_odds(layout, model), "pattern", _block(len(layout.columns)))
+        links = _link_best_first(entries.distinct(), scratch)
+    return links.select("old_id", "new_id", (1 / (1 + F.exp(-F.col("log_odds")))).alias("score"), "ambiguous")
 
-    # A pattern is an integer whose bit i stands for the layout's column i.
-    scores = {}
-    for pattern in range(1, 2**n_columns):
-        agreeing = [bit for bit in range(n_columns) if pattern >> bit & 1]
-        score = 1 / (1 + math.exp(-model.intercept - sum(weights[bit] for bit in agreeing)))
-        chance_partners = n_candidates * math.prod(chances[bit] for bit in agreeing)
-        if score >= min_score and chance_partners <= max_chance_partners:
-            scores[pattern] = score
-    patterns = sorted(scores, key=lambda pattern: (scores[pattern], pattern), reverse=True)
 
-    links = _link_best_first(_block_entries(records, patterns, n_columns), n_records * len(patterns))
-    score_by_rank = F.lit([scores[pattern] for pattern in patterns]).cast("ARRAY<DOUBLE>")
-    return links.select("old_id", "new_id", F.get(score_by_rank, "rank").alias("score"))
+def minimal_patterns(layout: RecordLayout, model: MatchModel, min_score: float) -> list[int]:
+    """The patterns of shared values that reach ``min_score``, and would not without any one of them."""
+    weights = {1 << at: model.weights.get((name, SAME), 0.0) for at, name in enumerate(layout.columns)}
+    needed = math.log(min_score / (1 - min_score)) - model.intercept
+    enough = {
+        pattern
+        for pattern in range(1, 2 ** len(weights))
+        if sum(weight for bit, weight in weights.items() if pattern & bit) >= needed
+    }
+    return sorted(pattern for pattern in enough if not any(pattern & bit and pattern - bit in enough for bit in weights))
 
 
 def _hashed(df: DataFrame, layout: RecordLayout) -> DataFrame:
-    hashes = F.array(*(F.xxhash64(layout.canonical(df, name)) for name in layout.columns))
-    return df.select(col(layout.identity).cast("long").alias("id"), hashes.alias("hashes"))
-
-
-def _chance_agreement(records: DataFrame, n_columns: int) -> tuple[int, list[float]]:
-    """How many unrelated records a record faces at most, and per column the chance that one of them agrees with it.
-
-    Identical records count once, so that a mass of copies does not make every value look common.
+    values = [layout.canonical(df, name) for name in layout.columns]
+    present = _as_pattern([value.isNotNull() for value in values]).alias("present")
+    hashes = F.array(*map(F.xxhash64, values)).alias("hashes")
+    return df.select(col(layout.identity).cast("long").alias("id"), present, hashes)
+
+
+def _as_pattern(flags: Sequence[Column]) -> Column:
+    return sum(flag.cast("int") * (1 << at) for at, flag in enumerate(flags))
+
+
+def _block(n_columns: int) -> Column:
+    chosen = ", ".join(f"if(bit_get(pattern, {at}) = 1, hashes[{at}], NULL)" for at in range(n_columns))
+    return F.expr(f"xxhash64(pattern, {chosen})").alias("block")
+
+
+def _log_odds(layout: RecordLayout, model: MatchModel) -> Column:
+    terms = []
+    for at, name in enumerate(layout.columns):
+        same, missing = (model.weights.get((name, level), 0.0) for level in (SAME, BOTH_MISSING))
+        terms.append(f"bit_get(pattern, {at}) * if(bit_get(present, {at}) = 1, {same!r}D, {missing!r}D)")
+    return (model.intercept + F.expr(" + ".join(terms))).alias("log_odds")
+
+
+def _possible_patterns(records: DataFrame, minimal: Sequence[int], n_columns: int, scratch: Scratch) -> DataFrame:
+    """The records that have a candidate, with each ``pattern`` in which they might agree with one."""
+    usable = F.filter(long_array(minimal), lambda pattern: pattern.bitwiseAND(F.col("present")) == pattern)
+    seeds = records.withColumn("pattern", F.explode(usable)).select(*_RECORD, _block(n_columns))
+    shared = seeds.groupBy("block").agg(*side_counts(), F.bit_xor(F.xxhash64(*_RECORD)).alias("members"))
+    # Two records that agree well meet in many blocks, of which one will do.
+    distinct = shared.where("oc > 0 AND nc > 0").groupBy("members", "oc", "nc").agg(F.min("block").alias("block"))
+    blocks, n_blocks = scratch.store_with_count(distinct.select("block"))
+    members = scratch.store(lookup_join(seeds, blocks, ["block"], "left_semi", n_blocks).join(records, _RECORD))
+
+    always, possibly = [], []
+    for at in range(n_columns):
+        old, new = (f"if({side} > 0, hashes[{at}], NULL)" for side in ("oc", "nc"))
+        always.append(F.expr(f"min({old}) = max({new}) AND max({old}) = min({new})"))
+        possibly.append(F.expr(f"min({old}) <= max({new}) AND max({old}) >= min({new})"))
+    agreement = members.groupBy("block").agg(_as_pattern(always).alias("always"), _as_pattern(possibly).alias("possibly"))
+    each_pattern = f"""
+        aggregate(
+            filter(sequence(0, {n_columns - 1}), at -> bit_get(possibly - always, at) = 1),
+            array(always),
+            (patterns, at) -> concat(patterns, transform(patterns, pattern -> pattern + shiftleft(1, at)))
+        )
     """
-    values = records.drop("id").distinct().select("oc", "nc", F.posexplode("hashes").alias("bit", "hash"))
-    shared = F.sum(F.col("oc").cast("double") * F.col("nc"))
-    columns = values.groupBy("bit", "hash").agg(*side_counts()).groupBy("bit").agg(*side_counts(), shared)
-    n_candidates, chances = 0, [0.0] * n_columns
-    for bit, n_old, n_new, n_agreeing in columns.collect():
-        n_candidates, chances[bit] = max(n_old, n_new) - 1, n_agreeing / max(n_old * n_new, 1)
-    return n_candidates, chances
-
-
-def _block_entries(records: DataFrame, patterns: Sequence[int], n_columns: int) -> DataFrame:
-    """``[id, oc, nc, rank, block]``, where ``rank`` is the pattern's place in ``patterns``."""
-    chosen = [F.when(F.bit_get("pattern", F.lit(bit)) == 1, F.col("hashes")[bit]) for bit in range(n_columns)]
-    ranked = F.posexplode(F.lit(list(patterns)).cast("ARRAY<INT>")).alias("rank", "pattern")
-    return records.select("*", ranked).select("id", "oc", "nc", "rank", F.xxhash64(*chosen).alias("block"))
+    return lookup_join(members, agreement, ["block"], "inner", n_blocks).withColumn(
+        "pattern", F.explode(F.expr(each_pattern))
+    )
 
 
-def _link_best_first(entries: DataFrame, n_entries: int) -> DataFrame:
-    """``[old_id, new_id, rank]``. Each pass uses up at least the best pattern left; one or two usually do."""
-    found = [literal_rows(entries.sparkSession, [], "old_id BIGINT, new_id BIGINT, rank INT")]
+def _link_best_first(entries: DataFrame, scratch: Scratch) -> DataFrame:
+    """``[old_id, new_id, log_odds, ambiguous]``. Each pass uses up at least the best block left; one or two usually do."""
+    schema = "old_id BIGINT, new_id BIGINT, log_odds DOUBLE, ambiguous BOOLEAN"
+    found = [literal_rows(entries.sparkSession, [], schema)]
+    stored, n_entries = scratch.store_with_count(entries.withColumn("ambiguous", F.lit(False)))
+    entries = stored
     while True:
-        shared = entries.groupBy(*BLOCK).agg(*side_counts()).where("oc > 0 AND nc > 0").select(*BLOCK)
-        entries, n_entries = checkpointed_with_count(lookup_join(entries, shared, BLOCK, "left_semi", n_entries // 2))
+        sizes = entries.groupBy(*_BLOCK).agg(*side_counts()).where("oc > 0 AND nc > 0")
+        shared = lookup_join(entries, sizes.selectExpr(*_BLOCK, "oc + nc > 2 AS crowded"), _BLOCK, "inner", n_entries)
+        spent = stored
+        stored, n_entries = scratch.store_with_count(
+            shared.selectExpr(*_RECORD, *_BLOCK, "ambiguous OR crowded AS ambiguous")
+        )
+        scratch.release(spent)
         if not n_entries:
             return union_all(found)
 
-        choice = F.min("rank").alias("rank"), F.min_by("block", "rank").alias("block")
-        best = checkpointed(entries.groupBy("id", "oc", "nc").agg(*choice))
-        pairs = paired_copies(best.where("oc > 0"), best.where("nc > 0"), BLOCK)
-        links, n_links = checkpointed_with_count(pairs.select("old_id", "new_id", "rank"))
-        found.append(links)
+        best = stored.groupBy(*_RECORD).agg(F.max(F.struct(*_BLOCK, "ambiguous")).alias("best"))
+        best = scratch.store(best.select(*_RECORD, "best.*"))
+        pairs = paired_copies(best.where("oc > 0"), best.where("nc > 0"), [*_BLOCK, "ambiguous"])
+        links, n_links = scratch.store_with_count(pairs.select(found[0].columns))
+        found.append(scratch.keep(links))
+        scratch.release(best)
 
         taken = both_sides(*(links.withColumnRenamed(side, "id") for side in ("old_id", "new_id")), ["id"])
-        entries = entries.join(broadcast_if_few(taken, 2 * n_links), ["id", "oc", "nc"], "left_anti")
+        entries = stored.join(broadcast_if_few(taken, 2 * n_links), _RECORD, "left_anti")

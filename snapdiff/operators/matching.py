@@ -88,16 +88,17 @@ def compare_pairs(pairs: DataFrame, old: DataFrame, new: DataFrame, layout: Reco
 def fit_match_model(verdicts: DataFrame) -> MatchModel:
     """Fit a weight for every kind of likeness in every column to ``compare_pairs`` of verdicts."""
     columns = verdicts.schema["likeness"].dataType.names
-    return _fit(verdicts, [(column, (level,)) for column in columns for level in (*AGREEING, CLOSE, DIFFERENT)])
+    return _fit(verdicts, [(column, level) for column in columns for level in (*AGREEING, CLOSE, DIFFERENT)])
 
 
 def fit_agreement_model(verdicts: DataFrame) -> MatchModel:
-    """Fit one weight per column, for its two values agreeing. A weight below zero is noise, and is raised to zero."""
-    fitted = _fit(verdicts, [(column, AGREEING) for column in verdicts.schema["likeness"].dataType.names])
+    """Fit two weights per column: for equal values, and for two missing ones. One below zero is noise, and made zero."""
+    columns = verdicts.schema["likeness"].dataType.names
+    fitted = _fit(verdicts, [(column, level) for column in columns for level in AGREEING])
     return MatchModel(fitted.intercept, {finding: max(weight, 0.0) for finding, weight in fitted.weights.items()})
 
 
-def _fit(verdicts: DataFrame, features: Sequence[tuple[str, Sequence[str]]]) -> MatchModel:
+def _fit(verdicts: DataFrame, features: Sequence[tuple[str, str]]) -> MatchModel:
     """Verdicts with equal findings are counted first, so the fit iterates over a table that stops growing with them."""
     judged = verdicts.select("likeness", "is_same").where(F.col("is_same").isNotNull())
     columns = judged.schema["likeness"].dataType.names
@@ -105,12 +106,11 @@ def _fit(verdicts: DataFrame, features: Sequence[tuple[str, Sequence[str]]]) ->
     evident = [(dict.fromkeys(columns, SAME), True), (dict.fromkeys(columns, DIFFERENT), False)]
     counted = key_counts(judged.union(literal_rows(verdicts.sparkSession, evident, judged.schema)), judged.columns)
 
-    holds = [F.when(F.col("likeness")[column].isin(*levels), 1.0).otherwise(0.0) for column, levels in features]
+    holds = [F.when(F.col("likeness")[column] == level, 1.0).otherwise(0.0) for column, level in features]
     # Sorted, so that the order in which the verdicts came has no effect on the sums.
     examples = counted.sortWithinPartitions(*judged.columns)
     examples = examples.select(array_to_vector(F.array(*holds)), F.col("is_same").cast("double"), "n")
     with cached(examples.toDF("features", "label", "n")) as examples:
         penalty = PRIOR_STRENGTH / examples.agg(F.sum("n")).collect()[0][0]
         fitted = LogisticRegression(weightCol="n", regParam=penalty, standardization=False, tol=1e-4).fit(examples)
-    weights = zip(features, fitted.coefficients.toArray().tolist())
-    return MatchModel(fitted.intercept, {(column, level): w for (column, levels), w in weights for level in levels})
+    return MatchModel(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))

@@ -34,7 +34,7 @@ def find_rekeyed(
     """Link rows whose key the replacement lacks to rows whose key the original lacks, one to one.
 
     The model learns from the verdicts on just such rows, since others say little about the odds among them, and is
-    stored for inspection. The result is ``[old_id, new_id, score]``, then the keys as ``old_*`` and ``new_*``.
+    stored for inspection. The result is that of ``link_records``, then the keys as ``old_*`` and ``new_*``.
     """
 
     def unmatched(pair: tuple[DataFrame, DataFrame]) -> DataFrame:

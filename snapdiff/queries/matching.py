@@ -8,11 +8,9 @@ from snapdiff.plans.relinking import find_rekeyed, train_and_score
 from snapdiff.sources.dataset import DEFAULTS, RECORD_KEYS, read_pair, read_table
 from snapdiff.sources.workspace import Workspace
 
-SCORING_LAYOUT = RecordLayout(
+RECORD_LAYOUT = RecordLayout(
     ("key1", "key2", "title", "category", "amount", "weight", "is_active", "valid_from", "updated_at", "note"), DEFAULTS
 )
-# The columns that tell records apart once the record code has changed.
-LINKING_LAYOUT = RecordLayout(("key2", "title", "amount", "weight", "valid_from", "updated_at"), DEFAULTS)
 
 
 def score_record_matches(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
@@ -23,7 +21,7 @@ def score_record_matches(spark: SparkSession, data_dir: str, workspace: str | No
     old, new = read_pair(spark, data_dir, "records")
     reviews = read_table(spark, data_dir, "match_reviews").withColumn("held_out", F.col("original_id") % 5 == 0)
     model = Workspace(spark, workspace).table("match_model")
-    scored = train_and_score(model, old, new, reviews, SCORING_LAYOUT, training=~F.col("held_out"))
+    scored = train_and_score(model, old, new, reviews, RECORD_LAYOUT, training=~F.col("held_out"))
     return scored.select("review_id", "held_out", "score")
 
 
@@ -31,4 +29,4 @@ def link_rekeyed_records(spark: SparkSession, data_dir: str, workspace: str | No
     """Among all records that seem lost and all that seem new, link those that only changed key, one to one."""
     old, new = read_pair(spark, data_dir, "records")
     model = Workspace(spark, workspace).table("link_model")
-    return find_rekeyed(model, old, new, read_table(spark, data_dir, "match_reviews"), RECORD_KEYS, LINKING_LAYOUT)
+    return find_rekeyed(model, old, new, read_table(spark, data_dir, "match_reviews"), RECORD_KEYS, RECORD_LAYOUT)

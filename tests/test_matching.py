@@ -7,12 +7,12 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from snapdiff.functions.similarity import CLOSE, SAME
+from snapdiff.functions.similarity import BOTH_MISSING, CLOSE, SAME
 from snapdiff.operators import skew
 from snapdiff.operators.linking import link_records
 from snapdiff.operators.matching import MatchModel, RecordLayout
 from snapdiff.plans.relinking import find_rekeyed, score_pairs
-from snapdiff.queries.matching import LINKING_LAYOUT, SCORING_LAYOUT, score_record_matches
+from snapdiff.queries.matching import RECORD_LAYOUT, score_record_matches
 from snapdiff.queries.shared import same_key_sql
 from snapdiff.sources.dataset import RECORD_KEYS, read_pair, read_table
 from snapdiff.sources.literals import literal_rows
@@ -56,7 +56,7 @@ def test_scores_follow_from_contents_and_training_verdicts_alone(spark, tmp_path
     reviews = sql_result(data_dir, REVIEWS_SQL)[1]
     renumbered = [(review, old_id + 1, new_id + 1) for review, old_id, new_id, _ in reviews]
     pairs = literal_rows(spark, renumbered, "review_id BIGINT, original_id BIGINT, replacement_id BIGINT")
-    rescored = score_pairs(Workspace(spark, folder).table("match_model"), old, new, pairs, SCORING_LAYOUT)
+    rescored = score_pairs(Workspace(spark, folder).table("match_model"), old, new, pairs, RECORD_LAYOUT)
     assert bag(rescored.select("review_id", "score")) == bag((row.review_id, row.score) for row in scores)
 
 
@@ -82,7 +82,7 @@ def test_links_agree_with_held_out_verdicts(spark, data_root, workspace):
 
     old, new = read_pair(spark, data_dir, "records")
     training = read_table(spark, data_dir, "match_reviews").where("original_id % 5 != 0")
-    rekeyed = find_rekeyed(workspace.table("model"), old, new, training, RECORD_KEYS, LINKING_LAYOUT)
+    rekeyed = find_rekeyed(workspace.table("model"), old, new, training, RECORD_KEYS, RECORD_LAYOUT)
     links = [(row.old_id, row.new_id) for row in rekeyed.collect()]
     old_ids, new_ids = map(set, zip(*links))
     assert len(links) == len(old_ids) == len(new_ids)
@@ -95,29 +95,32 @@ def test_links_agree_with_held_out_verdicts(spark, data_root, workspace):
     assert sum(found) / sum(verdict for _, verdict in judged) > 0.85
 
 
-MODEL = MatchModel(-3.0, {("a", SAME): 2.5, ("b", SAME): 1.75, ("c", SAME): 1.5, ("d", SAME): 0.0})
+WEIGHTS = {SAME: (2.5, 1.75, 1.5, 0.0), BOTH_MISSING: (2.0, 2.0, 0.0, 0.5)}
+MODEL = MatchModel(-3.0, {(name, level): WEIGHTS[level][at] for level in WEIGHTS for at, name in enumerate("abcd")})
 
 
-def link(spark, old, new, model=MODEL, **limits):
+def link(spark, old, new, model=MODEL):
     schema = "id BIGINT, a INT, b INT, c INT, d INT"
     frames = [literal_rows(spark, [(number, *row) for number, row in enumerate(rows)], schema) for rows in (old, new)]
-    return link_records(*frames, RecordLayout(list("abcd")), model, **limits).collect()
+    return link_records(*frames, RecordLayout(list("abcd")), model).collect()
 
 
 def test_no_two_records_would_both_rather_be_linked_to_each_other(spark):
     rng = random.Random(5)
     old, new = ([tuple(rng.choice([None, 1, 2, 3, 4, 5]) for _ in "abcd") for _ in range(n)] for n in (70, 60))
 
-    def score(old_id, new_id):
-        agreeing = [name for name, one, other in zip("abcd", old[old_id], new[new_id]) if one == other]
-        return 1 / (1 + math.exp(-MODEL.intercept - sum(MODEL.weights[name, SAME] for name in agreeing)))
+    def score(old_id, new_id, levels=(SAME, BOTH_MISSING)):
+        pairs = zip("abcd", old[old_id], new[new_id])
+        findings = [(name, SAME if one else BOTH_MISSING) for name, one, other in pairs if one == other]
+        return 1 / (1 + math.exp(-MODEL.intercept - sum(MODEL.weights[each] for each in findings if each[1] in levels)))
 
-    links = link(spark, old, new, max_chance_partners=math.inf)
+    links = link(spark, old, new)
     old_scores, new_scores = ({row[side]: row.score for row in links} for side in (0, 1))
     assert len(links) == len(old_scores) == len(new_scores) > 20
-    assert all(row.score >= 0.5 and row.score == pytest.approx(score(*row[:2])) for row in links)
+    assert all(score(*row[:2], [SAME]) >= 0.5 and row.score == pytest.approx(score(*row[:2])) for row in links)
     for old_id, new_id in product(range(len(old)), range(len(new))):
-        assert score(old_id, new_id) < max(old_scores.get(old_id, 0.5), new_scores.get(new_id, 0.5)) + 1e-9
+        if score(old_id, new_id, [SAME]) >= 0.5:
+            assert score(old_id, new_id) < max(old_scores.get(old_id, 0), new_scores.get(new_id, 0)) + 1e-9
 
 
 @pytest.mark.parametrize("may_broadcast", [True, False])
@@ -129,11 +132,23 @@ def test_thousands_of_identical_records_are_paired_off_in_order(spark, monkeypat
     assert sorted(row[:2] for row in links) == [(number, number) for number in range(5000)]
 
 
-def test_agreement_that_is_common_by_chance_links_nothing(spark):
-    old, new = ([(1 + n % 2, 1 + n % 3, start + n, None) for n in range(60)] for start in (100, 200))
+def test_unrelated_records_take_no_link_away(spark):
+    old, new = ([(1 + n % 2, 1 + n % 3, start + n, None) for n in range(20)] for start in (100, 200))
+    more_old, more_new = ([(start + n,) * 4 for n in range(2000)] for start in (10_000, 20_000))
 
-    assert len(link(spark, old, new, max_chance_partners=math.inf)) == 60
-    assert [row[:2] for row in link(spark, old, [*new, old[7]])] == [(7, 60)]
+    links = link(spark, old, new)
+    assert len(links) == 20
+    assert sorted(link(spark, old + more_old, new + more_new)) == sorted(links)
+
+
+def test_missing_values_alone_link_nothing(spark):
+    assert link(spark, [(None, None, 1, 1), (None, 0, 7, None)], [(None, None, 2, 2), (0, None, 7, None)]) == []
+
+
+def test_a_link_is_ambiguous_if_a_third_record_agrees_as_well(spark):
+    old, new = [(1, 1, 1, 1), (2, 2, 2, 2)], [(1, 1, 5, 5), (1, 1, 6, 6), (2, 2, 7, 7), (2, 2, 2, 8)]
+
+    assert {(*row[:2], row.ambiguous) for row in link(spark, old, new)} == {(0, 0, True), (1, 3, False)}
 
 
 def test_linking_refuses_a_model_that_weighs_more_than_agreement(spark):
