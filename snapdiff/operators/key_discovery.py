@@ -1,35 +1,40 @@
 """Finding the columns that could serve as the comparison key."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import combinations
+from math import inf
+from operator import mul
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from snapdiff.functions.columns import col, cols
-from snapdiff.operators.counting import tally
+from snapdiff.operators.counting import side_counts, tally
 from snapdiff.sources.literals import literal_rows
 from snapdiff.sources.scratch import cached
 
 MAX_COLUMNS = 16
 SETS_PER_PASS = 32
+# Columns that have no more combinations than this between them add little to any set.
+FEW_COMBINATIONS = 256
 
 ColumnSet = tuple[str, ...]
 Distinct = tuple[int, int]
 
+_UNBOUNDED = (inf, inf)
+
 
 def minimal_keys(old: DataFrame, new: DataFrame, columns: Sequence[str], percent: int = 90) -> DataFrame:
     """``[column_set, n_columns, old_distinct, new_distinct]``: the smallest sets that nearly identify a record.
 
     A set qualifies if, in each snapshot, it has ``percent`` of the distinct combinations of all ``columns``. The search
-    goes up from single columns. It never counts a set that holds a qualifying one, nor a set whose parts have too few
-    values for their product to qualify. Two numbers per counted set are collected.
+    goes up from single columns. It never counts a set that holds a qualifying one, that lies within a failed one, or whose
+    parts have too few values for their product to qualify. Texts are shuffled once, and as integers from then on. Two
+    numbers per counted set are collected.
     """
     if len(columns) > MAX_COLUMNS:
         raise ValueError(f"name at most {MAX_COLUMNS} candidate columns; the number of sets doubles with each")
-    found: dict[ColumnSet, Distinct] = {}
-    # The exact counts, or upper bounds on them, of the sets that do not qualify.
-    failed: dict[ColumnSet, Distinct] = {}
 
     with cached(tally(old, new, columns)) as combos:
         whole = combos.agg(F.count_if(F.col("oc") > 0), F.count_if(F.col("nc") > 0)).collect()[0]
@@ -37,23 +42,71 @@ def minimal_keys(old: DataFrame, new: DataFrame, columns: Sequence[str], percent
         def qualifies(distinct: Distinct) -> bool:
             return all(100 * part >= percent * full for part, full in zip(distinct, whole))
 
-        for size in range(1, len(columns) + 1):
-            bounds = {
-                names: _upper_bound(names, failed) if size > 1 else tuple(whole)
-                for names in combinations(columns, size)
-                if size == 1 or all(subset in failed for subset in combinations(names, size - 1))
-            }
-            promising = [names for names, bound in bounds.items() if qualifies(bound)]
-            for start in range(0, len(promising), SETS_PER_PASS):
-                bounds.update(_count_distinct(combos, promising[start : start + SETS_PER_PASS]))
-            for names, distinct in bounds.items():
-                (found if qualifies(distinct) else failed)[names] = distinct
+        found = _search(*_with_coded_texts(combos, columns), columns, qualifies)
 
     rows = [(",".join(names), len(names), *distinct) for names, distinct in found.items()]
     schema = "column_set STRING, n_columns INT, old_distinct BIGINT, new_distinct BIGINT"
     return literal_rows(old.sparkSession, rows, schema)
 
 
+def _search(
+    combos: DataFrame, counted: dict[ColumnSet, Distinct], columns: Sequence[str], qualifies: Callable[[Distinct], bool]
+) -> dict[ColumnSet, Distinct]:
+    def count(sets: Sequence[ColumnSet]) -> None:
+        sets = [names for names in sets if names not in counted]
+        for start in range(0, len(sets), SETS_PER_PASS):
+            counted.update(_count_distinct(combos, sets[start : start + SETS_PER_PASS]))
+
+    count([(name,) for name in columns])
+    found = {names: distinct for names, distinct in counted.items() if qualifies(distinct)}
+    # The exact counts, or upper bounds on them, of the sets that do not qualify.
+    failed = {names: distinct for names, distinct in counted.items() if names not in found}
+
+    padded = [names for names, bound in _padded_sets(failed, columns).items() if qualifies(bound)]
+    count(padded)
+    for names in (names for names in padded if not qualifies(counted[names])):
+        for size in range(2, len(names) + 1):
+            failed.update(dict.fromkeys(combinations(names, size), counted[names]))
+
+    for size in range(2, len(columns) + 1):
+        bounds = {
+            names: tuple(map(min, _upper_bound(names, failed), failed.get(names, _UNBOUNDED)))
+            for names in combinations(columns, size)
+            if all(subset in failed for subset in combinations(names, size - 1))
+        }
+        count([names for names, bound in bounds.items() if qualifies(bound)])
+        for names, bound in bounds.items():
+            distinct = counted.get(names, bound)
+            (found if qualifies(distinct) else failed)[names] = distinct
+    return found
+
+
+def _with_coded_texts(combos: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, dict[ColumnSet, Distinct]]:
+    """``combos`` with hashes for each text column in which no two values share one, and the counts of those columns."""
+    texts = [name for name in columns if isinstance(combos.schema[name].dataType, StringType)]
+    if not texts:
+        return combos, {}
+    cells = combos.select("oc", "nc", F.posexplode(F.array(*cols(texts))).alias("position", "text"))
+    values = cells.groupBy("position", "text").agg(F.max("oc").alias("oc"), F.max("nc").alias("nc"))
+    codes = values.groupBy("position", F.xxhash64("text")).agg(*side_counts(), F.count("*").alias("n_texts"))
+    figures = codes.groupBy("position").agg(F.max("n_texts"), F.count_if(F.col("oc") > 0), F.count_if(F.col("nc") > 0))
+    counted = {(texts[at],): (in_old, in_new) for at, n_texts, in_old, in_new in figures.collect() if n_texts == 1}
+    return combos.withColumns({name: F.xxhash64(col(name)) for (name,) in counted}), counted
+
+
+def _padded_sets(singles: dict[ColumnSet, Distinct], columns: Sequence[str]) -> dict[ColumnSet, Distinct]:
+    """Each column along with all those of few values, and its upper bound. If such a set fails, so do all its subsets."""
+    few, bound = set(), (1, 1)
+    for (name,), distinct in sorted(singles.items(), key=lambda single: single[::-1]):
+        if max(wider := tuple(map(mul, bound, distinct))) <= FEW_COMBINATIONS:
+            few, bound = few | {name}, wider
+    return {
+        tuple(other for other in columns if other == name or other in few): tuple(map(mul, bound, distinct))
+        for (name,), distinct in singles.items()
+        if name not in few and len(few) > 1
+    }
+
+
 def _upper_bound(names: ColumnSet, failed: dict[ColumnSet, Distinct]) -> Distinct:
     splits = [(failed[(name,)], failed[tuple(other for other in names if other != name)]) for name in names]
     return tuple(min(one[side] * rest[side] for one, rest in splits) for side in range(2))

@@ -16,7 +16,8 @@ SQL offers many ways to ask each question (see ``formulations``), but they come
 ``split``
     the surplus as a union of unmatched keys, found by ``blank``, and grown keys, found by ``strict``.
 
-The flaws are kept on purpose: they are what gets measured. All methods are read off one tally.
+The flaws are kept on purpose: they are what gets measured. All methods are read off one tally, so each snapshot is
+scanned once.
 """
 
 from collections.abc import Sequence
@@ -29,7 +30,8 @@ from snapdiff.functions.keys import holds_null, wholly_null
 from snapdiff.functions.missing import blank_as_null
 from snapdiff.operators.counting import changed, tally
 from snapdiff.operators.questions import QUESTIONS, answer, answer_columns
-from snapdiff.operators.values import columns_with_null, flag_unknown_values
+from snapdiff.operators.values import flag_unknown_values
+from snapdiff.sources.scratch import Scratch
 from snapdiff.validation import check_keys, check_option
 
 METHODS = {
@@ -95,11 +97,14 @@ def _with_numbers(
     check_keys(old, new, keys, reserved=("method",))
 
     tallied, suspect = tally(old, new, keys, weight), changed() | holds_null(keys)
+    if "per_column" in methods:
+        tallied, facts = _stored_with_facts(tallied, keys)
+    rows = tallied
     if _BY_PARTNERS.intersection(methods):
-        tallied, suspect = _with_partners(tallied, keys), suspect | (F.size("__partners") > 1)
-    rows = tallied.where((F.col("nc") > 0) & suspect)
+        rows, suspect = _with_partners(tallied, keys), suspect | (F.size("__partners") > 1)
+    rows = rows.where((F.col("nc") > 0) & suspect)
     if "per_column" in methods:
-        rows = _with_not_in(rows, tallied, old, new, keys, question)
+        rows = _with_not_in(rows, tallied, facts, keys, question)
     numbers = [_numbers(rows, keys, question, method).alias(f"__by_{method}") for method in methods]
     return rows.select(*cols(keys), *numbers)
 
@@ -111,7 +116,8 @@ def _with_partners(tallied: DataFrame, keys: Sequence[str]) -> DataFrame:
     window holds the variants of one key: at most two for each key column, multiplied.
     """
     merged_key = [blank_as_null(tallied.schema[key]) for key in keys]
-    ambiguous = any_of(value.isNull() for value in merged_key)
+    # Naming a count keeps this filter above the shuffle, which both of its branches can then share.
+    ambiguous = F.when(F.col("oc") + F.col("nc") >= 0, any_of(value.isNull() for value in merged_key))
     variants = Window.partitionBy(*merged_key)
     in_old = F.when(F.col("oc") > 0, F.col("oc"))
 
@@ -127,22 +133,28 @@ def _with_partners(tallied: DataFrame, keys: Sequence[str]) -> DataFrame:
     return plain.unionByName(others)
 
 
-def _with_not_in(
-    rows: DataFrame, tallied: DataFrame, old: DataFrame, new: DataFrame, keys: Sequence[str], question: str
-) -> DataFrame:
+def _stored_with_facts(tallied: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, dict]:
+    """The tally as a table, with each side's number of keys and the original's null values in each column."""
+    in_old = F.col("oc") > 0
+    nulls = {f"nulls{at}": F.count_if(in_old & value.isNull()) for at, value in enumerate(cols(keys))}
+    sizes = {"old_keys": F.count_if(in_old), "new_keys": F.count_if(F.col("nc") > 0)}
+    return Scratch().store_with_figures(tallied, **sizes, **nulls)
+
+
+def _with_not_in(rows: DataFrame, tallied: DataFrame, facts: dict, keys: Sequence[str], question: str) -> DataFrame:
     """Add ``__not_in``: whether the ``NOT IN`` tests let the key through.
 
     Spark's own ``NOT IN`` broadcasts its subquery whatever the size. Here its rules for nulls are settled first, and
     only the columns that they leave open are looked up, by ordinary joins.
     """
-    clouded = columns_with_null(old, keys)
-    if clouded is None:
+    if not facts["old_keys"]:
         return rows.withColumn("__not_in", F.lit(True))
-    if clouded and question == "keys":
+    open_columns = [key for at, key in enumerate(keys) if not facts[f"nulls{at}"]]
+    if question == "keys" and len(open_columns) < len(keys):
         return rows.withColumn("__not_in", F.lit(False))
 
-    open_columns = [key for key in keys if key not in clouded]
-    rows, unknown = flag_unknown_values(rows, old, new, open_columns)
+    old, new = tallied.where("oc > 0"), tallied.where("nc > 0")
+    rows, unknown = flag_unknown_values(rows, old, new, open_columns, facts["new_keys"])
     tests = [value.isNotNull() & test for value, test in zip(cols(open_columns), unknown)]
     if question == "keys":
         return rows.withColumn("__not_in", all_of(tests))

@@ -7,18 +7,21 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from snapdiff.functions.columns import col, cols, single_bit
-from snapdiff.operators.skew import SLICE, long_array, measure_spread
+from snapdiff.operators.skew import SLICE, broadcast_if_few, long_array, measure_spread, null_safe_join
+from snapdiff.sources.scratch import Scratch
 from snapdiff.validation import check_integer
 
 
-def with_sequence(df: DataFrame, order_by: str, name: str, seed: int = 1, step: int = 1) -> DataFrame:
+def with_sequence(
+    df: DataFrame, order_by: str, name: str, seed: int = 1, step: int = 1, n_rows: int | None = None
+) -> DataFrame:
     """Add the identity column ``name``: ``seed``, ``seed + step``, ... in ascending ``order_by``, without gaps.
 
     Rows are numbered within slices of ``order_by``, and the sizes of the earlier slices are added. That column must be
     an integer that is unique and never null, so that a retried task gives the same numbers.
     """
     check_integer(df, order_by)
-    spread = measure_spread(df, order_by=order_by)
+    spread = measure_spread(df, order_by=order_by, n_rows=n_rows)
     sliced = spread.with_slice(df, order_by)
     sizes = dict(sliced.groupBy(SLICE).count().collect()) if spread.cuts else {}
     rows_before = list(accumulate((sizes.get(number, 0) for number in range(len(spread.cuts))), initial=0))
@@ -28,6 +31,29 @@ def with_sequence(df: DataFrame, order_by: str, name: str, seed: int = 1, step:
     return sliced.withColumn(name, seed + step * position).drop(SLICE)
 
 
+def with_rank(
+    df: DataFrame, order_by: Sequence[str], name: str, scratch: Scratch, within: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``name``: 1, 2, 3, ... for each value of ``within``, in the order of any columns ``order_by``, nulls last.
+
+    The rows are sorted by all tasks together and stored with their places, so no retry can change a number. Ties, which
+    may be a third of the rows, are broken by where each row was stored before, and so are spread over tasks too.
+    """
+    tie = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    order = [value.asc_nulls_last() for value in cols([*within, *order_by])]
+    ordered = scratch.store(df).withColumn("__tie", tie).orderBy(*order, "__tie").drop("__tie")
+    placed = scratch.store(ordered.withColumn("__place", F.monotonically_increasing_id()))
+    placed = placed.withColumn("__task", F.shiftright("__place", 33))
+
+    # One row for each task that has rows of a group, so these windows are small.
+    runs = placed.groupBy(*cols(within), "__task").agg(F.min("__place").alias("__start"), F.count("*").alias("__rows"))
+    before = F.sum("__rows").over(Window.partitionBy(*cols(within)).orderBy("__task")) - F.col("__rows")
+    offset = (before - F.col("__start") + 1).alias("__offset")
+    offsets, n_runs = scratch.store_with_count(runs.select(*cols(within), "__task", offset))
+    joined = null_safe_join(placed, broadcast_if_few(offsets, n_runs), [*within, "__task"], "inner")
+    return joined.withColumn(name, F.col("__place") + F.col("__offset")).drop("__place", "__task", "__offset")
+
+
 def sequence_gaps(df: DataFrame, identity: str) -> DataFrame:
     """``[gap_start, gap_end, n_absent]``: the runs of values that ``identity`` skips between its lowest and highest."""
     blocks = id_blocks(df, identity).where(F.col("block").isNotNull())

@@ -2,17 +2,22 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapdiff.functions.columns import col
+from snapdiff.functions.columns import any_of, col
 from snapdiff.functions.keys import key_hash
 from snapdiff.operators.counting import both_sides, tally
 from snapdiff.operators.questions import differences
 from snapdiff.operators.skew import fits_broadcast
+from snapdiff.sources.scratch import checkpointed_with_count
 from snapdiff.validation import check_integer
 
+# The most intervals of changed ranges that are handed to a scan.
+MAX_INTERVALS = 64
+
 
 @dataclass(frozen=True)
 class Ranges:
@@ -26,6 +31,17 @@ class Ranges:
         value, width = col(self.column).cast("long"), F.lit(self.width)
         return F.call_function("div", value - F.pmod(value, width), width).cast(df.schema[self.column].dataType)
 
+    def covering(self, numbers: Sequence[int | None]) -> Column:
+        """A filter that a scan can apply, for at least the ranges ``numbers``. It leaves out the widest gaps."""
+        known = sorted(number for number in numbers if number is not None)
+        gaps = [at for at in range(1, len(known)) if known[at] - known[at - 1] > 1]
+        cuts = sorted(sorted(gaps, key=lambda at: known[at - 1] - known[at])[: MAX_INTERVALS - 1])
+        tests = [col(self.column).isNull() & F.lit(None in numbers)]
+        for start, end in pairwise([0, *cuts, len(known)] if known else []):
+            lowest, highest = known[start] * self.width, (known[end - 1] + 1) * self.width - 1
+            tests.append(col(self.column).between(max(lowest, -(2**63)), min(highest, 2**63 - 1)))
+        return any_of(tests)
+
 
 def fingerprints(df: DataFrame, keys: Sequence[str], ranges: Ranges) -> DataFrame:
     """``[range_no, n_rows, digest]`` for each range that has rows.
@@ -59,16 +75,18 @@ def compare_fingerprints(old: DataFrame, new: DataFrame) -> DataFrame:
 def differences_by_fingerprint(
     old: DataFrame, new: DataFrame, keys: Sequence[str], ranges: Ranges, compared: DataFrame
 ) -> DataFrame:
-    """``differences``, shuffling only the ranges that ``compare_fingerprints`` found to differ.
+    """``differences``, reading only the ranges that ``compare_fingerprints`` found to differ.
 
-    If those are too many to broadcast, the snapshots are compared whole, which gives the same rows.
+    Intervals around them are pushed into the scans, which skips whole files of a table that is sorted by key. If the
+    ranges are too many to broadcast, the snapshots are compared whole, which gives the same rows.
     """
     if ranges.column not in keys:
         raise ValueError(f"the ranges must be those of a key column, which {ranges.column!r} is not")
-    suspects = compared.where("NOT same").select(F.col("range_no").alias("__range"))
-    if fits_broadcast(suspects.count()):
+    suspects, n_suspects = checkpointed_with_count(compared.where("NOT same").select(F.col("range_no").alias("__range")))
+    if fits_broadcast(n_suspects):
+        pushed = ranges.covering(suspects.toArrow()[0].to_pylist())
         old, new = (
-            df.join(F.broadcast(suspects), ranges.number(df).eqNullSafe(F.col("__range")), "left_semi")
+            df.where(pushed).join(F.broadcast(suspects), ranges.number(df).eqNullSafe(F.col("__range")), "left_semi")
             for df in (old, new)
         )
     return differences(old, new, keys)

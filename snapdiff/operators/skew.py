@@ -57,26 +57,39 @@ def long_array(values: Sequence[int]) -> Column:
     return F.from_json(F.lit(str(list(values))), "ARRAY<BIGINT>")
 
 
-def measure_spread(df: DataFrame, keys: Sequence[str] = (), order_by: str | None = None) -> Spread:
+def measure_spread(
+    df: DataFrame, keys: Sequence[str] = (), order_by: str | None = None, n_rows: int | None = None
+) -> Spread:
     """Find the hot values of ``keys`` and even cuts of the integer column ``order_by``.
 
-    It reads ``df`` twice, so pass a scan or a cached table. The sample has ``SAMPLES_PER_SLICE`` rows of two numbers
-    for each of at most ``MAX_SLICES`` slices: 4 MB, however large the table is.
+    Unless ``n_rows`` is given it reads ``df`` twice, so pass a scan or a cached table. The sample has
+    ``SAMPLES_PER_SLICE`` rows of two numbers for each of at most ``MAX_SLICES`` slices: 4 MB, however large the table is.
     """
-    n_rows = df.count()
+    return measure_spreads(df, [keys], order_by, n_rows)[0]
+
+
+def measure_spreads(
+    df: DataFrame, key_sets: Sequence[Sequence[str]], order_by: str | None = None, n_rows: int | None = None
+) -> list[Spread]:
+    """``measure_spread`` for several keys, from one sample."""
+    if not key_sets:
+        return []
+    n_rows = df.count() if n_rows is None else n_rows
     slices = min(n_rows // MIN_SLICE_ROWS, shuffle_partitions(df.sparkSession) * SLICES_PER_PARTITION, MAX_SLICES)
     if slices < 2:
-        return Spread()
+        return [Spread()] * len(key_sets)
 
     order = F.lit(0) if order_by is None else col(order_by)
-    sample = df.sample(slices * SAMPLES_PER_SLICE / n_rows, seed=0).select(key_hash(keys), order).toArrow()
-    hashes, counts = np.unique(sample[0].to_numpy(), return_counts=True)
-    cuts = np.sort(sample[1].drop_null().to_numpy())[SAMPLES_PER_SLICE::SAMPLES_PER_SLICE]
-    return Spread(
-        hot_hashes=hashes[counts >= SAMPLES_PER_SLICE].tolist(),
-        hottest_slices=int(counts.max(initial=0)) // SAMPLES_PER_SLICE + 1,
-        cuts=np.unique(cuts).tolist(),
-    )
+    hashed = [key_hash(keys).alias(f"key{number}") for number, keys in enumerate(key_sets)]
+    sample = df.sample(slices * SAMPLES_PER_SLICE / n_rows, seed=0).select(order, *hashed).toArrow()
+    cuts = np.unique(np.sort(sample[0].drop_null().to_numpy())[SAMPLES_PER_SLICE::SAMPLES_PER_SLICE]).tolist()
+
+    def spread(sampled: np.ndarray) -> Spread:
+        hashes, counts = np.unique(sampled, return_counts=True)
+        hottest_slices = int(counts.max(initial=0)) // SAMPLES_PER_SLICE + 1
+        return Spread(hashes[counts >= SAMPLES_PER_SLICE].tolist(), hottest_slices, cuts)
+
+    return [spread(column.to_numpy()) for column in sample.columns[1:]]
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

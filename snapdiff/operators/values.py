@@ -5,11 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapdiff.concurrency import side_by_side
 from snapdiff.functions.columns import all_of, any_of, col, cols, of_one_type
 from snapdiff.operators.checks import growth
 from snapdiff.operators.counting import both_sides, side_counts, tally
-from snapdiff.operators.skew import measure_spread, salted_join
+from snapdiff.operators.skew import measure_spreads, salted_join
 from snapdiff.validation import check_keys
 
 
@@ -20,13 +19,13 @@ def columns_with_null(df: DataFrame, columns: Sequence[str]) -> list[str] | None
 
 
 def flag_unknown_values(
-    rows: DataFrame, old: DataFrame, new: DataFrame, columns: Sequence[str]
+    rows: DataFrame, old: DataFrame, new: DataFrame, columns: Sequence[str], new_rows: int | None = None
 ) -> tuple[DataFrame, list[Column]]:
     """``rows``, which stem from ``new``, and for each column a test that ``old`` lacks the row's value there.
 
     Null is a value like any other. Many keys can share one value, so the joins are salted.
     """
-    spreads = side_by_side(new.sparkSession, lambda name: measure_spread(new, [name]), columns)
+    spreads = measure_spreads(new, [[name] for name in columns], n_rows=new_rows)
     tests = []
     for position, (name, spread) in enumerate(zip(columns, spreads)):
         known = old.select(col(name)).distinct().withColumn(f"__known{position}", F.lit(True))

@@ -23,6 +23,9 @@ def next_identity(table: Table, identity: str, seed: int = 1, step: int = 1) ->
         raise ValueError("an identity's step must not be 0")
     if not table.parts:
         return seed
+    noted = table.progress.get("identity", {})
+    if (noted.get("version"), noted.get("column"), noted.get("step")) == (table.version, identity, step):
+        return noted["next"]
     last = table.read().agg((F.max if step > 0 else F.min)(col(identity))).collect()[0][0]
     return seed if last is None else last + step
 
@@ -30,8 +33,13 @@ def next_identity(table: Table, identity: str, seed: int = 1, step: int = 1) ->
 def append_with_identity(
     table: Table, rows: DataFrame, order_by: str, identity: str = "id", seed: int = 1, step: int = 1
 ) -> None:
-    """Append ``rows``, continuing the table's ``identity`` without gaps in ascending ``order_by``, a unique integer."""
-    table.append(with_sequence(rows, order_by, identity, next_identity(table, identity, seed, step), step))
+    """Append ``rows``, continuing the table's ``identity`` without gaps in ascending ``order_by``, a unique integer.
+
+    The commit notes the next value, so that an append which follows it need not read the table.
+    """
+    first, n_rows = next_identity(table, identity, seed, step), rows.count()
+    note = {"version": table.version + 1, "column": identity, "step": step, "next": first + step * n_rows}
+    table.append(with_sequence(rows, order_by, identity, first, step, n_rows), {"identity": note} if n_rows else None)
 
 
 def register_keys(register: Table, snapshot: DataFrame, keys: Sequence[str], side: str, identity: str = "id") -> None:

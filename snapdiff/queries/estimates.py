@@ -10,6 +10,7 @@ from snapdiff.operators.ranges import Ranges, compare_fingerprints, differences_
 from snapdiff.plans.screening import certainly_new_keys, store_key_filter
 from snapdiff.queries.shared import per_side_sql, tally_sql
 from snapdiff.sources.dataset import KEYS, read_pair, read_table
+from snapdiff.sources.signatures import input_signature
 from snapdiff.sources.workspace import Workspace
 
 FINGERPRINT_RANGES = Ranges("id1", width=256)
@@ -73,13 +74,17 @@ def sample_tally(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def range_fingerprints(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
-    """Store each snapshot's fingerprints per 256 values of id1, and find from those alone the ranges that differ."""
+    """Store each snapshot's fingerprints per 256 values of id1, and find from those alone the ranges that differ.
+
+    The fingerprints of a snapshot that has not changed since they were stored are used as they are.
+    """
     folder = Workspace(spark, workspace)
     snapshots = dict(zip((OLD, NEW), read_pair(spark, data_dir)))
 
     def store(side: str) -> DataFrame:
-        table = folder.table(f"{side}_fingerprints")
-        table.replace(fingerprints(snapshots[side], KEYS, FINGERPRINT_RANGES))
+        table, inputs = folder.table(f"{side}_fingerprints"), input_signature(snapshots[side])
+        if table.progress.get("inputs") != inputs:
+            table.replace(fingerprints(snapshots[side], KEYS, FINGERPRINT_RANGES), {"inputs": inputs})
         return table.read()
 
     return compare_fingerprints(*side_by_side(spark, store, snapshots))

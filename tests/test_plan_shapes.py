@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from snapdiff.operators.methods import compare_methods
 from snapdiff.queries.catalog import all_jobs
+from snapdiff.sources.dataset import KEYS, read_pair
 from tests.support import NO_BROADCAST, physical_plan, settings
 
 
@@ -61,3 +63,17 @@ def test_nothing_that_grows_with_the_data_is_broadcast(plan_of, name):
 @pytest.mark.parametrize("name", ["keys_left_join", "keys_not_exists", "keys_lateral", "surplus_left_join"])
 def test_a_strict_join_reuses_the_partitioning_of_the_counts(plan_of, name):
     assert plan_of(name).count("Exchange ") == 2
+
+
+@pytest.mark.parametrize(("question", "n_scans"), [("keys", 0), ("counts", 0), ("surplus", 2)])
+def test_methods_are_compared_on_one_stored_or_shared_tally(spark, data_root, question, n_scans):
+    with settings(spark, {**NO_BROADCAST, "spark.sql.maxMetadataStringLength": "500"}):
+        result = compare_methods(*read_pair(spark, str(data_root / "sf0.001"), "clean"), KEYS, question)
+        result.collect()
+        executed = physical_plan(result).split("== Initial Plan ==")[0]
+
+    assert len(re.findall(r"FileScan .*_clean\.parquet", executed)) == n_scans
+
+
+def test_changed_ranges_are_filtered_in_the_scan(plan_of):
+    assert len(re.findall(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(id1", plan_of("diff_changed_ranges"))) == 2
