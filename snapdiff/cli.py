@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from snapdiff.operators.questions import NULL_RULES, QUESTIONS, diff
 from snapdiff.plans import scenarios
+from snapdiff.plans.evolution import store_evolved_differences
 from snapdiff.plans.reconciliation import reconcile
 from snapdiff.queries.catalog import all_jobs
 from snapdiff.session import build_session
@@ -29,6 +30,10 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
 
     spark = build_session(args.master)
+    if args.command == "leftovers":
+        for folder in Workspace(spark, args.workspace).leftovers():
+            print(folder)
+        return 0
     try:
         result = args.compute(spark, args)
     except (ValueError, AnalysisException) as refusal:
@@ -68,10 +73,18 @@ def _reconcile(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return reconcile(Workspace(spark, args.workspace), pairs, args.keys, args.identity)
 
 
+def _evolved(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    old, new = spark.read.parquet(args.original), spark.read.parquet(args.replacement)
+    return store_evolved_differences(Workspace(spark, args.workspace), old, new, dict(args.rename), args.identity)
+
+
 def _scenario(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     workspace = Workspace(spark, args.workspace)
-    sources = {pair: pair_paths(args.data, pair) for pair in INTEGER_PAIRS}
-    finished = scenarios.run(workspace, sources, KEY_SCHEMA, args.selector)
+    if args.tables is None:
+        sources = {pair: pair_paths(args.data, pair) for pair in INTEGER_PAIRS}
+        finished = scenarios.run(workspace, sources, KEY_SCHEMA, args.selector)
+    else:
+        finished = scenarios.run_on_tables(workspace, *args.tables, args.keys, args.selector)
     return finished.answers_by_method() if args.by_method else scenarios.store_answer(workspace, finished)
 
 
@@ -117,7 +130,20 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--workspace", required=True, help="folder for the answers; name it again to resume")
     report.set_defaults(compute=_reconcile)
 
-    scenario = commands.add_parser("scenario", parents=[dataset, result], help="run one of the nine scenarios")
+    evolved = commands.add_parser("evolved", parents=[result], help="compare two Parquet tables whose schemas differ")
+    for side in ("original", "replacement"):
+        evolved.add_argument(side)
+    evolved.add_argument("--rename", action="append", nargs=2, default=[], metavar=("OLD", "NEW"))
+    evolved.add_argument("--identity", default="id", metavar="COLUMN", help="column that identifies a row")
+    evolved.add_argument("--workspace", required=True, help="folder for the differing records and the schema report")
+    evolved.set_defaults(compute=_evolved)
+
+    scenario = commands.add_parser("scenario", parents=[result], help="run one of the nine scenarios")
+    source = scenario.add_mutually_exclusive_group(required=True)
+    source.add_argument("--tables", nargs=2, metavar=("ORIGINAL", "REPLACEMENT"), help="any two Parquet tables")
+    source.add_argument("--data", help="folder that holds the dataset's tables")
+    scenario.add_argument("--keys", nargs="+", default=[], metavar="COLUMN", help="key columns of --tables")
+    scenario.add_argument("--workspace", help="folder for the loaded and counted tables")
     scenario.add_argument("selector", type=int, nargs="?", default=scenarios.DEFAULT_SCENARIO)
     scenario.add_argument("--by-method", action="store_true", help="give each method's answer instead of the right one")
     scenario.set_defaults(compute=_scenario)
@@ -126,5 +152,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=list(all_jobs()), metavar="JOB")
     run.set_defaults(compute=_run)
 
+    leftovers = commands.add_parser("leftovers", help="list the folders of a workspace that may be deleted")
+    leftovers.add_argument("workspace")
+    leftovers.add_argument("--master", help="Spark master URL")
+
     commands.add_parser("jobs", help="list the ready-made jobs")
     return parser

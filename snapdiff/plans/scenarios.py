@@ -4,7 +4,7 @@ A run resets its workspace, loads both snapshots into tables with a generated id
 answers from those, with every method that suits the assumptions.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -19,6 +19,7 @@ from snapdiff.plans.counted_tables import store_side_counts
 from snapdiff.sources.literals import as_schema
 from snapdiff.sources.parquet import read_with_identity
 from snapdiff.sources.workspace import Workspace
+from snapdiff.validation import check_keys
 
 
 @dataclass(frozen=True)
@@ -28,6 +29,13 @@ class Scenario:
     data: str
     methods: tuple[str, ...]
 
+    @property
+    def outer_join_method(self) -> str:
+        """The method of the formulation that comes to mind first: an outer join, reading null as blank if need be."""
+        if self.data == "clean":
+            return "strict"
+        return "blank" if self.question == "surplus" else "guarded"
+
 
 SCENARIOS = {
     1: Scenario("keys", "clean", ("safe", "strict", "per_column")),
@@ -52,7 +60,7 @@ class UnknownScenario(ValueError):
 
 @dataclass(frozen=True)
 class ScenarioRun:
-    """A run's tables, by side. They stay readable after a later run has reset the workspace."""
+    """A run's tables, by side. They are gone once a later run has reset the workspace."""
 
     scenario: Scenario
     keys: list[str]
@@ -89,17 +97,18 @@ def run(
 
     ``sources`` gives the Parquet paths of the original and the replacement for each kind of data that is needed.
     """
-    if selector not in SCENARIOS:
-        raise UnknownScenario(f"there is no scenario {selector!r}; choose from {min(SCENARIOS)} to {max(SCENARIOS)}")
-    scenario, key_schema = SCENARIOS[selector], as_schema(key_schema)
+    scenario, key_schema = _chosen(selector), as_schema(key_schema)
+    identity = "id"
+    while identity in map(str.lower, key_schema.names):
+        identity = f"row_{identity}"
     paths = dict(zip(SNAPSHOT_TABLES, sources[scenario.data]))
     for name in [ANSWER_TABLE, *SNAPSHOT_TABLES, *SNAPSHOT_TABLES.values()]:
         workspace.table(name).drop()
 
     def load_and_count(side: str) -> tuple[DataFrame, DataFrame]:
         table = workspace.table(SNAPSHOT_TABLES[side])
-        table.create(StructType([StructField("id", LongType(), nullable=False), *key_schema]))
-        table.append(read_with_identity(workspace.spark, paths[side], key_schema))
+        table.create(StructType([StructField(identity, LongType(), nullable=False), *key_schema]))
+        table.append(read_with_identity(workspace.spark, paths[side], key_schema, identity))
         snapshot = table.read()
         return snapshot, store_side_counts(workspace, side, snapshot, key_schema.names)
 
@@ -107,8 +116,25 @@ def run(
     return ScenarioRun(scenario, key_schema.names, dict(zip(paths, snapshots)), dict(zip(paths, counts)))
 
 
+def run_on_tables(
+    workspace: Workspace, original: str, replacement: str, keys: Sequence[str], selector: int = DEFAULT_SCENARIO
+) -> ScenarioRun:
+    """``run`` on any two Parquet tables, which are only read. A refusal raises ``ValueError`` and loads nothing."""
+    scenario = _chosen(selector)
+    old, new = side_by_side(workspace.spark, lambda path: workspace.spark.read.parquet(path), [original, replacement])
+    check_keys(old, new, keys, reserved=("oc", "nc", "n", "method"))
+    key_schema = StructType([StructField(key, old.schema[key].dataType) for key in keys])
+    return run(workspace, {scenario.data: (original, replacement)}, key_schema, selector)
+
+
 def store_answer(workspace: Workspace, finished: ScenarioRun) -> DataFrame:
     """Write a run's answer to the workspace and return it as stored."""
     table = workspace.table(ANSWER_TABLE)
     table.replace(finished.answer())
     return table.read()
+
+
+def _chosen(selector: int) -> Scenario:
+    if selector not in SCENARIOS:
+        raise UnknownScenario(f"there is no scenario {selector!r}; choose from {min(SCENARIOS)} to {max(SCENARIOS)}")
+    return SCENARIOS[selector]

@@ -14,6 +14,7 @@ from snapdiff.queries import (
     formulations,
     history,
     inspections,
+    items,
     maintenance,
     matching,
     records,
@@ -28,6 +29,7 @@ MODULES = (
     checks,
     breakdowns,
     records,
+    items,
     maintenance,
     deliveries,
     history,

@@ -5,11 +5,15 @@ from pyspark.sql import functions as F
 
 from snapdiff.operators.history import count_intervals, counts_on, late_rows, returning_keys, volume_forecast
 from snapdiff.operators.questions import differences
+from snapdiff.plans.archive import expire, repair, retention_figures, store_archive
 from snapdiff.plans.backfill import backfill_changes
 from snapdiff.queries.shared import same_key_sql
 from snapdiff.sources.dataset import KEYS, read_table
+from snapdiff.sources.signatures import input_signature
 from snapdiff.sources.workspace import Workspace
 
+RETENTION_DAYS = 7
+
 _CALENDAR_SQL = """
     calendar AS (
         SELECT snapshot_date, row_number() OVER days AS position,
@@ -119,3 +123,50 @@ FORECAST_SNAPSHOT_VOLUME_SQL = """
 def forecast_snapshot_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per id2, how far the latest snapshot's volume departs from the trend of the earlier ones."""
     return volume_forecast(read_table(spark, data_dir, "snapshot_history"), ["id2"])
+
+
+EXPIRE_SNAPSHOTS_SQL = """
+    SELECT snapshot_date, snapshot_date + 7 <= max(snapshot_date) OVER () AS expired,
+           if(expired, 0, n_rows) AS stored_rows, if(expired, n_keys, 0) AS counted_keys,
+           if(expired, n_rows, 0) AS counted_rows
+    FROM (SELECT snapshot_date, count(*) AS n_rows, count(DISTINCT [id1, id2]) AS n_keys FROM snapshot_history GROUP BY 1)
+"""
+
+
+def expire_snapshots(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
+    """Store the archive, drop the rows of week-old snapshots but keep their key counts, and report what is left."""
+    folder, history = Workspace(spark, workspace), read_table(spark, data_dir, "snapshot_history")
+    archive, counts, inputs = folder.table("archive"), folder.table("expired_counts"), input_signature(history)
+    if archive.progress.get("inputs") != inputs:
+        archive.drop()
+        counts.drop()
+        store_archive(archive, history, inputs)
+    expire(archive, counts, KEYS, RETENTION_DAYS)
+    return retention_figures(archive, counts)
+
+
+REPAIR_HISTORY_SQL = """
+    WITH remaining AS (
+        SELECT snapshot_date, id AS source_id, id1, id2, min(loaded_at) AS loaded_at, count(*) AS n_loads
+        FROM snapshot_history WHERE id IS NOT NULL GROUP BY ALL
+        UNION ALL
+        SELECT snapshot_date, id, id1, id2, loaded_at, 1 FROM snapshot_history WHERE id IS NULL
+    ),
+    judged AS (
+        SELECT *, coalesce(max(source_id) OVER (PARTITION BY snapshot_date), 0) AS highest,
+               source_id IS NOT NULL
+                   AND row_number() OVER (PARTITION BY snapshot_date, source_id ORDER BY loaded_at, id1, id2) = 1 AS keeps
+        FROM remaining
+    )
+    SELECT snapshot_date, if(keeps, source_id, highest + row_number() OVER others) AS id,
+           source_id, id1, id2, loaded_at, n_loads
+    FROM judged WINDOW others AS (PARTITION BY snapshot_date, keeps ORDER BY loaded_at, id1, id2, source_id)
+"""
+
+
+def repair_history(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
+    """Restore the archive's primary key: quarantine repeated loads, and renumber rows with null or clashing ids."""
+    folder = Workspace(spark, workspace)
+    repaired = folder.table("repaired_history")
+    repair(repaired, folder.table("removed_repeats"), read_table(spark, data_dir, "snapshot_history"), KEYS)
+    return repaired.read()

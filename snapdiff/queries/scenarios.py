@@ -1,21 +1,30 @@
 """The nine scenarios from load to answer, and how far their methods stray from the right answer."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from logging import getLogger
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapdiff.operators.counting import union_all
-from snapdiff.operators.methods import METHODS, compare_methods
+from snapdiff.concurrency import side_by_side
+from snapdiff.operators.checks import unexpected_rows
+from snapdiff.operators.counting import key_counts, union_all
+from snapdiff.operators.methods import METHODS, compare_methods, method_answers
+from snapdiff.operators.questions import diff
 from snapdiff.plans import scenarios
 from snapdiff.queries.shared import per_pair, per_pair_sql, tally_sql, union_sql
-from snapdiff.sources.dataset import INTEGER_PAIRS, KEY_SCHEMA, KEYS, PAIRS, pair_paths
+from snapdiff.sources.dataset import INTEGER_PAIRS, KEY_SCHEMA, KEYS, PAIRS, pair_paths, read_pair
 from snapdiff.sources.literals import literal_rows
+from snapdiff.sources.scratch import checkpointed
 from snapdiff.sources.workspace import Workspace
 
 _log = getLogger(__name__)
 
+# Key columns with the SQL for their blanks.
+_INTEGER_BLANKS = {"id1": "0", "id2": "0"}
+_RECORD_BLANKS = {"key1": "''", "key2": "''", "amount": "0"}
+
 
 def _unseen_sql(column: str) -> str:
     return f"""(
@@ -26,17 +35,18 @@ def _unseen_sql(column: str) -> str:
     )"""
 
 
-def method_rows_sql(question: str, method: str, old: str, new: str) -> str:
+def method_rows_sql(question: str, method: str, old: str, new: str, blanks: Mapping[str, str] = _INTEGER_BLANKS) -> str:
     """The rows that one method returns, stated by its rule rather than by the SQL that it imitates."""
-    partner = "coalesce(p.id1, 0) = coalesce(k.id1, 0) AND coalesce(p.id2, 0) = coalesce(k.id2, 0)"
+    partner = " AND ".join(f"coalesce(p.{key}, {blank}) = coalesce(k.{key}, {blank})" for key, blank in blanks.items())
     alone = f"NOT EXISTS (FROM known p WHERE {partner})"
-    null_partner = f"FROM known p WHERE {partner} AND coalesce(p.id1, p.id2) IS NULL"
-    has_null = "(k.id1 IS NULL OR k.id2 IS NULL)"
-    substantial = "(k.id1 <> 0 OR k.id2 <> 0)"
+    null_partner = f"FROM known p WHERE {partner} AND {' AND '.join(f'p.{key} IS NULL' for key in blanks)}"
+    has_null = f"({' OR '.join(f'k.{key} IS NULL' for key in blanks)})"
+    substantial = f"({' OR '.join(f'k.{key} <> {blank}' for key, blank in blanks.items())})"
+    own_key = ", ".join(f"k.{key}" for key in blanks)
     no_equal_partner = f"NOT EXISTS (FROM known p WHERE {partner} AND p.oc = k.nc)"
 
     def rows(condition: str, number: str = "k.nc", source: str = "k") -> str:
-        return f"SELECT k.id1, k.id2{'' if question == 'keys' else f', {number} AS nc'} FROM {source} WHERE {condition}"
+        return f"SELECT {own_key}{'' if question == 'keys' else f', {number} AS nc'} FROM {source} WHERE {condition}"
 
     rules = {
         ("keys", "safe"): [rows("k.oc = 0")],
@@ -63,7 +73,8 @@ def method_rows_sql(question: str, method: str, old: str, new: str) -> str:
         ],
     }
     return f"""
-        WITH counts AS {tally_sql(old, new)}, known AS (FROM counts WHERE oc > 0), k AS (FROM counts WHERE nc > 0)
+        WITH counts AS {tally_sql(old, new, ", ".join(blanks))},
+             known AS (FROM counts WHERE oc > 0), k AS (FROM counts WHERE nc > 0)
         {union_sql(rules[question, method])}
     """
 
@@ -189,12 +200,78 @@ def run_scenario(
             finished = _run(folder, data_dir, selector)
         except scenarios.UnknownScenario as refusal:
             _log.warning("run %d refused: %s", run_no, refusal)
-            runs.append(literal_rows(spark, [(run_no, selector, False, *[None] * 6)], _RUN_LOG_SCHEMA))
+            runs.append((run_no, selector, False, *[None] * 6))
             continue
-        heading = {"run_no": run_no, "scenario": selector, "accepted": True, "question": finished.scenario.question}
-        sizes = finished.sizes(scenarios.store_answer(folder, finished))
-        runs.append(sizes.select(*(F.lit(value).alias(name) for name, value in heading.items()), "*"))
-    return union_all(runs)
+        sizes = finished.sizes(scenarios.store_answer(folder, finished)).first()
+        runs.append((run_no, selector, True, finished.scenario.question, *sizes))
+    return literal_rows(spark, runs, _RUN_LOG_SCHEMA)
+
+
+def _numbered_sql(selector: int, rows_sql: str, method: str | None = None) -> str:
+    label = "" if method is None else f"'{method}' AS method, "
+    count = ", NULL::BIGINT AS nc" if scenarios.SCENARIOS[selector].question == "keys" else ""
+    return f"SELECT {selector} AS scenario, {label}*{count} FROM ({rows_sql})"
+
+
+def _numbered(selector: int, answer: DataFrame) -> DataFrame:
+    """``answer`` after its scenario's number, and with a null ``nc`` if its question gives none."""
+    count = [] if "nc" in answer.columns else [F.lit(None).cast("long").alias("nc")]
+    return answer.select(F.lit(selector).alias("scenario"), "*", *count)
+
+
+def _scenarios_on(data: str) -> dict[int, scenarios.Scenario]:
+    return {selector: scenario for selector, scenario in scenarios.SCENARIOS.items() if scenario.data == data}
+
+
+SCENARIO_OWN_TABLES_SQL = union_sql(
+    _numbered_sql(selector, method_rows_sql(scenario.question, method, *PAIRS["records"], _RECORD_BLANKS), method)
+    for selector, scenario in _scenarios_on("drift").items()
+    for method in scenario.methods
+)
+
+
+def scenario_own_tables(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
+    """Scenarios 3, 6 and 9 on the records, keyed by code, site and amount. One load serves all three."""
+    paths = pair_paths(data_dir, "records")
+    loaded = scenarios.run_on_tables(Workspace(spark, workspace), *paths, list(_RECORD_BLANKS))
+    return union_all(
+        _numbered(selector, replace(loaded, scenario=scenario).answers_by_method())
+        for selector, scenario in _scenarios_on("drift").items()
+    )
+
+
+def _disagreements_sql(selector: int, method: str) -> str:
+    scenario = scenarios.SCENARIOS[selector]
+    answers = union_sql(
+        _numbered_sql(selector, method_rows_sql(scenario.question, each, *PAIRS[scenario.data]), each)
+        for each in ("safe", method)
+    )
+    return f"""
+        SELECT scenario, id1, id2, nc,
+               count(*) FILTER (method = 'safe') AS n_expected, count(*) FILTER (method <> 'safe') AS n_actual
+        FROM ({answers}) GROUP BY ALL HAVING n_expected <> n_actual
+    """
+
+
+VERIFY_SCENARIO_ANSWERS_SQL = union_sql(
+    _disagreements_sql(selector, method)
+    for selector, method in enumerate(["strict", "guarded", "guarded"] * 2 + ["strict", "blank", "blank"], 1)
+)
+
+
+def verify_scenario_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows in which each scenario's answer by outer join departs from the rows that are expected of it."""
+
+    def check(pair: str) -> DataFrame:
+        old, new = (checkpointed(key_counts(snapshot, KEYS)) for snapshot in read_pair(spark, data_dir, pair))
+        expected, actual = [], []
+        for selector, scenario in _scenarios_on(pair).items():
+            found = method_answers(old, new, KEYS, scenario.question, [scenario.outer_join_method], weight="n")
+            actual.append(_numbered(selector, found.drop("method")))
+            expected.append(_numbered(selector, diff(old, new, KEYS, scenario.question, weight="n")))
+        return unexpected_rows(union_all(actual), union_all(expected))
+
+    return union_all(side_by_side(spark, check, INTEGER_PAIRS))
 
 
 def _method_scores_sql(question: str) -> str:

@@ -26,6 +26,16 @@ SCHEMAS = {
     "load_lines": "line_id BIGINT, batch_id BIGINT, sent_at TIMESTAMP_NTZ, received_at TIMESTAMP_NTZ, raw_line STRING",
     "key_remaps": "remap_id BIGINT, old_id1 INT, new_id1 INT",
     "match_reviews": "review_id BIGINT, original_id BIGINT, replacement_id BIGINT, is_same BOOLEAN",
+    "original_items": (
+        "id BIGINT, item_no BIGINT, depot STRING, label STRING, quantity INT, price DECIMAL(9, 2), weight FLOAT, "
+        "listed_on DATE, grade INT, bins ARRAY<INT>, box STRUCT<width: INT, height: INT, material: STRING>, "
+        "shelf STRING, min_stock INT"
+    ),
+    "replacement_items": (
+        "id BIGINT, item_no BIGINT, depot STRING, title STRING, quantity BIGINT, unit_price DECIMAL(14, 4), "
+        "weight DOUBLE, listed_at TIMESTAMP_NTZ, grade STRING, bins ARRAY<BIGINT>, "
+        "box STRUCT<height: BIGINT, depth: BIGINT, width: BIGINT>, maker STRING, list_price DECIMAL(14, 4)"
+    ),
 }
 
 # Each pair of snapshots: the original table and its replacement.
@@ -34,12 +44,14 @@ PAIRS = {
     "nulls": ("original_nulls", "replacement_nulls"),
     "drift": ("original_data", "replacement_data"),
     "records": ("original_records", "replacement_records"),
+    "items": ("original_items", "replacement_items"),
 }
 INTEGER_PAIRS = ("clean", "nulls", "drift")
 
-# The business key of the integer snapshots and of the records.
+# The business key of the integer snapshots, of the records and of the items.
 KEYS = ("id1", "id2")
 RECORD_KEYS = ("key1", "key2")
+ITEM_KEYS = ("item_no", "depot")
 
 # What the source systems write into a column when they have no value for it.
 DEFAULTS = {

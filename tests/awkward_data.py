@@ -62,6 +62,10 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
     old_ids, new_ids = ([None, 12345, *(row[0] for row in tables[name])] for name in PAIRS["records"])
     verdicts = [(rng.choice(old_ids), rng.choice(new_ids), rng.choice([True, False, None])) for _ in range(80)]
     tables["match_reviews"] = _with_ids(rng, verdicts + verdicts[:10])
+
+    items = [_item(rng) for _ in range(90)]
+    tables["original_items"] = _with_ids(rng, items + items[:20])
+    tables["replacement_items"] = _with_ids(rng, [_migrated(rng, item) for item in items[10:] + items[15:20]])
     return tables
 
 
@@ -102,6 +106,35 @@ def _record(rng: random.Random) -> tuple:
     )
 
 
+def _item(rng: random.Random) -> tuple:
+    return (
+        rng.choice([None, *range(20)]),
+        *rng.choices(TEXTS, k=2),
+        rng.choice(KEY_VALUES),
+        rng.choice([None, Decimal("0.00"), Decimal("2.00"), Decimal("9999999.99")]),
+        rng.choice([None, 0.0, -0.0, float("nan"), 0.5, 0.1]),
+        rng.choice([None, date(1900, 1, 1), date(2024, 3, 10)]),
+        rng.choice([None, 1]),
+        rng.choice([None, [], [None], [1, 2], [2, 1]]),
+        rng.choice([None, {}, {"material": "tin"}, {"width": 1, "height": 2}]),
+        rng.choice(TEXTS),
+        rng.choice(KEY_VALUES),
+    )
+
+
+def _migrated(rng: random.Random, item: tuple) -> tuple:
+    item_no, depot, label, quantity, price, weight, day, _, bins, box, shelf, _ = item
+    sides = {name: value for name, value in (box or {}).items() if name != "material"}
+    return (
+        *(item_no, depot, label, rng.choice([quantity] * 9 + [2**40])),
+        rng.choice([price] * 9 + [Decimal("2.0001")]),
+        weight and abs(weight),
+        day and datetime(day.year, day.month, day.day, 0, 0, 0, rng.choice([0] * 9 + [1])),
+        *("A", bins, rng.choice([sides or None, {**sides, "depth": 3}])),
+        *(rng.choice([shelf, label]), rng.choice([price, Decimal(2)])),
+    )
+
+
 def _history(rng: random.Random) -> list[tuple]:
     rows = []
     for day in (date(2023, 12, 31), *(date(2024, 3, number) for number in (1, 2, 3, 9, 10, 11))):

@@ -45,12 +45,14 @@ def sql_result(data_dir, sql: str) -> tuple[list[str], list[tuple]]:
         return result.columns, result.fetchall()
 
 
-def assert_matches_sql(df: DataFrame, data_dir, sql: str) -> None:
+def assert_matches_sql(df: DataFrame, data_dir, sql: str) -> Counter:
+    """Returns the ``bag`` of rows, for further checks."""
     columns, rows = sql_result(data_dir, sql)
     assert df.columns == columns
     found, expected = bag(df), bag(rows)
     assert not expected - found, "rows are missing"
     assert not found - expected, "there are extra rows"
+    return found
 
 
 def physical_plan(df: DataFrame) -> str:

@@ -40,6 +40,22 @@ def test_scenario_defaults_to_new_keys_under_drift(spark, data_root, workspace):
     assert_matches_sql(workspace.table("answer").read(), data_root / "sf0.001", DIFF_KEYS_SQL)
 
 
+def test_scenario_and_evolved_take_any_two_tables(spark, tmp_path, workspace, capsys):
+    old, new = str(tmp_path / "old.parquet"), str(tmp_path / "new.parquet")
+    write_rows(old, "id INT, code STRING, size INT", [(1, "a", 1)])
+    write_rows(new, "id INT, code STRING, volume BIGINT", [(5, "a", 1), (6, None, 2)])
+    folder = ["--workspace", str(workspace.folder)]
+
+    assert main(["scenario", "6", "--tables", old, new, "--keys", "code", *folder]) == 0
+    assert bag(workspace.table("answer").read()) == bag([(None, 1)])
+    assert main(["evolved", old, new, "--rename", "size", "volume", *folder, "--expect-empty"]) == ROWS_FOUND
+    assert bag(spark.read.parquet(workspace.path("differing_records"))) == bag([("new", 6, None, 2, 0, 1)])
+
+    capsys.readouterr()
+    assert main(["leftovers", str(workspace.folder)]) == 0
+    assert capsys.readouterr().out == ""
+
+
 def test_a_refusal_is_a_message_and_an_exit_code(spark, data_root, capsys):
     assert main(["scenario", "10", "--data", str(data_root / "sf0.001")]) == REFUSED
     assert "there is no scenario 10" in capsys.readouterr().err

@@ -6,11 +6,13 @@ import pytest
 
 from snapdiff import diff
 from snapdiff.operators import formulations as forms
+from snapdiff.operators.checks import unexpected_rows
 from snapdiff.operators.counting import stack
 from snapdiff.operators.methods import METHODS, compare_methods, method_answers
 from snapdiff.operators.values import rows_not_in
 from snapdiff.plans.scenarios import SCENARIOS
 from snapdiff.sources.dataset import KEYS
+from snapdiff.sources.literals import literal_rows
 from tests.support import bag, keys_frame
 
 N = None
@@ -74,6 +76,21 @@ def test_all_formulations_of_a_scenario_agree_on_its_worked_example(spark, selec
     assert_answers(spark, old, new, scenario.question, expected)
 
 
+@pytest.mark.parametrize("selector", SCENARIOS)
+def test_a_worked_example_passes_the_check_against_its_expected_rows(spark, selector):
+    scenario = SCENARIOS[selector]
+    old, new, answers = EXAMPLES[scenario.data]
+    pair = keys_frame(spark, old), keys_frame(spark, new), KEYS
+    actual = method_answers(*pair, scenario.question, [scenario.outer_join_method]).drop("method")
+    first, *others = answers[scenario.question]
+    wrong = (*first[:-1], 99)
+
+    assert unexpected_rows(actual, literal_rows(spark, [first, *others], actual.schema)).isEmpty()
+    found = unexpected_rows(actual, literal_rows(spark, [wrong, *others], actual.schema))
+    assert found.columns == [*actual.columns, "n_expected", "n_actual"]
+    assert bag(found) == bag([(*wrong, 1, 0), (*first, 0, 1)])
+
+
 PITFALLS = {
     "new combination of known values": (
         [(1, 1), (2, 2)],

@@ -8,6 +8,7 @@ from snapdiff.operators import skew
 from snapdiff.queries.catalog import all_jobs
 from snapdiff.sources.dataset import read_table, table_path
 from tests.awkward_data import awkward_tables, write_dataset
+from tests.result_shapes import RESULTS, assert_promised_shape
 from tests.support import NO_BROADCAST, assert_matches_sql, physical_plan, settings
 
 JOBS = all_jobs()
@@ -42,10 +43,9 @@ def test_job(spark, data_dir, name):
 
     plan = physical_plan(result)
     assert not [step for step in UNSCALABLE_STEPS if step in plan]
-    if name in WITHOUT_SQL:
-        result.collect()
-    else:
-        assert_matches_sql(result, data_dir, SQL[name])
+    rows = bag(result) if name in WITHOUT_SQL else assert_matches_sql(result, data_dir, SQL[name])
+    if name in RESULTS:
+        assert_promised_shape(name, result, list(rows.elements()))
 
 
 @pytest.mark.parametrize("name", ["diff_after_remaps", "remap_families", "diff_changed_ranges", "primary_key_check"])

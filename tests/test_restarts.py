@@ -11,6 +11,7 @@ from tests.support import Stopped, bag, stopping_after
 
 RESUMING_JOBS = [
     "backfill_history_diffs",
+    "expire_snapshots",
     "incremental_counts",
     "load_text_lines",
     "merge_counts",
@@ -19,7 +20,21 @@ RESUMING_JOBS = [
     "sync_snapshot",
     "upsert_records",
 ]
-RESETTING_JOBS = {"scenario_surplus_drift": 3, "load_with_identity": 2, "materialize_counts": 1, "new_key_rows": 0}
+RESETTING_JOBS = {
+    "scenario_surplus_drift": 3,
+    "load_with_identity": 2,
+    "materialize_counts": 1,
+    "new_key_rows": 0,
+    "repair_history": 1,
+}
+SKIPPING_JOBS = [
+    "diff_changed_ranges",
+    "expire_snapshots",
+    "merge_counts",
+    "reconciliation_report",
+    "replace_snapshot",
+    "sync_snapshot",
+]
 
 
 @pytest.fixture(scope="module")
@@ -65,3 +80,28 @@ def test_a_resetting_job_keeps_nothing_of_earlier_runs(spark, data_root, data_di
         run(spark, name, data_dir, tmp_path / "reused")
 
     assert run(spark, name, data_dir, tmp_path / "reused") == expected
+
+
+@pytest.mark.parametrize("name", SKIPPING_JOBS)
+def test_finished_work_is_skipped_until_a_file_is_overwritten(spark, tmp_path, name):
+    data_dir, folder = write_dataset(tmp_path / "data", awkward_tables(seed=2)), tmp_path / "reused"
+
+    def commits():
+        repeated_anyway = ("summary", "lost_keys")
+        return {path for path in folder.rglob("_versions/*") if path.parents[1].name not in repeated_anyway}
+
+    before, first_commits = run(spark, name, data_dir, folder), commits()
+    assert (bag(all_jobs()[name](spark, data_dir, str(folder))), commits()) == (before[0], first_commits)
+
+    write_dataset(data_dir, awkward_tables(seed=3))
+    assert run(spark, name, data_dir, folder) == run(spark, name, data_dir, tmp_path / "fresh") != before
+
+
+@pytest.mark.parametrize("name", ["scenario_keys_drift", "new_key_rows", "expire_snapshots"])
+def test_reruns_take_no_more_storage(spark, data_dir, tmp_path, name):
+    def stored_files():
+        all_jobs()[name](spark, data_dir, str(tmp_path))
+        return len(list(tmp_path.rglob("part-*.parquet")))
+
+    assert stored_files() == stored_files()
+    assert Workspace(spark, str(tmp_path)).leftovers() == []

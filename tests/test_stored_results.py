@@ -7,7 +7,8 @@ import pytest
 from snapdiff.operators.checks import count_bad_ids, unexpected_rows
 from snapdiff.plans import scenarios
 from snapdiff.plans.backfill import backfill_changes
-from snapdiff.plans.counted_tables import count_deliveries, merge_snapshot
+from snapdiff.plans.counted_tables import merge_snapshot
+from snapdiff.plans.daily_counts import count_deliveries
 from snapdiff.plans.loading import append_with_identity, load_lines
 from snapdiff.plans.publishing import publish_if_complete, synchronize, upsert
 from snapdiff.plans.reconciliation import reconcile
@@ -58,6 +59,26 @@ def test_an_unknown_scenario_loads_nothing(workspace, sources, selector):
     assert workspace.folder.names() == []
 
 
+def test_a_scenario_runs_on_any_tables_and_keys(spark, tmp_path, workspace):
+    paths = str(tmp_path / "old.parquet"), str(tmp_path / "new.parquet")
+    for path, rows in zip(paths, ([(7, "a", 1)], [(7, "a", 2), (7, N, 3), (7, "a", 4)])):
+        write_rows(path, "id INT, c STRING, other INT", rows)
+
+    assert bag(scenarios.run_on_tables(workspace, *paths, ["id", "c"], 9).answer()) == bag([(7, "a", 1), (7, N, 1)])
+    assert workspace.table("replacement").read().columns == ["row_id", "id", "c"]
+
+
+@pytest.mark.parametrize(("keys", "selector"), [([], 3), (["absent"], 3), (["id2"], 3), (["id1"], 0)])
+def test_a_refused_scenario_on_own_tables_loads_nothing(tmp_path, workspace, keys, selector):
+    paths = str(tmp_path / "old.parquet"), str(tmp_path / "new.parquet")
+    for path, schema in zip(paths, (KEY_SCHEMA, "id1 INT, id2 BIGINT")):
+        write_rows(path, schema, [(1, 1)])
+
+    with pytest.raises(ValueError):
+        scenarios.run_on_tables(workspace, *paths, keys, selector)
+    assert workspace.folder.names() == []
+
+
 def test_an_identity_continues_by_its_step_across_appends(spark, workspace):
     table = workspace.table("loads")
     table.create(f"row_id BIGINT, {SNAPSHOT_SCHEMA}")
@@ -122,13 +143,36 @@ def test_a_later_load_neither_repairs_nor_repeats_a_line(spark, workspace):
 
 
 def test_an_open_day_can_be_held_back_and_the_original_is_counted_once(spark, workspace):
-    table = workspace.table("counts")
+    tables = workspace.table("counts"), workspace.table("parsed")
     lines = lines_frame(spark, [(1, 1, "1,1"), (1, 2, "1,1"), (2, 2, "1,1"), (3, 2, "4,4")])
 
-    first_day = count_deliveries(table, keys_frame(spark, [(1, 1)]), lines, KEYS, through=march(1))
+    first_day = count_deliveries(*tables, keys_frame(spark, [(1, 1)]), lines, KEYS, through=march(1))
     assert bag(first_day) == bag([(1, 1, 1, 2)])
-    assert table.progress["done_through"] == "2024-03-01"
-    assert bag(count_deliveries(table, keys_frame(spark, []), lines, KEYS)) == bag([(1, 1, 2, 3), (4, 4, 1, 1)])
+    assert list(tables[0].progress) == ["2024-03-01"]
+    assert bag(count_deliveries(*tables, keys_frame(spark, []), lines, KEYS)) == bag([(1, 1, 2, 3), (4, 4, 1, 1)])
+
+
+def test_a_day_that_gains_lines_is_redone_and_no_other(spark, workspace):
+    counts, parsed = workspace.table("counts"), workspace.table("parsed")
+    log = [(1, 1, "1,1"), (2, 2, "2,2"), (3, 3, "3,3")]
+
+    def run():
+        return bag(count_deliveries(counts, parsed, keys_frame(spark, [(1, 1)]), lines_frame(spark, log), KEYS))
+
+    assert run() == bag([(1, 1, 1, 2), (2, 2, 1, 1), (3, 3, 1, 1)])
+    first_day, second_day, _ = parsed.folders()
+
+    log += [(4, 3, "NULL,"), (1, 3, "9,9")]
+    assert run() == bag([(1, 1, 1, 2), (2, 2, 1, 1), (3, 3, 1, 1), (N, 0, 1, 1)])
+    assert parsed.folders()[:2] == [first_day, second_day]
+
+    # An earlier delivery of line 2 turns up, and the log grows again between a stop and the restart.
+    log += [(2, 1, "1,1")]
+    with stopping_after(1), pytest.raises(Stopped):
+        run()
+    log += [(5, 1, "3,3")]
+    assert run() == bag([(1, 1, 2, 3), (3, 3, 2, 2), (N, 0, 1, 1)])
+    assert (len(parsed.parts), parsed.folders()[0], workspace.leftovers()) == (3, second_day, [])
 
 
 def test_a_backfill_writes_only_unfinished_redone_or_outdated_dates(spark, workspace):
@@ -159,8 +203,9 @@ def test_a_reconciliation_stores_all_answers_and_resumes_after_a_bad_pair(spark,
         reconcile(workspace, {"first": (old, new), "second": (old, new.union(new))}, KEYS)
     assert not workspace.table("summary").exists
 
-    # Were the finished pair done again, its new input would be refused.
-    summary = reconcile(workspace, {"first": (old, new.drop("id2")), "second": (old, old)}, KEYS)
+    finished = workspace.table("pairs/first/surplus").folders()
+    summary = reconcile(workspace, {"first": (old, new), "second": (old, old)}, KEYS)
+    assert workspace.table("pairs/first/surplus").folders() == finished
     assert bag(summary) == bag([("first", 6, 7, 1, 1, 1, 1, 1, 3, 2), ("second", 6, 6, 0, 0, 0, 0, 4, 0, 0)])
     answers = {
         "new_keys": [(0, 0)],
