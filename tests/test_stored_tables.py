@@ -193,9 +193,10 @@ def test_appends_keep_every_row_while_their_number_stays_bounded(spark, workspac
     table = workspace.table("log")
     for number in range(6):
         AppendedTable(table, max_parts=2).append(keys_frame(spark, [(None, number % 2)]), {"batch": number})
+        assert max(len(table.parts), len(table.unused_folders())) <= 2
 
     assert bag(table.read()) == bag([(None, 0), (None, 1)] * 3)
-    assert (len(table.parts), len(table.unused_folders()), table.progress) == (2, 2, {"batch": 5})
+    assert table.progress == {"batch": 5}
 
 
 def test_small_changes_never_rewrite_a_large_base(spark, workspace):
