@@ -5,6 +5,8 @@ the stage before it kept, and all but the last return the columns that they were
 table passes through every stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from snapdiff.llm.mixing import mix_sources
 from snapdiff.llm.personal_data import mask_personal_data
 from snapdiff.llm.quality_rules import drop_rejected
 from snapdiff.llm.queries import MIXTURE, read_corpus_table
+from snapdiff.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -23,7 +26,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the lowest id, of each group of exact and near copies. Rows without words or id stay."""
+    """Keep one row, with the lowest id, of each group of exact and near copies. Null texts and null ids stay."""
     return drop_near_duplicates(docs)
 
 
@@ -64,3 +67,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             scratch.release(*spent)
             spent = [docs]
         return scratch.keep(docs)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="new folder to write the mixture to, as Parquet")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -4,6 +4,7 @@ import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
+from uuid import uuid4
 from weakref import WeakSet
 
 import numpy as np
@@ -48,7 +49,7 @@ def supply_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w") as archive:
             for source in sorted(package.rglob("*.py")):
                 archive.writestr(str(source.relative_to(package.parent)), source.read_bytes())
-        target = fresh_folder(spark) / "snapdiff-sources.zip"
+        target = fresh_folder(spark) / f"snapdiff-{uuid4().hex}.zip"
         target.write_bytes(content.getvalue())
         spark.sparkContext.addPyFile(str(target))
     _SUPPLIED_CONTEXTS.add(spark.sparkContext)

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapdiff.functions.columns import cols, total
-from snapdiff.llm.batches import LeanScratch, corpus_bytes, row_bytes, unused_name
+from snapdiff.llm.batches import LeanScratch, corpus_bytes, row_bytes
 from snapdiff.llm.candidates import Probing, Screening
 from snapdiff.llm.exchange import bucket_count, round_trip
 from snapdiff.llm.overlaps import lowest_connected, verified_pairs
@@ -57,18 +57,23 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """``docs`` with only the lowest ``doc_id`` of each class, and that in one row even if it was repeated.
 
-    Texts without words and rows without an id are in no class, so they all stay.
+    Texts without words and rows without an id are linked with nothing, so they stay.
     """
     with LeanScratch() as scratch:
-        classes, n_members = _Search(docs, similarity, scratch).classes()
-        scratch.keep(classes)
-    members = broadcast_if_few(classes.select("doc_id"), n_members)
-    leaders = broadcast_if_few(classes.where("doc_id = component_id").select("doc_id"), n_members)
-    row = unused_name(docs, "__row")
-    whole_row = F.struct(*cols(docs.columns))
-    one_each = docs.join(leaders, "doc_id", "left_semi").groupBy("doc_id")
-    one_each = one_each.agg(F.min_by(whole_row, F.xxhash64(F.to_json(whole_row))).alias(row)).select(f"{row}.*")
-    return one_each.unionByName(docs.join(members, "doc_id", "left_anti"))
+        search = _Search(docs, similarity, scratch)
+        classes, n_members = search.classes()
+        followers = scratch.keep(classes).where("doc_id != component_id").select("doc_id")
+        leaders = docs.join(broadcast_if_few(followers, n_members), "doc_id", "left_anti").select(*cols(docs.columns))
+        repeated = search.screened.groupBy("doc_id").count().where("count > 1").select("doc_id").dropna()
+        repeated, n_repeated = scratch.store_with_count(repeated)
+        if not n_repeated:
+            return leaders
+        repeated = broadcast_if_few(scratch.keep(repeated), n_repeated)
+
+    row = F.struct(*cols(docs.columns))
+    one_each = leaders.join(repeated, "doc_id", "left_semi").groupBy("doc_id")
+    one_each = one_each.agg(F.min_by(row, F.xxhash64(F.to_json(row))).alias("row")).select("row.*")
+    return one_each.unionByName(leaders.join(repeated, "doc_id", "left_anti"))
 
 
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tuple[DataFrame, DataFrame]:
@@ -80,7 +85,7 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
     """
     with LeanScratch() as scratch:
         search = _Search(docs, similarity, scratch)
-        copies = search.copies.where("doc_id != node").distinct().toDF("doc_id", "original_id")
+        copies = search.copies.distinct().toDF("doc_id", "original_id")
         return scratch.keep(scratch.store(search.links())), scratch.keep(scratch.store(copies))
 
 
@@ -96,7 +101,7 @@ class _Search:
         self._form_cells(self._index(rows))
 
     def _screen(self, rows: DataFrame) -> None:
-        """Set ``screened``, and ``copies``: ``[doc_id, node]``, each open row with the lowest id that has its text."""
+        """Set ``screened``, and ``copies``: ``[doc_id, node]``, each further id of a text and its lowest."""
         n_buckets = bucket_count(rows.sparkSession, corpus_bytes(rows), _SCREENING_BUCKET_BYTES)
         is_open = F.col("open") & F.col("doc_id").isNotNull()
         screened = round_trip(rows, Screening(self.similarity, n_buckets), n_buckets)
@@ -104,7 +109,8 @@ class _Search:
         open_rows = self.screened.where(is_open).select("doc_id", "digest")
         nodes = open_rows.groupBy("digest").agg(F.min("doc_id").alias("node"))
         self.nodes, self.n_nodes = self.scratch.store_with_count(nodes)
-        self.copies = lookup_join(open_rows, self.nodes, ["digest"], "inner", self.n_nodes).select("doc_id", "node")
+        with_nodes = lookup_join(open_rows, self.nodes, ["digest"], "inner", self.n_nodes)
+        self.copies = with_nodes.where("doc_id != node").select("doc_id", "node")
 
     def _index(self, rows: DataFrame) -> DataFrame:
         """Set ``texts``, ``[node, text, weight]``, and give their entries in the index and their probes."""
@@ -150,13 +156,12 @@ class _Search:
         return links.where("doc_id < other_id").distinct()
 
     def classes(self) -> tuple[DataFrame, int]:
-        """The stored table ``[doc_id, component_id]`` of the ids that are linked or repeated, and its length.
+        """The stored table ``[doc_id, component_id]`` of the ids that are linked, and its length.
 
         A first round verifies the small cells, and random blocks of the large ones, which connects the bulk of any dense
         group. The second verifies all other pairs of the large cells, but for those within a cell's largest class.
         """
-        repeated = self.copies.groupBy("doc_id", "node").count().where("doc_id != node OR count > 1").drop("count")
-        classes, n_members = self._resolve(self._connections(_random_blocks(self.cells)).union(repeated))
+        classes, n_members = self._resolve(self._connections(_random_blocks(self.cells)).union(self.copies))
         if not self.n_large:
             return classes, n_members
 

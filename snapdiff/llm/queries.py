@@ -58,6 +58,38 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+_FOLDED_TEXT_SQL = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+_WORDS_SQL = rf"regexp_extract_all({_FOLDED_TEXT_SQL}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
+
+BENCHMARK_CONTAMINATION_SQL = f"""
+    WITH docs AS (SELECT doc_id, {_WORDS_SQL} AS words FROM documents),
+    items AS (SELECT DISTINCT item_id, {_WORDS_SQL} AS words, least(len(words), 13) AS width FROM benchmark),
+    item_windows AS (
+        SELECT item_id, hash(words) AS item, width, unnest(range(len(words) - width + 1)) AS item_start,
+               unnest([array_to_string(words[i + 1:i + width], ' ') FOR i IN range(len(words) - width + 1)]) AS run
+        FROM items WHERE width > 0
+    ),
+    doc_windows AS (
+        SELECT doc_id, unnest(range(len(words) - width + 1)) AS start,
+               unnest([array_to_string(words[i + 1:i + width], ' ') FOR i IN range(len(words) - width + 1)]) AS run
+        FROM docs JOIN (SELECT DISTINCT width FROM item_windows) ON width <= len(words)
+    ),
+    hits AS (
+        SELECT *, start - row_number() OVER (PARTITION BY doc_id, item_id, item, start - item_start ORDER BY start) AS streak
+        FROM doc_windows JOIN item_windows USING (run)
+    ),
+    matches AS (
+        SELECT doc_id, item_id, range(min(start), max(start + width)) AS covered
+        FROM hits GROUP BY doc_id, item_id, item, start - item_start, streak
+    )
+    SELECT doc_id, len(words) AS n_words, len(list_distinct(flatten(list(covered)))) AS n_hit,
+           count(DISTINCT item_id) AS n_items,
+           sha256(coalesce(string_agg(DISTINCT item_id::VARCHAR, ',' ORDER BY item_id::VARCHAR), '')) AS items_sha256,
+           n_hit > 0 AND 20 * n_hit >= n_words AS contaminated, coalesce(max(len(covered)), 0) AS longest_match
+    FROM docs LEFT JOIN matches USING (doc_id) GROUP BY doc_id, n_words
+"""
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document is quoted from the benchmark, and a digest of the items that it quotes."""
     found = find_contamination(read_corpus_table(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
@@ -113,6 +145,27 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", taken, "n_copies")
 
 
+NEAR_DUPLICATE_COMPONENTS_SQL = rf"""
+    WITH RECURSIVE sets AS (
+        SELECT doc_id, regexp_extract_all({_FOLDED_TEXT_SQL}, '[^\x20\x09-\x0D]+') AS words,
+               greatest(len(words) - 4, least(len(words), 1)) AS n_windows,
+               list_distinct([array_to_string(words[i + 1:i + 5], ' ') FOR i IN range(n_windows)]) AS shingles
+        FROM documents
+    ),
+    members AS (SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
+    links AS (
+        SELECT a.doc_id, b.doc_id AS other_id FROM members a JOIN members b USING (shingle)
+        GROUP BY a.doc_id, b.doc_id, a.size, b.size HAVING 100 * count(*) >= 75 * (a.size + b.size - count(*))
+    ),
+    reached AS (
+        SELECT doc_id, doc_id AS target FROM documents
+        UNION SELECT reached.doc_id, other_id FROM reached JOIN links ON links.doc_id = target
+    )
+    SELECT doc_id, len(shingles) AS n_shingles, min(target) AS component_id
+    FROM sets JOIN reached USING (doc_id) GROUP BY ALL
+"""
+
+
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of exact and near copies that each document is in, named by its lowest id."""
     return near_duplicate_classes(read_corpus_table(spark, data_dir))
@@ -135,6 +188,19 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
+URL_VERDICTS_SQL = f"""
+    WITH parts AS (
+        SELECT page_id, regexp_extract({_FOLDED_TEXT_SQL}, '://([^/?#]*)', 1) AS host,
+               regexp_extract(coalesce(text, ''), '://[^/?#]*([^?#]*)', 1) AS path
+        FROM (SELECT page_id, url AS text FROM pages)
+    )
+    SELECT page_id, host, path, suffix || prefix AS rule, coalesce(verdict, 'allow') AS verdict
+    FROM parts LEFT JOIN (VALUES {", ".join(map(repr, URL_RULES))}) rules(suffix, prefix, verdict)
+        ON ends_with('.' || host, '.' || suffix) AND starts_with(path, prefix)
+    QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC, length(suffix) DESC) = 1
+"""
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the crawl's policy allows each page, and by which rule."""
     rules = literal_rows(spark, URL_RULES, "host STRING, path STRING, verdict STRING")
@@ -142,5 +208,19 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(pages, rules).drop("url")
 
 
+QUERIES = (
+    toxicity_scores,
+    benchmark_contamination,
+    language_model_scores,
+    personal_data_spans,
+    quality_rule_verdicts,
+    source_mixture,
+    near_duplicate_components,
+    language_predictions,
+    quality_scores,
+    url_verdicts,
+)
+
+
 def _listed(spans: Column, *fields: str) -> Column:
     return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", *(span[name] for name in fields))), ",")

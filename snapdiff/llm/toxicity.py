@@ -117,27 +117,14 @@ def train_toxicity_model(
     are then fitted on their mentions alone. If there are more than ``max_mentions``, fewer examples are used. Without
     toxic examples, every text scores next to 0.
     """
-    examples = labelled_examples(docs, labels, max_examples).withColumn("toxic", F.col("label") > 0)
-    evidence = _candidate_terms(examples, max_terms)
-    vocabulary = docs.sparkSession.sparkContext.broadcast(evidence.index)
-
-    def bags(texts: pa.Array) -> dict:
-        sentences = Sentences(texts)
-        mentioning, terms = sentences.mentions(vocabulary.value)
-        offsets = pa.array(np.searchsorted(mentioning, sentences.bounds), pa.int32())
-        return {
-            "n_sentences": np.diff(sentences.bounds),
-            "terms": pa.ListArray.from_arrays(offsets, terms.astype(np.int32)),
-            "opens": pa.ListArray.from_arrays(offsets, run_heads(mentioning)),
-        }
-
     with LeanScratch() as scratch:
-        rows = annotate(examples, bags, "n_sentences BIGINT, terms ARRAY<INT>, opens ARRAY<BOOLEAN>")
-        rows = scratch.store(rows.withColumn("draw", F.xxhash64("doc_id", "text")).drop("text").dropDuplicates(["draw"]))
-        sizes = rows.select("draw", F.size("terms")).orderBy("draw").limit(max_examples).toArrow()
+        examples = scratch.store(labelled_examples(docs, labels, max_examples).withColumn("toxic", F.col("label") > 0))
+        evidence = _candidate_terms(examples, max_terms)
+        bags = scratch.store(_as_bags(examples, evidence.index))
+        sizes = bags.select("draw", F.size("terms")).orderBy("draw").limit(max_examples).toArrow()
         n_bags = np.searchsorted(np.cumsum(sizes[1].to_numpy()), max_mentions, "right")
         chosen = F.col("draw") <= sizes[0][n_bags - 1].as_py() if n_bags else F.lit(False)
-        weights, bias = fit_noisy_or(rows.where(chosen).toArrow().sort_by("draw"), evidence.to_numpy())
+        weights, bias = fit_noisy_or(bags.where(chosen).toArrow().sort_by("draw"), evidence.to_numpy())
     return ToxicityModel(pd.Series(weights, evidence.index)[weights > 0], bias)
 
 
@@ -177,6 +164,24 @@ def fit_noisy_or(bags: pa.Table, evidence: np.ndarray) -> tuple[np.ndarray, floa
     return fitted[:-1], float(bias if toxic.any() else _LOWEST_BIAS)
 
 
+def _as_bags(examples: DataFrame, terms: pd.Index) -> DataFrame:
+    """Each distinct example as a bag for ``fit_noisy_or``, with a ``draw`` that puts the bags in a random order."""
+    vocabulary = examples.sparkSession.sparkContext.broadcast(terms)
+
+    def bags(texts: pa.Array) -> dict:
+        sentences = Sentences(texts)
+        mentioning, mentioned = sentences.mentions(vocabulary.value)
+        offsets = pa.array(np.searchsorted(mentioning, sentences.bounds), pa.int32())
+        return {
+            "n_sentences": np.diff(sentences.bounds),
+            "terms": pa.ListArray.from_arrays(offsets, mentioned.astype(np.int32)),
+            "opens": pa.ListArray.from_arrays(offsets, run_heads(mentioning)),
+        }
+
+    rows = annotate(examples, bags, "n_sentences BIGINT, terms ARRAY<INT>, opens ARRAY<BOOLEAN>")
+    return rows.withColumn("draw", F.xxhash64("doc_id", "text")).drop("text").dropDuplicates(["draw"])
+
+
 def _candidate_terms(examples: DataFrame, max_terms: int) -> pd.Series:
     """For the terms that lean to toxic documents the most, the log-likelihood ratio against not leaning at all."""
     size, toxic_size = examples.agg(total(row_bytes()), total(row_bytes(), F.col("toxic"))).first()

@@ -96,7 +96,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
             check_option("verdict", figures["unknown"], VERDICTS)
         candidates = _candidates(sorted(figures["depths"]), sorted(figures["lengths"]))
         if figures["size"] <= MAX_INDEX_BYTES:
-            judged = _probe(parts, candidates, _publish_index(table, figures["size"] // FILE_BYTES + 1))
+            judged = _probe(parts, candidates, _publish_index(table, figures["size"] // FILE_BYTES + 1, scratch))
         else:
             judged = _join(parts, candidates, scratch.keep(table))
 
@@ -131,7 +131,7 @@ def _candidates(depths: Sequence[int], lengths: Sequence[int]) -> Column:
     return F.sort_array(F.flatten(pairs), asc=False)["rule"]
 
 
-def _publish_index(rules: DataFrame, n_files: int) -> list[str | None]:
+def _publish_index(rules: DataFrame, n_files: int, scratch: Scratch) -> list[str | None]:
     """Sort the rules into files by their digest, and give each file's name; an empty one has none."""
     spark = rules.sparkSession
     supply_package(spark)
@@ -141,11 +141,13 @@ def _publish_index(rules: DataFrame, n_files: int) -> list[str | None]:
 
     digests = rules.select(digest_of(F.col("rule")).alias("digest"), "rule", "blocks")
     parts = digests.withColumn("file", F.pmod("digest", F.lit(n_files))).groupBy("file")
+    contents = scratch.store(parts.applyInArrow(encode, "file BIGINT, content BINARY"))
     folder, names = fresh_folder(spark), [None] * n_files
-    for file, content in parts.applyInArrow(encode, "file BIGINT, content BINARY").toLocalIterator():
-        names[file] = f"url-rules-{uuid4().hex}.arrow"
-        (folder / names[file]).write_bytes(content)
-        spark.sparkContext.addFile(str(folder / names[file]))
+    for file in range(n_files):
+        for row in contents.where(F.col("file") == file).collect():
+            names[file] = f"url-rules-{uuid4().hex}.arrow"
+            (folder / names[file]).write_bytes(row.content)
+            spark.sparkContext.addFile(str(folder / names[file]))
     return names
 
 

@@ -5,11 +5,14 @@ from hashlib import sha256
 from statistics import fmean
 from zlib import crc32
 
+import duckdb
 import pytest
 
 from snapdiff.llm import queries
+from snapdiff.llm.__main__ import main
 from tests.llm import brute_force
 from tests.llm.support import in_order, stored_rows
+from tests.support import bag
 
 
 @pytest.fixture(scope="module")
@@ -140,3 +143,18 @@ def test_urls_are_judged_as_by_trying_every_rule(spark, data_dir):
     expected = [brute_force.url_verdict(page["url"], queries.URL_RULES) for page in stored_rows(data_dir, "pages")]
 
     assert in_order(queries.url_verdicts(spark, str(data_dir)), "host", "path", "rule", "verdict") == expected
+
+
+@pytest.mark.parametrize("name", ["benchmark_contamination", "near_duplicate_components", "url_verdicts"])
+def test_the_command_writes_the_rows_of_the_querys_sql(spark, data_root, tmp_path, name):
+    data_dir, output = data_root / "sf0.001", str(tmp_path / "result")
+    with duckdb.connect() as connection:
+        for table in ("documents", "benchmark", "pages"):
+            connection.read_parquet(str(data_dir / f"{table}.parquet")).create_view(table)
+        expected = connection.sql(getattr(queries, f"{name.upper()}_SQL"))
+        columns, rows = expected.columns, expected.fetchall()
+
+    main([name, "--data", str(data_dir), "--output", output])
+
+    written = spark.read.parquet(output)
+    assert (written.columns, bag(written)) == (columns, bag(rows))
