@@ -36,18 +36,18 @@ def snapshot_frame(spark: SparkSession, keys: Iterable, first_id: int = 1) -> Da
     return literal_rows(spark, [(number, *key) for number, key in enumerate(keys, first_id)], SNAPSHOT_SCHEMA)
 
 
-def sql_result(data_dir, sql: str) -> tuple[list[str], list[tuple]]:
+def sql_result(data_dir, sql: str, more_tables: Iterable[str] = ()) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives for ``sql`` over a dataset."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
+        for name in [*SCHEMAS, *more_tables]:
             connection.read_parquet(table_path(data_dir, name)).create_view(name)
         result = connection.sql(sql)
         return result.columns, result.fetchall()
 
 
-def assert_matches_sql(df: DataFrame, data_dir, sql: str) -> Counter:
+def assert_matches_sql(df: DataFrame, data_dir, sql: str, more_tables: Iterable[str] = ()) -> Counter:
     """Returns the ``bag`` of rows, for further checks."""
-    columns, rows = sql_result(data_dir, sql)
+    columns, rows = sql_result(data_dir, sql, more_tables)
     assert df.columns == columns
     found, expected = bag(df), bag(rows)
     assert not expected - found, "rows are missing"
