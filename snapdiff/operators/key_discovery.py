@@ -29,9 +29,9 @@ def minimal_keys(old: DataFrame, new: DataFrame, columns: Sequence[str], percent
     """``[column_set, n_columns, old_distinct, new_distinct]``: the smallest sets that nearly identify a record.
 
     A set qualifies if, in each snapshot, it has ``percent`` of the distinct combinations of all ``columns``. The search
-    goes up from single columns. It never counts a set that holds a qualifying one, that lies within a failed one, or whose
-    parts have too few values for their product to qualify. Texts are shuffled once, and as integers from then on. Two
-    numbers per counted set are collected.
+    goes up from single columns. It never counts a set that holds a qualifying one, that lies within a failed one, or
+    whose parts have too few values for their product to qualify. Texts are shuffled once, and as integers from then on.
+    Two numbers per counted set are collected.
     """
     if len(columns) > MAX_COLUMNS:
         raise ValueError(f"name at most {MAX_COLUMNS} candidate columns; the number of sets doubles with each")
@@ -95,7 +95,7 @@ def _with_coded_texts(combos: DataFrame, columns: Sequence[str]) -> tuple[DataFr
 
 
 def _padded_sets(singles: dict[ColumnSet, Distinct], columns: Sequence[str]) -> dict[ColumnSet, Distinct]:
-    """Each column along with all those of few values, and its upper bound. If such a set fails, so do all its subsets."""
+    """Each column along with all those of few values, and its upper bound. If it fails, so do all its subsets."""
     few, bound = set(), (1, 1)
     for (name,), distinct in sorted(singles.items(), key=lambda single: single[::-1]):
         if max(wider := tuple(map(mul, bound, distinct))) <= FEW_COMBINATIONS:

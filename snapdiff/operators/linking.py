@@ -6,8 +6,8 @@ records agree, here an integer with a bit for each. Records with the same values
 Blocks of the smallest patterns that are good enough tell which records have any candidate. Those blocks are then split
 by the columns in which some of their pairs agree and others do not, so that every pair shares a block of its very own
 pattern. In each pass a record goes to its best block that the other side also reaches, and the two sides of a block are
-paired off in order of id. The outcome is that of sorting all pairs by score and taking each whose records are still free,
-but the work is linear in the records, even if a third of them are identical.
+paired off in order of id. The outcome is that of sorting all pairs by score and taking each whose records are still
+free, but the work is linear in the records, even if a third of them are identical.
 """
 
 import math
@@ -37,8 +37,8 @@ def link_records(
     """``[old_id, new_id, score, ambiguous]``, with no id twice. ``model`` must come from ``fit_agreement_model``.
 
     Two records can be linked if the values that they share reach ``min_score`` on their own, which depends on nothing
-    but the two and the model. Values that both lack only add to the ``score`` of such a pair. A link is ``ambiguous`` if
-    a third record agrees in all that its two records agree in.
+    but the two and the model. Values that both lack only add to the ``score`` of such a pair. A link is ``ambiguous``
+    if a third record agrees in all that its two records agree in.
     """
     if len(layout.columns) > MAX_COLUMNS:
         raise ValueError(f"link on at most {MAX_COLUMNS} columns; the number of patterns doubles with each")
@@ -64,7 +64,7 @@ def minimal_patterns(layout: RecordLayout, model: MatchModel, min_score: float)
         for pattern in range(1, 2 ** len(weights))
         if sum(weight for bit, weight in weights.items() if pattern & bit) >= needed
     }
-    return sorted(pattern for pattern in enough if not any(pattern & bit and pattern - bit in enough for bit in weights))
+    return sorted(enough - {pattern | bit for pattern in enough for bit in weights if not pattern & bit})
 
 
 def _hashed(df: DataFrame, layout: RecordLayout) -> DataFrame:
@@ -106,7 +106,8 @@ def _possible_patterns(records: DataFrame, minimal: Sequence[int], n_columns: in
         old, new = (f"if({side} > 0, hashes[{at}], NULL)" for side in ("oc", "nc"))
         always.append(F.expr(f"min({old}) = max({new}) AND max({old}) = min({new})"))
         possibly.append(F.expr(f"min({old}) <= max({new}) AND max({old}) >= min({new})"))
-    agreement = members.groupBy("block").agg(_as_pattern(always).alias("always"), _as_pattern(possibly).alias("possibly"))
+    masks = _as_pattern(always).alias("always"), _as_pattern(possibly).alias("possibly")
+    agreement = members.groupBy("block").agg(*masks)
     each_pattern = f"""
         aggregate(
             filter(sequence(0, {n_columns - 1}), at -> bit_get(possibly - always, at) = 1),
@@ -120,7 +121,7 @@ def _possible_patterns(records: DataFrame, minimal: Sequence[int], n_columns: in
 
 
 def _link_best_first(entries: DataFrame, scratch: Scratch) -> DataFrame:
-    """``[old_id, new_id, log_odds, ambiguous]``. Each pass uses up at least the best block left; one or two usually do."""
+    """``[old_id, new_id, log_odds, ambiguous]``. A pass uses up the best block at least; two usually do."""
     schema = "old_id BIGINT, new_id BIGINT, log_odds DOUBLE, ambiguous BOOLEAN"
     found = [literal_rows(entries.sparkSession, [], schema)]
     stored, n_entries = scratch.store_with_count(entries.withColumn("ambiguous", F.lit(False)))

@@ -92,7 +92,7 @@ def fit_match_model(verdicts: DataFrame) -> MatchModel:
 
 
 def fit_agreement_model(verdicts: DataFrame) -> MatchModel:
-    """Fit two weights per column: for equal values, and for two missing ones. One below zero is noise, and made zero."""
+    """Fit two weights per column: for equal values, and for two missing ones. One below zero is noise, and is cut."""
     columns = verdicts.schema["likeness"].dataType.names
     fitted = _fit(verdicts, [(column, level) for column in columns for level in AGREEING])
     return MatchModel(fitted.intercept, {finding: max(weight, 0.0) for finding, weight in fitted.weights.items()})

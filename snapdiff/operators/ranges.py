@@ -82,7 +82,7 @@ def differences_by_fingerprint(
     """
     if ranges.column not in keys:
         raise ValueError(f"the ranges must be those of a key column, which {ranges.column!r} is not")
-    suspects, n_suspects = checkpointed_with_count(compared.where("NOT same").select(F.col("range_no").alias("__range")))
+    suspects, n_suspects = checkpointed_with_count(compared.where("NOT same").selectExpr("range_no AS __range"))
     if fits_broadcast(n_suspects):
         pushed = ranges.covering(suspects.toArrow()[0].to_pylist())
         old, new = (

@@ -1,8 +1,8 @@
 """Comparing snapshots whose columns were added, dropped, renamed or widened.
 
 Columns and struct fields pair by name, never by position. A pair is compared in a type that holds both sides' values
-exactly, so the change of schema alone makes no difference and hides none: a float is not the double that prints like it,
-and a date is its midnight. A null struct equals one whose fields are all null.
+exactly, so the change of schema alone makes no difference and hides none: a float is not the double that prints like
+it, and a date is its midnight. A null struct equals one whose fields are all null.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ class Alignment(NamedTuple):
 
     old: DataFrame
     new: DataFrame
-    # ``REPORT_SCHEMA``. A change is ``added``, ``dropped``, ``renamed``, ``widened``, ``retyped`` or ``not_comparable``.
+    # A change is ``added``, ``dropped``, ``renamed``, ``widened``, ``retyped`` or ``not_comparable``.
     report: DataFrame
 
 
@@ -46,8 +46,8 @@ def align(old: DataFrame, new: DataFrame, renames: Mapping[str, str] | None = No
     if unknown := sorted(pairing.renames.keys() - pairing.applied):
         raise ValueError(f"the original lacks the renamed columns {unknown}")
     return Alignment(
-        old.select(*(pair.convert_old(col(pair.old_name)).alias(pair.name) for pair in pairs)),
-        new.select(*(pair.convert_new(col(pair.name)).alias(pair.name) for pair in pairs)),
+        old.select(*(pair.from_old(col) for pair in pairs)),
+        new.select(*(pair.from_new(col) for pair in pairs)),
         literal_rows(old.sparkSession, pairing.changes, REPORT_SCHEMA).coalesce(1),
     )
 
@@ -84,8 +84,8 @@ def _agreement(
     key_pairs = _Pairing({}).of_fields(*(df.select(*cols(keys)).schema for df in (old, new)), "", "")
     if len(key_pairs) < len(keys):
         raise ValueError(f"the key columns {list(keys)} are of unlike kinds in the two snapshots")
-    old_key = F.struct(*(pair.convert_old(col(pair.name)).alias(pair.name) for pair in key_pairs))
-    new_key = F.struct(*(pair.convert_new(col(pair.name)).alias(pair.name) for pair in key_pairs))
+    old_key = F.struct(*(pair.from_old(col) for pair in key_pairs))
+    new_key = F.struct(*(pair.from_new(col) for pair in key_pairs))
     old_values, new_values = (F.struct(*cols(dict.fromkeys(field.name for field in side))) for side in zip(*pairs))
 
     rows = old.select(old_key.alias("key"), old_values.alias("old")).unionByName(
@@ -110,6 +110,12 @@ class _Pair(NamedTuple):
     convert_old: Conversion
     convert_new: Conversion
 
+    def from_old(self, field: Callable[[str], Column]) -> Column:
+        return self.convert_old(field(self.old_name)).alias(self.name)
+
+    def from_new(self, field: Callable[[str], Column]) -> Column:
+        return self.convert_new(field(self.name)).alias(self.name)
+
 
 class _Pairing:
     """Walks two schemas side by side, and notes their ``changes`` on the way."""
@@ -151,8 +157,8 @@ class _Pairing:
         if isinstance(old, T.StructType) and isinstance(new, T.StructType):
             if pairs := self.of_fields(old, new, f"{old_path}.", f"{path}."):
                 return (
-                    lambda value: F.struct(*(pair.convert_old(value[pair.old_name]).alias(pair.name) for pair in pairs)),
-                    lambda value: F.struct(*(pair.convert_new(value[pair.name]).alias(pair.name) for pair in pairs)),
+                    lambda struct: F.struct(*(pair.from_old(struct.getField) for pair in pairs)),
+                    lambda struct: F.struct(*(pair.from_new(struct.getField) for pair in pairs)),
                 )
         elif isinstance(old, T.ArrayType) and isinstance(new, T.ArrayType):
             return tuple(map(_for_each, self._of_types(old.elementType, new.elementType, old_path, path)))

@@ -63,7 +63,8 @@ def measure_spread(
     """Find the hot values of ``keys`` and even cuts of the integer column ``order_by``.
 
     Unless ``n_rows`` is given it reads ``df`` twice, so pass a scan or a cached table. The sample has
-    ``SAMPLES_PER_SLICE`` rows of two numbers for each of at most ``MAX_SLICES`` slices: 4 MB, however large the table is.
+    ``SAMPLES_PER_SLICE`` rows of two numbers for each of at most ``MAX_SLICES`` slices: 4 MB, however large the table
+    is.
     """
     return measure_spreads(df, [keys], order_by, n_rows)[0]
 

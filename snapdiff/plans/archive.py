@@ -28,10 +28,10 @@ def store_archive(archive: Table, history: DataFrame, inputs: str | None = None)
 
 
 def expire(archive: Table, counts: Table, keys: Sequence[str], days: int) -> None:
-    """Reduce each snapshot that is ``days`` or more older than the latest to ``[snapshot_date, *keys, n]`` in ``counts``.
+    """Reduce snapshots ``days`` or more before the latest to ``[snapshot_date, *keys, n]`` in ``counts``.
 
-    Counts are stored before rows are dropped, and by date, so a restart neither loses nor repeats any. Files that another
-    process wrote leave the table but are not deleted; a warning names them.
+    Counts are stored before rows are dropped, and by date, so a restart neither loses nor repeats any. Files that
+    another process wrote leave the table but are not deleted; a warning names them.
     """
     if days < 1:
         raise ValueError("keep one day or more")
@@ -48,7 +48,7 @@ def expire(archive: Table, counts: Table, keys: Sequence[str], days: int) -> Non
 
 
 def retention_figures(archive: Table, counts: Table) -> DataFrame:
-    """``[snapshot_date, expired, stored_rows, counted_keys, counted_rows]``, from every file in the archive's folder."""
+    """``[snapshot_date, expired, stored_rows, counted_keys, counted_rows]``, from all of the archive's files."""
     rows = archive.spark.read.schema(archive.read().schema).parquet(str(archive.folder)).select(DATE)
     both = rows.unionByName(counts.read().select(DATE, "n"), allowMissingColumns=True)
     return both.groupBy(DATE).agg(
@@ -60,16 +60,17 @@ def retention_figures(archive: Table, counts: Table) -> DataFrame:
 
 
 def repair(repaired: Table, quarantine: Table, history: DataFrame, keys: Sequence[str], identity: str = "id") -> None:
-    """Replace ``repaired`` with ``[snapshot_date, identity, source_id, *keys, loaded_at, n_loads]``, keyed by the first two.
+    """Replace ``repaired`` with ``[snapshot_date, identity, source_id, *keys, loaded_at, n_loads]``.
 
-    Rows equal in date, id and key are one row loaded several times. The earliest stays, and the others replace the rows of
-    ``quarantine``. Rows without an id are true copies and all stay. In the order of ``loaded_at``, key and id, the first
-    row with an id keeps it, and all others continue after the date's highest.
+    Rows equal in date, id and key are one row loaded several times. The earliest stays, and the others replace the rows
+    of ``quarantine``. Rows without an id are true copies and all stay. In the order of ``loaded_at``, key and id, the
+    first row with an id keeps it, and all others continue after the date's highest.
     """
     source = col(identity).cast("long").alias("source_id")
     rows, row = history.select(DATE, source, *cols(keys), LOADED_AT), [DATE, "source_id", *keys]
     has_id = F.col("source_id").isNotNull()
-    merged = rows.where(has_id).groupBy(*cols(row)).agg(F.min(LOADED_AT).alias(LOADED_AT), F.count("*").alias("n_loads"))
+    loads = rows.where(has_id).groupBy(*cols(row))
+    merged = loads.agg(F.min(LOADED_AT).alias(LOADED_AT), F.count("*").alias("n_loads"))
 
     with Scratch() as scratch:
         remaining = scratch.store(merged.union(rows.where(~has_id).withColumn("n_loads", F.lit(1))))
@@ -90,7 +91,8 @@ def _with_sound_ids(remaining: DataFrame, keys: Sequence[str], scratch: Scratch)
     order, claim = [LOADED_AT, *keys, "source_id"], [DATE, "source_id"]
     parts = [part for value in cols(order) for part in (value.isNull(), value)]
     place = F.struct(*(part.alias(f"part{at}") for at, part in enumerate(parts)))
-    claims = remaining.dropna(subset="source_id").groupBy(*claim).agg(F.min(place).alias("__first"), F.count("*").alias("n"))
+    claimants = remaining.dropna(subset="source_id").groupBy(*claim)
+    claims = claimants.agg(F.min(place).alias("__first"), F.count("*").alias("n"))
     contested, n_contested = scratch.store_with_count(claims.where("n > 1").drop("n"))
     judged = lookup_join(remaining, contested, claim, "left", n_contested)
     keeps = F.col("source_id").isNotNull() & (F.col("__first").isNull() | (place == F.col("__first")))

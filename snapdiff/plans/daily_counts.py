@@ -1,8 +1,8 @@
 """Keeping a table of key counts current from a delivery log, one day at a time.
 
 A day of the log is known by a checksum of its rows, its *edition*. Each edition's lines are parsed and stored once, and
-the counts record which edition of each day they hold. So a day that was still open, or that gains lines later, is simply
-a new edition, and the counts move by the difference.
+the counts record which edition of each day they hold. So a day that was still open, or that gains lines later, is
+simply a new edition, and the counts move by the difference.
 """
 
 from collections.abc import Collection, Sequence
@@ -29,8 +29,8 @@ def count_deliveries(
     """Keep ``[*keys, added, n]`` in ``table``: the original's counts plus one copy for each valid first delivery.
 
     The log is scanned for its checksums, but only new and changed days, up to ``through``, are shuffled and parsed into
-    ``parsed``. A day that has left the log stays counted. Each day is committed together with its edition, so the job can
-    stop anywhere.
+    ``parsed``. A day that has left the log stays counted. Each day is committed together with its edition, so the job
+    can stop anywhere.
     """
     counts = SummedTable(table, keys)
     if not table.exists:
@@ -64,7 +64,7 @@ def _parse_days(parsed: Table, lines: DataFrame, keys: Sequence[str], editions:
 
 
 def _daily_changes(parsed: Table, keys: Sequence[str], before: Collection[int], after: Collection[int]) -> DataFrame:
-    """``[day, *keys, n]``: what each day adds or takes back, if the editions change from ``before`` to ``after`` in order.
+    """``[day, *keys, n]``: what each day adds or takes back, as the editions ``after`` replace those ``before``.
 
     A new edition can hold an earlier delivery of a line that another day has counted, which then no longer counts.
     """
@@ -77,10 +77,8 @@ def _daily_changes(parsed: Table, keys: Sequence[str], before: Collection[int],
 
     # A line has at most two rows for each day.
     delivery = record(day=day, was=was, will=will, key=F.when(is_loaded(), F.struct(*cols(keys))))
-    per_line = touched.union(others).groupBy("line_id")
-    per_line = per_line.agg(
-        F.sort_array(F.collect_list(delivery)).alias("deliveries"), F.collect_set(F.when(was != will, day)).alias("days")
-    )
+    deliveries, changed_days = F.sort_array(F.collect_list(delivery)), F.collect_set(F.when(was != will, day))
+    per_line = touched.union(others).groupBy("line_id").agg(deliveries.alias("deliveries"), changed_days.alias("days"))
 
     def counted(last_changed: Column, sign: int) -> Column:
         in_effect = F.filter("deliveries", lambda row: F.when(row.day <= last_changed, row.will).otherwise(row.was))

@@ -1,8 +1,8 @@
 """Tables that take frequent small changes at a cost that follows the change, not the table.
 
-A change is appended and merged with the rest on reading. Once enough have piled up, the newest are merged into one part.
-An older part joins in only when the newer ones have grown to half its size, so a row is rewritten a logarithmic number of
-times, and small changes leave a large table alone.
+A change is appended and merged with the rest on reading. Once enough have piled up, the newest are merged into one
+part. An older part joins in only when the newer ones have grown to half its size, so a row is rewritten a logarithmic
+number of times, and small changes leave a large table alone.
 """
 
 from abc import ABC, abstractmethod

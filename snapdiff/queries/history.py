@@ -129,7 +129,9 @@ EXPIRE_SNAPSHOTS_SQL = """
     SELECT snapshot_date, snapshot_date + 7 <= max(snapshot_date) OVER () AS expired,
            if(expired, 0, n_rows) AS stored_rows, if(expired, n_keys, 0) AS counted_keys,
            if(expired, n_rows, 0) AS counted_rows
-    FROM (SELECT snapshot_date, count(*) AS n_rows, count(DISTINCT [id1, id2]) AS n_keys FROM snapshot_history GROUP BY 1)
+    FROM (
+        SELECT snapshot_date, count(*) AS n_rows, count(DISTINCT [id1, id2]) AS n_keys FROM snapshot_history GROUP BY 1
+    )
 """
 
 
@@ -154,9 +156,8 @@ REPAIR_HISTORY_SQL = """
     ),
     judged AS (
         SELECT *, coalesce(max(source_id) OVER (PARTITION BY snapshot_date), 0) AS highest,
-               source_id IS NOT NULL
-                   AND row_number() OVER (PARTITION BY snapshot_date, source_id ORDER BY loaded_at, id1, id2) = 1 AS keeps
-        FROM remaining
+               source_id IS NOT NULL AND row_number() OVER claims = 1 AS keeps
+        FROM remaining WINDOW claims AS (PARTITION BY snapshot_date, source_id ORDER BY loaded_at, id1, id2)
     )
     SELECT snapshot_date, if(keeps, source_id, highest + row_number() OVER others) AS id,
            source_id, id1, id2, loaded_at, n_loads

@@ -72,7 +72,7 @@ def test_a_repair_merges_reloads_and_renumbers_clashes(spark, workspace):
 
 
 def test_tied_rows_are_ranked_by_several_tasks(spark):
-    rows = spark.range(6000).select((F.col("id") % 2).alias("half"), F.when(F.col("id") < 10, -F.col("id")).alias("value"))
+    rows = spark.range(6000).selectExpr("id % 2 AS half", "if(id < 10, -id, NULL) AS value")
 
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}), Scratch() as scratch:
         ranked = with_rank(rows, ["value"], "rank", scratch, within=["half"])

@@ -34,8 +34,9 @@ PAIRS = [
 
 @pytest.mark.parametrize(("old_type", "new_type", "equal", "unequal"), PAIRS, ids=[row[0] for row in PAIRS])
 def test_values_compare_exactly_across_types(spark, workspace, old_type, new_type, equal, unequal):
+    pairs = list(enumerate(unequal + equal))
     old, new = (
-        literal_rows(spark, [(at, at, pair[side]) for at, pair in enumerate(unequal + equal)], f"id INT, k INT, v {kind}")
+        literal_rows(spark, [(at, at, pair[side]) for at, pair in pairs], f"id INT, k INT, v {kind}")
         for side, kind in enumerate([old_type, new_type])
     )
 
