@@ -18,8 +18,9 @@ _COUNT_CEILING = np.iinfo(np.uint32).max
 class Screening:
     """Tells for each of ``[doc_id, digest, text]`` its number of shingles and whether it is ``open`` to a link.
 
-    A text with too many shingles that no other row has cannot reach the similarity with any, so it needs no place in the
-    index. Looking at a part of the universe proves that for most texts. Shortened keys that collide only leave more open.
+    A text with too many shingles that no other row has cannot reach the similarity with any, so it needs no place in
+    the index. Looking at a part of the universe proves that for most texts. Shortened keys that collide only leave more
+    open.
     """
 
     similarity: Similarity

@@ -4,7 +4,8 @@ Each task cuts its documents into shards, builds a suffix array of each, and sea
 item in it. Words are compared as they are, not by hash, and the corpus is never shuffled. The benchmark is sent to the
 executors in blocks of bounded size, each of which takes one pass over the corpus.
 
-A benchmark has the columns ``item_id`` and ``text``. Positions count words from 0; ``suffix_array`` says what a word is.
+A benchmark has the columns ``item_id`` and ``text``. Positions count words from 0; ``suffix_array`` says what a word
+is.
 """
 
 from collections.abc import Iterator

@@ -3,8 +3,8 @@
 As Spark rows they would cost several times their own size and microseconds each. Here the records that a batch of
 documents has for one bucket of keys travel as a single row, a parcel. Spark does the shuffling and grouping as ever.
 
-A record is a NumPy structure with a hashed ``key``. Callers combine equal keys within a batch first, so that a key which
-fills the corpus costs its bucket one record per batch.
+A record is a NumPy structure with a hashed ``key``. Callers combine equal keys within a batch first, so that a key
+which fills the corpus costs its bucket one record per batch.
 """
 
 from collections.abc import Callable, Iterator

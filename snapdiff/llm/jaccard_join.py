@@ -42,9 +42,10 @@ _INDEX_BUCKET_BYTES = 2 * 2**20
 def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """``[doc_id, n_shingles, component_id]`` for each row: its set's size, and the lowest id that links lead to.
 
-    A text of fewer words than a shingle is one shingle. A text without words, null included, has none and is linked with
-    nothing. Rows with one id are in one class whatever their texts, and a row with a null id has a null class. Pairs
-    that are already connected are not all verified, so a large group of near copies costs little more than its size.
+    A text of fewer words than a shingle is one shingle. A text without words, null included, has none and is linked
+    with nothing. Rows with one id are in one class whatever their texts, and a row with a null id has a null class.
+    Pairs that are already connected are not all verified, so a large group of near copies costs little more than its
+    size.
     """
     with LeanScratch() as scratch:
         search = _Search(docs, similarity, scratch)
@@ -79,9 +80,9 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tuple[DataFrame, DataFrame]:
     """Every link between different texts, and the documents that share each text.
 
-    The links are ``[doc_id, other_id, n_common, n_union]`` with ``doc_id < other_id``, where a text goes by the lowest id
-    that has it. The copies are ``[doc_id, original_id]`` for every further id. A group of near copies has a number of
-    links that grows with its square; ``near_duplicate_classes`` avoids that.
+    The links are ``[doc_id, other_id, n_common, n_union]`` with ``doc_id < other_id``, where a text goes by the lowest
+    id that has it. The copies are ``[doc_id, original_id]`` for every further id. A group of near copies has a number
+    of links that grows with its square; ``near_duplicate_classes`` avoids that.
     """
     with LeanScratch() as scratch:
         search = _Search(docs, similarity, scratch)
@@ -122,7 +123,7 @@ class _Search:
         return round_trip(self.texts.select("node", "text"), Probing(self.similarity), n_buckets)
 
     def _form_cells(self, postings: DataFrame) -> None:
-        """Set ``cells``: ``[home, node, probes, weight, n_blocks]``, where ``probes`` tells if it is the node's home."""
+        """Set ``cells``: ``[home, node, probes, weight, n_blocks]``, where a node probes in its own home."""
         probes = F.col("home").isNotNull()
         postings, n_probes = self.scratch.store_with_count(postings, where=probes)
         wanted = postings.where(probes).select("list", "home").distinct()
@@ -152,14 +153,15 @@ class _Search:
 
         small, large = self.cells.where("n_blocks = 1"), self.cells.where("n_blocks > 1")
         seats = _random_blocks(small).union(self._crossed_blocks(large.withColumn("core", F.lit(False))))
-        links = self._tiles(seats).applyInArrow(verify, "doc_id BIGINT, other_id BIGINT, n_common BIGINT, n_union BIGINT")
-        return links.where("doc_id < other_id").distinct()
+        ddl = "doc_id BIGINT, other_id BIGINT, n_common BIGINT, n_union BIGINT"
+        return self._tiles(seats).applyInArrow(verify, ddl).where("doc_id < other_id").distinct()
 
     def classes(self) -> tuple[DataFrame, int]:
         """The stored table ``[doc_id, component_id]`` of the ids that are linked, and its length.
 
-        A first round verifies the small cells, and random blocks of the large ones, which connects the bulk of any dense
-        group. The second verifies all other pairs of the large cells, but for those within a cell's largest class.
+        A first round verifies the small cells, and random blocks of the large ones, which connects the bulk of any
+        dense group. The second verifies all other pairs of the large cells, but for those within a cell's largest
+        class.
         """
         classes, n_members = self._resolve(self._connections(_random_blocks(self.cells)).union(self.copies))
         if not self.n_large:

@@ -87,8 +87,8 @@ def train_language_model(
 ) -> LanguageModel:
     """Count the n-grams of every whole ``text`` by its ``lang``. Rows with a null in either are left out.
 
-    A task adds up its own counts, so the shuffle holds one row per task, language and n-gram. An n-gram that no language
-    has is evidence for none.
+    A task adds up its own counts, so the shuffle holds one row per task, language and n-gram. An n-gram that no
+    language has is evidence for none.
     """
     supply_package(docs.sparkSession)
     labelled = docs.select(F.col("lang").cast("string"), F.col("text").cast("string")).dropna()
@@ -110,7 +110,8 @@ def train_language_model(
     cells = labelled.mapInArrow(count, "lang STRING, gram BIGINT, n BIGINT").groupBy("lang", "gram").sum("n").toArrow()
     languages = sorted(n_texts)
     counts = np.zeros((len(languages), width))
-    counts[pc.index_in(cells[0], pa.array(languages, pa.string())).to_numpy(), cells[1].to_numpy()] = cells[2].to_numpy()
+    rows = pc.index_in(cells["lang"], pa.array(languages, pa.string())).to_numpy()
+    counts[rows, cells["gram"].to_numpy()] = cells["sum(n)"].to_numpy()
 
     seen = counts.any(axis=0)
     smoothed = counts[:, seen] + smoothing

@@ -124,7 +124,9 @@ class Measures:
         return self._each(lambda text: len(text.translate(None, others)))
 
 
-MEASURES = tuple(name for name, value in vars(Measures).items() if isinstance(value, cached_property) and name[0] != "_")
+MEASURES = tuple(
+    name for name, value in vars(Measures).items() if isinstance(value, cached_property) and not name.startswith("_")
+)
 
 
 def _lines(text: bytes) -> list[bytes]:

@@ -32,8 +32,8 @@ def plan_mixture(
     """``docs`` with ``size`` and ``n_copies``, and with their source's ``source_size``, ``target`` and ``rate``.
 
     The sources share ``scale`` times the corpus's tokens by weight. A target stops at ``max_rate`` times its source's
-    size, and the excess is shared out again. A document gets the whole part of the rate in copies, and one more with the
-    probability of the rest. That draw is a hash of ``seed``, ``doc_id`` and the text, so reruns agree, and so do
+    size, and the excess is shared out again. A document gets the whole part of the rate in copies, and one more with
+    the probability of the rest. That draw is a hash of ``seed``, ``doc_id`` and the text, so reruns agree, and so do
     repeated rows. A source without tokens has the rate 0.
     """
     values = list(weights.values() if isinstance(weights, Mapping) else weights)

@@ -256,4 +256,5 @@ def _extended(done: Column, combine: Callable[[Column, Column], Column], item: C
 def _cut(blocks: Column, start: Column, end: Column) -> Column:
     """A part of a text that is held in ``blocks``, found without counting the characters from its beginning."""
     first, last = (F.floor(position / _TEXT_BLOCK).cast("int") for position in (start, end))
-    return F.substr(F.array_join(F.slice(blocks, first + 1, last - first + 1), ""), start % _TEXT_BLOCK + 1, end - start)
+    around = F.array_join(F.slice(blocks, first + 1, last - first + 1), "")
+    return F.substr(around, start % _TEXT_BLOCK + 1, end - start)

@@ -102,8 +102,8 @@ def estimate_prior(trusted_ranks: np.ndarray, unlabelled_ranks: np.ndarray) -> f
 def minimise_non_negative_risk(positives: np.ndarray, mixed: np.ndarray, prior: float, start: np.ndarray) -> np.ndarray:
     """The weights that minimise ``prior * missed + max(0, accepted - prior * (1 - missed))``, with the sigmoid loss.
 
-    ``missed`` is the mean loss of calling ``positives`` good, and ``accepted`` that of calling ``mixed`` bad. The second
-    term estimates the loss on bad texts. Where it is negative the model has overfitted, and a step undoes that.
+    ``missed`` is the mean loss of calling ``positives`` good, and ``accepted`` that of calling ``mixed`` bad. The
+    second term estimates the loss on bad texts. Where it is negative the model has overfitted, and a step undoes that.
     """
 
     def gradient(weights: np.ndarray) -> np.ndarray:

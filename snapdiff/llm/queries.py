@@ -75,8 +75,8 @@ BENCHMARK_CONTAMINATION_SQL = f"""
         FROM docs JOIN (SELECT DISTINCT width FROM item_windows) ON width <= len(words)
     ),
     hits AS (
-        SELECT *, start - row_number() OVER (PARTITION BY doc_id, item_id, item, start - item_start ORDER BY start) AS streak
-        FROM doc_windows JOIN item_windows USING (run)
+        SELECT *, start - row_number() OVER aligned AS streak FROM doc_windows JOIN item_windows USING (run)
+        WINDOW aligned AS (PARTITION BY doc_id, item_id, item, start - item_start ORDER BY start)
     ),
     matches AS (
         SELECT doc_id, item_id, range(min(start), max(start + width)) AS covered

@@ -7,7 +7,8 @@ two, one subset is the other with one shingle deleted. See Deng, Li, Wen and Fen
 for Exact Set Similarity Joins", 2015.
 
 The number of segments must suit the size of a set, so sizes are divided into bands at the powers of two. A set is
-indexed in its own band. It looks for partners no larger than itself there, and visits the lower bands that they can be in.
+indexed in its own band. It looks for partners no larger than itself there, and visits the lower bands that they can be
+in.
 """
 
 from dataclasses import dataclass

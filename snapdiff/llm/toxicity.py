@@ -3,8 +3,8 @@
 A sentence is toxic with the probability ``sigmoid(bias + the weights of its terms)``, and a document is toxic if any of
 its sentences is: the noisy-or ``1 - prod(1 - p)``. One insult thus counts as much in a long text as in a short one.
 
-Sentences end at ``.``, ``!``, ``?`` and line ends. Words are the lower-cased runs of letters and digits. A term is a word
-or the stem of one, so that inflections share what is learned.
+Sentences end at ``.``, ``!``, ``?`` and line ends. Words are the lower-cased runs of letters and digits. A term is a
+word or the stem of one, so that inflections share what is learned.
 """
 
 from collections.abc import Iterator
@@ -131,9 +131,9 @@ def train_toxicity_model(
 def fit_noisy_or(bags: pa.Table, evidence: np.ndarray) -> tuple[np.ndarray, float]:
     """The weights and the bias that make the labels likeliest, with a penalty on terms that have little ``evidence``.
 
-    A bag has ``toxic``, ``n_sentences``, its mentions' ``terms``, and whether each ``opens`` another sentence. Each step
-    hides some terms at random, or an insult that mostly comes with others would get no weight. That makes toxic bags look
-    unexplained, so the bias is fitted once more with nothing hidden.
+    A bag has ``toxic``, ``n_sentences``, its mentions' ``terms``, and whether each ``opens`` another sentence. Each
+    step hides some terms at random, or an insult that mostly comes with others would get no weight. That makes toxic
+    bags look unexplained, so the bias is fitted once more with nothing hidden.
     """
     toxic, terms, opens = (
         column.to_numpy() for column in (bags["toxic"], pc.list_flatten(bags["terms"]), pc.list_flatten(bags["opens"]))
@@ -207,6 +207,7 @@ def _candidate_terms(examples: DataFrame, max_terms: int) -> pd.Series:
         return {"key": counts["key"].astype(np.int64), "evidence": evidence}
 
     n_buckets = bucket_count(examples.sparkSession, size, _BUCKET_BYTES)
-    terms = by_key(examples.select("text", "toxic"), emit, _INCIDENCE, combine, "key BIGINT, evidence DOUBLE", n_buckets)
+    texts = examples.select("text", "toxic")
+    terms = by_key(texts, emit, _INCIDENCE, combine, "key BIGINT, evidence DOUBLE", n_buckets)
     best = terms.orderBy(F.desc("evidence"), "key").limit(max_terms).toArrow()
     return pd.Series(best["evidence"].to_numpy(), best["key"].to_numpy().view(np.uint64))

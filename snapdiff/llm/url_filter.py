@@ -77,8 +77,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
 
     The longest rule that fits decides, written as its host and path; of equally long ones, that with the longer host.
     Without one, as for a null URL, ``rule`` is null and the verdict is ``default``. A rule that both allows and blocks
-    blocks. A null path is the empty one, which fits all paths. Rules with no host or a null verdict are ignored, and any
-    other verdict than ``allow`` or ``block`` is refused.
+    blocks. A null path is the empty one, which fits all paths. Rules with no host or a null verdict are ignored, and
+    any other verdict than ``allow`` or ``block`` is refused.
     """
     check_option("verdict", default, VERDICTS)
     url, row = F.col("url").cast("string"), unused_name(pages, "__row")
@@ -112,7 +112,8 @@ def _distinct_rules(rules: DataFrame) -> DataFrame:
     can_fit = host.rlike("^[^/]+$") & ((path == "") | path.startswith("/")) & verdict.isNotNull()
     unknown = F.max(F.when(~verdict.isin(*VERDICTS), verdict)).alias("unknown")
     grouped = rules.where(can_fit).groupBy(host.alias("host"), path.alias("path"))
-    return grouped.agg(F.bool_or(verdict == BLOCK).alias("blocks"), unknown).withColumn("rule", F.concat("host", "path"))
+    merged = grouped.agg(F.bool_or(verdict == BLOCK).alias("blocks"), unknown)
+    return merged.withColumn("rule", F.concat("host", "path"))
 
 
 def _candidates(depths: Sequence[int], lengths: Sequence[int]) -> Column:

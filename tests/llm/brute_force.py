@@ -154,10 +154,8 @@ class SuffixTree:
 
     def divergence(self, context: tuple) -> float:
         followers, total = self.counts[context], self.totals[context]
-        return sum(
-            count / total * math.log((max(count - 2, 0) / self.probability(token, context[1:]) + len(followers)) / total)
-            for token, count in followers.items()
-        )
+        kept = {token: max(count - 2, 0) / self.probability(token, context[1:]) for token, count in followers.items()}
+        return sum(followers[token] / total * math.log((kept[token] + len(followers)) / total) for token in followers)
 
     def scores(self, text: str | None) -> tuple[int, int, float, float]:
         """Tokens, known tokens, the score under the root, and the score under the longest contexts."""

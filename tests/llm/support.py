@@ -64,8 +64,9 @@ def odd_documents(spark: SparkSession) -> DataFrame:
 def with_clashing_columns(docs: DataFrame) -> DataFrame:
     """``docs`` with further columns that are named like the operators' results and working columns."""
     names = (
-        "Score n_words n_hit passages item_ids contaminated spans kept size source_size target rate weight n_copies copy "
-        "pos col digest node component_id lang_pred label toxic host path rule blocks verdict __row __result __source a.b"
+        "Score n_words n_hit passages item_ids contaminated spans kept size source_size target rate weight n_copies "
+        "copy pos col digest node component_id lang_pred label toxic host path rule blocks verdict row "
+        "__row __result __source a.b"
     )
     return docs.withColumns(dict.fromkeys(names.split(), F.lit("mine")))
 

@@ -93,7 +93,8 @@ def test_languages_with_the_same_letters_are_told_apart(spark):
     texts = [prose(8, "new", syllables).upper() for syllables in ALPHABETS.values()]
 
     model = train_language_model(by_language(spark, [*rows, (None, "unlabelled"), ("xx", None)]))
-    predicted = in_order(model.predict(documents(spark, [*texts, *ODD_TEXTS[:4], "12 \U0001f600"])), "lang_pred", "score")
+    without_letters = [*ODD_TEXTS[:4], "12 \U0001f600"]
+    predicted = in_order(model.predict(documents(spark, texts + without_letters)), "lang_pred", "score")
 
     assert predicted == [(lang, pytest.approx(1)) for lang in ALPHABETS] + [("und", 0)] * 5
 

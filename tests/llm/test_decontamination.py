@@ -79,4 +79,5 @@ def test_each_suffix_gets_its_longest_match_of_all_shards(spark):
     rows = longest_matches(documents(spark, texts).repartition(4), benchmark(spark, [(3, item)])).collect()
 
     assert {row.item_start: row.length for row in rows} == {at: length for at, length in longest.items() if length}
-    assert all(sequences[row.doc_id][row.start :][: row.length] == wanted[row.item_start :][: row.length] for row in rows)
+    for row in rows:
+        assert sequences[row.doc_id][row.start :][: row.length] == wanted[row.item_start :][: row.length]

@@ -23,7 +23,7 @@ SIMILARITIES = st.builds(Similarity, st.integers(1, 3), st.sampled_from([20, 50,
 
 
 def families() -> list:
-    """Near copies of sizes on both sides of each band's edge, a large group, a chain, a shared passage and odd texts."""
+    """Near copies on both sides of each band's edge, a large group, a chain, a shared passage and odd texts."""
     texts = [edited(prose(size, size), n % 5, size + n) for size in (9, 20, 36, 68, 132) for n in range(8)]
     texts += [edited(prose(120, "large"), n % 7, n) for n in range(90)]
     chain = prose(400, "chain").split()

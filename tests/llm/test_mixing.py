@@ -14,7 +14,8 @@ from tests.support import bag, physical_plan, settings
 
 
 def corpus(spark, rows):
-    return literal_rows(spark, [(number, *row) for number, row in enumerate(rows)], "doc_id BIGINT, source STRING, text STRING")
+    numbered = [(number, *row) for number, row in enumerate(rows)]
+    return literal_rows(spark, numbered, "doc_id BIGINT, source STRING, text STRING")
 
 
 @pytest.mark.parametrize("many_sources", [False, True])

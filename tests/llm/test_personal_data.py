@@ -11,7 +11,8 @@ from tests.support import physical_plan
 
 PIECES = [
     *("a@b.c", "_x@", "@", "d-e.f", ".", "..", "-", " ", "  ", "+", "(", ")", "\n", "\U0001f600", "é", "order "),
-    *("1", "0255", "256", "10.0.0.1", "4111111111111111", "4111 1111-1111 1111", "4111111111111112", "+1 (555) 010-9999"),
+    *("1", "0255", "256", "10.0.0.1", "+1 (555) 010-9999"),
+    *("4111111111111111", "4111 1111-1111 1111", "4111111111111112"),
 ]
 
 
@@ -48,7 +49,7 @@ def test_checksums_and_context_decide_what_is_masked(spark):
 
 
 def test_nearby_words_move_the_score(spark):
-    texts = ["server 1.2.3.4", "1.2.3.4", "1.2.3.4 is the Version", "server" + " " * 50 + "1.2.3.4", "observers 1.2.3.4"]
+    texts = ["server 1.2.3.4", "1.2.3.4", "1.2.3.4 (Version)", "server" + " " * 50 + "1.2.3.4", "observers 1.2.3.4"]
 
     scores = [spans[0].score for spans in in_order(find_personal_data(documents(spark, texts)), "spans")]
 
@@ -59,7 +60,9 @@ def test_very_long_runs_and_very_many_spans(spark):
     unchanged = ["7" * 300_000, "7 " * 150_000, "a" * 300_000 + "@", "+1" + " " * 300_000]
     texts = [*unchanged, "a@b" + ".c" * 100_000, "é a@b.cc " * 20_000]
 
-    assert in_order(mask_personal_data(documents(spark, texts)), "text") == [*unchanged, "<EMAIL>", "é <EMAIL> " * 20_000]
+    masked = in_order(mask_personal_data(documents(spark, texts)), "text")
+
+    assert masked == [*unchanged, "<EMAIL>", "é <EMAIL> " * 20_000]
 
 
 def test_no_python_runs_and_nothing_is_shuffled(spark, data_root):

@@ -31,7 +31,8 @@ FAULTY = {
 @example(ODD_TEXTS)
 def test_measures_are_exact_also_for_a_subset(texts):
     measures, chosen = Measures(pa.array(texts, pa.string())), np.arange(len(texts)) % 2 == 0
-    found = zip(measures.n_words, measures.word_chars, measures.n_symbols, measures.n_dup_lines, measures.n_repeat_words)
+    names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    found = zip(*(getattr(measures, name) for name in names))
 
     assert list(found) == [brute_force.measures(text) for text in texts]
     subset = measures.only(chosen)
@@ -54,7 +55,8 @@ def test_rules_are_ordered_by_what_they_still_reject_for_their_cost(spark):
 
     steps = plan_cascade(documents(spark, ["word " * count for count in range(100)]), rules)
 
-    assert [(step.rule.name, step.rejected_share) for step in steps] == [("cheap", 0.5), ("costly", 0.6), ("overlapping", 0)]
+    assert [step.rule.name for step in steps] == ["cheap", "costly", "overlapping"]
+    assert [step.rejected_share for step in steps] == [0.5, 0.6, 0]
 
 
 def test_a_rule_never_sees_what_an_earlier_one_rejected(spark):

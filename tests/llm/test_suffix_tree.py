@@ -15,7 +15,8 @@ def with_memory(count: int, seed: int) -> str:
     """Random letters, except that ``a b`` is always followed by ``c``."""
     draw, sequence = random.Random(seed), []
     while len(sequence) < count:
-        sequence.append("C" if sequence[-2:] == ["a", "b"] else draw.choice(["a", "b", "d", f"rare{draw.randrange(300)}"]))
+        forced = sequence[-2:] == ["a", "b"]
+        sequence.append("C" if forced else draw.choice(["a", "b", "d", f"rare{draw.randrange(300)}"]))
     return " ".join(sequence)
 
 
@@ -41,7 +42,8 @@ def test_only_contexts_that_matter_are_retained_and_each_sums_to_one():
     assert ("a", "b") in plain.retained
     assert ("d",) not in plain.retained
     for context in [(), *plain.retained]:
-        assert math.fsum(plain.probability(token, context) for token in [*plain.counts[()], "unseen"]) == pytest.approx(1)
+        probabilities = [plain.probability(token, context) for token in [*plain.counts[()], "unseen"]]
+        assert math.fsum(probabilities) == pytest.approx(1)
 
 
 def test_an_untrained_tree_scores_every_row(spark):
