@@ -159,7 +159,7 @@ class _Search:
     def classes(self) -> tuple[DataFrame, int]:
         """The stored table ``[doc_id, component_id]`` of the ids that are linked, and its length.
 
-        A first round verifies the small cells, and random blocks of the large ones, which connects the bulk of any
+        A first pass verifies the small cells, and random blocks of the large ones, which connects the bulk of any
         dense group. The second verifies all other pairs of the large cells, but for those within a cell's largest
         class.
         """

@@ -1,17 +1,20 @@
 """Language identification by multinomial naive Bayes over hashed character n-grams."""
 
+from __future__ import annotations
+
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapdiff.llm.arrays import bounds_of, run_heads, run_lengths, run_sums
 from snapdiff.llm.batches import annotate, bounded, supply_package
+from snapdiff.llm.learning import load_parameters, save_parameters
 
 UNDETERMINED = "und"
 # The largest matrix of log probabilities that may be broadcast: 256 MB.
@@ -61,6 +64,16 @@ class LanguageModel:
     # A row for each language and a column for each hashed n-gram.
     log_probabilities: np.ndarray
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        names, cells = pa.array(self.languages, pa.string()), self.log_probabilities.ravel()
+        save_parameters(spark, path, grams=astuple(self.grams), languages=names, priors=self.log_priors, cells=cells)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LanguageModel:
+        stored = load_parameters(spark, path)
+        grams = CharacterGrams(*stored["grams"].tolist())
+        return cls(grams, stored["languages"].tolist(), stored["priors"], stored["cells"].reshape(-1, 2**grams.bits))
+
     def predict(self, docs: DataFrame) -> DataFrame:
         """``docs`` with ``lang_pred`` and its posterior probability, ``score``.
 

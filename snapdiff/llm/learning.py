@@ -1,9 +1,10 @@
-"""What the trained operators share: folds, bounded samples of labelled documents, and an optimiser."""
+"""What the trained operators share: folds, bounded samples of labelled documents, an optimiser, and storage."""
 
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -45,3 +46,15 @@ def descend(
         direction = (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-12)
         position = np.maximum(position - rate * (1 - (step - 1) / steps) * direction, lowest)
     return position
+
+
+def save_parameters(spark: SparkSession, path: str, **arrays) -> None:
+    """Write a model's flat arrays to the new Parquet folder ``path``, as one row with a list for each."""
+    flat = {name: pa.array(values) for name, values in arrays.items()}
+    row = {name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in flat.items()}
+    spark.createDataFrame(pa.table(row)).write.parquet(path)
+
+
+def load_parameters(spark: SparkSession, path: str) -> dict[str, np.ndarray]:
+    row = spark.read.parquet(path).toArrow()
+    return {name: row[name][0].values.to_numpy(zero_copy_only=False) for name in row.column_names}

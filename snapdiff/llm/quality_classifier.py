@@ -7,16 +7,18 @@
    classifier (Kiryo and others, "Positive-Unlabeled Learning with Non-Negative Risk Estimator", 2017).
 """
 
+from __future__ import annotations
+
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapdiff.llm.arrays import sigmoid
 from snapdiff.llm.batches import annotate
-from snapdiff.llm.learning import bounded_sample, descend
+from snapdiff.llm.learning import bounded_sample, descend, load_parameters, save_parameters
 from snapdiff.llm.measures import Measures
 from snapdiff.sources.scratch import Scratch
 
@@ -46,6 +48,14 @@ class QualityModel:
     # The estimated share of good texts among the unlabelled ones.
     prior: float
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        save_parameters(spark, path, weights=self.weights, prior=[self.prior])
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> QualityModel:
+        stored = load_parameters(spark, path)
+        return cls(stored["weights"], stored["prior"].item())
+
     def score(self, docs: DataFrame) -> DataFrame:
         """``docs`` with ``score``, from 0 for bad to 1 for good. A text without words, null included, gets 0."""
 
@@ -148,6 +158,6 @@ def _with_ones(features: np.ndarray) -> np.ndarray:
 
 
 def _rank_counts(corpus: DataFrame, weights: np.ndarray) -> np.ndarray:
-    logit: Column = sum((F.col(name) * float(weight) for name, weight in zip(_COLUMNS, weights)), float(weights[-1]))
+    logit = sum((F.col(name) * float(weight) for name, weight in zip(_COLUMNS, weights)), float(weights[-1]))
     counts = corpus.groupBy(F.floor(_RANKS / (1 + F.exp(-logit)))).count().toArrow()
     return np.bincount(counts[0].to_numpy(), counts[1].to_numpy(), _RANKS + 1)

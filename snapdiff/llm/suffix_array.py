@@ -75,7 +75,7 @@ class SuffixArray(WordSequence):
 
 
 def _sorted_suffixes(symbols: np.ndarray) -> np.ndarray:
-    """Prefix doubling: each round sorts only the suffixes that are still tied, by twice as many symbols."""
+    """Prefix doubling: each pass sorts only the suffixes that are still tied, by twice as many symbols."""
     order, ranks = np.arange(len(symbols)), symbols.astype(np.int64)
     tied, step = order.copy(), 1
     while len(tied):

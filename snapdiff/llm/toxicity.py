@@ -7,6 +7,8 @@ Sentences end at ``.``, ``!``, ``?`` and line ends. Words are the lower-cased ru
 word or the stem of one, so that inflections share what is learned.
 """
 
+from __future__ import annotations
+
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -14,14 +16,14 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapdiff.functions.columns import total
 from snapdiff.llm.arrays import bounds_of, distinct, mix, owners_of, records, run_heads, run_sums, sigmoid
 from snapdiff.llm.batches import LeanScratch, annotate, row_bytes
 from snapdiff.llm.exchange import bucket_count, by_key, summed
-from snapdiff.llm.learning import descend, labelled_examples
+from snapdiff.llm.learning import descend, labelled_examples, load_parameters, save_parameters
 from snapdiff.llm.words import NOT_ALPHANUMERIC, Words
 
 SENTENCE_ENDS = b".!?\n"
@@ -77,6 +79,15 @@ class ToxicityModel:
     weights: pd.Series
     bias: float
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        terms = self.weights.index.to_numpy().view(np.int64)
+        save_parameters(spark, path, terms=terms, weights=self.weights, bias=[self.bias])
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ToxicityModel:
+        stored = load_parameters(spark, path)
+        return cls(pd.Series(stored["weights"], stored["terms"].view(np.uint64)), stored["bias"].item())
+
     def score(self, docs: DataFrame, min_sentence_score: float = 0.5) -> DataFrame:
         """``docs`` with ``score``, the probability that the text is toxic, and with its ``toxic_sentences``.
 

@@ -125,6 +125,24 @@ def test_without_examples_no_language_is_determined(spark):
     assert in_order(model.predict(documents(spark, ["text"])), "lang_pred", "score") == [("und", 0)]
 
 
+@pytest.mark.parametrize(
+    ("train", "apply"),
+    [
+        (train_toxicity_model, "score"),
+        (lambda docs, _: train_quality_model(docs.where("doc_id < 100"), docs), "score"),
+        (lambda docs, _: train_language_model(docs.withColumn("lang", docs.doc_id % 2)), "predict"),
+    ],
+    ids=["toxicity", "quality", "language"],
+)
+def test_a_saved_model_gives_the_same_results(spark, tmp_path, rude_corpus, train, apply):
+    model, path = train(*rude_corpus), str(tmp_path / "model")
+
+    model.save(spark, path)
+
+    loaded, docs = type(model).load(spark, path), rude_corpus[0]
+    assert getattr(loaded, apply)(docs).collect() == getattr(model, apply)(docs).collect()
+
+
 def test_a_sample_is_bounded_and_the_same_for_any_partitioning(spark):
     first, second = (bag(bounded_sample(spark.range(5000, numPartitions=n), 200, "id")) for n in (1, 7))
 
