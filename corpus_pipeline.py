@@ -16,7 +16,7 @@ from snapdiff.llm.jaccard_join import drop_near_duplicates
 from snapdiff.llm.mixing import mix_sources
 from snapdiff.llm.personal_data import mask_personal_data
 from snapdiff.llm.quality_rules import drop_rejected
-from snapdiff.llm.queries import MIXTURE, read_corpus_table
+from snapdiff.llm.queries import MIXTURE, read_corpus_table, read_documents
 from snapdiff.session import build_session
 
 
@@ -60,7 +60,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     Each stage's result is written as Parquet under ``spark.checkpoint.dir`` and read again, so a lost executor repeats
     part of one stage at most. A result is removed once the next is stored.
     """
-    docs, spent = read_corpus_table(spark, sf_dir), []
+    docs, spent = read_documents(spark, sf_dir), []
     with LeanScratch() as scratch:
         for _, stage in STAGES:
             docs = scratch.store(stage(spark, docs, sf_dir))

@@ -13,6 +13,7 @@ Models are trained without one fold of the documents, which the column ``held_ou
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapdiff.llm.batches import SLICE_BYTES
 from snapdiff.llm.decontamination import find_contamination
 from snapdiff.llm.jaccard_join import near_duplicate_classes
 from snapdiff.llm.language import train_language_model
@@ -25,8 +26,12 @@ from snapdiff.llm.suffix_tree import train_suffix_tree
 from snapdiff.llm.toxicity import train_toxicity_model
 from snapdiff.llm.url_filter import ALLOW, BLOCK, judge_urls
 from snapdiff.sources.dataset import table_path
+from snapdiff.sources.filesystem import SharedPath
 from snapdiff.sources.literals import literal_rows
 
+# The usual size of the smallest part of a Parquet file that a task can read.
+ROW_GROUP_BYTES = 128 * 2**20
+
 # The recipe of the training mixture: half as many tokens again as there are, and no document more than twice.
 MIXTURE = {"weights": (3, 1, 2), "scale": 1.5, "max_rate": 2.0}
 
@@ -40,13 +45,21 @@ URL_RULES = (
 )
 
 
-def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
+def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents. If they are a single small file, which one task would get whole, they are dealt out first."""
+    docs, path = read_corpus_table(spark, data_dir, "documents"), SharedPath(spark, table_path(data_dir, "documents"))
+    if path.is_file() and 2 * SLICE_BYTES <= (size := path.size()) <= ROW_GROUP_BYTES:
+        return docs.repartition(min(size // SLICE_BYTES, spark.sparkContext.defaultParallelism), "doc_id")
+    return docs
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is toxic, and its offending sentences as ``start:end``."""
-    docs, held_out = read_corpus_table(spark, data_dir), in_fold(5, 0)
+    docs, held_out = read_documents(spark, data_dir), in_fold(5, 0)
     labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
     model = train_toxicity_model(docs, labels.select("doc_id", F.col("toxic").alias("label")))
     return model.score(docs).select(
@@ -92,7 +105,7 @@ BENCHMARK_CONTAMINATION_SQL = f"""
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document is quoted from the benchmark, and a digest of the items that it quotes."""
-    found = find_contamination(read_corpus_table(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
+    found = find_contamination(read_documents(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
     items = F.array_join(F.array_sort(F.col("item_ids").cast("array<string>")), ",")
     return found.select(
         "doc_id",
@@ -107,7 +120,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under a suffix tree, beside that under word frequencies alone."""
-    docs, held_out = read_corpus_table(spark, data_dir), in_fold(7, 2)
+    docs, held_out = read_documents(spark, data_dir), in_fold(7, 2)
     tree = train_suffix_tree(docs.where(~held_out))
     train_tokens = F.lit(tree.n_tokens).cast("long").alias("train_tokens")
     return tree.score(docs).select(
@@ -122,7 +135,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def of_kind(*wanted: str) -> Column:
         return F.filter("spans", lambda span: span.kind.isin(*wanted))
 
-    return find_personal_data(read_corpus_table(spark, data_dir)).select(
+    return find_personal_data(read_documents(spark, data_dir)).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
         F.sha2(_listed(of_kind(*kinds), "kind", "start", "end"), 256).alias("base_sha256"),
@@ -133,14 +146,14 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's main measures, whether it is too short or repetitive, and whether it passes all rules."""
     report = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    judged = apply_rules(read_corpus_table(spark, data_dir), report=report)
+    judged = apply_rules(read_documents(spark, data_dir), report=report)
     base_failed = TOO_SHORT.rejects(judged) | REPETITIVE.rejects(judged)
     return judged.select("doc_id", *report, base_failed.alias("base_failed"), "kept")
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the training mixture takes of each document, beside its source's size and target."""
-    plan = plan_mixture(read_corpus_table(spark, data_dir), **MIXTURE)
+    plan = plan_mixture(read_documents(spark, data_dir), **MIXTURE)
     taken = (F.col("size") * F.col("n_copies")).alias("taken")
     return plan.select("doc_id", "size", "source_size", "target", taken, "n_copies")
 
@@ -168,19 +181,19 @@ NEAR_DUPLICATE_COMPONENTS_SQL = rf"""
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of exact and near copies that each document is in, named by its lowest id."""
-    return near_duplicate_classes(read_corpus_table(spark, data_dir))
+    return near_duplicate_classes(read_documents(spark, data_dir))
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, told from its text alone."""
-    docs, held_out = read_corpus_table(spark, data_dir), in_fold(4, 2)
+    docs, held_out = read_documents(spark, data_dir), in_fold(4, 2)
     model = train_language_model(docs.where(~held_out))
     return model.predict(docs).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is good, learned from those labelled good and from no other label."""
-    docs, held_out = read_corpus_table(spark, data_dir), in_fold(4, 2)
+    docs, held_out = read_documents(spark, data_dir), in_fold(4, 2)
     good = read_corpus_table(spark, data_dir, "labels").where(~held_out & (F.col("quality") == 1))
     trusted = labelled_examples(docs, good.select("doc_id", F.col("quality").alias("label")), MAX_EXAMPLES)
     model = train_quality_model(trusted, docs.where(~held_out))
