@@ -45,14 +45,15 @@ def sql_result(data_dir, sql: str, more_tables: Iterable[str] = ()) -> tuple[lis
         return result.columns, result.fetchall()
 
 
-def assert_matches_sql(df: DataFrame, data_dir, sql: str, more_tables: Iterable[str] = ()) -> Counter:
-    """Returns the ``bag`` of rows, for further checks."""
+def assert_matches_sql(df: DataFrame, data_dir, sql: str, more_tables: Iterable[str] = ()) -> list[tuple]:
+    """Returns the rows, for further checks."""
     columns, rows = sql_result(data_dir, sql, more_tables)
     assert df.columns == columns
-    found, expected = bag(df), bag(rows)
+    collected = df.collect()
+    found, expected = bag(collected), bag(rows)
     assert not expected - found, "rows are missing"
     assert not found - expected, "there are extra rows"
-    return found
+    return collected
 
 
 def physical_plan(df: DataFrame) -> str:

@@ -43,9 +43,9 @@ def test_job(spark, data_dir, name):
 
     plan = physical_plan(result)
     assert not [step for step in UNSCALABLE_STEPS if step in plan]
-    rows = bag(result) if name in WITHOUT_SQL else assert_matches_sql(result, data_dir, SQL[name])
+    rows = result.collect() if name in WITHOUT_SQL else assert_matches_sql(result, data_dir, SQL[name])
     if name in RESULTS:
-        assert_promised_shape(name, result, list(rows.elements()))
+        assert_promised_shape(name, result, rows)
 
 
 @pytest.mark.parametrize("name", ["diff_after_remaps", "remap_families", "diff_changed_ranges", "primary_key_check"])
