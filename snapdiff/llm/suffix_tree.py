@@ -6,12 +6,12 @@ token. A node takes one from the count of each token that followed it, and share
 
     P(token | node) = max(count - 1, 0) / total + escape * P(token | parent)
 
-The tree grows level by level, as in Ron, Singer and Tishby, "The Power of Amnesia", 1996. A context is a candidate if it
-has a minimum share of the corpus, and is retained if its distribution diverges from its parent's. A token is scored in
-the longest retained context that precedes it.
+The tree grows level by level, as in Ron, Singer and Tishby, "The Power of Amnesia", 1996. A context is a candidate if
+it has a minimum share of the corpus, and is retained if its distribution diverges from its parent's. A token is scored
+in the longest retained context that precedes it.
 
-The minimum share bounds the number of nodes, so they are broadcast. The vocabulary and the nodes' distributions grow with
-the corpus and stay a distributed table. Sequences of tokens are told apart by 64-bit hashes.
+The minimum share bounds the number of nodes, so they are broadcast. The vocabulary and the nodes' distributions grow
+with the corpus and stay a distributed table. Sequences of tokens are told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapdiff.functions.columns import total
-from snapdiff.llm.arrays import GOLDEN, mix, owners_of, records
+from snapdiff.llm.arrays import GOLDEN, bounds_of, mix, owners_of, records
 from snapdiff.llm.batches import LeanScratch, corpus_bytes
 from snapdiff.llm.exchange import bucket_count, by_key, round_trip, summed
 from snapdiff.llm.words import Words
@@ -44,6 +44,7 @@ _END = GOLDEN
 _COUNT = np.dtype([("key", np.uint64), ("node", np.int32), ("count", np.int64)])
 _BUCKET_BYTES = 8 * 2**20
 _BUCKET_TRANSITIONS = 2**20
+_MAX_REPEATS = 8
 
 
 @dataclass(frozen=True)
@@ -52,7 +53,7 @@ class SuffixTree:
 
     # By number, the root first: ``key``, ``parent``, ``depth``, ``total``, ``escape``, ``divergence`` and ``retained``.
     nodes: pd.DataFrame
-    # ``[key, count, gain]``. The gain is log10 of what the count multiplies the escaped probability by.
+    # ``[key, count, gain]``. The gain is what the count multiplies the escaped probability by.
     transitions: DataFrame
     n_transitions: int
 
@@ -69,7 +70,7 @@ class SuffixTree:
         """
         spark = docs.sparkSession
         is_frequent = F.col("count") >= FREQUENT_SHARE * self.n_tokens
-        frequent = _gains(self.transitions.where(is_frequent).select("key", "gain").toArrow())
+        frequent = np.log10(_gains(self.transitions.where(is_frequent).select("key", "gain").toArrow()))
         tables = spark.sparkContext.broadcast((_Contexts(self.nodes[self.nodes["retained"]]), frequent))
         n_buckets = max(
             bucket_count(spark, corpus_bytes(docs), _BUCKET_BYTES), self.n_transitions // _BUCKET_TRANSITIONS
@@ -102,16 +103,19 @@ def train_suffix_tree(
         unseen = 1 / (n_tokens + n_transitions + 1)
         nodes = nodes.assign(total=n_tokens, escape=unseen)
         weight = F.col("count") + 1
-        levels = [scratch.keep(counts).withColumns({"probability": weight * unseen, "gain": F.log10(weight)})]
+        levels = [scratch.keep(counts).withColumns({"probability": weight * unseen, "gain": weight.cast("double")})]
 
+        is_candidate = F.col("count") >= max(min_count, math.ceil(min_share * n_tokens), 2)
         for _ in range(max_depth):
-            children = _candidates(levels[-1], nodes, max(min_count, math.ceil(min_share * n_tokens), 2))
+            children = _as_nodes(levels[-1].where(is_candidate), nodes)
             if children.empty:
                 break
             nodes = pd.concat([nodes, children], ignore_index=True)
             counts, n_counts = scratch.store_with_count(_count_transitions(texts, nodes, n_buckets))
             nodes["escape"] -= _node_sums(counts, "count - 1", nodes) / nodes["total"]
-            levels.append(scratch.keep(scratch.store(_smoothed(counts, levels[-1], nodes))))
+            level = _smoothed(counts, levels[-1], nodes)
+            level = level.withColumn("parent_key", F.when(is_candidate, F.col("parent_key")))
+            levels.append(scratch.keep(scratch.store(level)))
             scratch.release(counts)
             divergence = np.log(nodes["escape"]) + _node_sums(levels[-1], "evidence", nodes) / nodes["total"]
             nodes["divergence"] = nodes["divergence"].mask(nodes["depth"] == nodes["depth"].max(), divergence)
@@ -154,7 +158,7 @@ def _new_nodes(keys, parents, depth: int, totals) -> pd.DataFrame:
 
 
 def _count_transitions(texts: DataFrame, nodes: pd.DataFrame, n_buckets: int) -> DataFrame:
-    """``[key, node, parent_key, count]`` for the deepest nodes; ``parent_key`` is that of the token after the parent."""
+    """``[key, node, parent_key, count]`` for the deepest nodes; ``parent_key`` is that of the shorter context."""
     mixed = mix(nodes["key"].to_numpy())
     tables = texts.sparkSession.sparkContext.broadcast((_Contexts(nodes), mixed[nodes["parent"]] - mixed))
 
@@ -176,9 +180,9 @@ def _count_transitions(texts: DataFrame, nodes: pd.DataFrame, n_buckets: int) ->
     return by_key(texts, emit, _COUNT, combine, "key BIGINT, node INT, parent_key BIGINT, count BIGINT", n_buckets)
 
 
-def _candidates(level: DataFrame, nodes: pd.DataFrame, min_count: int) -> pd.DataFrame:
-    """The frequent transitions of the deepest nodes, as nodes one level further down."""
-    frequent = level.where(F.col("count") >= min_count).select("key", "node", "parent_key", "count").toArrow()
+def _as_nodes(candidates: DataFrame, nodes: pd.DataFrame) -> pd.DataFrame:
+    """Frequent transitions of the deepest nodes, as nodes one level further down."""
+    frequent = candidates.select("key", "node", "parent_key", "count").toArrow()
     keys, node, parent_keys, counts = (column.to_numpy() for column in frequent.sort_by("key").columns)
     keys = keys.view(np.uint64)
     parents = pd.Index(nodes["key"]).get_indexer(parent_keys.view(np.uint64))
@@ -200,7 +204,7 @@ def _smoothed(counts: DataFrame, above: DataFrame, nodes: pd.DataFrame) -> DataF
     return joined.select(
         *counts.columns,
         ((count - 1 + escaped) / F.col("total")).alias("probability"),
-        F.log10(1 + (count - 1) / escaped).alias("gain"),
+        (1 + (count - 1) / escaped).alias("gain"),
         (count * F.log1p((count - 2) / escaped)).cast("float").alias("evidence"),
     )
 
@@ -220,9 +224,10 @@ def _gains(transitions: pa.Table) -> pd.Series:
 
 @dataclass(frozen=True)
 class _Scoring:
-    """Adds up, for each token and each node from the root to its longest context, the escape and any gain.
+    """Adds up, for each token and each node from the root to its longest context, log10 of escape and gain.
 
-    A text has two slots: the even one for what the root gives, and the odd one for the other nodes.
+    A text has two slots: the even one for what the root gives, and the odd one for the other nodes. A key that was rare
+    in training may still fill these texts. So one that a batch repeats often is asked about once, for a *proxy* slot.
     """
 
     tables: Broadcast
@@ -247,7 +252,20 @@ class _Scoring:
             questions.append(records(self.question, key=keys[~found], slot=slots[~found]))
             if depth == 0:
                 notes |= {"n_tokens": np.bincount(texts), "n_known": np.bincount(texts[found], minlength=len(batch))}
-        return pa.record_batch({**notes, "root": sums[0::2], "deeper": sums[1::2]}), np.concatenate(questions)
+        questions, notes["proxies"] = self._by_proxy(np.concatenate(questions), len(batch))
+        return pa.record_batch({**notes, "root": sums[0::2], "deeper": sums[1::2]}), questions
+
+    def _by_proxy(self, questions: np.ndarray, n_texts: int) -> tuple[np.ndarray, pa.Array]:
+        """The questions that are left to ask, and for each text the pairs of its own ``slot`` and a ``proxy``."""
+        codes, keys = pd.factorize(questions["key"])
+        crowded = np.bincount(codes) > _MAX_REPEATS
+        proxies = 2 * n_texts + np.cumsum(crowded) - 1
+        spared = np.flatnonzero(crowded[codes])
+        spared = spared[np.argsort(questions["slot"][spared], kind="stable")]
+        pairs = pa.record_batch({"slot": questions["slot"][spared], "proxy": proxies[codes[spared]]})
+        offsets = pa.array(bounds_of(np.bincount(questions["slot"][spared] // 2, minlength=n_texts)), pa.int32())
+        left = [questions.compress(~crowded[codes]), records(self.question, key=keys[crowded], slot=proxies[crowded])]
+        return np.concatenate(left), pa.ListArray.from_arrays(offsets, pairs.to_struct_array())
 
     def answer(self, questions: np.ndarray, transitions: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         gains = _gains(transitions)
@@ -256,12 +274,18 @@ class _Scoring:
         return asked, records(self.reply, slot=questions["slot"][asked], gain=gains.to_numpy()[places[asked]])
 
     def conclude(self, notes: pa.RecordBatch, replies: np.ndarray) -> dict:
-        gains = np.bincount(replies["slot"], replies["gain"], 2 * len(notes))
+        slots, proxies = (field.to_numpy() for field in notes["proxies"].flatten().flatten())
+
+        def per_slot(values: np.ndarray | None) -> np.ndarray:
+            sums = np.bincount(replies["slot"], values, proxies.max(initial=2 * len(notes)) + 1)
+            return sums[: 2 * len(notes)] + np.bincount(slots, sums[proxies], 2 * len(notes))
+
+        gains = per_slot(np.log10(replies["gain"]))
         base_score = notes["root"].to_numpy() + gains[0::2]
         return {
             "doc_id": notes["doc_id"],
             "n_tokens": notes["n_tokens"],
-            "n_known": notes["n_known"].to_numpy() + np.bincount(replies["slot"], minlength=len(gains))[0::2],
+            "n_known": notes["n_known"].to_numpy() + per_slot(None)[0::2].astype(np.int64),
             "base_score": base_score,
             "score": base_score + notes["deeper"].to_numpy() + gains[1::2],
         }
