@@ -11,11 +11,12 @@
 No list, cell or number of partners is capped. Words are the runs between ASCII white space, with A-Z lower-cased.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from snapdiff.functions.columns import cols, total
@@ -26,9 +27,10 @@ from snapdiff.llm.overlaps import lowest_connected, verified_pairs
 from snapdiff.llm.signatures import Similarity
 from snapdiff.operators.graphs import components
 from snapdiff.operators.skew import broadcast_if_few, lookup_join
+from snapdiff.session import shuffle_partitions
 from snapdiff.validation import check_integer
 
-# A tile holds two blocks of about this size. A text counts for at least the second figure, which bounds their number.
+# A tile holds two blocks of up to this size. A text counts for at least the second figure, which bounds their number.
 BLOCK_BYTES = 2 * 2**20
 MIN_TEXT_BYTES = 3 * 2**10
 # Up to this many connections, of 16 bytes each, are resolved in one step; more take passes of joins.
@@ -44,8 +46,9 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
 
     A text of fewer words than a shingle is one shingle. A text without words, null included, has none and is linked
     with nothing. Rows with one id are in one class whatever their texts, and a row with a null id has a null class.
-    Pairs that are already connected are not all verified, so a large group of near copies costs little more than its
-    size.
+
+    Pairs that are already connected are not all verified, so a large class costs little more than its size. Only a text
+    that comes close to such a class without quite joining it is compared with all of its members.
     """
     with LeanScratch() as scratch:
         search = _Search(docs, similarity, scratch)
@@ -138,7 +141,8 @@ class _Search:
         members = self.scratch.store(members.join(broadcast_if_few(weights, self.n_nodes), "node"))
         self.scratch.release(postings)
 
-        sizes = members.groupBy("home").agg(_blocks(F.sum("weight")).alias("n_blocks"))
+        weight = F.sum("weight")
+        sizes = members.groupBy("home").agg(F.when(weight > BLOCK_BYTES, self._blocks(weight)).alias("n_blocks"))
         large, self.n_large = self.scratch.store_with_count(sizes.where("n_blocks > 1"))
         self.cells = lookup_join(members, large, ["home"], "left", self.n_large).fillna({"n_blocks": 1})
 
@@ -183,10 +187,10 @@ class _Search:
         """
         core, probes = F.col("core"), F.col("probes")
         grids = members.groupBy("home").agg(
-            _blocks(total("weight", probes & ~core)).alias("rows"),
-            _blocks(total("weight", probes & core)).alias("core_rows"),
-            _blocks(total("weight", ~core)).alias("columns"),
-            _blocks(total("weight", core)).alias("core_columns"),
+            self._blocks(total("weight", probes & ~core)).alias("rows"),
+            self._blocks(total("weight", probes & core)).alias("core_rows"),
+            self._blocks(total("weight", ~core)).alias("columns"),
+            self._blocks(total("weight", core)).alias("core_columns"),
         )
         members = lookup_join(members, grids, ["home"], "inner", self.n_large)
 
@@ -201,7 +205,12 @@ class _Search:
         in_rows = members.where(probes).select("home", own("rows").alias("row"), met("columns").alias("column"), "node")
         return in_rows.union(members.select("home", met("rows"), own("columns"), "node")).distinct()
 
-    def _tiles(self, seats: DataFrame):
+    def _blocks(self, weight: Column) -> Column:
+        """An aggregate: the blocks for ``weight`` of a cell. They shrink until there is a tile for every partition."""
+        even_share = F.sum("weight") / math.sqrt(shuffle_partitions(self.texts.sparkSession))
+        return F.ceil(weight / F.least(F.greatest(even_share, F.lit(BLOCK_BYTES / 8)), F.lit(BLOCK_BYTES)))
+
+    def _tiles(self, seats: DataFrame) -> GroupedData:
         """The texts of ``seats`` (``[home, row, column, node]``), grouped by tile."""
         return seats.join(self.texts.select("node", "text"), "node").groupBy("home", "row", "column")
 
@@ -233,10 +242,6 @@ def _resolve_at_once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield pa.record_batch({"node": nodes, "root": roots})
 
 
-def _blocks(weight: Column) -> Column:
-    return F.ceil(weight / BLOCK_BYTES)
-
-
 def _random_blocks(cells: DataFrame) -> DataFrame:
     """Seats that make one tile of a small cell, and deal a large one into blocks twice, so that the blocks overlap."""
     deals = F.explode(F.sequence(F.lit(1).cast("long"), F.least("n_blocks", F.lit(2))))
