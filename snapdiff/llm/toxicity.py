@@ -33,7 +33,7 @@ STEM_BYTES = (4, 5, 6, 7)
 _MIN_PURITY = 0.8
 _INCIDENCE = np.dtype([("key", np.uint64), ("toxic", np.int32), ("clean", np.int32)])
 _BUCKET_BYTES = 16 * 2**20
-_STEPS, _RATE, _PENALTY, _DROPOUT, _LOWEST_BIAS = 250, 0.2, 0.5, 0.4, -12.0
+_STEPS, _RATE, _PENALTY, _DROPOUT, _LOWEST_BIAS = 250, 0.2, 0.004, 0.4, -12.0
 
 
 class Sentences:
@@ -153,7 +153,9 @@ def fit_noisy_or(bags: pa.Table, evidence: np.ndarray) -> tuple[np.ndarray, floa
     bag_of = owners_of(pc.list_value_length(bags["terms"]).to_numpy())[opens.astype(bool)]
     n_plain = bags["n_sentences"].to_numpy() - np.bincount(bag_of, minlength=len(bags))
 
-    penalty, draw = _PENALTY / np.maximum(evidence, 1.0), np.random.default_rng(0)
+    # The more bags there are, the more terms lean to the toxic ones by chance.
+    penalty = _PENALTY * len(bags) / np.maximum(evidence, 1.0) ** 2
+    draw = np.random.default_rng(0)
 
     def slopes(weights: np.ndarray, bias: float) -> tuple[np.ndarray, float]:
         logits = bias + np.bincount(sentence_of, weights[terms])
