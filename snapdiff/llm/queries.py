@@ -159,11 +159,18 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 NEAR_DUPLICATE_COMPONENTS_SQL = rf"""
-    WITH RECURSIVE sets AS (
-        SELECT doc_id, regexp_extract_all({_FOLDED_TEXT_SQL}, '[^\x20\x09-\x0D]+') AS words,
-               greatest(len(words) - 4, least(len(words), 1)) AS n_windows,
-               list_distinct([array_to_string(words[i + 1:i + 5], ' ') FOR i IN range(n_windows)]) AS shingles
-        FROM documents
+    WITH RECURSIVE docs AS MATERIALIZED (
+        SELECT doc_id, regexp_extract_all({_FOLDED_TEXT_SQL}, '[^\x20\x09-\x0D]+') AS words FROM documents
+    ),
+    sets AS (
+        SELECT doc_id, list(DISTINCT shingle) FILTER (start <= greatest(n_words - 4, 1)) AS shingles
+        FROM (
+            SELECT *, string_agg(word, ' ') OVER five_words AS shingle
+            FROM (SELECT doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS start
+                  FROM docs)
+            WINDOW five_words AS (PARTITION BY doc_id ORDER BY start ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+        )
+        GROUP BY doc_id
     ),
     members AS (SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
     links AS (
@@ -174,8 +181,8 @@ NEAR_DUPLICATE_COMPONENTS_SQL = rf"""
         SELECT doc_id, doc_id AS target FROM documents
         UNION SELECT reached.doc_id, other_id FROM reached JOIN links ON links.doc_id = target
     )
-    SELECT doc_id, len(shingles) AS n_shingles, min(target) AS component_id
-    FROM sets JOIN reached USING (doc_id) GROUP BY ALL
+    SELECT doc_id, coalesce(len(shingles), 0) AS n_shingles, min(target) AS component_id
+    FROM reached LEFT JOIN sets USING (doc_id) GROUP BY ALL
 """
 
 

@@ -25,13 +25,14 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapdiff.functions.columns import total
 from snapdiff.llm.arrays import GOLDEN, bounds_of, mix, owners_of, records
 from snapdiff.llm.batches import LeanScratch, corpus_bytes
 from snapdiff.llm.exchange import bucket_count, by_key, round_trip, summed
+from snapdiff.llm.learning import load_parameters, save_parameters
 from snapdiff.llm.words import Words
 from snapdiff.operators.counting import union_all
 
@@ -62,6 +63,16 @@ class SuffixTree:
         """The number of tokens that it was trained on."""
         return int(self.nodes["total"].iloc[0])
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        signed = self.nodes.assign(key=self.nodes["key"].to_numpy().view(np.int64))
+        save_parameters(spark, f"{path}/nodes", **signed)
+        self.transitions.write.parquet(f"{path}/transitions")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> SuffixTree:
+        nodes, transitions = load_parameters(spark, f"{path}/nodes"), spark.read.parquet(f"{path}/transitions")
+        return cls(pd.DataFrame({**nodes, "key": nodes["key"].view(np.uint64)}), transitions, transitions.count())
+
     def score(self, docs: DataFrame) -> DataFrame:
         """``[doc_id, n_tokens, n_known, base_score, score]`` for each row, whether or not its id is null or repeated.
 

@@ -6,7 +6,7 @@ import random
 import pytest
 
 from snapdiff.llm import suffix_tree
-from snapdiff.llm.suffix_tree import train_suffix_tree
+from snapdiff.llm.suffix_tree import SuffixTree, train_suffix_tree
 from tests.llm import brute_force
 from tests.llm.support import ODD_TEXTS, documents, in_order
 
@@ -52,3 +52,12 @@ def test_an_untrained_tree_scores_every_row(spark):
     scored = train_suffix_tree(docs.limit(0)).score(docs)
 
     assert in_order(scored, "doc_id", "n_tokens", "n_known", "score") == [(1, 3, 0, 0), (1, 3, 0, 0), (None, 1, 0, 0)]
+
+
+def test_a_saved_tree_gives_the_same_scores(spark, tmp_path):
+    docs, path = documents(spark, TRAINING), str(tmp_path / "tree")
+    tree = train_suffix_tree(docs, max_depth=1)
+
+    tree.save(spark, path)
+
+    assert in_order(SuffixTree.load(spark, path).score(docs), "score") == in_order(tree.score(docs), "score")
