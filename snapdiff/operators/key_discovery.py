@@ -30,7 +30,7 @@ def minimal_keys(old: DataFrame, new: DataFrame, columns: Sequence[str], percent
 
     A set qualifies if, in each snapshot, it has ``percent`` of the distinct combinations of all ``columns``. The search
     goes up from single columns. It never counts a set that holds a qualifying one, that lies within a failed one, or
-    whose parts have too few values for their product to qualify. Texts are shuffled once, and as integers from then on.
+    whose parts have too few values for their product to qualify. Texts are counted by integer codes.
     Two numbers per counted set are collected.
     """
     if len(columns) > MAX_COLUMNS:
@@ -82,15 +82,19 @@ def _search(
 
 
 def _with_coded_texts(combos: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, dict[ColumnSet, Distinct]]:
-    """``combos`` with hashes for each text column in which no two values share one, and the counts of those columns."""
+    """``combos`` with hashes for each text column in which no two values share one, and the counts of those columns.
+
+    A second, independent hash shows whether any do.
+    """
     texts = [name for name in columns if isinstance(combos.schema[name].dataType, StringType)]
     if not texts:
         return combos, {}
     cells = combos.select("oc", "nc", F.posexplode(F.array(*cols(texts))).alias("position", "text"))
-    values = cells.groupBy("position", "text").agg(F.max("oc").alias("oc"), F.max("nc").alias("nc"))
-    codes = values.groupBy("position", F.xxhash64("text")).agg(*side_counts(), F.count("*").alias("n_texts"))
-    figures = codes.groupBy("position").agg(F.max("n_texts"), F.count_if(F.col("oc") > 0), F.count_if(F.col("nc") > 0))
-    counted = {(texts[at],): (in_old, in_new) for at, n_texts, in_old, in_new in figures.collect() if n_texts == 1}
+    witness = F.xxhash64(F.lit("witness"), "text")
+    shared = (F.min(witness) != F.max(witness)).alias("shared")
+    codes = cells.groupBy("position", F.xxhash64("text")).agg(*side_counts(), shared)
+    figures = codes.groupBy("position").agg(F.max("shared"), F.count_if(F.col("oc") > 0), F.count_if(F.col("nc") > 0))
+    counted = {(texts[at],): (in_old, in_new) for at, collides, in_old, in_new in figures.collect() if not collides}
     return combos.withColumns({name: F.xxhash64(col(name)) for (name,) in counted}), counted
 
 
