@@ -23,7 +23,7 @@ from snapdiff.operators.matching import AGREEING, MatchModel, RecordLayout
 from snapdiff.operators.rows import paired_copies
 from snapdiff.operators.skew import broadcast_if_few, long_array, lookup_join
 from snapdiff.sources.literals import literal_rows
-from snapdiff.sources.scratch import Scratch
+from snapdiff.sources.scratch import Scratch, cached
 
 MAX_COLUMNS = 10
 
@@ -138,11 +138,10 @@ def _link_best_first(entries: DataFrame, scratch: Scratch) -> DataFrame:
             return union_all(found)
 
         best = stored.groupBy(*_RECORD).agg(F.max(F.struct(*_BLOCK, "ambiguous")).alias("best"))
-        best = scratch.store(best.select(*_RECORD, "best.*"))
-        pairs = paired_copies(best.where("oc > 0"), best.where("nc > 0"), [*_BLOCK, "ambiguous"])
-        links, n_links = scratch.store_with_count(pairs.select(found[0].columns))
+        with cached(best.select(*_RECORD, "best.*")) as best:
+            pairs = paired_copies(best.where("oc > 0"), best.where("nc > 0"), [*_BLOCK, "ambiguous"])
+            links, n_links = scratch.store_with_count(pairs.select(found[0].columns))
         found.append(scratch.keep(links))
-        scratch.release(best)
 
         taken = both_sides(*(links.withColumnRenamed(side, "id") for side in ("old_id", "new_id")), ["id"])
         entries = stored.join(broadcast_if_few(taken, 2 * n_links), _RECORD, "left_anti")
