@@ -1,4 +1,5 @@
 import os
+from collections import defaultdict
 from pathlib import Path
 
 import pytest
@@ -40,3 +41,9 @@ def small_slices(monkeypatch):
 @pytest.fixture
 def workspace(spark, tmp_path) -> Workspace:
     return Workspace(spark, str(tmp_path / "workspace"))
+
+
+@pytest.fixture
+def start_new_process(monkeypatch):
+    """Makes the library forget which folders it has written, as if it had been started again."""
+    return lambda: monkeypatch.setattr("snapdiff.sources.workspace._made_here", defaultdict(set))

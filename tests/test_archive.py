@@ -44,6 +44,19 @@ def test_expired_snapshots_leave_their_counts_and_no_file(spark, workspace):
     assert (archive.folder / "_notes.txt").is_file()
 
 
+def test_expired_files_of_an_earlier_process_are_listed_but_not_deleted(spark, workspace, start_new_process, caplog):
+    archive, counts = workspace.table("archive"), workspace.table("counts")
+    store_archive(archive, history(spark, [(1, 1, 0, 5, 5), (8, 1, 0, 5, 5)]))
+    expiring, _ = archive.folders()
+
+    start_new_process()
+    expire(archive, counts, KEYS, days=7)
+
+    assert (archive.parts, counts.parts) == (["2024-03-08"], ["2024-03-01"])
+    assert workspace.leftovers() == [expiring]
+    assert expiring in caplog.text
+
+
 def test_a_repair_merges_reloads_and_renumbers_clashes(spark, workspace):
     repaired, quarantine = workspace.table("repaired"), workspace.table("quarantine")
     reloaded = [(1, 5, 3, N, 1), (1, 5, 2, N, 1), (1, 5, 2, N, 1)]

@@ -6,7 +6,9 @@ import pytest
 
 from snapdiff.operators import skew
 from snapdiff.operators.graphs import chain_ends, components
+from snapdiff.sources.filesystem import SharedPath
 from snapdiff.sources.literals import literal_rows
+from snapdiff.sources.scratch import shared_root
 from tests.support import NO_BROADCAST, bag, settings
 
 
@@ -70,3 +72,13 @@ def test_components_equal_those_of_merging_sets(spark):
     links = [*tangled_pointers().items(), *((rng.randrange(5000, 5300), rng.randrange(5000, 5300)) for _ in range(200))]
 
     assert bag(components(literal_rows(spark, links + links[:50], "a INT, b INT"))) == bag(lowest_connected(links))
+
+
+def test_only_the_result_of_all_passes_stays_on_disk(spark):
+    shared, path = SharedPath(spark, shared_root(spark)), random.Random(1).sample(range(12), 12)
+    before = set(shared.names())
+
+    found = components(literal_rows(spark, list(zip(path, path[1:])), "a INT, b INT"))
+
+    assert len(set(shared.names()) - before) == 1
+    assert bag(found) == bag((node, 0) for node in path)

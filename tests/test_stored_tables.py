@@ -1,6 +1,6 @@
 """Stored tables change wholly or not at all, and remove nothing that is not theirs."""
 
-from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
 from unittest.mock import MagicMock
@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from snapdiff.plans.running_tables import AppendedTable, KeyedTable, SummedTable
 from snapdiff.sources import parquet
-from snapdiff.sources import workspace as storage
 from snapdiff.sources.dataset import KEY_SCHEMA, KEYS, SNAPSHOT_SCHEMA
 from snapdiff.sources.literals import literal_rows
 from snapdiff.sources.parquet import read_with_identity
@@ -82,6 +81,15 @@ def test_a_version_is_never_overwritten(workspace):
     assert (workspace.folder / "version").read_text() == "first"
 
 
+def test_of_simultaneous_commits_exactly_one_succeeds(workspace):
+    for number in range(5):
+        file = workspace.folder / f"version {number}"
+        with ThreadPoolExecutor(8) as pool:
+            attempts = {writer: pool.submit(file.publish_text, writer) for writer in "abcdefgh"}
+
+        assert [writer for writer, attempt in attempts.items() if not attempt.exception()] == [file.read_text()]
+
+
 def test_a_write_fails_if_another_was_committed_while_it_ran(spark, workspace, monkeypatch):
     slow, fast = workspace.table("keys"), workspace.table("keys")
     write = slow._write
@@ -96,11 +104,6 @@ def test_a_write_fails_if_another_was_committed_while_it_ran(spark, workspace, m
     assert bag(slow.read()) == bag([(2, 2)])
 
 
-@pytest.fixture
-def start_new_process(monkeypatch):
-    return lambda: monkeypatch.setattr(storage, "_made_here", defaultdict(set))
-
-
 def test_an_extract_is_a_plain_folder_of_its_latest_rows(spark, workspace, start_new_process):
     for rows in ([(1, 1)], [(2, 2)]):
         workspace.extract("out").replace(keys_frame(spark, rows))
@@ -122,7 +125,7 @@ def test_an_extract_does_not_replace_a_foreign_folder(spark, workspace):
 
 def test_scratch_tables_go_when_they_are_released_or_their_block_ends(spark):
     with Scratch() as scratch:
-        tables = released, forgotten, kept = [scratch.store(spark.range(1, numPartitions=1)) for _ in range(3)]
+        tables = released, _, kept = [scratch.store(spark.range(1, numPartitions=1)) for _ in range(3)]
         files = [Path(table.inputFiles()[0].removeprefix("file://")) for table in tables]
         scratch.release(released)
         scratch.keep(kept)
