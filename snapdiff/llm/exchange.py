@@ -74,7 +74,9 @@ class Inquiry(Protocol):
         """The batch's result."""
 
 
-def round_trip(docs: DataFrame, inquiry: Inquiry, n_buckets: int, stored: DataFrame | None = None) -> DataFrame:
+def round_trip(
+    docs: DataFrame, inquiry: Inquiry, n_buckets: int, stored: DataFrame | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Send each batch's questions to their buckets and the replies back to the batch: two shuffles.
 
     With ``stored``, a table that has a ``key``, each bucket also gets that table's rows for its keys.
@@ -83,7 +85,7 @@ def round_trip(docs: DataFrame, inquiry: Inquiry, n_buckets: int, stored: DataFr
     schema = arrow_schema(inquiry.ddl)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for origin, batch in enumerate(bounded(batches, BATCH_BYTES), TaskContext.get().partitionId() << 32):
+        for origin, batch in enumerate(bounded(batches, batch_bytes), TaskContext.get().partitionId() << 32):
             notes, questions = inquiry.ask(batch)
             yield _scatter(questions, n_buckets, origin)
             # Notes pass through a bucket of their own, below zero.

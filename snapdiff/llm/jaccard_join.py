@@ -39,6 +39,8 @@ CONNECTIONS_PER_TASK = 2_000_000
 # The text whose keys make up one bucket.
 _SCREENING_BUCKET_BYTES = 16 * 2**20
 _INDEX_BUCKET_BYTES = 2 * 2**20
+# Signatures take far more memory than the text that they come from.
+_INDEX_BATCH_BYTES = 2**20
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -123,7 +125,8 @@ class _Search:
         texts = texts.select(F.col("doc_id").alias("node"), "text", row_bytes().alias("weight"))
         self.texts, figures = self.scratch.store_with_figures(texts, size=total("weight"))
         n_buckets = bucket_count(rows.sparkSession, figures["size"], _INDEX_BUCKET_BYTES)
-        return round_trip(self.texts.select("node", "text"), Probing(self.similarity), n_buckets)
+        probing = Probing(self.similarity)
+        return round_trip(self.texts.select("node", "text"), probing, n_buckets, batch_bytes=_INDEX_BATCH_BYTES)
 
     def _form_cells(self, postings: DataFrame) -> None:
         """Set ``cells``: ``[home, node, probes, weight, n_blocks]``, where a node probes in its own home."""
