@@ -213,11 +213,18 @@ URL_VERDICTS_SQL = f"""
         SELECT page_id, regexp_extract({_FOLDED_TEXT_SQL}, '://([^/?#]*)', 1) AS host,
                regexp_extract(coalesce(text, ''), '://[^/?#]*([^?#]*)', 1) AS path
         FROM (SELECT page_id, url AS text FROM pages)
+    ),
+    spellings AS (
+        SELECT *, unnest([host, regexp_replace(split_part(host, '@', -1), '[.]?(:[0-9]*)?$', '')]) AS spelling
+        FROM parts
     )
-    SELECT page_id, host, path, suffix || prefix AS rule, coalesce(verdict, 'allow') AS verdict
-    FROM parts LEFT JOIN (VALUES {", ".join(map(repr, URL_RULES))}) rules(suffix, prefix, verdict)
-        ON ends_with('.' || host, '.' || suffix) AND starts_with(path, prefix)
-    QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC, length(suffix) DESC) = 1
+    SELECT page_id, host, path, CASE WHEN spelling = host THEN suffix || prefix END AS rule,
+           coalesce(verdict, 'allow') AS verdict, CASE WHEN spelling != host THEN suffix || prefix END AS bare_rule
+    FROM spellings LEFT JOIN (VALUES {", ".join(map(repr, URL_RULES))}) rules(suffix, prefix, verdict)
+        ON ends_with('.' || spelling, '.' || suffix) AND starts_with(path, prefix)
+    QUALIFY row_number() OVER (
+        PARTITION BY page_id ORDER BY length(rule) DESC, length(bare_rule) DESC, length(suffix) DESC
+    ) = 1
 """
 
 

@@ -39,6 +39,11 @@ def host_of(url: Column) -> Column:
     return F.translate(F.regexp_extract(F.coalesce(url, F.lit("")), "://([^/?#]*)", 1), _UPPER, _LOWER)
 
 
+def bare_host(host: Column) -> Column:
+    """``host`` without a user, a port and a final dot, none of which changes the machine that it names."""
+    return F.regexp_replace(F.substring_index(host, "@", -1), r"\.?(?::[0-9]*+)?\z", "")
+
+
 def path_of(url: Column) -> Column:
     """What follows the host up to ``?`` or ``#``."""
     return F.regexp_extract(F.coalesce(url, F.lit("")), "://[^/?#]*([^?#]*)", 1)
@@ -76,9 +81,11 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     """``pages`` with the ``host`` and ``path`` of their ``url``, the ``rule`` that decides, and the ``verdict``.
 
     The longest rule that fits decides, written as its host and path; of equally long ones, that with the longer host.
-    Without one, as for a null URL, ``rule`` is null and the verdict is ``default``. A rule that both allows and blocks
-    blocks. A null path is the empty one, which fits all paths. Rules with no host or a null verdict are ignored, and
-    any other verdict than ``allow`` or ``block`` is refused.
+    Without one, ``rule`` is null and the ``bare_host`` is tried, whose rule is given as ``bare_rule``. Without either,
+    as for a null URL, the verdict is ``default``.
+
+    A rule that both allows and blocks blocks. A null path is the empty one, which fits all paths. Rules with no host or
+    a null verdict are ignored, and any other verdict than ``allow`` or ``block`` is refused.
     """
     check_option("verdict", default, VERDICTS)
     url, row = F.col("url").cast("string"), unused_name(pages, "__row")
@@ -94,15 +101,20 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
         )
         if figures["unknown"] is not None:
             check_option("verdict", figures["unknown"], VERDICTS)
-        candidates = _candidates(sorted(figures["depths"]), sorted(figures["lengths"]))
+        shapes = sorted(figures["depths"]), sorted(figures["lengths"])
+        spellings = F.array_distinct(F.array("host", bare_host(F.col("host"))))
+        candidates = F.flatten(F.transform(spellings, lambda host: _candidates(host, *shapes)))
         if figures["size"] <= MAX_INDEX_BYTES:
             judged = _probe(parts, candidates, _publish_index(table, figures["size"] // FILE_BYTES + 1, scratch))
         else:
             judged = _join(parts, candidates, scratch.keep(table))
 
     verdict = F.when(F.col("blocks"), BLOCK).when(~F.col("blocks"), ALLOW).otherwise(default)
+    rule, dot = F.col("rule"), F.lit(".")
+    fits = F.concat(dot, "host").endswith(F.concat(dot, F.substring_index(rule, "/", 1)))
+    decision = F.when(fits, rule).alias("rule"), verdict.alias("verdict"), F.when(~fits, rule).alias("bare_rule")
     result = unused_name(pages, "__judged")
-    judged = judged.select(f"{row}.*", F.struct("host", "path", "rule", verdict.alias("verdict")).alias(result))
+    judged = judged.select(f"{row}.*", F.struct("host", "path", *decision).alias(result))
     return with_fields(judged, F.col(result)).drop(result)
 
 
@@ -116,10 +128,10 @@ def _distinct_rules(rules: DataFrame) -> DataFrame:
     return merged.withColumn("rule", F.concat("host", "path"))
 
 
-def _candidates(depths: Sequence[int], lengths: Sequence[int]) -> Column:
+def _candidates(whole_host: Column, depths: Sequence[int], lengths: Sequence[int]) -> Column:
     """The rules that would fit a URL, the strongest first: those with a depth of host and a length of path in use."""
     hosts = F.transform(
-        long_array(depths), lambda depth: F.call_function("substring_index", F.col("host"), F.lit("."), -depth)
+        long_array(depths), lambda depth: F.call_function("substring_index", whole_host, F.lit("."), -depth)
     )
     paths = F.transform(long_array(lengths), lambda length: F.left("path", length))
 

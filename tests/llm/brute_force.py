@@ -119,13 +119,16 @@ def url_verdict(url: str | None, rules: list[tuple], default: str = "allow") ->
     """The host, the path, the deciding rule and the verdict."""
     host, path = re.match("([^/?#]*)([^?#]*)", (url or "").partition("://")[2]).groups()
     host = lowered(host)
-    fitting = [
-        (len(name + prefix), len(name), verdict, name + prefix)
-        for name, prefix, verdict in rules
-        if f".{host}".endswith(f".{name}") and path.startswith(prefix)
-    ]
-    *_, verdict, rule = max(fitting, default=(default, None))
-    return host, path, rule, verdict
+    for spelling in (host, re.sub(r":[0-9]*\Z", "", host.rpartition("@")[2]).removesuffix(".")):
+        fitting = [
+            (len(name + prefix), len(name), verdict, name + prefix)
+            for name, prefix, verdict in rules
+            if f".{spelling}".endswith(f".{name}") and path.startswith(prefix)
+        ]
+        if fitting:
+            *_, verdict, rule = max(fitting)
+            return host, path, rule if spelling == host else None, verdict
+    return host, path, None, default
 
 
 class SuffixTree:

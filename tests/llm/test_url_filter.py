@@ -47,6 +47,23 @@ def test_the_longest_fitting_rule_decides(spark, monkeypatch, changes):
     assert in_order(judged, "host", "path", "rule", "verdict") == expected
 
 
+@pytest.mark.parametrize("max_index_bytes", [url_filter.MAX_INDEX_BYTES, 0], ids=["mapped", "joined"])
+def test_a_port_a_user_or_a_final_dot_escapes_no_rule(spark, monkeypatch, max_index_bytes):
+    monkeypatch.setattr(url_filter, "MAX_INDEX_BYTES", max_index_bytes)
+    expected = {
+        "http://b.invalid/": ("b.invalid", None, "block"),
+        "http://b.invalid:8080/": (None, "b.invalid", "block"),
+        "http://www.B.invalid./": (None, "b.invalid", "block"),
+        "http://me:x@b.invalid.:80/": (None, "b.invalid", "block"),
+        "http://b.invalid:81/": ("b.invalid:81/", None, "allow"),
+        "http://b.invalid@c.invalid/": (None, None, "allow"),
+    }
+
+    judged = judge_urls(*frames(spark, expected, [*RULES, ("b.invalid:81", "/", "allow")]))
+
+    assert in_order(judged, "rule", "bare_rule", "verdict") == list(expected.values())
+
+
 def test_rules_with_nulls_and_no_rules(spark):
     urls, ignored = ["http://a.test", "http://b.test/"], [(None, "/", "block"), ("b.test", "/", None)]
 
