@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from snapdiff.llm.arrays import bounds_of, distinct, ranges
 from snapdiff.llm.batches import annotate, arrow_schema, as_batch, bounded, corpus_bytes, supply_package, unused_name
-from snapdiff.llm.suffix_array import SuffixArray, WordSequence
+from snapdiff.llm.suffix_array import Search, SuffixArray, WordSequence
 from snapdiff.operators.counting import union_all
 from snapdiff.sources.scratch import Scratch
 
@@ -135,19 +135,16 @@ def _passages(texts: pa.Array, items: WordSequence, item_ids: pa.Array, window:
     shard = SuffixArray(texts)
     size = len(shard.order)
     windows = np.minimum(items.word_counts, window)
-    longest = np.zeros(size, np.int64)
+    limits = np.repeat(windows, items.word_counts + 1)
+    found = Search(shard, items).longest(limits)
+    suffixes, _, low, high = found.only(found.lengths == limits[found.suffixes])
+    item = items.locate(suffixes)[0]
+    # An item's equal windows have the same range, which is walked only once.
+    once = np.unique(item * size + low, return_index=True)[1]
+    n_places = (high - low)[once]
     # Where windows occur, as ``item * size + position``.
-    hits = [np.empty(0, np.int64)]
-    for length, suffixes, low, high in shard.search(items):
-        item = items.locate(suffixes)[0]
-        # Equal suffixes have the same range, which is walked only once.
-        whole = _one_of_each(low, windows[item] <= length)
-        longest[shard.order[ranges(low[whole], (high - low)[whole])]] = length
-        exact = _one_of_each(item * size + low, windows[item] == length)
-        n_places = (high - low)[exact]
-        hits.append(np.repeat(item[exact], n_places) * size + shard.order[ranges(low[exact], n_places)])
-
-    starts = distinct(np.concatenate(hits))
+    starts = distinct(np.repeat(item[once], n_places) * size + shard.order[ranges(low[once], n_places)])
+
     ends = starts + windows[starts // size]
     opens = starts > np.append(-1, ends)[:-1]
     starts, ends = starts[opens], ends[np.roll(opens, -1)]
@@ -155,19 +152,28 @@ def _passages(texts: pa.Array, items: WordSequence, item_ids: pa.Array, window:
     item, position = np.divmod(starts[by_position], size)
     text, start = shard.locate(position)
 
+    # A shorter match holds a window only if it is a whole item.
+    longest = _longest_quotes(texts, distinct(text), items.texts.take(distinct(item)))
+    longest[longest < window] = 0
+    np.maximum.at(longest, text, windows[item])
+
     fields = {"start": start, "end": start + (ends - starts)[by_position], "item_id": item_ids.take(item)}
     offsets = pa.array(bounds_of(np.bincount(text, minlength=len(texts))), pa.int32())
     return {
         "n_words": shard.word_counts,
         "passages": pa.ListArray.from_arrays(offsets, pa.record_batch(fields).to_struct_array()),
-        "longest_match": np.maximum.reduceat(longest, shard.bounds[:-1]),
+        "longest_match": longest,
     }
 
 
-def _one_of_each(values: np.ndarray, among: np.ndarray) -> np.ndarray:
-    """One position for each distinct value of those that ``among`` marks."""
-    positions = np.flatnonzero(among)
-    return positions[np.unique(values[positions], return_index=True)[1]]
+def _longest_quotes(texts: pa.Array, quoting: np.ndarray, quoted: pa.Array) -> np.ndarray:
+    """For the ``texts`` at ``quoting``, the most consecutive words that each shares with one of ``quoted``; else 0."""
+    longest = np.zeros(len(texts), np.int64)
+    if len(quoting):
+        query = WordSequence(texts.take(quoting))
+        found = Search(SuffixArray(quoted), query).longest()
+        np.maximum.at(longest, quoting[query.locate(found.suffixes)[0]], found.lengths)
+    return longest
 
 
 def _longer_matches(shards: Iterator[pa.RecordBatch], items: WordSequence, item_ids: pa.Array) -> Iterator[dict]:
@@ -175,16 +181,14 @@ def _longer_matches(shards: Iterator[pa.RecordBatch], items: WordSequence, item_
     best = np.zeros(len(items.symbols), np.int64)
     for batch in shards:
         shard = SuffixArray(batch["text"])
-        lengths, places = np.zeros_like(best), np.zeros_like(best)
-        for length, suffixes, low, _ in shard.search(items):
-            lengths[suffixes], places[suffixes] = length, shard.order[low]
-        longer = np.flatnonzero(lengths > best)
-        best[longer] = lengths[longer]
-        (item, item_start), (text, start) = items.locate(longer), shard.locate(places[longer])
+        found = Search(shard, items).longest()
+        suffixes, lengths, low, _ = found.only(found.lengths > best[found.suffixes])
+        best[suffixes] = lengths
+        (item, item_start), (text, start) = items.locate(suffixes), shard.locate(shard.order[low])
         yield {
             "item_id": item_ids.take(item),
             "item_start": item_start,
-            "length": lengths[longer],
+            "length": lengths,
             "doc_id": batch["doc_id"].take(text),
             "start": start,
         }

@@ -1,6 +1,7 @@
 """The suffix array of one shard of texts, over words, and the binary search of many suffixes in it at once."""
 
-from collections.abc import Iterator
+from __future__ import annotations
+
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +21,7 @@ class WordSequence:
     def __init__(self, texts: pa.Array):
         words = Words(texts, NOT_ALPHANUMERIC, lower=True)
         encoded = words.strings().dictionary_encode()
-        self.vocabulary = encoded.dictionary
+        self.texts, self.vocabulary = texts, encoded.dictionary
         self.symbols = words.with_ends(encoded.indices.to_numpy(), len(self.vocabulary) + np.arange(len(texts)))
         self.word_counts = words.counts
         self.bounds = bounds_of(words.counts + 1)
@@ -31,50 +32,78 @@ class WordSequence:
         return texts, positions - self.bounds[texts]
 
 
+class SuffixArray(WordSequence):
+    """A ``WordSequence`` with its positions in the ``order`` of their suffixes, and each one's place in ``ranks``."""
+
+    def __init__(self, texts: pa.Array):
+        super().__init__(texts)
+        self.order, self.ranks = _sorted_suffixes(self.symbols)
+
+
 class Matches(NamedTuple):
-    """The searched suffixes whose first ``length`` words occur, and the range of the suffix array where they do."""
+    """Searched suffixes in ascending order, and the range of the suffix array that has the first words of each."""
 
-    length: int
     suffixes: np.ndarray
+    lengths: np.ndarray
     low: np.ndarray
     high: np.ndarray
 
+    def only(self, chosen: np.ndarray) -> Matches:
+        return Matches(*(column[chosen] for column in self))
 
-class SuffixArray(WordSequence):
-    """A ``WordSequence`` with its positions in the ``order`` of the suffixes that start there."""
 
-    def __init__(self, texts: pa.Array):
-        super().__init__(texts)
-        self.order = _sorted_suffixes(self.symbols)
-
-    def search(self, other: WordSequence) -> Iterator[Matches]:
-        """Search every suffix of ``other``, narrowing its range word by word for as long as anything matches."""
-        own_numbers = pc.index_in(other.vocabulary, self.vocabulary).fill_null(-1).to_numpy()
-        query = np.append(own_numbers, -1).take(other.symbols, mode="clip")
-        suffixes = np.flatnonzero(query >= 0)
-        low, high = np.zeros_like(suffixes), np.full_like(suffixes, len(self.order))
-        length = 0
-        while True:
-            wanted = query[suffixes + length]
-            low = self._first_at_least(wanted, length, low, high)
-            high = self._first_at_least(wanted + 1, length, low, high)
-            found = low < high
-            if not found.any():
-                return
-            length, suffixes, low, high = length + 1, suffixes[found], low[found], high[found]
-            yield Matches(length, suffixes, low, high)
-
-    def _first_at_least(self, wanted: np.ndarray, offset: int, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+class Search:
+    """Every suffix of ``query``, searched in ``shard`` in strides of 1, 2, 4, ... words.
+
+    Within the range of one run of words, the shard's suffixes are in the order of what follows that run. So a binary
+    search of their ranks narrows the range by a whole second run at once, given that run's own range. A match of ``n``
+    words thus takes about ``2 * log2(n)`` searches, not ``n``.
+    """
+
+    def __init__(self, shard: SuffixArray, query: WordSequence):
+        self._shard = shard
+        own_numbers = pc.index_in(query.vocabulary, shard.vocabulary).fill_null(-1).to_numpy()
+        wanted = np.append(own_numbers, -1).take(query.symbols, mode="clip")
+        suffixes, first_words = np.flatnonzero(wanted >= 0), shard.symbols[shard.order]
+        low, high = (np.searchsorted(first_words, wanted[suffixes], side) for side in ("left", "right"))
+        self._first_words = stride = Matches(suffixes, np.ones_like(suffixes), low, high)
+        self._strides = []
+        while len(stride.suffixes):
+            self._strides.append(stride)
+            stride = self._extended(stride, stride)
+
+    def longest(self, limits: np.ndarray | None = None) -> Matches:
+        """The longest match of each suffix whose first word occurs, up to the ``limits`` of the query's positions."""
+        best = Matches(*(column.copy() for column in self._first_words))
+        most = np.inf if limits is None else limits[best.suffixes]
+        for stride in reversed(self._strides):
+            longer = self._extended(best.only(best.lengths + stride.lengths[0] <= most), stride)
+            at = np.searchsorted(best.suffixes, longer.suffixes)
+            best.lengths[at], best.low[at], best.high[at] = longer.lengths, longer.low, longer.high
+        return best
+
+    def _extended(self, matches: Matches, stride: Matches) -> Matches:
+        """Those of ``matches`` that go on for one more ``stride``, with it."""
+        ends = matches.suffixes + matches.lengths
+        at = np.searchsorted(stride.suffixes, ends)
+        goes_on = stride.suffixes.take(at, mode="clip") == ends
+        head, tail = matches.only(goes_on), stride.only(at[goes_on])
+        low = self._first_at_least(tail.low, head.lengths, head.low, head.high)
+        high = self._first_at_least(tail.high, head.lengths, low, head.high)
+        return Matches(head.suffixes, head.lengths + tail.lengths, low, high).only(low < high)
+
+    def _first_at_least(self, ranks: np.ndarray, offsets: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """The first place of each range whose suffix, less its first ``offsets`` words, has such a rank or a higher."""
         low, high = low.copy(), high.copy()
         while len(at := np.flatnonzero(low < high)):
             middle = (low[at] + high[at]) // 2
-            below = self.symbols[self.order[middle] + offset] < wanted[at]
+            below = self._shard.ranks[self._shard.order[middle] + offsets[at]] < ranks[at]
             low[at[below]] = middle[below] + 1
             high[at[~below]] = middle[~below]
         return low
 
 
-def _sorted_suffixes(symbols: np.ndarray) -> np.ndarray:
+def _sorted_suffixes(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Prefix doubling: each pass sorts only the suffixes that are still tied, by twice as many symbols."""
     order, ranks = np.arange(len(symbols)), symbols.astype(np.int64)
     tied, step = order.copy(), 1
@@ -86,4 +115,4 @@ def _sorted_suffixes(symbols: np.ndarray) -> np.ndarray:
         order[tied] = suffixes
         ranks[suffixes] = np.maximum.accumulate(np.where(heads, tied, 0))
         tied, step = tied[~(heads & np.roll(heads, -1))], 2 * step
-    return order
+    return order, ranks

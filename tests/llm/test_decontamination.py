@@ -2,6 +2,7 @@
 
 from os.path import commonprefix
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -9,11 +10,18 @@ from hypothesis import strategies as st
 
 from snapdiff.llm import decontamination
 from snapdiff.llm.decontamination import drop_contaminated, find_contamination, longest_matches
-from snapdiff.llm.suffix_array import SuffixArray
+from snapdiff.llm.suffix_array import Search, SuffixArray, WordSequence
 from snapdiff.sources.literals import literal_rows
 from tests.llm import brute_force
 from tests.llm.support import ODD_TEXTS, documents, in_order, prose, words
 
+FEW_WORDS = st.lists(st.lists(st.sampled_from("aaabbc"), max_size=40).map(" ".join), min_size=1, max_size=4)
+
+
+def suffixes_of(texts: list[str]) -> list[list[str]]:
+    """The words from each position on, with an empty suffix for the end of each text."""
+    return [text.split()[start:] for text in texts for start in range(len(text.split()) + 1)]
+
 
 def benchmark(spark, items):
     return literal_rows(spark, items, "item_id BIGINT, text STRING")
@@ -31,6 +39,23 @@ def test_suffixes_are_sorted(texts):
     symbols = shard.symbols.tolist()
 
     assert shard.order.tolist() == sorted(range(len(symbols)), key=lambda start: symbols[start:])
+    assert shard.ranks[shard.order].tolist() == list(range(len(symbols)))
+
+
+@settings(deadline=None, max_examples=300)
+@given(FEW_WORDS, FEW_WORDS, st.integers(1, 50))
+def test_strides_reach_every_place_of_the_longest_match(texts, items, limit):
+    shard, query = SuffixArray(pa.array([*texts, items[0]])), WordSequence(pa.array(items))
+    places, wanted = suffixes_of([*texts, items[0]]), suffixes_of(items)
+    expected = {}
+    for at, suffix in enumerate(wanted):
+        lengths = [len(commonprefix([suffix[:limit], place])) for place in places]
+        if longest := max(lengths):
+            expected[at] = (longest, [place for place, length in enumerate(lengths) if length == longest])
+
+    found = Search(shard, query).longest(np.full(len(wanted), limit))
+
+    assert {at: (length, sorted(shard.order[low:high])) for at, length, low, high in zip(*found)} == expected
 
 
 @pytest.mark.parametrize("block_bytes", [decontamination.BLOCK_BYTES, 400])
@@ -59,6 +84,24 @@ def test_a_twentieth_of_the_words_contaminates_and_is_located(spark):
     assert in_order(drop_contaminated(docs, items), "doc_id", "text") == [(1, texts[1]), (2, texts[2])]
 
 
+def test_each_document_gets_its_own_longest_match_that_holds_a_window(spark):
+    item = [f"q{number}" for number in range(40)]
+    quotes = (item, item[3:20], [*item[:12], "brief", "item"], [*item[:14], "gap", *item[20:]], item[:12])
+    items = benchmark(spark, [(1, " ".join(item)), (2, "brief item")])
+
+    found = find_contamination(documents(spark, map(" ".join, quotes)).coalesce(1), items)
+
+    assert in_order(found, "longest_match") == [40, 17, 2, 20, 0]
+
+
+def test_very_long_items_are_matched_whole(spark):
+    texts = ["ab " * 40_000, " ".join(f"w{number}" for number in range(60_000))]
+
+    found = find_contamination(documents(spark, texts), benchmark(spark, list(enumerate(texts))))
+
+    assert in_order(found, "passages", "longest_match") == [([(0, 40_000, 0)], 40_000), ([(0, 60_000, 1)], 60_000)]
+
+
 def test_no_match_runs_from_one_document_into_the_next(spark):
     item = prose(16, 1).split()
     docs = documents(spark, [" ".join(item[:8]), " ".join(item[8:])]).coalesce(1)
