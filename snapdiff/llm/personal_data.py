@@ -10,6 +10,7 @@ The expressions are possessive and look behind, so that their time is linear and
 import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,28 @@ MIN_SCORE = 0.5
 # What a supporting word adds to a score and an opposing word takes, within so many characters on either side.
 SUPPORT, OPPOSITION, CONTEXT_CHARS = 0.3, 0.2, 40
 
+# The countries whose international account numbers have each length (ISO 13616).
+IBAN_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+
 _SPANS_TYPE = "ARRAY<STRUCT<kind: STRING, start: INT, end: INT, score: DOUBLE>>"
 _SCAN_BLOCK = 64
 _TEXT_BLOCK = 1024
@@ -37,6 +60,8 @@ class Recognizer:
     score: float
     supporting: Sequence[str] = ()
     opposing: Sequence[str] = ()
+    # Characters, written as between square brackets, of which every match has one. Without them any text may match.
+    telltales: str = ""
 
 
 def passes_luhn(digits: Column) -> Column:
@@ -76,6 +101,15 @@ def _is_issued(match: Column) -> Column:
     return ~match.rlike("^(000|666|9)|-00-|-0000$")
 
 
+def _account_pattern() -> str:
+    """An account number ends at its country's length, or an amount or a code after it would spoil the checksum."""
+    known = [f"(?<=(?:{'|'.join(codes.split())})..)(?: ?[A-Z0-9]){{{n - 4}}}" for n, codes in IBAN_LENGTHS.items()]
+    rest = "|".join([*known, "(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"])
+    return f"[A-Z](?<![A-Za-z0-9].)[A-Z][0-9]{{2}}(?:{rest})(?![A-Za-z0-9])"
+
+
+_numeric = partial(Recognizer, telltales="0-9")
+
 _CARD_WORDS = ("card", "credit", "debit", "visa", "mastercard", "amex", "cvv", "expires")
 _PHONE_WORDS = ("phone", "telephone", "tel", "mobile", "cell", "fax", "call")
 _CODE_WORDS = ("order", "invoice", "tracking", "serial", "isbn", "sku")
@@ -87,8 +121,9 @@ EMAIL = Recognizer(
     lambda match: F.lit(True),
     score=0.9,
     supporting=("email", "e-mail", "mail", "contact", "write"),
+    telltales="@",
 )
-IP = Recognizer(
+IP = _numeric(
     "ip",
     r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
     _is_address,
@@ -96,11 +131,11 @@ IP = Recognizer(
     supporting=("ip", "address", "host", "server", "client", "login"),
     opposing=("version", "release", "section", "chapter"),
 )
-CARD = Recognizer("card", r"[0-9](?:[ -]?[0-9])++", _digits(16, 19, passes_luhn), 0.8, _CARD_WORDS, _CODE_WORDS)
-PHONE = Recognizer("phone", r"\+[0-9][ ().0-9-]+[0-9]", _digits(8, 15), 0.75, _PHONE_WORDS, _CODE_WORDS)
-IBAN = Recognizer(
+CARD = _numeric("card", r"[0-9](?:[ -]?[0-9])++", _digits(16, 19, passes_luhn), 0.8, _CARD_WORDS, _CODE_WORDS)
+PHONE = _numeric("phone", r"\+[0-9][ ().0-9-]+[0-9]", _digits(8, 15), 0.75, _PHONE_WORDS, _CODE_WORDS)
+IBAN = _numeric(
     "iban",
-    r"[A-Z](?<![A-Za-z0-9].)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
+    _account_pattern(),
     passes_mod_97,
     score=0.8,
     supporting=("iban", "account", "bank", "transfer", "bic", "swift"),
@@ -108,8 +143,18 @@ IBAN = Recognizer(
 )
 
 # These look like many harmless things, so they reach ``MIN_SCORE`` only beside a supporting word.
-SHORT_CARD = Recognizer("short_card", CARD.pattern, _digits(13, 15, passes_luhn), 0.35, _CARD_WORDS, _CODE_WORDS)
-LOCAL_PHONE = Recognizer(
+SHORT_CARD = _numeric("short_card", CARD.pattern, _digits(13, 15, passes_luhn), 0.35, _CARD_WORDS, _CODE_WORDS)
+# Sixteen digits that ``CARD`` cannot see for the number next to them, such as the date of expiry.
+EMBEDDED_CARD = _numeric(
+    "embedded_card",
+    r"[2-6](?<![0-9].)[0-9](?<!2[0189])[0-9]{2}(?:"
+    r"(?<=[0-9][ -][0-9]{4})(?:[ -]?[0-9]{4}){3}(?![0-9])|(?:[ -]?[0-9]{4}){3}(?=[ -][0-9]))",
+    _digits(16, 16, passes_luhn),
+    score=0.35,
+    supporting=_CARD_WORDS,
+    opposing=_CODE_WORDS,
+)
+LOCAL_PHONE = _numeric(
     "local_phone",
     r"(?=[(2-9])(?<![0-9+(-]|[0-9][ .])(?:\([2-9][0-9]{2}\) ?|[2-9][0-9]{2}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])",
     _digits(10, 10),
@@ -117,7 +162,7 @@ LOCAL_PHONE = Recognizer(
     supporting=_PHONE_WORDS,
     opposing=_CODE_WORDS,
 )
-SSN = Recognizer(
+SSN = _numeric(
     "ssn",
     r"[0-9](?<![0-9-].)[0-9]{2}-[0-9]{2}-[0-9]{4}(?![0-9-])",
     _is_issued,
@@ -125,7 +170,7 @@ SSN = Recognizer(
     supporting=("ssn", "social security", "taxpayer"),
     opposing=_CODE_WORDS,
 )
-SECRET = Recognizer(
+SECRET = _numeric(
     "secret",
     r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{24,}+",
     lambda match: match.rlike("[0-9]") & match.rlike("[A-Za-z]"),
@@ -134,7 +179,7 @@ SECRET = Recognizer(
     opposing=("commit", "checksum", "sha", "md5", "public"),
 )
 
-RECOGNIZERS = (EMAIL, IP, CARD, PHONE, IBAN, SHORT_CARD, LOCAL_PHONE, SSN, SECRET)
+RECOGNIZERS = (EMAIL, IP, CARD, PHONE, IBAN, SHORT_CARD, EMBEDDED_CARD, LOCAL_PHONE, SSN, SECRET)
 
 
 def personal_spans(
@@ -143,10 +188,12 @@ def personal_spans(
     """The spans of ``text`` that reach ``min_score``, each with its ``kind``, ``start``, ``end`` and ``score``.
 
     They are in the order of ``recognizers`` and then of their starts. Spans of different kinds may overlap. A null text
-    has none, and neither has one without a digit or an at sign, which is not searched further.
+    has none, and neither has one without any kind's telltale characters, which is not searched further.
     """
     found = F.filter(F.concat(*(_spans(text, each) for each in recognizers)), lambda span: span.score >= min_score)
-    return F.when(text.rlike("[0-9@]"), found).otherwise(_no_spans())
+    telltales = sorted({each.telltales for each in recognizers})
+    may_match = text.rlike(f"[{''.join(telltales)}]") if all(telltales) else text.isNotNull()
+    return F.when(may_match, found).otherwise(_no_spans())
 
 
 def masked(text: Column, spans: Column) -> Column:
@@ -161,8 +208,7 @@ def masked(text: Column, spans: Column) -> Column:
         return F.concat(F.array_join(F.transform(ordered, piece), ""), rest)
 
     def with_order(ordered: Column) -> Column:
-        blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_TEXT_BLOCK}}}"), 0)
-        parts = record(reaches=_let(ordered["end"], lambda ends: _running(ends, F.greatest)), blocks=blocks)
+        parts = record(reaches=_let(ordered["end"], lambda ends: _running(ends, F.greatest)), blocks=_blocks(text))
         return _let(parts, lambda both: rebuild(ordered, both.reaches, both.blocks))
 
     def sort_key(span: Column) -> Column:
@@ -188,26 +234,27 @@ def mask_personal_data(
 
 
 def _spans(text: Column, recognizer: Recognizer) -> Column:
-    """One element for each proposal: its span, or null if it is not valid.
+    """The span of each valid proposal, and null for the others. A text without a valid one is not looked at again.
 
     Spark tells what an expression matches but not where, so the lengths of the matches and of the gaps are added up.
     """
 
-    def place(matches: Column, gaps: Column) -> Column:
-        def span(match: Column, index: Column, ends: Column) -> Column:
-            reach = F.lit(CONTEXT_CHARS)
-            context = F.concat_ws(" ", F.right(gaps[index], reach), F.left(gaps[index + 1], reach))
-            end, score = ends[index + 1], _let(context, lambda near: _score(near, recognizer))
-            found = record(kind=F.lit(recognizer.kind), start=end - F.length(match), end=end, score=score)
-            return F.when(recognizer.is_valid(match), found)
-
-        steps = F.transform(matches, lambda match, index: F.length(gaps[index]) + F.length(match))
-        all_ends = _let(steps, lambda lengths: _running(lengths, operator.add))
-        return _let(all_ends, lambda ends: F.transform(matches, lambda match, index: span(match, index, ends)))
+    def span(match: Column, end: Column, blocks: Column) -> Column:
+        start = end - F.length(match)
+        before = _cut(blocks, F.greatest(start - CONTEXT_CHARS, F.lit(0)), start)
+        context = F.concat_ws(" ", before, _cut(blocks, end, end + CONTEXT_CHARS))
+        score = _let(context, lambda near: _score(near, recognizer))
+        found = record(kind=F.lit(recognizer.kind), start=start, end=end, score=score)
+        return F.when(recognizer.is_valid(match), found)
 
     def confirm(matches: Column) -> Column:
-        placed = _let(F.split(text, recognizer.pattern), lambda gaps: place(matches, gaps))
-        return F.when(F.size(matches) > 0, placed).otherwise(_no_spans())
+        gaps = F.slice(F.split(text, recognizer.pattern), 1, F.size(matches))
+        steps = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
+        parts = record(ends=_let(steps, lambda lengths: _running(lengths, operator.add)), blocks=_blocks(text))
+        placed = _let(
+            parts, lambda both: F.transform(matches, lambda match, at: span(match, both.ends[at + 1], both.blocks))
+        )
+        return F.when(F.exists(matches, lambda match: recognizer.is_valid(match)), placed).otherwise(_no_spans())
 
     return _let(F.regexp_extract_all(text, F.lit(recognizer.pattern), 0), confirm)
 
@@ -253,6 +300,10 @@ def _extended(done: Column, combine: Callable[[Column, Column], Column], item: C
     return F.concat(done, F.array(combine(F.element_at(done, -1), item)))
 
 
+def _blocks(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_TEXT_BLOCK}}}"), 0)
+
+
 def _cut(blocks: Column, start: Column, end: Column) -> Column:
     """A part of a text that is held in ``blocks``, found without counting the characters from its beginning."""
     first, last = (F.floor(position / _TEXT_BLOCK).cast("int") for position in (start, end))

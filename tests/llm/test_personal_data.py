@@ -3,8 +3,9 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from snapdiff.llm.personal_data import CARD, EMAIL, IP, PHONE, find_personal_data, mask_personal_data
+from snapdiff.llm.personal_data import CARD, EMAIL, IP, PHONE, Recognizer, find_personal_data, mask_personal_data
 from tests.llm import brute_force
 from tests.llm.support import ODD_TEXTS, documents, in_order
 from tests.support import physical_plan
@@ -29,11 +30,21 @@ MASKED = {
     "Pay to GB82 WEST 1234 5698 7654 32 today": "Pay to <IBAN> today",
     "Pay to DE89370400440532013000.": "Pay to <IBAN>.",
     "Pay to GB83 WEST 1234 5698 7654 32 today": None,
+    "Pay to BE68 5390 0754 7034 BIC ABCDBEBB": "Pay to <IBAN> BIC ABCDBEBB",
+    "Pay to AT611904300234573201 100 EUR": "Pay to <IBAN> 100 EUR",
+    "ES91 2100 0418 4502 0005 1332 BE68 5390 0754 7034": "<IBAN> <IBAN>",
+    "Card 4111 1111 1111 1111 12/25": "Card <EMBEDDED_CARD> 12/25",
+    "Visa 12/2025 4111111111111111 123": "Visa 12/2025 <EMBEDDED_CARD> 123",
+    "Card 4111-1111-1111-1111 5555-5555-5555-4444": "Card <EMBEDDED_CARD> <EMBEDDED_CARD>",
+    "Card 4111 1111 1111 1112 12/25": None,
+    "Readings 4111 1111 1111 1111 12": None,
     "Amex 3782 822463 10005": "Amex <SHORT_CARD>",
     "Lot 3782 822463 10005": None,
     "SSN: 078-05-1120": "SSN: <SSN>",
     "SSN: 666-05-1120 or part 078-05-11201": None,
     "Call (212) 555-0100.": "Call <LOCAL_PHONE>.",
+    "Call 212-555-0100 or 212-555-0101.": "Call <LOCAL_PHONE> or <LOCAL_PHONE>.",
+    "Amex until 12/25: 3782 822463 10005": "Amex until 12/25: <SHORT_CARD>",
     "Call +1 (212) 555-0100.": "Call <PHONE>.",
     'token = "0123456789abcdef0123456789abcdef"': 'token = "<SECRET>"',
     "commit 0123456789abcdef0123456789abcdef": None,
@@ -56,6 +67,14 @@ def test_nearby_words_move_the_score(spark):
     assert scores == pytest.approx([1.0, 0.75, 0.55, 0.75, 0.75])
 
 
+def test_a_kind_of_ones_own_needs_no_digit(spark):
+    name = Recognizer("name", r"Dr\. [A-Z][a-z]++", lambda match: F.lit(True), score=0.6)
+
+    masked = mask_personal_data(documents(spark, ["Ask Dr. Nobody", "Ask a@b.c"]), [EMAIL, name])
+
+    assert in_order(masked, "text") == ["Ask <NAME>", "Ask <EMAIL>"]
+
+
 def test_very_long_runs_and_very_many_spans(spark):
     unchanged = ["7" * 300_000, "7 " * 150_000, "a" * 300_000 + "@", "+1" + " " * 300_000]
     texts = [*unchanged, "a@b" + ".c" * 100_000, "é a@b.cc " * 20_000]
