@@ -12,12 +12,13 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapdiff.functions.columns import cols
-from snapdiff.llm.arrays import owners_of, run_heads
+from snapdiff.llm.arrays import bounds_of, owners_of, run_heads, run_lengths
 from snapdiff.llm.batches import arrow_schema, as_batch, bounded, supply_package
 from snapdiff.session import shuffle_partitions
 
@@ -25,6 +26,9 @@ BATCH_BYTES = 4 * 2**20
 # Several buckets to a partition, so that hashing deals them out evenly.
 BUCKETS_PER_PARTITION = 3
 
+# A parcel of so many records holds all first bytes, then all second bytes, so that zeros compress away. Shorter ones
+# stay as they are: with millions of buckets nearly all are short, and a step of Python for each would cost the most.
+_MIN_TRANSPOSED = 16
 _PARCELS = "bucket BIGINT, origin BIGINT, payload BINARY"
 _PARCEL_SCHEMA = pa.schema({"bucket": pa.int64(), "origin": pa.int64(), "payload": pa.binary()})
 
@@ -95,9 +99,9 @@ def round_trip(
         if not len(parcels) or parcels["bucket"][0].as_py() < 0:
             return parcels
         asked, replies = inquiry.answer(_gather(parcels, inquiry.question), *rows)
-        sizes = [payload.as_buffer().size // inquiry.question.itemsize for payload in parcels["payload"]]
-        answered, payloads = _pack_runs(replies, owners_of(np.array(sizes))[asked])
-        return parcels.drop_columns("payload").take(answered).append_column("payload", pa.array(payloads, pa.binary()))
+        sizes = pc.binary_length(parcels["payload"]).to_numpy() // inquiry.question.itemsize
+        answered, payloads = _pack_runs(replies, owners_of(sizes)[asked])
+        return parcels.drop_columns("payload").take(answered).append_column("payload", payloads)
 
     def receive(parcels: pa.Table) -> pa.Table:
         parcels = parcels.sort_by("bucket")
@@ -131,18 +135,33 @@ def _scatter(entries: np.ndarray, n_buckets: int, origin: int) -> pa.RecordBatch
     return as_batch(_PARCEL_SCHEMA, {"bucket": filled, "origin": np.full(len(filled), origin), "payload": payloads})
 
 
-def _pack_runs(entries: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
-    """A payload for each run of ``labels``: all first bytes, then all second bytes, so that zeros compress away."""
-    firsts = np.flatnonzero(run_heads(labels))
-    rows = entries.view(np.uint8).reshape(-1, entries.itemsize)
-    return labels[firsts], [run.T.tobytes() for run in np.split(rows, firsts)[1:]]
+def _pack_runs(entries: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """The label and the payload of each run of ``labels``."""
+    heads, content = run_heads(labels), entries.view(np.uint8).copy()
+    bounds = bounds_of(run_lengths(heads)) * entries.itemsize
+    for run in _long_runs(content, bounds, entries.itemsize):
+        run[:] = run.reshape(-1, entries.itemsize).T.ravel()
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(content)]
+    return labels[heads], pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
 
 
 def _gather(parcels: pa.Table, dtype: np.dtype) -> np.ndarray:
-    payloads = [b"", *(payload.as_buffer() for payload in parcels["payload"])]
-    runs = [np.frombuffer(payload, np.uint8).reshape(dtype.itemsize, -1).T for payload in payloads]
-    rows = np.empty((sum(map(len, runs)), dtype.itemsize), np.uint8)
-    return np.concatenate(runs, out=rows).view(dtype).ravel()
+    payloads = parcels["payload"].cast(pa.large_binary())
+    content = np.concatenate([np.empty(0, np.uint8), *(_bytes_of(chunk) for chunk in payloads.chunks if len(chunk))])
+    for run in _long_runs(content, bounds_of(pc.binary_length(payloads).to_numpy()), dtype.itemsize):
+        run[:] = run.reshape(dtype.itemsize, -1).T.ravel()
+    return content.view(dtype)
+
+
+def _long_runs(content: np.ndarray, bounds: np.ndarray, record_bytes: int) -> Iterator[np.ndarray]:
+    for run in np.flatnonzero(np.diff(bounds) >= _MIN_TRANSPOSED * record_bytes):
+        yield content[bounds[run] : bounds[run + 1]]
+
+
+def _bytes_of(payloads: pa.LargeBinaryArray) -> np.ndarray:
+    _, offsets, content = payloads.buffers()
+    start, end = np.frombuffer(offsets, np.int64)[[payloads.offset, payloads.offset + len(payloads)]]
+    return np.frombuffer(content, np.uint8)[start:end]
 
 
 def _serial(batch: pa.RecordBatch) -> bytes:

@@ -1,17 +1,20 @@
 """Parcels bring every record to its key's bucket and every reply back to its row, also when tasks run twice."""
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark import TaskContext
 
 from snapdiff.llm.arrays import records
 from snapdiff.llm.batches import ROW_BYTES, slices
-from snapdiff.llm.exchange import round_trip
+from snapdiff.llm.exchange import by_key, round_trip, summed
 from snapdiff.llm.words import Words
 from tests.llm import brute_force
-from tests.llm.support import ODD_TEXTS, documents, in_order
+from tests.llm.support import ODD_TEXTS, documents, in_order, prose
 
 
 @settings(deadline=None)
@@ -31,6 +34,22 @@ def test_slices_are_bounded_but_never_cut_a_text():
     assert [(part.start, part.stop) for part in slices(texts, 2 * ROW_BYTES + 10)] == [(0, 2), (2, 3), (3, 5), (5, 6)]
 
 
+@pytest.mark.parametrize("n_buckets", [1, 12, 2**40], ids=["long parcels", "both kinds", "single records"])
+def test_records_arrive_whole_in_parcels_of_any_length(spark, n_buckets):
+    texts, dtype = [prose(150, seed) for seed in range(6)], np.dtype([("key", np.uint64), ("n", np.int32)])
+
+    def emit(batch):
+        return summed(records(dtype, key=Words(batch["text"]).hashes, n=1), "n")
+
+    def combine(entries):
+        totals = summed(entries, "n")
+        return {"key": totals["key"].astype(np.int64), "n": totals["n"].copy()}
+
+    counts = by_key(documents(spark, texts).repartition(3), emit, dtype, combine, "key BIGINT, n INT", n_buckets)
+
+    assert dict(counts.collect()) == Counter(Words(pa.array(texts)).hashes.view(np.int64).tolist())
+
+
 def test_a_task_that_runs_again_cuts_the_same_batches(spark):
     def fail_once() -> None:
         if TaskContext.get().attemptNumber() == 0:
