@@ -79,11 +79,17 @@ class Inquiry(Protocol):
 
 
 def round_trip(
-    docs: DataFrame, inquiry: Inquiry, n_buckets: int, stored: DataFrame | None = None, batch_bytes: int = BATCH_BYTES
+    docs: DataFrame,
+    inquiry: Inquiry,
+    n_buckets: int,
+    stored: DataFrame | None = None,
+    batch_bytes: int = BATCH_BYTES,
+    sum_by: str | None = None,
 ) -> DataFrame:
     """Send each batch's questions to their buckets and the replies back to the batch: two shuffles.
 
-    With ``stored``, a table that has a ``key``, each bucket also gets that table's rows for its keys.
+    With ``stored``, a table that has a ``key``, each bucket also gets that table's rows for its keys. With ``sum_by``,
+    consecutive replies to a batch that agree in that field travel as one, with their other fields added up.
     """
     supply_package(docs.sparkSession)
     schema = arrow_schema(inquiry.ddl)
@@ -100,7 +106,10 @@ def round_trip(
             return parcels
         asked, replies = inquiry.answer(_gather(parcels, inquiry.question), *rows)
         sizes = pc.binary_length(parcels["payload"]).to_numpy() // inquiry.question.itemsize
-        answered, payloads = _pack_runs(replies, owners_of(sizes)[asked])
+        owners = owners_of(sizes)[asked]
+        if sum_by:
+            replies, owners = _summed_runs(replies, owners, sum_by)
+        answered, payloads = _pack_runs(replies, owners)
         return parcels.drop_columns("payload").take(answered).append_column("payload", payloads)
 
     def receive(parcels: pa.Table) -> pa.Table:
@@ -128,6 +137,15 @@ def summed(entries: np.ndarray, *fields: str) -> np.ndarray:
     return totals
 
 
+def _summed_runs(entries: np.ndarray, labels: np.ndarray, field: str) -> tuple[np.ndarray, np.ndarray]:
+    """One record and its label for each run of equal ``labels`` and ``field``, with the other fields added up."""
+    firsts = np.flatnonzero(run_heads(labels, entries[field]))
+    totals = entries.take(firsts)
+    for name in set(entries.dtype.names) - {field}:
+        totals[name] = np.add.reduceat(entries[name], firsts)
+    return totals, labels[firsts]
+
+
 def _scatter(entries: np.ndarray, n_buckets: int, origin: int) -> pa.RecordBatch:
     buckets = (entries["key"].view(np.int64) % n_buckets).astype(np.min_scalar_type(n_buckets))
     order = np.argsort(buckets, kind="stable")

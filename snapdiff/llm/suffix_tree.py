@@ -7,11 +7,12 @@ token. A node takes one from the count of each token that followed it, and share
     P(token | node) = max(count - 1, 0) / total + escape * P(token | parent)
 
 The tree grows level by level, as in Ron, Singer and Tishby, "The Power of Amnesia", 1996. A context is a candidate if
-it has a minimum share of the corpus, and is retained if its distribution diverges from its parent's. A token is scored
+it occurs a fixed number of times, and is retained if its distribution diverges from its parent's. A token is scored
 in the longest retained context that precedes it.
 
-The minimum share bounds the number of nodes, so they are broadcast. The vocabulary and the nodes' distributions grow
-with the corpus and stay a distributed table. Sequences of tokens are told apart by 64-bit hashes.
+The nodes, the vocabulary and the nodes' distributions grow with the corpus and stay distributed tables. Scoring
+broadcasts their frequent keys, and filters of bounded size that spare the shuffle most keys which no table holds.
+Sequences of tokens are told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -25,24 +26,28 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapdiff.functions.columns import total
 from snapdiff.llm.arrays import GOLDEN, bounds_of, mix, owners_of, records
-from snapdiff.llm.batches import LeanScratch, corpus_bytes
+from snapdiff.llm.batches import LeanScratch, corpus_bytes, slices
 from snapdiff.llm.exchange import bucket_count, by_key, round_trip, summed
 from snapdiff.llm.learning import load_parameters, save_parameters
 from snapdiff.llm.words import Words
 from snapdiff.operators.counting import union_all
+from snapdiff.operators.skew import fits_broadcast, lookup_join
+from snapdiff.sources.literals import literal_rows
 
-# Transitions with this share of the training tokens are broadcast: at most a million for each level of the tree.
-# They are the keys that would otherwise crowd a bucket.
+# Transitions with this share of the training tokens are broadcast: for each level of the tree, at most a million and
+# as many escapes. They are the keys that would otherwise crowd a bucket. The rest are looked up in their table.
 FREQUENT_SHARE = 1e-6
-MIN_CONTEXT_SHARE = 1e-6
+# The largest filter, in words of 8 bytes. A crowded filter lets more keys into the shuffle, and changes no result.
+MAX_FILTER_WORDS = 2**21
 
 _END = GOLDEN
-_COUNT = np.dtype([("key", np.uint64), ("node", np.int32), ("count", np.int64)])
+_COUNT = np.dtype([("key", np.uint64), ("node", np.uint64), ("count", np.int64)])
+_NODES = "node BIGINT, parent BIGINT, depth INT, total BIGINT, escape DOUBLE, divergence DOUBLE, retained BOOLEAN"
 _BUCKET_BYTES = 8 * 2**20
 _BUCKET_TRANSITIONS = 2**20
 _MAX_REPEATS = 8
@@ -52,26 +57,26 @@ _MAX_REPEATS = 8
 class SuffixTree:
     """A trained tree. A *transition* is a node and a token with a count of its own there."""
 
-    # By number, the root first: ``key``, ``parent``, ``depth``, ``total``, ``escape``, ``divergence`` and ``retained``.
-    nodes: pd.DataFrame
-    # ``[key, count, gain]``. The gain is what the count multiplies the escaped probability by.
+    # ``[node, parent, depth, total, escape, divergence, retained]``: the root, which is 0, and every tested context.
+    nodes: DataFrame
+    # ``[key, count, gain]``. The gain is what the count multiplies the escaped probability by. Each retained context
+    # has one more row, under its own ``node``, whose gain is its escape.
     transitions: DataFrame
-    n_transitions: int
-
-    @property
-    def n_tokens(self) -> int:
-        """The number of tokens that it was trained on."""
-        return int(self.nodes["total"].iloc[0])
+    # The number of tokens that it was trained on.
+    n_tokens: int
+    # The root's probability of a token that it has not seen.
+    unseen: float
 
     def save(self, spark: SparkSession, path: str) -> None:
-        signed = self.nodes.assign(key=self.nodes["key"].to_numpy().view(np.int64))
-        save_parameters(spark, f"{path}/nodes", **signed)
+        save_parameters(spark, f"{path}/root", n_tokens=[self.n_tokens], unseen=[self.unseen])
+        self.nodes.write.parquet(f"{path}/nodes")
         self.transitions.write.parquet(f"{path}/transitions")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> SuffixTree:
-        nodes, transitions = load_parameters(spark, f"{path}/nodes"), spark.read.parquet(f"{path}/transitions")
-        return cls(pd.DataFrame({**nodes, "key": nodes["key"].view(np.uint64)}), transitions, transitions.count())
+        root = load_parameters(spark, f"{path}/root")
+        nodes, transitions = spark.read.parquet(f"{path}/nodes"), spark.read.parquet(f"{path}/transitions")
+        return cls(nodes, transitions, root["n_tokens"].item(), root["unseen"].item())
 
     def score(self, docs: DataFrame) -> DataFrame:
         """``[doc_id, n_tokens, n_known, base_score, score]`` for each row, whether or not its id is null or repeated.
@@ -82,149 +87,179 @@ class SuffixTree:
         spark = docs.sparkSession
         is_frequent = F.col("count") >= FREQUENT_SHARE * self.n_tokens
         frequent = np.log10(_gains(self.transitions.where(is_frequent).select("key", "gain").toArrow()))
-        tables = spark.sparkContext.broadcast((_Contexts(self.nodes[self.nodes["retained"]]), frequent))
-        n_buckets = max(
-            bucket_count(spark, corpus_bytes(docs), _BUCKET_BYTES), self.n_transitions // _BUCKET_TRANSITIONS
-        )
-        scoring = _Scoring(tables, docs.schema["doc_id"].dataType.simpleString())
-        rare = self.transitions.where(~is_frequent).select("key", "gain")
-        return round_trip(docs.select("doc_id", F.col("text").cast("string")), scoring, n_buckets, rare)
+        rare, contexts = self.transitions.where(~is_frequent).select("key", "gain"), self.nodes.where("retained")
+        n_rare, (n_contexts, depth) = rare.count(), contexts.agg(F.count("*"), F.max("depth")).first()
+        filters = _KeyFilter(contexts.select("node"), n_contexts), _KeyFilter(rare.select("key"), n_rare)
+        tables = spark.sparkContext.broadcast((frequent, *filters))
+        n_buckets = max(bucket_count(spark, corpus_bytes(docs), _BUCKET_BYTES), n_rare // _BUCKET_TRANSITIONS)
+        scoring = _Scoring(tables, depth, self.unseen, docs.schema["doc_id"].dataType.simpleString())
+        return round_trip(docs.select("doc_id", F.col("text").cast("string")), scoring, n_buckets, rare, sum_by="slot")
 
 
 def train_suffix_tree(
-    docs: DataFrame, max_depth: int = 3, min_share: float = 1e-5, min_count: int = 20, min_divergence: float = 0.01
+    docs: DataFrame, max_depth: int = 3, min_count: int = 20, min_divergence: float = 0.01
 ) -> SuffixTree:
     """Grow a tree from every token of ``docs``; a repeated text counts each time.
 
-    A context of up to ``max_depth`` tokens is tested if it occurs ``min_count`` times and at ``min_share`` of all
-    positions. It is retained, with its ancestors, if its Kullback-Leibler divergence from its parent is
-    ``min_divergence`` nats or more. That is estimated by leaving each occurrence out in turn, so that a context cannot
-    pass by memorising rare tokens. Without documents every text gets the probability 1.
+    Every context of up to ``max_depth`` tokens that occurs ``min_count`` times is tested, however large the corpus is.
+    It is retained, with its ancestors, if its Kullback-Leibler divergence from its parent is ``min_divergence`` nats or
+    more. That is estimated by leaving each occurrence out in turn, so that a context cannot pass by memorising rare
+    tokens. Without documents every text gets the probability 1.
     """
-    if min_share < MIN_CONTEXT_SHARE:
-        raise ValueError(f"min_share must be {MIN_CONTEXT_SHARE} or more, so that the nodes can be broadcast")
-    texts = docs.select(F.col("text").cast("string"))
-    n_buckets = bucket_count(docs.sparkSession, corpus_bytes(docs), _BUCKET_BYTES)
-    nodes = _new_nodes(keys=[0], parents=[0], depth=0, totals=[0])
+    spark, texts = docs.sparkSession, docs.select(F.col("text").cast("string"))
+    n_buckets = bucket_count(spark, corpus_bytes(docs), _BUCKET_BYTES)
 
     with LeanScratch() as scratch:
-        counts = _count_transitions(texts, nodes, n_buckets)
+        counts = _count_transitions(texts, 0, None, n_buckets)
         counts, figures = scratch.store_with_figures(counts, tokens=total("count"), types=F.count("*"))
-        n_tokens, n_transitions = figures["tokens"], figures["types"]
-        unseen = 1 / (n_tokens + n_transitions + 1)
-        nodes = nodes.assign(total=n_tokens, escape=unseen)
+        n_tokens = figures["tokens"]
+        unseen = 1 / (n_tokens + figures["types"] + 1)
         weight = F.col("count") + 1
-        levels = [scratch.keep(counts).withColumns({"probability": weight * unseen, "gain": weight.cast("double")})]
+        levels, tested = [counts.withColumns({"probability": weight * unseen, "gain": weight.cast("double")})], []
 
-        is_candidate = F.col("count") >= max(min_count, math.ceil(min_share * n_tokens), 2)
-        for _ in range(max_depth):
-            children = _as_nodes(levels[-1].where(is_candidate), nodes)
-            if children.empty:
+        is_candidate = F.col("count") >= max(min_count, 2)
+        for depth in range(1, max_depth + 1):
+            nodes, n_nodes = scratch.store_with_count(_as_nodes(levels[-1].where(is_candidate), depth))
+            if not n_nodes:
                 break
-            nodes = pd.concat([nodes, children], ignore_index=True)
-            counts, n_counts = scratch.store_with_count(_count_transitions(texts, nodes, n_buckets))
-            nodes["escape"] -= _node_sums(counts, "count - 1", nodes) / nodes["total"]
+            contexts = spark.sparkContext.broadcast(_KeyFilter(nodes.select("node"), n_nodes))
+            counts = scratch.store(_count_transitions(texts, depth, contexts, n_buckets))
+            nodes = _with_mean(nodes, counts, F.col("count") - 1).withColumn("escape", 1 - F.col("mean"))
+            nodes = scratch.store(nodes.drop("mean"))
             level = _smoothed(counts, levels[-1], nodes)
-            level = level.withColumn("parent_key", F.when(is_candidate, F.col("parent_key")))
-            levels.append(scratch.keep(scratch.store(level)))
+            levels.append(scratch.store(level.withColumn("parent_key", F.when(is_candidate, F.col("parent_key")))))
             scratch.release(counts)
-            divergence = np.log(nodes["escape"]) + _node_sums(levels[-1], "evidence", nodes) / nodes["total"]
-            nodes["divergence"] = nodes["divergence"].mask(nodes["depth"] == nodes["depth"].max(), divergence)
-            n_transitions += n_counts
-
-    nodes["retained"] = _with_ancestors(nodes, nodes["divergence"] >= min_divergence)
-    retained = docs.sparkSession.createDataFrame(pa.table({"node": nodes.index[nodes["retained"]]}))
-    transitions = union_all(level.select("node", "key", "count", "gain") for level in levels)
-    return SuffixTree(nodes, transitions.join(F.broadcast(retained), "node").drop("node"), n_transitions)
-
-
-class _Contexts:
-    """Nodes, ready to be matched against texts."""
-
-    def __init__(self, nodes: pd.DataFrame):
-        self._keys = pd.Index(nodes["key"])
-        self.log_escapes = np.log10(nodes["escape"].to_numpy())
-        self.depth = int(nodes["depth"].max())
-
-    def walk(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For each depth from 0, the tokens that a node precedes: their text, that node, and their transition's key.
-
-        The key of a sequence is the mixed key of all but its last token, plus that token's hash. No node holds the end
-        token, so none reaches back into the text before.
-        """
-        words = Words(texts, lower=True)
-        keys = tokens = words.with_ends(words.hashes, _END)
-        owners, at = owners_of(words.counts + 1), np.arange(len(tokens))
-        yield owners, np.zeros(len(tokens), np.int64), keys
-        for _ in range(self.depth):
-            before = np.roll(keys, 1)
-            nodes = self._keys.get_indexer(before[at])
-            at, keys = at[nodes >= 0], mix(before) + tokens
-            yield owners[at], nodes[nodes >= 0], keys[at]
-
+            # A sum of decimals is the same in any order.
+            nodes = _with_mean(nodes, levels[-1].where("evidence != 0"), F.col("evidence").cast("decimal(28, 6)"))
+            tested.append(nodes.withColumn("divergence", F.log("escape") + F.col("mean")).drop("mean"))
+
+        root = literal_rows(spark, [(0, 0, 0, n_tokens, unseen, None, True)], _NODES)
+        judged = [nodes.select(*root.columns) for nodes in _judged(tested, min_divergence, scratch)]
+        transitions = [levels[0].select("key", "count", "gain")]
+        for level, nodes in zip(levels[1:], judged):
+            retained = nodes.where("retained")
+            transitions.append(_joined(level, retained.select("node"), "node").select("key", "count", "gain"))
+            transitions.append(retained.select("node", "total", "escape").toDF("key", "count", "gain"))
+        nodes, transitions = scratch.store(union_all([root, *judged])), scratch.store(union_all(transitions))
+        return SuffixTree(scratch.keep(nodes), scratch.keep(transitions), n_tokens, unseen)
+
+
+class _KeyFilter:
+    """A Bloom filter of a column of hashes, each within one word. It admits all of them, and few others."""
+
+    _KEYS_PER_WORD = 4
+    _BIT_SHIFTS, _WORD_SHIFT = (0, 6, 12), 18
+
+    def __init__(self, keys: DataFrame, n_keys: int):
+        n_words = min(2 ** (n_keys // self._KEYS_PER_WORD).bit_length(), MAX_FILTER_WORDS)
+        word = F.shiftright("key", self._WORD_SHIFT).bitwiseAND(n_words - 1).cast("int")
+        bits = " | ".join(f"shiftleft(1L, int(shiftright(key, {shift}) & 63))" for shift in self._BIT_SHIFTS)
+        # A task's keys hardly ever share a word, so they are not combined before the shuffle.
+        words = keys.toDF("key").withColumn("word", word).repartition("word").groupBy("word")
+        with LeanScratch() as scratch:
+            filled = scratch.store(words.agg(F.bit_or(F.expr(bits)).alias("bits"))).toArrow()
+        self._words = np.zeros(n_words, np.int64)
+        self._words[filled[0].to_numpy()] = filled[1].to_numpy()
+
+    def admits(self, keys: np.ndarray) -> np.ndarray:
+        keys = keys.view(np.int64)
+        words, found = self._words[(keys >> self._WORD_SHIFT) & (len(self._words) - 1)], 1
+        for shift in self._BIT_SHIFTS:
+            found &= words >> ((keys >> shift) & 63)
+        return found.astype(bool)
+
+
+def _walk(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each depth from 0, every token's text, the context of that depth before it, and their transition's key.
+
+    A context goes by its sequence's key, mixed. The key of a sequence is the context of all but its last token, XOR
+    that token's hash. No node holds the end token, so none reaches back into the text before.
+    """
+    words = Words(texts, lower=True)
+    tokens, owners = words.with_ends(words.hashes, _END), owners_of(words.counts + 1)
+    nodes = np.zeros_like(tokens)
+    while True:
+        keys = nodes ^ tokens
+        yield owners, nodes, keys
+        nodes = mix(np.roll(keys, 1))
 
-def _new_nodes(keys, parents, depth: int, totals) -> pd.DataFrame:
-    columns = {"key": np.asarray(keys, np.uint64), "parent": parents, "depth": depth, "total": totals}
-    return pd.DataFrame({**columns, "escape": 1.0, "divergence": math.inf})
 
+def _count_transitions(texts: DataFrame, depth: int, contexts: Broadcast | None, n_buckets: int) -> DataFrame:
+    """``[key, node, count]`` for the root, or for all contexts of ``depth`` that the filter ``contexts`` admits."""
 
-def _count_transitions(texts: DataFrame, nodes: pd.DataFrame, n_buckets: int) -> DataFrame:
-    """``[key, node, parent_key, count]`` for the deepest nodes; ``parent_key`` is that of the shorter context."""
-    mixed = mix(nodes["key"].to_numpy())
-    tables = texts.sparkSession.sparkContext.broadcast((_Contexts(nodes), mixed[nodes["parent"]] - mixed))
+    def occurrences(texts: pa.Array) -> np.ndarray:
+        _, nodes, keys = next(islice(_walk(texts), depth, None))
+        wanted = contexts.value.admits(nodes) if depth else slice(None)
+        return records(_COUNT, key=keys[wanted], node=nodes[wanted], count=1)
 
     def emit(batch: pa.RecordBatch) -> np.ndarray:
-        contexts = tables.value[0]
-        [(_, node, keys)] = islice(contexts.walk(batch["text"]), contexts.depth, None)
-        return summed(records(_COUNT, key=keys, node=node, count=1), "count")
+        return summed(np.concatenate([occurrences(batch["text"][rows]) for rows in slices(batch["text"])]), "count")
 
     def combine(entries: np.ndarray) -> dict:
-        contexts, to_parent = tables.value
         counts = summed(entries, "count")
-        if contexts.depth:
+        if depth:
             # Smoothing leaves nothing of a single occurrence.
             counts = counts.compress(counts["count"] > 1)
-        keys, node = counts["key"].copy(), counts["node"]
-        parent_keys = (keys + to_parent[node]).view(np.int64) if contexts.depth else np.zeros(len(keys), np.int64)
-        return {"key": keys.view(np.int64), "node": node, "parent_key": parent_keys, "count": counts["count"]}
+        return {name: counts[name].astype(np.int64) for name in _COUNT.names}
+
+    return by_key(texts, emit, _COUNT, combine, "key BIGINT, node BIGINT, count BIGINT", n_buckets)
+
+
+def _as_nodes(candidates: DataFrame, depth: int) -> DataFrame:
+    """``[node, parent, total, depth]``: transitions that do not end a text, as nodes one level further down."""
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            node, parent = (mix(keys.to_numpy()).view(np.int64) for keys in batch.columns[:2])
+            yield pa.record_batch({"node": node, "parent": parent, "total": batch["count"]})
 
-    return by_key(texts, emit, _COUNT, combine, "key BIGINT, node INT, parent_key BIGINT, count BIGINT", n_buckets)
+    goes_on = F.col("key").bitwiseXOR(F.col("node")) != int(_END.view(np.int64))
+    sequences = candidates.where(goes_on).select("key", "parent_key" if depth > 1 else F.lit(0), "count")
+    return sequences.mapInArrow(convert, "node BIGINT, parent BIGINT, total BIGINT").withColumn("depth", F.lit(depth))
 
 
-def _as_nodes(candidates: DataFrame, nodes: pd.DataFrame) -> pd.DataFrame:
-    """Frequent transitions of the deepest nodes, as nodes one level further down."""
-    frequent = candidates.select("key", "node", "parent_key", "count").toArrow()
-    keys, node, parent_keys, counts = (column.to_numpy() for column in frequent.sort_by("key").columns)
-    keys = keys.view(np.uint64)
-    parents = pd.Index(nodes["key"]).get_indexer(parent_keys.view(np.uint64))
-    goes_on = keys - mix(nodes["key"].to_numpy()[node]) != _END
-    return _new_nodes(keys, parents, nodes["depth"].max() + 1, counts)[goes_on & (parents >= 0)]
+def _with_mean(nodes: DataFrame, level: DataFrame, value: Column) -> DataFrame:
+    """``nodes`` with ``mean``, the sum of ``value`` over a node's transitions divided by its ``total``."""
+    sums = level.groupBy("node").agg(F.sum(value).cast("double").alias("mean"))
+    return nodes.join(sums, "node", "left").withColumn("mean", F.coalesce("mean", F.lit(0.0)) / F.col("total"))
 
 
-def _node_sums(level: DataFrame, value: str, nodes: pd.DataFrame) -> np.ndarray:
-    sums = level.groupBy("node").agg(F.sum(F.expr(value).cast("decimal(28, 6)")).cast("double")).toArrow()
-    return np.bincount(sums[0].to_numpy(), sums[1].to_numpy(), len(nodes))
+def _joined(transitions: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """An inner join that is salted if it shuffles: a node may precede every token, and a token follow every node."""
+    n_rows = lookup.count()
+    if fits_broadcast(n_rows):
+        # No key is null, and a plain key makes a far smaller broadcast table than a null-safe one.
+        return transitions.join(F.broadcast(lookup), key)
+    return lookup_join(transitions, lookup, [key], "inner", n_rows)
 
 
-def _smoothed(counts: DataFrame, above: DataFrame, nodes: pd.DataFrame) -> DataFrame:
-    """``counts`` with each transition's ``probability``, its ``gain``, and its ``evidence`` of divergence."""
-    figures = pa.table({"node": nodes.index, "total": nodes["total"], "escape": nodes["escape"]})
-    parents = above.select(F.col("key").alias("parent_key"), F.col("probability").alias("inherited"))
-    joined = counts.join(parents, "parent_key").join(F.broadcast(counts.sparkSession.createDataFrame(figures)), "node")
+def _smoothed(counts: DataFrame, above: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The ``counts`` of ``nodes`` with each one's ``probability``, its ``gain``, and its ``evidence`` of divergence.
+
+    ``parent_key`` is the key of the same token in the shorter context.
+    """
+    joined = _joined(counts, nodes, "node").withColumn("parent_key", F.expr("key ^ node ^ parent"))
+    parents = above.where("count > 1").selectExpr("key AS parent_key", "probability AS inherited")
     count, escaped = F.col("count"), F.col("total") * F.col("escape") * F.col("inherited")
-    return joined.select(
+    return _joined(joined, parents, "parent_key").select(
         *counts.columns,
+        "parent_key",
         ((count - 1 + escaped) / F.col("total")).alias("probability"),
         (1 + (count - 1) / escaped).alias("gain"),
         (count * F.log1p((count - 2) / escaped)).cast("float").alias("evidence"),
     )
 
 
-def _with_ancestors(nodes: pd.DataFrame, chosen: pd.Series) -> np.ndarray:
-    chosen, parents = chosen.to_numpy(copy=True), nodes["parent"].to_numpy()
-    for _ in range(nodes["depth"].max()):
-        chosen[parents[chosen]] = True
-    return chosen
+def _judged(tested: list[DataFrame], min_divergence: float, scratch: LeanScratch) -> list[DataFrame]:
+    """Each level's nodes with ``retained``: whether a node or any below it diverges enough."""
+    judged: list[DataFrame] = []
+    for nodes in reversed(tested):
+        retained = F.col("divergence") >= min_divergence
+        if judged:
+            needed = judged[-1].where("retained").select(F.col("parent").alias("node"), F.lit(True).alias("needed"))
+            nodes, retained = nodes.join(needed.distinct(), "node", "left"), retained | F.col("needed").isNotNull()
+        judged.append(scratch.store(nodes.withColumn("retained", retained).drop("needed")))
+    return judged[::-1]
 
 
 def _gains(transitions: pa.Table) -> pd.Series:
@@ -242,61 +277,76 @@ class _Scoring:
     """
 
     tables: Broadcast
+    depth: int
+    unseen: float
     id_type: str
 
     question = np.dtype([("key", np.uint64), ("slot", np.uint32)])
-    reply = np.dtype([("slot", np.uint32), ("gain", np.float64)])
+    reply = np.dtype([("slot", np.uint32), ("n_found", np.uint32), ("log_gain", np.float64)])
 
     @property
     def ddl(self) -> str:
         return f"doc_id {self.id_type}, n_tokens BIGINT, n_known BIGINT, base_score DOUBLE, score DOUBLE"
 
     def ask(self, batch: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray]:
-        contexts, frequent = self.tables.value
-        notes, sums, questions = {"doc_id": batch["doc_id"]}, np.zeros(2 * len(batch)), []
-        for depth, (texts, nodes, keys) in enumerate(contexts.walk(batch["text"])):
-            slots, places = 2 * texts + (depth > 0), frequent.index.get_indexer(keys)
-            found = places >= 0
-            terms = contexts.log_escapes[nodes]
-            terms[found] += frequent.to_numpy()[places[found]]
-            sums += np.bincount(slots, terms, len(sums))
-            questions.append(records(self.question, key=keys[~found], slot=slots[~found]))
+        parts = [self._look_up(batch[rows], rows.start) for rows in slices(batch["text"])]
+        notes = {name: np.concatenate([part.pop(name) for part in parts]) for name in list(parts[0])}
+        questions, proxies = self._by_proxy(notes.pop("keys"), notes.pop("slots"), len(batch))
+        return pa.record_batch({"doc_id": batch["doc_id"], **notes, "proxies": proxies}), questions
+
+    def _look_up(self, docs: pa.RecordBatch, first: int) -> dict[str, np.ndarray]:
+        """What the broadcast gives for a batch's texts from ``first`` on, and the ``keys`` and ``slots`` left open."""
+        frequent, contexts, rare = self.tables.value
+        sums, questions = np.zeros((2, len(docs))), []
+        for depth, (texts, nodes, keys) in enumerate(islice(_walk(docs["text"]), self.depth + 1)):
             if depth == 0:
-                notes |= {"n_tokens": np.bincount(texts), "n_known": np.bincount(texts[found], minlength=len(batch))}
-        questions, notes["proxies"] = self._by_proxy(np.concatenate(questions), len(batch))
-        return pa.record_batch({**notes, "root": sums[0::2], "deeper": sums[1::2]}), questions
-
-    def _by_proxy(self, questions: np.ndarray, n_texts: int) -> tuple[np.ndarray, pa.Array]:
-        """The questions that are left to ask, and for each text the pairs of its own ``slot`` and a ``proxy``."""
-        codes, keys = pd.factorize(questions["key"])
+                at = np.arange(len(keys))
+            else:
+                at = at.compress(contexts.admits(nodes[at]))
+                texts, keys = np.tile(texts[at], 2), np.concatenate([nodes[at], keys[at]])
+            places, side = frequent.index.get_indexer(keys), min(depth, 1)
+            found, asked = np.flatnonzero(places >= 0), np.flatnonzero(places < 0)
+            sums[side] += np.bincount(texts[found], frequent.to_numpy()[places[found]], len(docs))
+            asked = asked.compress(rare.admits(keys[asked]))
+            questions.append((keys[asked], (2 * (first + texts[asked]) + side).astype(np.uint32)))
+            if depth == 0:
+                notes = {"n_tokens": np.bincount(texts), "n_known": np.bincount(texts[found], minlength=len(docs))}
+                sums[0] += notes["n_tokens"] * math.log10(self.unseen)
+        keys, slots = map(np.concatenate, zip(*questions))
+        return {**notes, "root": sums[0], "deeper": sums[1], "keys": keys, "slots": slots}
+
+    def _by_proxy(self, keys: np.ndarray, slots: np.ndarray, n_texts: int) -> tuple[np.ndarray, pa.Array]:
+        """The questions that are left to ask, by slot, and each text's pairs of its own ``slot`` and a ``proxy``."""
+        order = np.argsort(slots, kind="stable")
+        keys, slots = keys[order], slots[order]
+        codes, distinct = pd.factorize(keys)
         crowded = np.bincount(codes) > _MAX_REPEATS
-        proxies = 2 * n_texts + np.cumsum(crowded) - 1
-        spared = np.flatnonzero(crowded[codes])
-        spared = spared[np.argsort(questions["slot"][spared], kind="stable")]
-        pairs = pa.record_batch({"slot": questions["slot"][spared], "proxy": proxies[codes[spared]]})
-        offsets = pa.array(bounds_of(np.bincount(questions["slot"][spared] // 2, minlength=n_texts)), pa.int32())
-        left = [questions.compress(~crowded[codes]), records(self.question, key=keys[crowded], slot=proxies[crowded])]
-        return np.concatenate(left), pa.ListArray.from_arrays(offsets, pairs.to_struct_array())
+        proxies, spared = (2 * n_texts + np.cumsum(crowded) - 1).astype(np.uint32), crowded[codes]
+        pairs = pa.record_batch({"slot": slots[spared], "proxy": proxies[codes[spared]]})
+        offsets = pa.array(bounds_of(np.bincount(slots[spared] // 2, minlength=n_texts)), pa.int32())
+        keys, slots = np.append(keys[~spared], distinct[crowded]), np.append(slots[~spared], proxies[crowded])
+        return records(self.question, key=keys, slot=slots), pa.ListArray.from_arrays(offsets, pairs.to_struct_array())
 
     def answer(self, questions: np.ndarray, transitions: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        gains = _gains(transitions)
+        gains = np.log10(_gains(transitions))
         places = gains.index.get_indexer(questions["key"])
         asked = np.flatnonzero(places >= 0)
-        return asked, records(self.reply, slot=questions["slot"][asked], gain=gains.to_numpy()[places[asked]])
+        log_gains = gains.to_numpy()[places[asked]]
+        return asked, records(self.reply, slot=questions["slot"][asked], n_found=1, log_gain=log_gains)
 
     def conclude(self, notes: pa.RecordBatch, replies: np.ndarray) -> dict:
         slots, proxies = (field.to_numpy() for field in notes["proxies"].flatten().flatten())
 
-        def per_slot(values: np.ndarray | None) -> np.ndarray:
+        def per_slot(values: np.ndarray) -> np.ndarray:
             sums = np.bincount(replies["slot"], values, proxies.max(initial=2 * len(notes)) + 1)
             return sums[: 2 * len(notes)] + np.bincount(slots, sums[proxies], 2 * len(notes))
 
-        gains = per_slot(np.log10(replies["gain"]))
+        gains = per_slot(replies["log_gain"])
         base_score = notes["root"].to_numpy() + gains[0::2]
         return {
             "doc_id": notes["doc_id"],
             "n_tokens": notes["n_tokens"],
-            "n_known": notes["n_known"].to_numpy() + per_slot(None)[0::2].astype(np.int64),
+            "n_known": notes["n_known"].to_numpy() + per_slot(replies["n_found"])[0::2].astype(np.int64),
             "base_score": base_score,
             "score": base_score + notes["deeper"].to_numpy() + gains[1::2],
         }

@@ -7,6 +7,7 @@ import pytest
 
 from snapdiff.llm import suffix_tree
 from snapdiff.llm.suffix_tree import SuffixTree, train_suffix_tree
+from snapdiff.operators import skew
 from tests.llm import brute_force
 from tests.llm.support import ODD_TEXTS, documents, in_order
 
@@ -33,7 +34,31 @@ def test_scores_equal_those_of_a_plain_tree(spark, monkeypatch, frequent_share):
     rows = in_order(tree.score(documents(spark, texts)), "n_tokens", "n_known", "base_score", "score")
 
     assert rows == [pytest.approx(plain.scores(text), rel=1e-6, abs=1e-6) for text in texts]
-    assert tree.nodes["retained"].sum() == 1 + len(plain.retained) < len(tree.nodes)
+    assert tree.nodes.where("retained").count() == 1 + len(plain.retained) < tree.nodes.count()
+
+
+def test_a_context_is_tested_however_small_its_share_of_the_corpus(spark):
+    training, texts = ["ab " * 50_000] * 9 + ["p q r s", "t q r u"] * 4, ["p q r s", "p q r u", "ab q"]
+    plain = brute_force.SuffixTree(training, min_count=4)
+
+    tree = train_suffix_tree(documents(spark, training), min_count=4)
+    rows = in_order(tree.score(documents(spark, texts)), "n_tokens", "n_known", "base_score", "score")
+
+    assert ("p", "q", "r") in plain.retained
+    assert rows == [pytest.approx(plain.scores(text), rel=1e-6, abs=1e-6) for text in texts]
+
+
+def test_crowded_filters_and_shuffled_nodes_change_no_score(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(suffix_tree, "MAX_FILTER_WORDS", 1)
+    monkeypatch.setattr(suffix_tree, "FREQUENT_SHARE", 0.01)
+    texts, plain = [with_memory(200, 99), *TRAINING[:3], *ODD_TEXTS], brute_force.SuffixTree(TRAINING, min_count=3)
+
+    tree = train_suffix_tree(documents(spark, TRAINING), min_count=3)
+    rows = in_order(tree.score(documents(spark, texts)), "n_tokens", "n_known", "base_score", "score")
+
+    assert rows == [pytest.approx(plain.scores(text), rel=1e-6, abs=1e-6) for text in texts]
+    assert tree.nodes.where("retained").count() == 1 + len(plain.retained)
 
 
 def test_only_contexts_that_matter_are_retained_and_each_sums_to_one():
