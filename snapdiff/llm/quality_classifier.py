@@ -5,11 +5,16 @@
    "Mixture Proportion Estimation and PU Learning", 2021).
 3. With that prior the loss on bad texts can be estimated without any. Minimising it, but never below zero, gives the
    classifier (Kiryo and others, "Positive-Unlabeled Learning with Non-Negative Risk Estimator", 2017).
+
+Both losses are means over every unlabelled text, so each step of a fit is a pass over the stored features. A pass also
+sums the loss's curvature, because Newton's method needs tens of steps where gradient descent needs hundreds.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +23,7 @@ from pyspark.sql import functions as F
 
 from snapdiff.llm.arrays import sigmoid
 from snapdiff.llm.batches import annotate
-from snapdiff.llm.learning import bounded_sample, descend, load_parameters, save_parameters
+from snapdiff.llm.learning import bounded_sample, load_parameters, save_parameters
 from snapdiff.llm.measures import Measures
 from snapdiff.sources.scratch import Scratch
 
@@ -38,7 +43,13 @@ MAX_EXAMPLES = 30_000
 
 _COLUMNS = [part for part, _ in FEATURES]
 _RANKS = 1000
-_STEPS, _RATE, _DECAY = 300, 0.1, 1e-4
+_STEPS, _TOLERANCE, _DECAY = 300, 1e-9, 1e-4
+_N_WEIGHTS = len(FEATURES) + 1
+
+# Gives each logit's loss, and its first and second derivative.
+_Loss = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
+# Gives the *expansion* of a loss's mean over some texts at given weights: value, gradient and Hessian in a flat array.
+_MeanLoss = Callable[[_Loss, np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -71,27 +82,28 @@ def train_quality_model(
 ) -> QualityModel:
     """Learn from good documents and from a mixture of good and bad ones, each with ``doc_id`` and ``text``.
 
-    The weights are fitted on at most ``max_examples`` of each kind, chosen by hash. Unless it is given, the prior is
-    estimated over all unlabelled documents. If either kind has no text with a word, all other texts score 0.5.
+    At most ``max_examples`` trusted documents are used, chosen by hash. Every unlabelled document counts towards the
+    weights and, unless it is given, the prior. If either kind has no text with a word, all other texts score 0.5.
     """
     with Scratch() as scratch:
         positives = _matrix(_feature_rows(bounded_sample(trusted, max_examples, "doc_id", "text")))
-        corpus = scratch.store(_feature_rows(unlabelled))
-        mixed = _matrix(bounded_sample(corpus, max_examples, "doc_id", *_COLUMNS))
-        if not len(positives) or not len(mixed):
-            return QualityModel(np.zeros(len(FEATURES) + 1), 0.5 if prior is None else prior)
+        corpus, n_unlabelled = scratch.store_with_count(_feature_rows(unlabelled))
+        if not len(positives) or not n_unlabelled:
+            return QualityModel(np.zeros(_N_WEIGHTS), 0.5 if prior is None else prior)
 
         # Fitting is done on standardised features. This matrix makes them, and turns their weights into plain ones.
-        spread = np.maximum(mixed[:, :-1].std(axis=0), 0.02)
+        means, deviations = np.reshape(corpus.agg(*map(F.avg, _COLUMNS), *map(F.stddev_pop, _COLUMNS)).first(), (2, -1))
+        spread = np.maximum(deviations, 0.02)
         standard = np.diag(np.append(1 / spread, 1.0))
-        standard[-1, :-1] = -mixed[:, :-1].mean(axis=0) / spread
-        positives, mixed = positives @ standard, mixed @ standard
+        standard[-1, :-1] = -means / spread
+        positives = positives @ standard
+        on_positives, on_mixed = partial(_mean_loss, positives), partial(_corpus_loss, corpus, n_unlabelled, standard)
 
-        ranker = _fit_ranker(positives, mixed)
+        ranker = _fit_ranker(on_positives, on_mixed)
         if prior is None:
             trusted_ranks = np.bincount((_RANKS * sigmoid(positives @ ranker)).astype(int), minlength=_RANKS + 1)
             prior = estimate_prior(trusted_ranks, _rank_counts(corpus, standard @ ranker))
-    return QualityModel(standard @ minimise_non_negative_risk(positives, mixed, prior, ranker), prior)
+        return QualityModel(standard @ minimise_non_negative_risk(on_positives, on_mixed, prior, ranker), prior)
 
 
 def estimate_prior(trusted_ranks: np.ndarray, unlabelled_ranks: np.ndarray) -> float:
@@ -109,30 +121,89 @@ def estimate_prior(trusted_ranks: np.ndarray, unlabelled_ranks: np.ndarray) -> f
     return float(min(unlabelled[best] / trusted[best], 1.0))
 
 
-def minimise_non_negative_risk(positives: np.ndarray, mixed: np.ndarray, prior: float, start: np.ndarray) -> np.ndarray:
+def minimise_non_negative_risk(positives: _MeanLoss, mixed: _MeanLoss, prior: float, start: np.ndarray) -> np.ndarray:
     """The weights that minimise ``prior * missed + max(0, accepted - prior * (1 - missed))``, with the sigmoid loss.
 
     ``missed`` is the mean loss of calling ``positives`` good, and ``accepted`` that of calling ``mixed`` bad. The
-    second term estimates the loss on bad texts. Where it is negative the model has overfitted, and a step undoes that.
+    second term estimates the loss on bad texts. Only overfitting makes it negative, so that earns nothing.
     """
 
-    def gradient(weights: np.ndarray) -> np.ndarray:
-        on_positives, on_mixed = sigmoid(positives @ weights), sigmoid(mixed @ weights)
-        positive_slope = prior * (on_positives * (1 - on_positives)) @ positives / len(positives)
-        negative_slope = (on_mixed * (1 - on_mixed)) @ mixed / len(mixed) - positive_slope
-        if on_mixed.mean() < prior * on_positives.mean():
-            return -negative_slope
-        return negative_slope - positive_slope + _DECAY * weights
+    def risk(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        found = prior * positives(_sigmoid_loss, weights)
+        return _penalty(weights, _DECAY) - found, mixed(_sigmoid_loss, weights) - found
+
+    return _minimise(risk, start)
+
+
+def _fit_ranker(positives: _MeanLoss, mixed: _MeanLoss) -> np.ndarray:
+    def risk(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        too_low = positives(partial(_logistic_loss, sign=-1), weights)
+        return _penalty(weights, 100 * _DECAY) + too_low + mixed(_logistic_loss, weights), np.zeros_like(too_low)
+
+    return _minimise(risk, np.zeros(_N_WEIGHTS))
+
+
+def _minimise(risk: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]], weights: np.ndarray) -> np.ndarray:
+    """Minimise ``plain + max(0, clipped)``, whose two expansions ``risk`` gives, by damped Newton steps."""
+    (plain, clipped), damping, share = risk(weights), 0.01, 1.0
+    for _ in range(_STEPS):
+        (_, slope, curvature), (excess, excess_slope, excess_curvature) = _parts(plain), _parts(clipped)
+        scales, axes = np.linalg.eigh(curvature + share * excess_curvature)
+        inverse = axes / (np.abs(scales) + damping) @ axes.T
+        free, pull, step = -inverse @ slope, -inverse @ excess_slope, np.zeros(_N_WEIGHTS)
+        # The clipped term pulls in full, or with just the share that brings it down to zero.
+        for _ in range(3):
+            left = excess + excess_slope @ free + step @ excess_curvature @ step / 2
+            share = np.clip(left / max(-excess_slope @ pull, 1e-30), 0, 1)
+            step = free + share * pull
+        if (slope + share * excess_slope) @ -step + max(excess, 0) - share * excess < _TOLERANCE:
+            break
+        new_plain, new_clipped = risk(weights + step)
+        if new_plain[0] + max(new_clipped[0], 0) < plain[0] + max(excess, 0):
+            weights, plain, clipped, damping = weights + step, new_plain, new_clipped, damping / 3
+        else:
+            damping *= 10
+    return weights
+
+
+def _sigmoid_loss(logits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    scores = sigmoid(logits)
+    return scores, scores * (1 - scores), scores * (1 - scores) * (1 - 2 * scores)
+
+
+def _logistic_loss(logits: np.ndarray, sign: int = 1) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    scores = sigmoid(sign * logits)
+    return np.logaddexp(0.0, sign * logits), sign * scores, scores * (1 - scores)
+
+
+def _expansion(value: float, gradient: np.ndarray, hessian: np.ndarray) -> np.ndarray:
+    return np.concatenate([[value], gradient, hessian.ravel()])
+
+
+def _parts(expansion: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    return expansion[0], expansion[1 : 1 + _N_WEIGHTS], expansion[1 + _N_WEIGHTS :].reshape(_N_WEIGHTS, _N_WEIGHTS)
+
+
+def _penalty(weights: np.ndarray, decay: float) -> np.ndarray:
+    return decay * _expansion(weights @ weights / 2, weights, np.eye(_N_WEIGHTS))
+
+
+def _mean_loss(features: np.ndarray, loss: _Loss, weights: np.ndarray) -> np.ndarray:
+    values, slopes, curvatures = loss(features @ weights)
+    return _expansion(values.sum(), slopes @ features, features.T * curvatures @ features) / len(features)
 
-    return descend(gradient, start, _STEPS, _RATE)
 
+def _corpus_loss(corpus: DataFrame, n_rows: int, standard: np.ndarray, loss: _Loss, weights: np.ndarray) -> np.ndarray:
+    """``_mean_loss`` over all ``n_rows`` of a table of features, once they are standardised."""
 
-def _fit_ranker(positives: np.ndarray, mixed: np.ndarray) -> np.ndarray:
-    def gradient(weights: np.ndarray) -> np.ndarray:
-        too_low = sigmoid(-positives @ weights) @ positives / len(positives)
-        return sigmoid(mixed @ weights) @ mixed / len(mixed) - too_low + 100 * _DECAY * weights
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            features = _with_ones(np.stack([column.to_numpy() for column in batch.columns], axis=1)) @ standard
+            terms = len(batch) * _mean_loss(features, loss, weights)
+            yield pa.record_batch({"place": np.arange(len(terms)), "term": terms})
 
-    return descend(gradient, np.zeros(positives.shape[1]), _STEPS // 3, _RATE)
+    terms = corpus.select(*_COLUMNS).mapInArrow(sums, "place BIGINT, term DOUBLE")
+    return terms.groupBy("place").sum("term").toArrow().sort_by("place")[1].to_numpy() / n_rows
 
 
 def _features(measures: Measures) -> np.ndarray:

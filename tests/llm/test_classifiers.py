@@ -76,6 +76,19 @@ def test_the_prior_and_the_bad_texts_are_found_from_good_examples_alone(spark):
     assert null == 0
 
 
+def test_every_unlabelled_text_counts_however_few_examples_are_allowed(spark):
+    # The numbers are made-up junk, too rare for a small sample to hold any.
+    texts = [prose(60 + n % 70, n) for n in range(600)] + [prose(90, n).upper() for n in range(200)]
+    texts += [" ".join(f"{word}{n}" for word in prose(90, n).split()) for n in range(3)]
+    trusted, docs = documents(spark, [prose(60 + n, -n) for n in range(1, 51)]), documents(spark, texts)
+
+    bounded = train_quality_model(trusted, docs.repartition(3), max_examples=50)
+    whole = train_quality_model(trusted, docs, max_examples=len(texts))
+
+    assert bounded.prior == pytest.approx(whole.prior)
+    assert bounded.weights == pytest.approx(whole.weights, rel=1e-4, abs=1e-4)
+
+
 def test_the_prior_is_read_above_the_bad_texts():
     trusted = np.array([0, 0, 500, 1000, 500])
 
