@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from snapdiff.concurrency import side_by_side
 from snapdiff.operators.checks import unexpected_rows
-from snapdiff.operators.counting import key_counts, union_all
+from snapdiff.operators.counting import key_counts, stack, union_all
 from snapdiff.operators.methods import METHODS, compare_methods, method_answers
 from snapdiff.operators.questions import diff
 from snapdiff.plans import scenarios
 from snapdiff.queries.shared import per_pair, per_pair_sql, tally_sql, union_sql
+from snapdiff.session import briefly
 from snapdiff.sources.dataset import INTEGER_PAIRS, KEY_SCHEMA, KEYS, PAIRS, pair_paths, read_pair
 from snapdiff.sources.literals import literal_rows
 from snapdiff.sources.scratch import checkpointed
@@ -269,9 +270,12 @@ def verify_scenario_answers(spark: SparkSession, data_dir: str) -> DataFrame:
             found = method_answers(old, new, KEYS, scenario.question, [scenario.outer_join_method], weight="n")
             actual.append(_numbered(selector, found.drop("method")))
             expected.append(_numbered(selector, diff(old, new, KEYS, scenario.question, weight="n")))
-        return unexpected_rows(union_all(actual), union_all(expected))
+        answers = checkpointed(stack({"actual": union_all(actual), "expected": union_all(expected)}, "side"))
+        return unexpected_rows(*(answers.where(F.col("side") == side).drop("side") for side in ("actual", "expected")))
 
-    return union_all(side_by_side(spark, check, INTEGER_PAIRS))
+    # A pair's six answers are partitioned alike, so Spark would otherwise hold all their tallies in the same task.
+    with briefly(spark, {"spark.sql.unionOutputPartitioning": "false"}):
+        return union_all(side_by_side(spark, check, INTEGER_PAIRS))
 
 
 def _method_scores_sql(question: str) -> str:

@@ -1,13 +1,17 @@
 """The physical plans that the main jobs get once their inputs are too large to broadcast."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
+from snapdiff.operators.checks import unexpected_rows
 from snapdiff.operators.methods import compare_methods
+from snapdiff.queries import scenarios
 from snapdiff.queries.catalog import all_jobs
 from snapdiff.sources.dataset import KEYS, read_pair
-from tests.support import NO_BROADCAST, physical_plan, settings
+from tests.support import NO_BROADCAST, bag, keys_frame, physical_plan, settings
 
 
 @pytest.fixture
@@ -77,3 +81,37 @@ def test_methods_are_compared_on_one_stored_or_shared_tally(spark, data_root, qu
 
 def test_changed_ranges_are_filtered_in_the_scan(plan_of):
     assert len(re.findall(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(id1", plan_of("diff_changed_ranges"))) == 2
+
+
+def test_more_rows_to_check_make_more_tasks_and_not_larger_ones(spark):
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        found = unexpected_rows(spark.range(600_000), spark.range(600_000, 1_200_000))
+        tasks = found.select(F.spark_partition_id().alias("task"))
+        sizes = [size for _, size in tasks.groupBy("task").count().collect()]
+
+    assert sum(sizes) == 1_200_000
+    assert max(sizes) <= 500_000
+
+
+def test_the_copies_of_a_hot_row_are_checked_apart_from_the_other_rows(spark):
+    others = [(number, None) for number in range(3000)]
+    actual = keys_frame(spark, [(None, None)] * 4000 + others[1:]).toDF("oc", "nc")
+    expected = keys_frame(spark, [(None, None)] * 3999 + others).toDF("oc", "nc")
+
+    found = unexpected_rows(actual, expected)
+
+    assert physical_plan(found).count("Exchange ") == 2
+    assert bag(found) == bag([(None, None, 3999, 4000), (0, None, 1, 0)])
+
+
+def test_a_task_works_on_one_scenario_answer(spark, monkeypatch):
+    pair = keys_frame(spark, [(1, 1)]), keys_frame(spark, [(1, 1), (1, 1), (2, 2)])
+    monkeypatch.setattr(scenarios, "read_pair", lambda *_: pair)
+    monkeypatch.setattr(scenarios, "unexpected_rows", check := Mock(wraps=unexpected_rows))
+
+    assert scenarios.verify_scenario_answers(spark, "unused").isEmpty()
+
+    assert check.call_count == 3
+    for actual, expected in (call.args for call in check.call_args_list):
+        sources = actual.union(expected).select(F.input_file_name())
+        assert sources.distinct().count() == 6
