@@ -2,6 +2,7 @@
 
 import math
 import random
+from unittest.mock import Mock
 
 import pytest
 
@@ -10,6 +11,7 @@ from snapdiff.llm.suffix_tree import SuffixTree, train_suffix_tree
 from snapdiff.operators import skew
 from tests.llm import brute_force
 from tests.llm.support import ODD_TEXTS, documents, in_order
+from tests.support import bag
 
 
 def with_memory(count: int, seed: int) -> str:
@@ -61,6 +63,24 @@ def test_crowded_filters_and_shuffled_nodes_change_no_score(spark, monkeypatch):
     assert tree.nodes.where("retained").count() == 1 + len(plain.retained)
 
 
+def test_a_large_corpus_is_shuffled_in_shares_and_gets_the_same_scores(spark, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "corpus_bytes", lambda docs: 2**28)
+    monkeypatch.setattr(suffix_tree, "FREQUENT_SHARE", 0.01)
+    monkeypatch.setattr(suffix_tree, "by_key", counting := Mock(wraps=suffix_tree.by_key))
+    monkeypatch.setattr(suffix_tree, "round_trip", scoring := Mock(wraps=suffix_tree.round_trip))
+    texts, plain = [*TRAINING, *ODD_TEXTS], brute_force.SuffixTree(TRAINING, max_depth=2)
+
+    tree = train_suffix_tree(documents(spark, TRAINING), max_depth=2)
+    rows = in_order(tree.score(documents(spark, texts)), "n_tokens", "n_known", "base_score", "score")
+
+    assert rows == [pytest.approx(plain.scores(text), rel=1e-6, abs=1e-6) for text in texts]
+    assert counting.call_count > 3
+    assert max(call.args[0].count() for call in scoring.call_args_list) < len(texts) / 2
+
+    few = tree.score(documents(spark, ["a b", "a b", None], ids=[1, 1, None]))
+    assert bag(few.select("doc_id", "n_tokens", "n_known")) == bag([(1, 3, 3), (1, 3, 3), (None, 1, 1)])
+
+
 def test_only_contexts_that_matter_are_retained_and_each_sums_to_one():
     plain = brute_force.SuffixTree(TRAINING)
 
